@@ -44,15 +44,16 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def unless_missing(text: Column) -> Column:
-    """The text, or null if it spells a missing value."""
-    return F.when(~text.isin(*NULL_TEXTS), text)
+def unless_missing(text: str) -> Column:
+    """The value of a text column or SQL expression, or null if it spells a missing value."""
+    return F.expr(f"if({text} IN {NULL_TEXTS}, null, {text})")
 
 
-def parse_value(text: Column, sql_type: str) -> Column:
-    """The text as a value of `sql_type`, or null if it is none."""
+def parse_value(text: str, sql_type: str) -> Column:
+    """A text column as a value of `sql_type`, or null if it is none."""
     if sql_type == "string":
-        return text
-    value = text.try_cast(sql_type)
-    is_valid = text.rlike(VALUE_PATTERNS[sql_type])
-    return F.when(is_valid & (F.abs(value) < float("inf")) if sql_type == "double" else is_valid, value)
+        return F.col(text)
+    value = f"try_cast({text} AS {sql_type})"
+    if sql_type == "double":
+        value = f"if(abs({value}) < double('inf'), {value}, null)"
+    return F.expr(f"if({text} RLIKE r'{VALUE_PATTERNS[sql_type]}', {value}, null)")

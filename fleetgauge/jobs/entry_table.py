@@ -33,8 +33,8 @@ def pending_changes(table: KeyedTable, messages: DataFrame) -> tuple[DataFrame,
     versions = checkpointed(current_versions(messages))
     if not table.exists():
         return versions, versions.limit(0)
-    held = checkpointed(table.matching(versions))
-    changes = newer_versions(versions, held)
+    held = table.matching(versions)
+    changes = checkpointed(newer_versions(versions, held))
     return changes, held.join(changes, "entry_id", "left_semi")
 
 

@@ -1,8 +1,10 @@
 """Gradient-boosted trees that predict the litres an entry or a trip needs."""
 
+import json
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from fleetgauge.operators.metrics import regression_errors
 from fleetgauge.operators.selection import all_present
 from fleetgauge.plans.staging import checkpointed, small_table
 from fleetgauge.schema import CATEGORIES, DISTANCE, LITERS, MAINTENANCE, MILEAGE, PRICE, InputError, require_columns
+from fleetgauge.sources.folders import Folder
 
 # The model's inputs, in order. Fuel cost is left out because it gives the litres away.
 FEATURES = (
@@ -94,10 +97,21 @@ def _training_tasks(rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TRAINING_TASK), min(8, math.ceil(rows / 8000)))
 
 
+def _error_shares(booster: GBTRegressionModel, training: DataFrame) -> dict[str, float]:
+    """Each input's share of the training error that the trees removed.
+
+    MLlib's own importances disregard the learning rate, which lets late trees that chase noise dominate.
+    """
+    errors = [training.agg(F.var_pop(LITERS)).first()[0], *booster.evaluateEachIteration(training, "squared")]
+    removed = np.maximum(-np.diff(errors), 0) @ [tree.featureImportances.toArray() for tree in booster.trees]
+    return dict(zip(FEATURES, (removed / (removed.sum() or 1.0)).tolist()))
+
+
 @dataclass(frozen=True)
 class ConsumptionModel:
     codes: CategoryCodes
     booster: GBTRegressionModel
+    error_shares: dict[str, float]
 
     @classmethod
     def fit(cls, entries: DataFrame, settings: BoostingSettings = FULL) -> "ConsumptionModel":
@@ -111,15 +125,19 @@ class ConsumptionModel:
         # MLlib samples rows by their place in a partition. Fixing that place makes the model repeatable.
         arranged = _with_features(training, codes).select("entry_id", LITERS, "features")
         arranged = arranged.repartition(_training_tasks(rows), "entry_id").sortWithinPartitions("entry_id")
-        return cls(codes, settings.regressor().fit(checkpointed(arranged.drop("entry_id"))))
+        arranged = checkpointed(arranged.drop("entry_id"))
+        booster = settings.regressor().fit(arranged)
+        return cls(codes, booster, _error_shares(booster, arranged))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConsumptionModel":
-        return cls(CategoryCodes.load(spark, f"{path}/codes"), GBTRegressionModel.load(f"{path}/trees"))
+        shares = json.loads(Folder(spark, path).read_text("error_shares.json"))
+        return cls(CategoryCodes.load(spark, f"{path}/codes"), GBTRegressionModel.load(f"{path}/trees"), shares)
 
     def save(self, path: str) -> None:
         self.codes.save(f"{path}/codes")
         self.booster.save(f"{path}/trees")
+        Folder(self.codes.table.sparkSession, path).add_text("error_shares.json", json.dumps(self.error_shares))
 
     def predict(self, entries: DataFrame, row_id: str = "entry_id") -> DataFrame:
         """Add `predicted_liters` to a table or stream. It is null only where a text input was never seen."""
@@ -132,9 +150,8 @@ class ConsumptionModel:
         return self.predict(_examples(entries)).withColumnRenamed(LITERS, "actual_liters")
 
     def importances(self, count: int = 10) -> dict[str, float]:
-        """The inputs with the largest shares of the error reduction of all splits, largest first."""
-        shares = zip(FEATURES, self.booster.featureImportances.toArray().tolist())
-        return dict(sorted(shares, key=lambda pair: (-pair[1], pair[0]))[:count])
+        """The inputs with the largest shares of the error reduction, largest first."""
+        return dict(sorted(self.error_shares.items(), key=lambda pair: (-pair[1], pair[0]))[:count])
 
     def importance_table(self, count: int = 10) -> DataFrame:
         """`importances` as a table, numbered from 1."""

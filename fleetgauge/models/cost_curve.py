@@ -35,10 +35,12 @@ def fit_curve(days: np.ndarray, costs: np.ndarray, changepoint_prior: float) ->
     ramps = np.maximum(days[:, None] - np.r_[days[0], bend_days], 0) / span
     harmonics = [(season, n, period) for season, (period, order) in SEASONS.items() for n in range(1, order + 1)]
     angles = 2 * np.pi * np.column_stack([n * (days % period) / period for _, n, period in harmonics])
+    # Less than one period cannot tell a season from the trend, and a guess would run wild in the future.
+    is_seen = np.array([span >= period for _, _, period in harmonics])
 
     trend, waves, variance = _fit_by_turns(
         np.column_stack([np.ones(len(days)), ramps]),
-        np.hstack([np.sin(angles), np.cos(angles)]),
+        np.hstack([np.sin(angles) * is_seen, np.cos(angles) * is_seen]),
         costs / scale,
         changepoint_prior,
     )

@@ -17,29 +17,18 @@ from fleetgauge.functions.draws import DEFAULT_SEED, Draws
 from fleetgauge.plans.staging import small_table
 from fleetgauge.schema import InputError
 
-TREE_SCHEMA = "tree_no int, features array<int>, thresholds array<double>, path_lengths array<double>"
+# A tree lists its nodes children first. A split is (feature number, threshold). A leaf is (LEAF, path length
+# relative to that expected for the whole sample).
+Tree = list[tuple[int, float]]
+LEAF = -1
+TREE_SCHEMA = "tree_no int, features array<int>, values array<double>"
 # Values this close, relative to their size, differ only by rounding and are never split.
 ROUNDING_NOISE = 1e-12
 
 
-def expected_path_length(rows: int) -> float:
-    """The mean number of further splits that would isolate one of `rows` rows."""
-    if rows <= 2:
-        return rows - 1.0
-    return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
-
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees, one per array row. The root is node 1, and node n has children 2n and 2n + 1.
-
-    A branch that ends early goes on to the left under infinite thresholds. `path_lengths` belong to the
-    nodes of the last level and are relative to the expected length for the whole sample.
-    """
-
-    features: np.ndarray
-    thresholds: np.ndarray
-    path_lengths: np.ndarray
+    trees: list[Tree]
 
     @classmethod
     def fit(
@@ -55,14 +44,14 @@ class IsolationForest:
         if row_count < 2:
             raise InputError("At least two entries are needed to tell which are unusual.")
 
-        def grow(candidates: pd.DataFrame) -> pd.DataFrame:
-            tree_no = int(candidates["tree_no"].iloc[0])
-            sample = candidates.nsmallest(sample_size, "lot")[list(columns)].to_numpy()
-            return pd.DataFrame([(tree_no, *_grow_tree(sample, np.random.default_rng([seed, tree_no])))])
+        def grow(key: tuple, pile: pd.DataFrame) -> pd.DataFrame:
+            sample = pile[list(columns)].to_numpy()[pile["lot"].to_numpy().argsort()[:sample_size]]
+            features, values = zip(*grow_tree(sample, np.random.default_rng([seed, *key])))
+            return pd.DataFrame({"tree_no": key, "features": [features], "values": [values]})
 
-        dealt = _deal_candidates(table, row_count, trees, sample_size, seed).select("tree_no", "lot", *columns)
+        piles = deal_piles(table, row_count, trees, sample_size, seed).select("tree_no", "lot", *columns)
         tasks = min(trees, table.sparkSession.sparkContext.defaultParallelism)
-        return cls._from_table(dealt.repartition(tasks, "tree_no").groupBy("tree_no").applyInPandas(grow, TREE_SCHEMA))
+        return cls._from_table(piles.repartition(tasks, "tree_no").groupBy("tree_no").applyInPandas(grow, TREE_SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "IsolationForest":
@@ -70,27 +59,27 @@ class IsolationForest:
 
     @classmethod
     def _from_table(cls, trees: DataFrame) -> "IsolationForest":
-        _, *arrays = zip(*sorted(trees.collect()))
-        return cls(*map(np.array, arrays))
+        return cls([list(zip(features, values)) for _, features, values in sorted(trees.collect())])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        trees = zip(range(len(self.features)), self.features.tolist(), self.thresholds, self.path_lengths)
-        small_table(spark, trees, TREE_SCHEMA).write.parquet(path)
+        rows = ((tree_no, *zip(*tree)) for tree_no, tree in enumerate(self.trees))
+        small_table(spark, rows, TREE_SCHEMA).write.parquet(path)
 
     def score(self, columns: Sequence[str]) -> Column:
         """The anomaly score in (0, 1]: 2 to the power of minus the mean relative path length."""
-        trees = list(zip(self.features, self.thresholds, self.path_lengths))
+        trees = self.trees
 
         @F.pandas_udf("double")
         def isolation_score(batch: pd.DataFrame) -> pd.Series:
-            rows = np.ascontiguousarray(batch)
-            return pd.Series(np.exp2(-sum(_walk_tree(rows, *tree) for tree in trees) / len(trees)))
+            features = list(np.ascontiguousarray(batch.to_numpy().T))
+            lengths = sum((_path_lengths(tree, features) for tree in trees), np.zeros(len(batch)))
+            return pd.Series(np.exp2(-lengths / len(trees)))
 
         return isolation_score(F.struct(*columns))
 
 
-def _deal_candidates(table: DataFrame, row_count: int, trees: int, sample_size: int, seed: int) -> DataFrame:
-    """Give each tree a random pile of at least twice its sample, with a `lot` by which to draw from it.
+def deal_piles(table: DataFrame, row_count: int, trees: int, sample_size: int, seed: int) -> DataFrame:
+    """Give each `tree_no` a random pile of at least twice its sample, with a `lot` by which to draw from it.
 
     A large table has more piles than trees, so a row is dealt once and nearly all stay where they are. A
     small one is dealt as often as it takes. Either way only about 2 x trees x sample_size rows move.
@@ -106,30 +95,43 @@ def _deal_candidates(table: DataFrame, row_count: int, trees: int, sample_size:
     )
 
 
-def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def expected_path_length(rows: int) -> float:
+    """The mean number of further splits that would isolate one of `rows` rows."""
+    if rows <= 2:
+        return rows - 1.0
+    return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
+
+
+def grow_tree(sample: np.ndarray, random: np.random.Generator) -> Tree:
     """Split at a random point of a random varying feature until rows are alone or the depth is used up."""
-    depth = math.ceil(math.log2(len(sample)))
-    leaves = 2**depth
-    features, thresholds, path_lengths = np.zeros(leaves, np.int32), np.full(leaves, np.inf), np.zeros(leaves)
-    pending = [(1, 0, sample)]
-    while pending:
-        node, level, rows = pending.pop()
+    max_depth = math.ceil(math.log2(len(sample)))
+
+    def branch(rows: np.ndarray, depth: int) -> Tree:
         low, high = rows.min(axis=0), rows.max(axis=0)
         varying = np.flatnonzero(high - low > ROUNDING_NOISE * abs(high))
-        if level == depth or not len(varying):
-            path_lengths[(node << (depth - level)) - leaves] = level + expected_path_length(len(rows))
-            continue
-        feature = features[node] = varying[random.integers(len(varying))]
-        thresholds[node] = random.uniform(low[feature], np.nextafter(high[feature], low[feature]))
-        goes_right = rows[:, feature] > thresholds[node]
-        pending += [(2 * node, level + 1, rows[~goes_right]), (2 * node + 1, level + 1, rows[goes_right])]
-    return features, thresholds, path_lengths / expected_path_length(len(sample))
-
-
-def _walk_tree(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray, path_lengths: np.ndarray) -> np.ndarray:
-    """The path length of each row. The whole batch goes down together, one level at a time."""
-    values, row_starts = rows.ravel(), np.arange(0, rows.size, rows.shape[1])
-    nodes = np.ones(len(rows), np.intp)
-    for _ in range(len(path_lengths).bit_length() - 1):
-        nodes += nodes + (values.take(row_starts + features.take(nodes)) > thresholds.take(nodes))
-    return path_lengths.take(nodes - len(path_lengths))
+        if depth == max_depth or not len(varying):
+            return [(LEAF, (depth + expected_path_length(len(rows))) / expected_path_length(len(sample)))]
+        feature = varying[random.integers(len(varying))]
+        threshold = random.uniform(low[feature], np.nextafter(high[feature], low[feature]))
+        goes_right = rows[:, feature] > threshold
+        return [*branch(rows[~goes_right], depth + 1), *branch(rows[goes_right], depth + 1), (feature, threshold)]
+
+    return branch(sample, 0)
+
+
+def _path_lengths(tree: Tree, features: Sequence[np.ndarray]) -> np.ndarray:
+    """The path length of each row of a batch.
+
+    Each split chooses, for the whole batch at once, between the leaf numbers that its two sides arrived at.
+    That is arithmetic on bytes, and over twice as fast as following each row's own path.
+    """
+    leaf_number = np.min_scalar_type(len(tree) // 2).type
+    lengths, arrivals = [], []
+    for feature, value in tree:
+        if feature == LEAF:
+            arrivals.append(leaf_number(len(lengths)))
+            lengths.append(value)
+        else:
+            right, left = arrivals.pop(), arrivals.pop()
+            arrivals.append(left + (features[feature] > value).view(np.uint8) * (right - left))
+    return np.take(lengths, arrivals.pop())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.models.consumption import ConsumptionModel
+from fleetgauge.plans.copies import drop_copies
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.staging import checkpointed
 from fleetgauge.schema import CATEGORIES, DISTANCE, MAINTENANCE, MILEAGE, PRICE, require_columns
@@ -44,7 +45,7 @@ class TripHistory:
         `choices` names the flags wanted and must include the city.
         """
         require_columns(trips, ["trip_id", *choices])
-        trips = trips.dropDuplicates(["trip_id"])
+        trips = drop_copies(trips, ["trip_id"])
         for name in choices:
             columns = [F.col("choice").alias(name), F.lit(True).alias(f"{name}_known")]
             if name == "city":

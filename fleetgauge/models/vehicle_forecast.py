@@ -5,6 +5,8 @@ its fills would charge one for every day. So each vehicle gets its own pace of f
 of still being in service, all from one aggregation, and borrows trend and seasons from the fleet's forecast.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,19 +63,28 @@ def _fill_habits(entries: DataFrame) -> DataFrame:
     )
     service_days = F.datediff("last_fill", "first_fill")
     days, gaps, log_end = vehicles.agg(F.sum(service_days), F.sum(F.col("fills") - 1), F.max("last_fill")).first()
-    # One gap of the fleet's mean length is added to each vehicle's own, which steadies short histories.
+    # One gap of the fleet's mean length is added to each vehicle's days, which steadies short histories.
     usual_gap = ((days or 0) + PRIOR_GAP_DAYS) / ((gaps or 0) + 1)
-    paced = vehicles.withColumn("pace", F.col("fills") / (service_days + usual_gap))
-    retired = paced.where(F.col("pace") * F.datediff(F.lit(log_end), "last_fill") > MISSED_FILLS)
-    retirements = retired.where(F.col("fills") > MISSED_FILLS).count()
-    return paced.withColumn("retirement_rate", F.lit((retirements + 1) / ((days or 0) + PRIOR_SERVICE_DAYS)))
+    paced = vehicles.withColumn("pace", F.greatest(F.col("fills") - 1, F.lit(1)) / (service_days + usual_gap))
+    return paced.withColumn("retirement_rate", F.lit(_retirement_rate(paced, log_end)))
+
+
+def _retirement_rate(paced: DataFrame, log_end: datetime.date | None) -> float:
+    """Retirements per day in service, over those days on which one could have been noticed by now."""
+    notice_days = MISSED_FILLS / F.col("pace")
+    days_to_notice = notice_days - F.datediff(F.lit(log_end), "last_fill")
+    watched_days = F.datediff("last_fill", "first_fill") - notice_days - F.greatest(days_to_notice, F.lit(0))
+    watched = paced.where(watched_days > 0)
+    retirements, days = watched.agg(F.count_if(days_to_notice < 0), F.sum(watched_days)).first()
+    return (retirements + 1) / ((days or 0) + PRIOR_SERVICE_DAYS)
 
 
 def _with_fleet_level(vehicles: DataFrame, fleet: CostForecast) -> DataFrame:
     """Add the fleet's trend at each vehicle's first and last fill: the level at which its pace was measured."""
     trend = Lookup.compute(fleet.predict_on(F.col("observed_dates")).select("cost_date", "trend_inr"))
+    level = F.col("trend_inr")
     for fill in ("first_fill", "last_fill"):
-        levels = trend.part(F.col("trend_inr") > 0, F.col("cost_date").alias(fill), F.col("trend_inr").alias(f"{fill}_level"))
+        levels = trend.part(level > 0, F.col("cost_date").alias(fill), level.alias(f"{fill}_level"))
         vehicles = levels.join(vehicles, [fill], "vehicle_id")
     return vehicles
 
@@ -92,7 +103,8 @@ def _predict(cases: DataFrame) -> DataFrame:
     running = cases.withColumns({"in_service": in_service, "month_fills": fills, "cost": fills * bill})
 
     chance, cost = F.col("in_service"), F.col("cost")
-    variance = F.col("month_fills") * (F.col("bill_variance") + bill**2) + cost**2 * (1 / F.col("fills") + FLEET_ERROR**2)
+    estimation_variance = cost**2 * (1 / F.col("fills") + FLEET_ERROR**2)
+    variance = F.col("month_fills") * (F.col("bill_variance") + bill**2) + estimation_variance
     centre, margin = chance * cost, BAND_DEVIATIONS * F.sqrt(chance * (variance + (1 - chance) * cost**2))
     return running.select(
         "vehicle_id",

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.plans.copies import FINGERPRINT, fingerprint
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.numbering import with_row_number
 from fleetgauge.plans.staging import checkpointed
-from fleetgauge.schema import COST, ENTRY_FIELDS, LITERS, MEASURES, MILEAGE, PRICE
+from fleetgauge.schema import COST, ENTRY_FIELDS, LITERS, MILEAGE, PRICE
 
 BILL_TOLERANCE_INR = 0.01
 
@@ -14,23 +15,19 @@ BILL_TOLERANCE_INR = 0.01
 def duplicate_claims(entries: DataFrame) -> DataFrame:
     """Each entry that equals an earlier one in all entry fields, with the original and its number as a copy.
 
-    Claims are compared by their SHA-256 digest, so long notes are not shuffled. Only the copies are sorted,
-    and those of one claim may span any number of tasks.
+    Claims are compared by fingerprint, so long notes are not shuffled. Only the copies are sorted, and those
+    of one claim may span any number of tasks.
     """
-    # Adding zero turns -0.0 into 0.0, which is the same number but would be spelt differently.
-    fields = [(F.col(name) + 0.0).alias(name) if name in MEASURES else name for name in ENTRY_FIELDS]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-    claims = checkpointed(entries.select("entry_id", digest.alias("claim"), "vehicle_id", COST))
+    claims = entries.withColumns(fingerprint(ENTRY_FIELDS)).select("entry_id", *FINGERPRINT, "vehicle_id", COST)
     originals = Lookup.compute(
-        claims.groupBy("claim")
+        claims.groupBy(*FINGERPRINT)
         .agg(F.min("entry_id").alias("first_entry_id"), F.count("*").alias("bookings"))
         .where("bookings > 1")
         .drop("bookings")
     )
-    copies = originals.join(claims, ["claim"], "entry_id", "inner").where("entry_id > first_entry_id").drop("claim")
-    return with_row_number(copies, "copy_no", ["entry_id"], within=["first_entry_id"]).select(
-        "entry_id", "first_entry_id", "copy_no", "vehicle_id", COST
-    )
+    copies = originals.join(claims, FINGERPRINT, "entry_id", "inner").where("entry_id > first_entry_id")
+    numbered = with_row_number(checkpointed(copies.drop(*FINGERPRINT)), "copy_no", ["entry_id"], ["first_entry_id"])
+    return numbered.select("entry_id", "first_entry_id", "copy_no", "vehicle_id", COST)
 
 
 def broken_rules(

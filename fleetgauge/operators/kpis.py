@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.formats import format_compact, format_inr, format_measure
@@ -12,6 +12,7 @@ from fleetgauge.operators.totals import avg_mileage, entry_totals, fraud_label_c
 from fleetgauge.schema import COST, DISTANCE, LITERS, MAINTENANCE, MILEAGE
 
 OVERVIEW_COLUMNS = ("records", "vehicles", "first_date", "last_date")
+FILTER_DIMENSIONS = ("entry_year", "city", "fuel_type")
 
 
 def kpi_columns(totals: DataFrame, *leading: str) -> DataFrame:
@@ -36,15 +37,15 @@ def fleet_kpis(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(
             *entry_totals(),
             F.count_distinct("vehicle_id").alias("vehicles"),
-            F.min("entry_date").alias("first_date"),
-            F.max("entry_date").alias("last_date"),
+            *_date_range(),
             fraud_label_count(entries).alias("fraud_labels"),
         )
     )
     return kpi_columns(totals, *by, *OVERVIEW_COLUMNS)
 
 
-FILTER_DIMENSIONS = ("entry_year", "city", "fuel_type")
+def _date_range(first: str = "entry_date", last: str = "entry_date") -> list[Column]:
+    return [F.min(first).alias("first_date"), F.max(last).alias("last_date")]
 
 
 def _with_filter_dimensions(entries: DataFrame) -> DataFrame:
@@ -54,26 +55,26 @@ def _with_filter_dimensions(entries: DataFrame) -> DataFrame:
 def kpi_cube(entries: DataFrame) -> DataFrame:
     """The KPIs for every choice of one or all (null) years, cities and fuel types.
 
-    Entries are first totalled per vehicle, so the cube multiplies those totals by eight and not the log.
+    The cube multiplies its input by eight, so it is given only what each figure needs: totals per year, city
+    and fuel type for the sums, and the bare vehicle ids of each for the exact vehicle counts.
     """
-    per_vehicle = (
-        _with_filter_dimensions(entries)
-        .groupBy(*FILTER_DIMENSIONS, "vehicle_id")
-        .agg(
-            *entry_totals(),
-            F.min("entry_date").alias("first_date"),
-            F.max("entry_date").alias("last_date"),
-            fraud_label_count(entries).alias("fraud_labels"),
-        )
+    chosen = _with_filter_dimensions(entries)
+    totals = (
+        chosen.groupBy(*FILTER_DIMENSIONS)
+        .agg(*entry_totals(), *_date_range(), fraud_label_count(entries).alias("fraud_labels"))
+        .cube(*FILTER_DIMENSIONS)
+        .agg(*merged_totals(), *_date_range("first_date", "last_date"), F.sum("fraud_labels").alias("fraud_labels"))
     )
-    totals = per_vehicle.cube(*FILTER_DIMENSIONS).agg(
-        *merged_totals(),
-        F.count_distinct("vehicle_id").alias("vehicles"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.sum("fraud_labels").alias("fraud_labels"),
+    vehicles = (
+        chosen.select(*FILTER_DIMENSIONS, "vehicle_id")
+        .distinct()
+        .cube(*FILTER_DIMENSIONS)
+        .agg(F.count_distinct("vehicle_id").alias("vehicles"))
     )
-    return kpi_columns(totals, *FILTER_DIMENSIONS, *OVERVIEW_COLUMNS)
+    # Structs are equal even where their fields are null.
+    choice = F.struct(*FILTER_DIMENSIONS).alias("choice")
+    cube = totals.select("*", choice).join(vehicles.select(choice, "vehicles"), "choice")
+    return kpi_columns(cube, *FILTER_DIMENSIONS, *OVERVIEW_COLUMNS)
 
 
 def approx_active_cube(entries: DataFrame, sketch_bits: int = 13) -> DataFrame:
@@ -83,7 +84,9 @@ def approx_active_cube(entries: DataFrame, sketch_bits: int = 13) -> DataFrame:
     standard error is 1.04 / sqrt(2^`sketch_bits`), about 1.1% by default.
     """
     ids = {"approx_vehicles": "vehicle_id", "approx_drivers": "driver_id"}
-    sketches = (F.hll_sketch_agg(source, sketch_bits).alias(name) for name, source in ids.items())
+    # Ids are hashed first, because a sketch would pass over an empty text.
+    hashes = {name: F.when(F.isnotnull(source), F.xxhash64(source)) for name, source in ids.items()}
+    sketches = (F.hll_sketch_agg(hashed, sketch_bits).alias(name) for name, hashed in hashes.items())
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ids)
     return (
         _with_filter_dimensions(entries)

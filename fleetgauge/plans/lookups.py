@@ -10,10 +10,16 @@ from fleetgauge.plans.staging import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
+# SQL for the bytes that a value of varying size takes beyond the eight of every field.
+_WIDTHS = {
+    **dict.fromkeys(("string", "binary"), "octet_length({})"),
+    **dict.fromkeys(("array", "map", "struct"), "2 * octet_length(string({}))"),
+}
 # A key outside the busiest 10,000 holds at most a ten-thousandth of the rows and needs no splitting.
 BUSIEST_KEYS = 10_000
 ROWS_PER_SALT = 200_000
 MAX_SALTS = 8192
+ESTIMATE_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -29,7 +35,9 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame) -> "Lookup":
         """Wrap a table that is cheap to read again, such as a stored one."""
-        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)).first()[0]
+        widths = (_WIDTHS.get(field.dataType.typeName(), "0").format(f"`{field.name}`") for field in table.schema)
+        row_bytes = " + ".join(f"8L + coalesce({width}, 0)" for width in widths)
+        size = table.selectExpr(f"sum({ROW_OVERHEAD_BYTES} + {row_bytes})").first()[0]
         return cls(table, (size or 0) <= BROADCAST_BYTES)
 
     @classmethod
@@ -56,15 +64,17 @@ class Lookup:
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, how: str) -> DataFrame:
-    # Busy keys are recognised by hash: that bounds the broadcast, and also spreads a busy null key.
+    # Busy keys are recognised by hash: that bounds the broadcast, and also spreads a busy null key. Their
+    # sizes are only estimated, which affects how evenly the rows are dealt out and never the result.
     key = F.xxhash64(*on)
+    salts_needed = F.ceil(F.count("*") / (ESTIMATE_SHARE * ROWS_PER_SALT))
     busy = checkpointed(
-        facts.groupBy(key.alias("_key"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"))
+        facts.sample(ESTIMATE_SHARE, seed=0)
+        .groupBy(key.alias("_key"))
+        .agg(F.least(salts_needed, F.lit(MAX_SALTS)).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"))
         .limit(BUSIEST_KEYS)
-        .select("_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -80,4 +80,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A table of a few computed rows. Passing them as Arrow spares every reader a Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

@@ -46,7 +46,7 @@ _CHOICE_PROBLEMS = [
 ]
 _NUMBER_PROBLEMS = [
     f"""SELECT trip_id, '{name}', if(isfinite({name}), 'out_of_range', 'missing')
-    FROM planned_trips WHERE ({name} BETWEEN {low} AND {high}) IS NOT TRUE"""
+    FROM planned_trips WHERE (isfinite({name}) AND {name} BETWEEN {low} AND {high}) IS NOT TRUE"""
     for name, low, high in (
         ("distance_km", 10, 1000),
         ("fuel_price_per_liter_inr", 70, 120),

@@ -107,7 +107,8 @@ ranged AS (
     SELECT x, least - if(least = greatest, 0.5e0, 0) AS lo, greatest + if(least = greatest, 0.5e0, 0) AS hi
     FROM mileages),
 bins AS (SELECT unnest(range(40))::INT AS bin_no, lo, hi FROM (SELECT DISTINCT lo, hi FROM ranged)),
-counts AS (SELECT least(floor((x - lo) / (hi - lo) * 40), 39)::INT AS bin_no, count(*) AS entries FROM ranged GROUP BY 1)
+counts AS (
+    SELECT least(floor((x - lo) / (hi - lo) * 40), 39)::INT AS bin_no, count(*) AS entries FROM ranged GROUP BY 1)
 SELECT bin_no, lo + bin_no * (hi - lo) / 40 AS bin_start, lo + (bin_no + 1) * (hi - lo) / 40 AS bin_end,
     coalesce(entries, 0) AS entries
 FROM bins LEFT JOIN counts USING (bin_no)

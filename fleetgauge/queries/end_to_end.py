@@ -12,7 +12,9 @@ from fleetgauge.sources.outputs import Output
 from fleetgauge.sources.reports import count_report_rows
 from fleetgauge.sources.tables import read_log
 
-DRILL_SCHEMA = "step_no int, output_name string, on_restart string, on_rerun string, input_rows bigint, saved_rows bigint"
+DRILL_SCHEMA = (
+    "step_no int, output_name string, on_restart string, on_rerun string, input_rows bigint, saved_rows bigint"
+)
 
 
 def build_missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ YEARLY_RANK_CHANGES = f"""
 WITH ranked AS {_ranking(LOG, "vehicle_id", within="year(entry_date)")}
 SELECT later.league::INT AS entry_year, later.vehicle_id, later.efficiency_score, later.efficiency_rank,
     earlier.efficiency_rank AS previous_rank, earlier.efficiency_rank - later.efficiency_rank AS places_gained
-FROM ranked later LEFT JOIN ranked earlier ON earlier.vehicle_id = later.vehicle_id AND earlier.league = later.league - 1
+FROM ranked later
+LEFT JOIN ranked earlier ON earlier.vehicle_id = later.vehicle_id AND earlier.league = later.league - 1
 """
 
 RANK_DRIVERS = f"""

@@ -41,7 +41,7 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_fuel_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the log as standard CSV and return the entries that a recipient reads from it."""
+    """Export the log as standard CSV, which has no ids, and return the entries that a recipient reads from it."""
     path = scratch_folder(spark, "log-export")
     write_entry_csv(read_log(spark, data_dir), path)
-    return read_entry_csv(spark, path)
+    return read_entry_csv(spark, path).drop("entry_id")

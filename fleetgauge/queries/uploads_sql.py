@@ -20,7 +20,9 @@ def _unless_missing(text: str) -> str:
 
 _HEADERS = f"""(
     SELECT upload_id, coalesce({_split("header")}, []) AS names
-    FROM (SELECT upload_id, nullif(regexp_replace(header_line, '^' || chr(65279), ''), '') AS header FROM fuel_uploads))"""
+    FROM (
+        SELECT upload_id, nullif(regexp_replace(header_line, '^' || chr(65279), ''), '') AS header
+        FROM fuel_uploads))"""
 _TEXTS = ", ".join(
     _unless_missing(f"parts[list_position(names, '{field.csv_name}')]") + f" AS {field.name}" for field in ALL_FIELDS
 )
@@ -69,14 +71,12 @@ SELECT upload_id,
     first(upload_id) OVER (PARTITION BY header_line, texts ORDER BY uploaded_at, upload_id) AS original_upload_id,
     len(texts) AS line_count
 FROM fuel_uploads
-JOIN (SELECT upload_id, list(line_text ORDER BY line_no, line_id) AS texts FROM upload_lines GROUP BY 1) USING (upload_id)
+JOIN (SELECT upload_id, list(line_text ORDER BY line_no, line_id) AS texts FROM upload_lines GROUP BY 1)
+    USING (upload_id)
 QUALIFY upload_id <> original_upload_id
 """
 
 _EXPORTED = ", ".join(
     f"{_unless_missing(field.name)} AS {field.name}" for field in REQUIRED_FIELDS if field.sql_type == "string"
 )
-EXPORT_FUEL_LOG = f"""
-SELECT row_number() OVER (ORDER BY entry_id) AS entry_id, {FIELDS}, is_fraud
-FROM (SELECT * REPLACE ({_EXPORTED}) FROM {LOG})
-"""
+EXPORT_FUEL_LOG = f"SELECT {FIELDS}, is_fraud FROM (SELECT * REPLACE ({_EXPORTED}) FROM {LOG})"

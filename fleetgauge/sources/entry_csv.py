@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from fleetgauge.functions.csv_text import header_names, is_blank, parse_value, split_fields, unless_missing
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.numbering import POSITION, SHIFT, SLICE, slice_shifts, with_row_number
-from fleetgauge.plans.staging import checkpointed
+from fleetgauge.plans.staging import checkpointed, scratch_folder, stored
 from fleetgauge.schema import ALL_FIELDS, ENTRY_FIELDS, LABEL, LABEL_FIELD, REQUIRED_FIELDS, InputError
 from fleetgauge.sources.reports import write_report
 
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 LAYOUT_COLUMNS = ("is_valid", "has_label", "field_count", "field_positions")
 # Why a line is rejected when a value of this type cannot be read, in order of precedence.
 VALUE_FAULTS = {"date": "bad_date", "double": "bad_number", "int": "bad_label"}
+# The ids of each file's entries start at a multiple of this, so that they follow without a sort of all lines.
+IDS_PER_FILE = 10**12
 
 
 def _computed_once(table: DataFrame, name: str, value: Column) -> DataFrame:
@@ -55,10 +57,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     split = _computed_once(lines.where(~is_blank(F.col("line_text"))), "fields", split_fields(F.col("line_text")))
     texts = {
-        f"{field.name}_text": unless_missing(F.expr(f"get(fields, field_positions[{number}])"))
+        f"{field.name}_text": unless_missing(f"get(fields, field_positions[{number}])")
         for number, field in enumerate(ALL_FIELDS)
     }
-    values = {field.name: parse_value(F.col(f"{field.name}_text"), field.sql_type) for field in ALL_FIELDS}
+    values = {field.name: parse_value(f"{field.name}_text", field.sql_type) for field in ALL_FIELDS}
 
     reason = F.when(F.expr("is_valid IS NOT TRUE"), "bad_header")
     reason = reason.when(F.expr("array_size(fields) IS DISTINCT FROM field_count"), "bad_shape")
@@ -99,14 +101,18 @@ def parse_files(lines: DataFrame) -> ParsedFiles:
 
 
 def read_entry_csv(spark: SparkSession, path: str, skip_bad_lines: bool = False) -> DataFrame:
-    """The entries of a CSV file or folder, with `entry_id` counting in file order.
+    """The entries of a CSV file or folder, with an `entry_id` that rises from 1 in file and line order.
 
-    The label column is present if a file has it. A header without a required name is an error, and so is a
-    line that cannot be read, unless such lines are to be skipped.
+    The text is parsed once, into Parquet in the shared folder. The label column is present if a file has it.
+    A header without a required name is an error, and so is an unreadable line, unless these are to be skipped.
     """
     files, lines = parse_files(read_lines(spark.read, path))
     if unfit := files.where("NOT is_valid").first():
         raise InputError(f"{unfit.file_path} lacks required columns: {unfit.missing_columns}")
+    file_numbers = Lookup.measure(with_row_number(files.select("file_path"), "file_no", ["file_path"]))
+    lines = file_numbers.join(lines.drop("line_text"), ["file_path"], "line_no")
+    lines = stored(lines, scratch_folder(spark, "parsed-csv"))
+
     rejected = lines.where(F.isnotnull("reason"))
     count, first = rejected.agg(F.count("*"), F.min(F.struct("file_path", "line_no", "reason"))).first()
     if count:
@@ -116,8 +122,8 @@ def read_entry_csv(spark: SparkSession, path: str, skip_bad_lines: bool = False)
         log.warning("Skipping %s", message)
 
     fields = ENTRY_FIELDS if files.where("has_label").isEmpty() else (*ENTRY_FIELDS, LABEL)
-    accepted = lines.where(F.isnull("reason")).select("file_path", "line_no", *fields)
-    return with_row_number(accepted, "entry_id", ["file_path", "line_no"]).select("entry_id", *fields)
+    entry_id = (F.col("file_no") - 1) * IDS_PER_FILE + F.col("line_no") - 1
+    return lines.where(F.isnull("reason")).select(entry_id.alias("entry_id"), *fields)
 
 
 def write_entry_csv(entries: DataFrame, path: str) -> None:

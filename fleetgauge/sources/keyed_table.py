@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.plans.lookups import Lookup
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.outputs import Edition, Output
 
@@ -52,10 +53,16 @@ class KeyedTable:
             located = self._read_files(schema, kept).select(*self.key, "_metadata.file_name")
             touched = {row.file_name for row in self._matching(located, rows).select("file_name").distinct().collect()}
             kept = {file: size for file, size in kept.items() if file.rpartition("/")[2] not in touched}
-        if rewritten := sizes.keys() - kept.keys():
-            unchanged = self._read_files(schema, rewritten).join(rows, list(self.key), "left_anti")
-            rows = unchanged.unionByName(rows)
-        return self._publish(rows.select(*schema.names).repartitionByRange(*self.key), kept, facts)
+        stale = self._read_files(schema, sizes.keys() - kept.keys())
+        return self._publish(self._with_replacements(stale, rows).select(*schema.names), kept, facts)
+
+    def _with_replacements(self, stale: DataFrame, rows: DataFrame) -> DataFrame:
+        keys = Lookup.measure(rows.select(*self.key))
+        if keys.is_small:
+            # Unchanged rows go straight from their old files to new ones, and so stay clustered.
+            unchanged = stale.join(F.broadcast(keys.table), list(self.key), "left_anti")
+            return unchanged.unionByName(rows.repartitionByRange(*self.key))
+        return stale.join(keys.table, list(self.key), "left_anti").unionByName(rows).repartitionByRange(*self.key)
 
     def _matching(self, table: DataFrame, rows: DataFrame) -> DataFrame:
         # The range reaches the scan, where Parquet statistics rule out the files outside it.

@@ -1,6 +1,6 @@
 """Streams that keep the daily cost, the KPIs and the ranking current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numeric import total
@@ -11,7 +11,8 @@ from fleetgauge.operators.kpis import kpi_columns
 from fleetgauge.operators.ranking import rank_totals, vehicle_totals
 from fleetgauge.operators.selection import all_present
 from fleetgauge.operators.totals import entry_totals, fraud_label_count
-from fleetgauge.plans.staging import scratch_folder
+from fleetgauge.plans.copies import drop_copies
+from fleetgauge.plans.staging import checkpointed
 from fleetgauge.schema import COST
 from fleetgauge.sources.keyed_table import KeyedTable
 from fleetgauge.sources.outputs import Output
@@ -80,10 +81,10 @@ def fleet_kpis(entries: DataFrame, folder: str, every: str | None = None) -> Dat
     """
     spark, keys = entries.sparkSession, ["month_end", "city"]
     placed = entries.withColumn("month_end", F.last_day("entry_date")).where(all_present(keys))
-    sightings = placed.select(*keys, F.col("vehicle_id").alias("new_vehicle")).dropna().dropDuplicates()
+    sightings = placed.select(*keys, F.col("vehicle_id").alias("new_vehicle")).dropna()
     counts = F.count("new_vehicle").alias("vehicles"), fraud_label_count(entries).alias("fraud_labels")
     totals = (
-        placed.unionByName(sightings, allowMissingColumns=True)
+        placed.unionByName(drop_copies(sightings, sightings.columns), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(*entry_totals(), *counts)
         .withColumn("records", F.col("records") - F.col("vehicles"))
@@ -91,7 +92,7 @@ def fleet_kpis(entries: DataFrame, folder: str, every: str | None = None) -> Dat
     table = KeyedTable(Output(spark, folder, "monthly_city_kpis"), keys)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_detached(batch, spark), batch_id=batch_id)
+        table.upsert(checkpointed(batch), batch_id=batch_id)
 
     publish_batches(kpi_columns(totals, *keys, "records", "vehicles"), table.output, publish, every, mode="update")
     return table.read()
@@ -105,14 +106,7 @@ def vehicle_ranking(entries: DataFrame, folder: str, every: str | None = None) -
     output = Output(entries.sparkSession, folder, ranking.OUTPUTS["short"])
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        ranking.publish_ranking(rank_totals(_detached(totals, output.spark)), folder, batch_id=batch_id)
+        ranking.publish_ranking(rank_totals(totals), folder, batch_id=batch_id)
 
     publish_batches(vehicle_totals(entries), output, publish, every, mode="complete")
     return read_report(output.spark, output.require() / "report", RANKING_SCHEMA)
-
-
-def _detached(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """A stateful batch, computed once and read back in a session that, unlike the stream's, plans adaptively."""
-    path = scratch_folder(spark, "batch")
-    batch.write.parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)

@@ -1,19 +1,21 @@
 """Streams that maintain tables of entries."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetgauge.jobs.entry_table import entry_table, merge_feed
 from fleetgauge.operators.cleaning import drop_incomplete, keep_plausible, value_columns
-from fleetgauge.schema import MEASURES
+from fleetgauge.plans.copies import FINGERPRINT, drop_copies, fingerprint
 from fleetgauge.streaming.runner import append_to_table, publish_batches
 
 
 def clean_entries(entries: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Append each complete, plausible entry to a table the first time its values are seen, without its id."""
-    sound = keep_plausible(drop_incomplete(entries)).select(*value_columns(entries))
-    # State compares bytes, so -0.0 is turned into 0.0 first.
-    distinct = sound.withColumns({name: F.col(name) + 0.0 for name in MEASURES}).dropDuplicates()
+    """Append each complete, plausible entry to a table the first time its values are seen, without its id.
+
+    State holds only the fingerprint of each entry that was passed on.
+    """
+    names = value_columns(entries)
+    sound = keep_plausible(drop_incomplete(entries)).select(*names)
+    distinct = drop_copies(sound.withColumns(fingerprint(names)), FINGERPRINT).select(*names)
     return append_to_table(distinct, folder, "clean_entry_stream", every)
 
 

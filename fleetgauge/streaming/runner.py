@@ -5,7 +5,7 @@ import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fleetgauge.plans.staging import scratch_folder
@@ -15,12 +15,16 @@ from fleetgauge.sources.tables import with_finite_numbers
 FILES_PER_BATCH = 10_000
 
 
+def file_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file. By default Spark skips those a week older than the newest it has seen."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_stream(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in `inbox`, with NaN and the infinities as null."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return with_finite_numbers(reader.parquet(inbox))
+    return with_finite_numbers(file_reader(spark, files_per_batch).schema(schema).parquet(inbox))
 
 
 def replay(spark: SparkSession, path: str, arrival: str, batches: int = 3) -> DataFrame:
@@ -87,7 +91,8 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
         # State is never evicted, so it is kept on disk and not on the executors' heaps.
         f"{state}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
-        # By default Spark starts one task per file just to list a batch's files.
+        # Inboxes hold many small files. By default Spark would list one per task and read 32 per task.
+        "spark.sql.files.openCostInBytes": 256 * 1024,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,
     }
     if spark.sparkContext.master.startswith("local"):

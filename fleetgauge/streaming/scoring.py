@@ -6,6 +6,7 @@ from fleetgauge.models.consumption import ConsumptionModel
 from fleetgauge.models.fraud import FraudModel
 from fleetgauge.models.trips import TripHistory, estimate_trips
 from fleetgauge.operators.alerts import ALERT_DETAILS, FLAG, SCORE
+from fleetgauge.plans.copies import drop_copies
 from fleetgauge.streaming.runner import append_to_table
 
 
@@ -15,7 +16,7 @@ def fraud_alerts(messages: DataFrame, model: FraudModel, folder: str, every: str
     Copies score alike, so they are dropped after scoring, and only the ids of alerts are held in state.
     """
     alerts = model.score(messages).where(FLAG).select("message_id", "entry_id", *ALERT_DETAILS, SCORE)
-    return append_to_table(alerts.dropDuplicates(["message_id"]), folder, "message_alerts", every)
+    return append_to_table(drop_copies(alerts, ["message_id"]), folder, "message_alerts", every)
 
 
 def trip_estimates(

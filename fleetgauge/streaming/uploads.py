@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.schema import ENTRY_FIELDS, LABEL
+from fleetgauge.schema import ALL_FIELDS
 from fleetgauge.sources.entry_csv import parse_files, read_lines
 from fleetgauge.sources.outputs import Output
 from fleetgauge.sources.upload_files import upload_id_of
-from fleetgauge.streaming.runner import FILES_PER_BATCH, publish_batches
+from fleetgauge.streaming.runner import FILES_PER_BATCH, file_reader, publish_batches
 
 OUTPUT = "loaded_uploads"
 
@@ -22,19 +22,20 @@ class LoadedUploads:
 
     def entries(self) -> DataFrame:
         """The accepted lines as typed entries, each with its upload, file and line number."""
-        return self._read("entries")
+        fields = ", ".join(f"{field.name} {field.sql_type}" for field in ALL_FIELDS)
+        return self._read("lines/verdict=accepted", f"line_no bigint, {fields}")
 
     def rejected_lines(self) -> DataFrame:
         """The other lines that are not blank, with their text and reason."""
-        return self._read("rejected_lines")
+        return self._read("lines/verdict=rejected", "line_no bigint, reason string, line_text string")
 
     def rejected_files(self) -> DataFrame:
         """The files whose header does not fit, with the columns they lack."""
-        return self._read("rejected_files")
+        return self._read("rejected_files", "reason string, missing_columns string")
 
-    def _read(self, part: str) -> DataFrame:
-        self.output.require()
-        return self.output.spark.read.parquet(*(edition / part for edition in self.output.editions()))
+    def _read(self, part: str, columns: str) -> DataFrame:
+        paths = [edition / part for edition in self.output.editions() if edition.holds(part)]
+        return self.output.spark.read.schema(f"upload_id bigint, file_path string, {columns}").parquet(*paths)
 
 
 def load_uploads(
@@ -42,21 +43,21 @@ def load_uploads(
 ) -> LoadedUploads:
     """Load the files under `inbox` that were not loaded before, binding the columns of each by its own header."""
     output = Output(spark, folder, OUTPUT)
+    upload_id, is_rejected = upload_id_of(F.col("file_path")), F.isnotnull("reason")
+    verdicts = {
+        "upload_id": upload_id,
+        "verdict": F.when(is_rejected, "rejected").otherwise("accepted"),
+        "line_text": F.when(is_rejected, F.col("line_text")),
+    }
 
     def load(batch: DataFrame, batch_id: int) -> None:
         files, lines = parse_files(batch)
-        origin = upload_id_of(F.col("file_path")).alias("upload_id"), "file_path"
-        bad_header = F.lit("bad_header").alias("reason")
-        parts = {
-            "entries": lines.where(F.isnull("reason")).select(*origin, "line_no", *ENTRY_FIELDS, LABEL),
-            "rejected_lines": lines.where(F.isnotnull("reason")).select(*origin, "line_no", "reason", "line_text"),
-            "rejected_files": files.where("NOT is_valid").select(*origin, bad_header, "missing_columns"),
-        }
         draft = output.draft()
-        for name, rows in parts.items():
-            rows.write.parquet(draft / name)
+        # One write fills both the table and the quarantine, so each line is parsed once.
+        lines.withColumns(verdicts).write.partitionBy("verdict").parquet(draft / "lines")
+        unfit = files.where("NOT is_valid").withColumns({"upload_id": upload_id, "reason": F.lit("bad_header")})
+        unfit.write.parquet(draft / "rejected_files")
         draft.publish(batch_id=batch_id)
 
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    publish_batches(read_lines(reader, inbox), output, load, every)
+    publish_batches(read_lines(file_reader(spark, files_per_batch), inbox), output, load, every)
     return LoadedUploads(output)

@@ -4,19 +4,16 @@ Spark's CSV source binds all files to one column order and repairs broken quotin
 each file bound by its own header and every faulty line named, so their lines are split and typed here.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The spellings of a missing value.
 NULL_TEXTS = ("", "NA", "N/A", "NaN", "null")
 
-# What the text of a value must look like, by SQL type. The only integer is the 0 or 1 audit label.
-VALUE_PATTERNS = {
-    "date": r"\A(?!0000)\d{4}-\d\d-\d\d\z",
-    "double": r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z",
-    "int": r"\A[01]\z",
-}
-
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_NUMBER = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
@@ -44,16 +41,22 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def unless_missing(text: str) -> Column:
-    """The value of a text column or SQL expression, or null if it spells a missing value."""
-    return F.expr(f"if({text} IN {NULL_TEXTS}, null, {text})")
+def unless_missing(text: Column) -> Column:
+    """The text, or null if it spells a missing value."""
+    return F.when(~text.isin(*NULL_TEXTS), text)
+
+
+def parse_date(text: Column) -> Column:
+    """A real date written as yyyy-MM-dd; null for any other text."""
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
+
+
+def parse_number(text: Column) -> Column:
+    """A finite decimal number, with sign, exponent and surrounding spaces allowed; null for any other text."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
-def parse_value(text: str, sql_type: str) -> Column:
-    """A text column as a value of `sql_type`, or null if it is none."""
-    if sql_type == "string":
-        return F.col(text)
-    value = f"try_cast({text} AS {sql_type})"
-    if sql_type == "double":
-        value = f"if(abs({value}) < double('inf'), {value}, null)"
-    return F.expr(f"if({text} RLIKE r'{VALUE_PATTERNS[sql_type]}', {value}, null)")
+def parse_label(text: Column) -> Column:
+    """The label 0 or 1; null for any other text."""
+    return F.when(text == "0", 0).when(text == "1", 1)

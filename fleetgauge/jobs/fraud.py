@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from fleetgauge.models.fraud import FraudModel
 from fleetgauge.models.fraud_features import FraudScaling
 from fleetgauge.operators.alerts import ALERT_DETAILS, ALERT_PCT, SCORE, fraud_alerts, summarise_cutoffs
-from fleetgauge.schema import ALL_FIELDS, LABEL
+from fleetgauge.schema import LABEL, declare
 from fleetgauge.sources.outputs import Edition, Output
 from fleetgauge.sources.reports import export_report, read_report, write_report
 
 OUTPUT = "fraud_alerts"
 SCALING_OUTPUT = "fraud_scaling"
-_DETAIL_TYPES = ", ".join(f"{field.name} {field.sql_type}" for field in ALL_FIELDS if field.name in ALERT_DETAILS)
-REPORT_SCHEMA = f"entry_id bigint, {_DETAIL_TYPES}, {SCORE} double"
+REPORT_SCHEMA = f"entry_id bigint, {declare(*ALERT_DETAILS)}, {SCORE} double"
 
 
 def publish_scaling(entries: DataFrame, folder: str) -> FraudScaling:

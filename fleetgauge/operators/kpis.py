@@ -87,7 +87,9 @@ def approx_active_cube(entries: DataFrame, sketch_bits: int = 13) -> DataFrame:
     # Ids are hashed first, because a sketch would pass over an empty text.
     hashes = {name: F.when(F.isnotnull(source), F.xxhash64(source)) for name, source in ids.items()}
     sketches = (F.hll_sketch_agg(hashed, sketch_bits).alias(name) for name, hashed in hashes.items())
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ids)
+    # A sketch that was never merged estimates from the order of its input. Merging it with itself ends that.
+    merged = {name: F.hll_union_agg(name) for name in ids}
+    estimates = (F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name) for name, sketch in merged.items())
     return (
         _with_filter_dimensions(entries)
         .groupBy(*FILTER_DIMENSIONS)

@@ -1,7 +1,5 @@
 """Queries that replay a table through a streaming job, in several batches, and return what it has stored."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +12,18 @@ from fleetgauge.schema import COST, ENTRY_FIELDS, LABEL
 from fleetgauge.sources.tables import output_folder, read_log, read_uploads, table_path
 from fleetgauge.sources.upload_files import write_upload_files
 from fleetgauge.streaming import aggregates, entries, scoring
-from fleetgauge.streaming.runner import FILES_PER_BATCH, replay
+from fleetgauge.streaming.runner import batch_size, replay
 from fleetgauge.streaming.uploads import load_uploads
 
 BATCHES = 3
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, "fuel_log"), "entry_id", BATCHES)
+    return replay(spark, table_path(data_dir, "fuel_log"), BATCHES)
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, "fuel_feed"), "message_id", BATCHES)
+    return replay(spark, table_path(data_dir, "fuel_feed"), BATCHES)
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +31,7 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "upload-stream")
     uploads, lines = read_uploads(spark, data_dir)
     write_upload_files(uploads, lines, f"{folder}/inbox")
-    files_per_batch = min(math.ceil(uploads.count() / BATCHES) or 1, FILES_PER_BATCH)
+    files_per_batch = batch_size(uploads.count(), BATCHES)
     loaded = load_uploads(spark, f"{folder}/inbox", folder, files_per_batch=files_per_batch).entries()
     return loaded.groupBy("upload_id").agg(
         F.count("*").alias("accepted_lines"),
@@ -79,6 +77,6 @@ def stream_trip_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer trip requests as they arrive, with the model saved for the log."""
     log = read_log(spark, data_dir)
     model = saved_consumption_model(log, output_folder(spark, data_dir))
-    requests = replay(spark, table_path(data_dir, "planned_trips"), "requested_at", BATCHES)
+    requests = replay(spark, table_path(data_dir, "planned_trips"), BATCHES)
     answers = scoring.trip_estimates(requests, TripHistory.of(log), model, scratch_folder(spark, "trip-stream"))
     return answers.where("status = 'ok'").drop("status", "problems")

@@ -44,15 +44,18 @@ ALL_FIELDS = (*REQUIRED_FIELDS, LABEL_FIELD)
 ENTRY_FIELDS = tuple(field.name for field in REQUIRED_FIELDS)
 MEASURES = (LITERS, PRICE, COST, DISTANCE, MILEAGE, MAINTENANCE)
 CATEGORIES = ("vehicle_type", "fuel_type", "city", "state_name", "department", "route_type")
+TRIP_FIELDS = ("vehicle_type", "fuel_type", "city", "route_type", DISTANCE, PRICE, MILEAGE, MAINTENANCE)
 
-_FIELD_TYPES = ", ".join(f"{field.name} {field.sql_type}" for field in REQUIRED_FIELDS)
-ENTRY_SCHEMA = f"entry_id bigint, {_FIELD_TYPES}, {LABEL} int"
-MESSAGE_SCHEMA = f"message_id bigint, sent_at timestamp_ntz, entry_id bigint, {_FIELD_TYPES}"
-TRIP_SCHEMA = (
-    "trip_id bigint, requested_at timestamp_ntz, "
-    "vehicle_type string, fuel_type string, city string, route_type string, "
-    f"{DISTANCE} double, {PRICE} double, {MILEAGE} double, {MAINTENANCE} double"
-)
+
+def declare(*names: str) -> str:
+    """These entry fields with their types, as part of a schema text."""
+    types = {field.name: field.sql_type for field in ALL_FIELDS}
+    return ", ".join(f"{name} {types[name]}" for name in names)
+
+
+ENTRY_SCHEMA = f"entry_id bigint, {declare(*ENTRY_FIELDS, LABEL)}"
+MESSAGE_SCHEMA = f"message_id bigint, sent_at timestamp_ntz, entry_id bigint, {declare(*ENTRY_FIELDS)}"
+TRIP_SCHEMA = f"trip_id bigint, requested_at timestamp_ntz, {declare(*TRIP_FIELDS)}"
 
 
 class InputError(ValueError):

@@ -11,19 +11,17 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fleetgauge.functions.csv_text import header_names, is_blank, parse_value, split_fields, unless_missing
+from fleetgauge.functions import csv_text
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.numbering import POSITION, SHIFT, SLICE, slice_shifts, with_row_number
 from fleetgauge.plans.staging import checkpointed, scratch_folder, stored
-from fleetgauge.schema import ALL_FIELDS, ENTRY_FIELDS, LABEL, LABEL_FIELD, REQUIRED_FIELDS, InputError
+from fleetgauge.schema import ALL_FIELDS, ENTRY_FIELDS, LABEL, LABEL_FIELD, MEASURES, REQUIRED_FIELDS, InputError
 from fleetgauge.sources.reports import write_report
 
 log = logging.getLogger(__name__)
 
 # What a line needs to know about its file's header in order to be parsed.
 LAYOUT_COLUMNS = ("is_valid", "has_label", "field_count", "field_positions")
-# Why a line is rejected when a value of this type cannot be read, in order of precedence.
-VALUE_FAULTS = {"date": "bad_date", "double": "bad_number", "int": "bad_label"}
 # The ids of each file's entries start at a multiple of this, so that they follow without a sort of all lines.
 IDS_PER_FILE = 10**12
 
@@ -46,28 +44,43 @@ def with_header_layout(files: DataFrame) -> DataFrame:
         "field_count": F.size("names"),
         "field_positions": F.transform(standard, lambda name: F.array_position("names", name).cast("int") - 1),
     }
-    named = _computed_once(files, "names", header_names(F.col("header_line")))
+    named = _computed_once(files, "names", csv_text.header_names(F.col("header_line")))
     return named.withColumns(layout).drop("header_line", "names")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed entry fields and a `reason`, null if accepted, to lines that carry their header's layout.
 
-    Blank lines are left out.
+    Blank lines are left out. Texts and numbers are worked on as arrays: spelt out field by field, the
+    generated code grows too large for the JVM to compile.
     """
-    split = _computed_once(lines.where(~is_blank(F.col("line_text"))), "fields", split_fields(F.col("line_text")))
-    texts = {
-        f"{field.name}_text": unless_missing(f"get(fields, field_positions[{number}])")
-        for number, field in enumerate(ALL_FIELDS)
+    text = {field.name: F.expr(f"texts[{place}]") for place, field in enumerate(ALL_FIELDS)}
+    typed = (
+        lines.where(~csv_text.is_blank(F.col("line_text")))
+        .withColumn("fields", csv_text.split_fields(F.col("line_text")))
+        .withColumn("texts", F.transform("field_positions", lambda at: csv_text.unless_missing(F.get("fields", at))))
+        .withColumn("numbers", F.transform(F.array(*(text[name] for name in MEASURES)), csv_text.parse_number))
+    )
+    values = {
+        **text,
+        **{name: F.expr(f"numbers[{place}]") for place, name in enumerate(MEASURES)},
+        "entry_date": csv_text.parse_date(text["entry_date"]),
+        LABEL: csv_text.parse_label(text[LABEL]),
     }
-    values = {field.name: parse_value(f"{field.name}_text", field.sql_type) for field in ALL_FIELDS}
-
-    reason = F.when(F.expr("is_valid IS NOT TRUE"), "bad_header")
-    reason = reason.when(F.expr("array_size(fields) IS DISTINCT FROM field_count"), "bad_shape")
-    for sql_type, fault in VALUE_FAULTS.items():
-        names = [field.name for field in ALL_FIELDS if field.sql_type == sql_type]
-        reason = reason.when(F.expr(" OR ".join(f"{n}_text IS NOT NULL AND {n} IS NULL" for n in names)), fault)
-    return split.withColumns(texts).withColumns(values).select(*lines.columns, *values, reason.alias("reason"))
+    reason = (
+        F.when(F.expr("is_valid IS NOT TRUE"), "bad_header")
+        .when(F.expr("array_size(fields) IS DISTINCT FROM field_count"), "bad_shape")
+        .when(_is_unreadable("entry_date"), "bad_date")
+        .when(_is_unreadable(*MEASURES), "bad_number")
+        .when(_is_unreadable(LABEL), "bad_label")
+    )
+    return _computed_once(typed.withColumns(values), "reason", reason).select(*lines.columns, *values, "reason")
+
+
+def _is_unreadable(*names: str) -> Column:
+    """Whether one of these fields has a text but got no value."""
+    places = {field.name: place for place, field in enumerate(ALL_FIELDS)}
+    return F.expr(" OR ".join(f"texts[{places[name]}] IS NOT NULL AND {name} IS NULL" for name in names))
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

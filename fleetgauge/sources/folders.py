@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -17,11 +17,20 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(str(path))
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
-    def sizes(self) -> dict[str, int]:
-        """The size in bytes of everything directly in the folder, by name; empty if there is no folder."""
+    def names(self) -> list[str]:
+        """The names of everything directly in the folder; none if there is no folder."""
         system, location = self._locate(self.path)
-        listing = system.listStatus(location) if system.exists(location) else ()
-        return {status.getPath().getName(): status.getLen() for status in listing}
+        if not system.exists(location):
+            return []
+        # Fetched as the one text "{folder/a,folder/b}", because thousands of calls into the JVM would be slow.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return [item[:-1] for item in listing.split(f"{paths[0].getParent()}/")[1:]] if len(paths) else []
+
+    def files(self) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of the data files at any depth. None is opened."""
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).drop("content")
 
     def holds(self, name: str) -> bool:
         system, location = self._locate(self / name)

@@ -1,6 +1,7 @@
 """A Parquet table whose rows can be replaced by key."""
 
 import json
+import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -52,7 +53,7 @@ class KeyedTable:
         if kept:
             located = self._read_files(schema, kept).select(*self.key, "_metadata.file_name")
             touched = {row.file_name for row in self._matching(located, rows).select("file_name").distinct().collect()}
-            kept = {file: size for file, size in kept.items() if file.rpartition("/")[2] not in touched}
+            kept = {file: size for file, size in kept.items() if posixpath.basename(file) not in touched}
         stale = self._read_files(schema, sizes.keys() - kept.keys())
         return self._publish(self._with_replacements(stale, rows).select(*schema.names), kept, facts)
 
@@ -79,7 +80,7 @@ class KeyedTable:
     def _publish(self, rows: DataFrame, kept: dict[str, int], facts: dict[str, Any]) -> Edition:
         draft = self.output.draft()
         rows.write.parquet(draft / "rows")
-        written = Folder(draft.spark, draft / "rows").sizes()
-        added = {f"{draft.name}/rows/{name}": size for name, size in written.items() if name.endswith(".parquet")}
+        written = Folder(draft.spark, draft / "rows").files().select("path", "length").collect()
+        added = {f"{draft.name}/rows/{posixpath.basename(path)}": size for path, size in written}
         draft.add_text(CONTENTS, json.dumps({"schema": rows.schema.jsonValue(), "files": kept | added}))
         return draft.publish(kept_files=len(kept), written_files=len(added), **facts)

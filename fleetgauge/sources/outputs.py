@@ -63,7 +63,7 @@ class Output:
         return Folder(self.spark, f"{self.folder}/{self.name}")
 
     def _names_newest_first(self) -> list[str]:
-        return sorted((name for name in self.home.sizes() if name.startswith(EDITION_PREFIX)), reverse=True)
+        return sorted((name for name in self.home.names() if name.startswith(EDITION_PREFIX)), reverse=True)
 
     def editions(self) -> Iterator[Edition]:
         """The published editions, newest first."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge import __version__
 from fleetgauge.functions.numeric import finite
 from fleetgauge.plans.staging import shared_folder
+from fleetgauge.sources.folders import Folder
 
 
 def with_finite_numbers(table: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def output_folder(spark: SparkSession, data_dir: str) -> str:
     """Where the models and reports of a data folder's log are kept when the caller names no place.
 
     The name is derived from the paths, sizes and times of the log's files, so a model is never applied on
-    behalf of a log that has changed since it was fitted. No file is opened for this.
+    behalf of a log that has changed since it was fitted.
     """
-    files = spark.read.load(table_path(data_dir, "fuel_log"), "binaryFile", recursiveFileLookup=True)
-    fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    files = Folder(spark, table_path(data_dir, "fuel_log")).files()
+    fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
     return f"{shared_folder(spark)}/fleetgauge/outputs-{__version__}-{fingerprint}"

@@ -27,18 +27,22 @@ def read_stream(
     return with_finite_numbers(file_reader(spark, files_per_batch).schema(schema).parquet(inbox))
 
 
-def replay(spark: SparkSession, path: str, arrival: str, batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream of about `batches` batches, or more if it is large.
 
-    The table is streamed where it lies. Only one with too few files is first copied into a file per batch,
-    divided by the column `arrival`.
+    The table is streamed where it lies. Only one with too few files is first copied into smaller ones.
     """
     table = spark.read.parquet(path)
-    files = len(table.inputFiles())
-    if files < max(batches, 2):
-        path, files = scratch_folder(spark, "replay"), batches
-        table.repartitionByRange(batches, arrival).write.parquet(path)
-    return read_stream(spark, path, table.schema, min(math.ceil(files / batches), FILES_PER_BATCH))
+    if len(table.inputFiles()) < max(batches, 2):
+        path = scratch_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    return read_stream(spark, path, table.schema, batch_size(len(table.inputFiles()), batches))
+
+
+def batch_size(files: int, batches: int) -> int:
+    """The files per batch that divide `files` into about `batches` batches, or more if they are very many."""
+    return min(math.ceil(files / batches) if files >= 2 * batches else 1, FILES_PER_BATCH)
 
 
 def append_to_table(stream: DataFrame, folder: str, name: str, every: str | None, *partition_by: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.schema import ALL_FIELDS
+from fleetgauge.schema import ENTRY_FIELDS, LABEL, declare
 from fleetgauge.sources.entry_csv import parse_files, read_lines
 from fleetgauge.sources.outputs import Output
 from fleetgauge.sources.upload_files import upload_id_of
@@ -22,8 +22,7 @@ class LoadedUploads:
 
     def entries(self) -> DataFrame:
         """The accepted lines as typed entries, each with its upload, file and line number."""
-        fields = ", ".join(f"{field.name} {field.sql_type}" for field in ALL_FIELDS)
-        return self._read("lines/verdict=accepted", f"line_no bigint, {fields}")
+        return self._read("lines/verdict=accepted", f"line_no bigint, {declare(*ENTRY_FIELDS, LABEL)}")
 
     def rejected_lines(self) -> DataFrame:
         """The other lines that are not blank, with their text and reason."""

@@ -93,7 +93,7 @@ def test_estimated_vehicles_and_drivers_are_near_the_exact_counts(spark, request
 
 
 def test_estimates_of_many_vehicles_do_not_change_when_entries_repeat(spark):
-    log = spark.range(90_000).selectExpr(
+    log = spark.range(0, 90_000, numPartitions=1).selectExpr(
         "date'2024-01-01' AS entry_date", "string(id % 3) AS city", "'CNG' AS fuel_type", "string(id) AS vehicle_id"
     ).withColumn("driver_id", F.lit(None).cast("string"))
     once, twice = (kpis.approx_active_cube(rows).drop("records") for rows in (log, log.union(log).repartition(5)))

@@ -136,7 +136,7 @@ def test_uploads_are_loaded_once_and_bad_ones_quarantined(spark, inbox, folder):
 def test_a_table_is_replayed_whole_in_several_batches_and_settings_are_put_back(spark, inbox, folder, files):
     deliver(inbox, ENTRY_SCHEMA, LOG, files)
     settings, sizes = spark.conf.getAll, []
-    stream = replay(spark, str(inbox), "entry_id", batches=3)
+    stream = replay(spark, str(inbox), batches=3)
     publish_batches(stream, Output(spark, folder, "sizes"), lambda batch, _: sizes.append(batch.count()), every=None)
     assert (len(sizes), sum(sizes)) == (3, len(LOG))
     assert spark.conf.getAll == settings

@@ -42,7 +42,7 @@ REQUIRED_COLUMNS = ("entry_id", "entry_date", *CATEGORIES, PRICE, DISTANCE, MILE
 TEST_SHARE = 0.2
 # MLlib's trees take no missing values. One below every real value can be split off as a case of its own.
 MISSING_INPUT = -1e30
-ROWS_PER_TRAINING_TASK = 1_000_000
+ROWS_PER_TRAINING_TASK = 250_000
 
 
 @dataclass(frozen=True)

@@ -29,10 +29,8 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads as files that land in a folder, and describe what was stored for each."""
     folder = scratch_folder(spark, "upload-stream")
-    uploads, lines = read_uploads(spark, data_dir)
-    write_upload_files(uploads, lines, f"{folder}/inbox")
-    files_per_batch = batch_size(uploads.count(), BATCHES)
-    loaded = load_uploads(spark, f"{folder}/inbox", folder, files_per_batch=files_per_batch).entries()
+    files = write_upload_files(*read_uploads(spark, data_dir), f"{folder}/inbox")
+    loaded = load_uploads(spark, f"{folder}/inbox", folder, files_per_batch=batch_size(files, BATCHES)).entries()
     return loaded.groupBy("upload_id").agg(
         F.count("*").alias("accepted_lines"),
         F.count(LABEL).alias("labelled_lines"),

@@ -17,6 +17,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(str(path))
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def uri(self) -> str:
+        """The path with its file system spelt out, for libraries that do not know the session's default."""
+        system, location = self._locate(self.path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of everything directly in the folder; none if there is no folder."""
         system, location = self._locate(self.path)

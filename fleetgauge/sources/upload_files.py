@@ -1,37 +1,71 @@
 """Uploads that are held in tables, laid out as the CSV files they were."""
 
+import itertools
+import operator
+import posixpath
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.plans.staging import partitioned_for_work
+from fleetgauge.sources.folders import Folder
 
-LINES_PER_FILE = 1_000_000
+LINES_PER_FILE = 100_000
 # Files are spread over this many folders, which Spark lists in parallel.
 SHARDS = 64
 
 
-def write_upload_files(uploads: DataFrame, lines: DataFrame, inbox: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Add the uploads to `inbox`, each as a file in a folder `shard=N/upload_id=ID_PIECE`.
+def write_upload_files(uploads: DataFrame, lines: DataFrame, inbox: str, lines_per_file: int = LINES_PER_FILE) -> int:
+    """Put each upload into `inbox` as `SHARD/upload_id=ID_PIECE.csv`, and return the number of files added.
+
+    A file appears whole or not at all, and one that is there already is left alone, so tasks and whole runs
+    can be repeated. The tasks write through Arrow's file systems, because Spark's writers cannot name files.
+    """
+    uri = Folder(uploads.sparkSession, inbox).uri().replace("s3a://", "s3://")
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["line"].to_pylist()))
+        added = 0
+        for file, file_rows in itertools.groupby(rows, operator.itemgetter(0)):
+            if system.get_file_info(f"{root}/{file}").type != fs.FileType.NotFound:
+                continue
+            shard = posixpath.dirname(f"{root}/{file}")
+            draft = f"{shard}/.{uuid.uuid4().hex}"
+            system.create_dir(shard)
+            with system.open_output_stream(draft, buffer_size=2**16) as stream:
+                stream.writelines(line for _, line in file_rows)
+            system.move(draft, f"{root}/{file}")
+            added += 1
+        yield pa.record_batch({"added": [added]})
+
+    counts = _file_lines(uploads, lines, lines_per_file).mapInArrow(write_files, "added bigint")
+    return counts.agg(F.sum("added")).first()[0] or 0
+
 
-    A long upload is cut into pieces that repeat its header, so that no task has to write all of it. A
-    missing header, like that of lines whose upload is unknown, becomes an empty line.
+def _file_lines(uploads: DataFrame, lines: DataFrame, lines_per_file: int) -> DataFrame:
+    """The encoded lines of each file, together and in order.
+
+    A long upload is cut into pieces that repeat its header, so that no task has to write all of it. A missing
+    header, like that of lines whose upload is unknown, becomes an empty line.
     """
     body = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
     pieces = body.select("upload_id", "piece").union(uploads.select("upload_id", F.lit(0))).distinct()
     headers = pieces.join(uploads, "upload_id", "left").select(
         "upload_id", "piece", F.coalesce("header_line", F.lit("")).alias("line_text")
     )
-    folder = F.concat_ws("_", "upload_id", "piece")
-    placed = body.unionByName(headers, allowMissingColumns=True).withColumns(
-        {"shard": F.pmod(F.xxhash64(folder), SHARDS), "upload_id": folder}
-    )
-    (
-        partitioned_for_work(placed, "upload_id")
-        .sortWithinPartitions("shard", "upload_id", F.asc_nulls_first("line_no"), "line_id")
-        .select("shard", "upload_id", "line_text")
-        .write.partitionBy("shard", "upload_id")
-        .mode("append")
-        .text(inbox)
+    shard = F.pmod(F.xxhash64("upload_id", "piece"), SHARDS)
+    return (
+        body.unionByName(headers, allowMissingColumns=True)
+        .repartition("upload_id", "piece")
+        .sortWithinPartitions("upload_id", "piece", F.asc_nulls_first("line_no"), "line_id")
+        .select(
+            F.format_string("%02d/upload_id=%d_%d.csv", shard, "upload_id", "piece").alias("file"),
+            F.concat("line_text", F.lit("\n")).cast("binary").alias("line"),
+        )
     )
 
 

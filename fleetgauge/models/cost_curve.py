@@ -14,7 +14,7 @@ CHANGEPOINTS, CHANGEPOINT_RANGE = 25, 0.8
 CHANGEPOINT_PRIOR, LINE_PRIOR, SEASON_PRIOR = 0.05, 5.0, 10.0
 # A series with fewer days than parameters can be met exactly; this keeps its equations solvable.
 MIN_NOISE_VARIANCE = 1e-6
-MAX_TURNS, TOLERANCE = 100, 1e-9
+MAX_TURNS, TOLERANCE = 100, 1e-6
 
 CURVE_SCHEMA = (
     "start_inr double, slope_inr double, bends array<struct<day: int, slope_change: double>>, "

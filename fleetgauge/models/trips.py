@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.models.consumption import ConsumptionModel
 from fleetgauge.plans.copies import drop_copies
 from fleetgauge.plans.lookups import Lookup
-from fleetgauge.plans.staging import checkpointed
-from fleetgauge.schema import CATEGORIES, DISTANCE, MAINTENANCE, MILEAGE, PRICE, require_columns
+from fleetgauge.schema import DISTANCE, MAINTENANCE, MILEAGE, PRICE, require_columns
 
 # What a planner fills in: four choices, and four numbers with their allowed ranges, bounds included.
 TRIP_CHOICES = ("vehicle_type", "fuel_type", "city", "route_type")
@@ -30,14 +29,16 @@ class TripHistory:
     @classmethod
     def of(cls, entries: DataFrame) -> "TripHistory":
         """A city's state is that of its first entry, and the department that of the first entry of all."""
-        firsts = checkpointed(entries.groupBy(*CATEGORIES).agg(F.min("entry_id").alias("entry_id")))
         choices = (
-            firsts.unpivot(["entry_id", "state_name"], TRIP_CHOICES, "column_name", "choice")
+            entries.groupBy(*TRIP_CHOICES, "state_name")
+            .agg(F.min("entry_id").alias("entry_id"))
+            .unpivot(["entry_id", "state_name"], TRIP_CHOICES, "column_name", "choice")
             .where(F.isnotnull("choice"))
             .groupBy("column_name", "choice")
             .agg(F.min_by("state_name", "entry_id").alias("first_state"))
         )
-        return cls(Lookup.compute(choices), firsts.agg(F.min_by("department", "entry_id")).first()[0])
+        first_entry = entries.select("entry_id", "department").orderBy("entry_id").first()
+        return cls(Lookup.compute(choices), first_entry.department if first_entry else None)
 
     def complete(self, trips: DataFrame, choices: Sequence[str] = TRIP_CHOICES) -> DataFrame:
         """One row per trip, with `<choice>_known` flags, and the date, state and department if it lacks them.

@@ -83,9 +83,11 @@ def weekday_baseline(daily: DataFrame, by: Sequence[str] = (), days_ahead: int =
         F.max("cost_inr").alias("upper_bound_inr"),
         F.max("cost_date").alias("last_date"),
     )
+    days_to_first = F.pmod(F.col("weekday") - F.weekday("last_date") - 1, 7) + 1
     return (
         weekdays.withColumn("last_date", F.max("last_date").over(Window.partitionBy(*by)))
-        .withColumn("cost_date", F.explode(days_after("last_date", days_ahead)))
-        .where(F.weekday("cost_date") == F.col("weekday"))
+        .withColumn("days_ahead", F.explode(F.sequence(days_to_first, F.lit(days_ahead + 7), F.lit(7))))
+        .where(F.col("days_ahead") <= days_ahead)
+        .withColumn("cost_date", F.date_add("last_date", "days_ahead"))
         .drop("weekday")
     )

@@ -55,8 +55,7 @@ def _with_filter_dimensions(entries: DataFrame) -> DataFrame:
 def kpi_cube(entries: DataFrame) -> DataFrame:
     """The KPIs for every choice of one or all (null) years, cities and fuel types.
 
-    The cube multiplies its input by eight, so it is given only what each figure needs: totals per year, city
-    and fuel type for the sums, and the bare vehicle ids of each for the exact vehicle counts.
+    A cube multiplies its input by eight, so it is given the totals per year, city and fuel type, not the log.
     """
     chosen = _with_filter_dimensions(entries)
     totals = (
@@ -65,18 +64,20 @@ def kpi_cube(entries: DataFrame) -> DataFrame:
         .cube(*FILTER_DIMENSIONS)
         .agg(*merged_totals(), *_date_range("first_date", "last_date"), F.sum("fraud_labels").alias("fraud_labels"))
     )
-    vehicles = (
-        chosen.select(*FILTER_DIMENSIONS, "vehicle_id")
-        .distinct()
-        .cube(*FILTER_DIMENSIONS)
-        .agg(F.count_distinct("vehicle_id").alias("vehicles"))
-    )
     # Structs are equal even where their fields are null.
     choice = F.struct(*FILTER_DIMENSIONS).alias("choice")
-    cube = totals.select("*", choice).join(vehicles.select(choice, "vehicles"), "choice")
+    cube = totals.select("*", choice).join(_vehicle_cube(chosen).select(choice, "vehicles"), "choice")
     return kpi_columns(cube, *FILTER_DIMENSIONS, *OVERVIEW_COLUMNS)
 
 
+def _vehicle_cube(chosen: DataFrame) -> DataFrame:
+    """Exact vehicle counts. Each vehicle's choices are listed in its own task, so that list is never shuffled."""
+    seen = chosen.select(*FILTER_DIMENSIONS, "vehicle_id").distinct().repartition("vehicle_id")
+    for name in FILTER_DIMENSIONS:
+        seen = seen.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    return seen.distinct().groupBy(*FILTER_DIMENSIONS).agg(F.count("vehicle_id").alias("vehicles"))
+
+
 def approx_active_cube(entries: DataFrame, sketch_bits: int = 13) -> DataFrame:
     """Estimated distinct vehicles and drivers for the same choices as `kpi_cube`.
 

@@ -50,19 +50,32 @@ class Lookup:
         table = self.table.where(condition).select(*columns)
         return Lookup(table, is_small=True) if self.is_small else Lookup.measure(table)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small. That is enough where the other side has no busy keys."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def join(self, facts: DataFrame, on: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
         """Add this lookup's columns to `facts`, by a left or inner join.
 
         A small lookup is broadcast. Otherwise both sides are shuffled, and the rows of each busy key are
-        dealt out by their `row_id`. A stream needs no salt, as its trigger bounds the rows of a batch.
+        dealt out by their `row_id`. A stream is not salted; its trigger bounds the rows of a batch.
         """
-        if self.is_small:
-            return facts.join(F.broadcast(self.table), list(on), how)
-        if facts.isStreaming:
-            return facts.join(self.table, list(on), how)
+        if self.is_small or facts.isStreaming:
+            return facts.join(self.hinted, list(on), how)
         return _salted_join(facts, self.table, on, row_id, how)
 
 
+def rows_with_keys(table: DataFrame, keys: Lookup) -> DataFrame:
+    """The rows of a stored table that have one of the `keys`, which are unique on both sides.
+
+    The range of the first key column reaches the scan, where Parquet statistics rule out the files outside it.
+    """
+    names = keys.table.columns
+    least, greatest = keys.table.agg(F.min(names[0]), F.max(names[0])).first()
+    return table.where(F.col(names[0]).between(least, greatest)).join(keys.hinted, names, "left_semi")
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, how: str) -> DataFrame:
     # Busy keys are recognised by hash: that bounds the broadcast, and also spreads a busy null key. Their
     # sizes are only estimated, which affects how evenly the rows are dealt out and never the result.

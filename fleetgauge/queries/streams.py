@@ -1,4 +1,7 @@
-"""Queries that replay a table through a streaming job, in several batches, and return what it has stored."""
+"""Queries that replay a table through a streaming job, in several batches, and return what it has stored.
+
+Called again after a stop, each carries on from its saved progress.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +10,8 @@ from fleetgauge.functions.numeric import total
 from fleetgauge.jobs.consumption import saved_consumption_model
 from fleetgauge.jobs.fraud import saved_fraud_model
 from fleetgauge.models.trips import TripHistory
-from fleetgauge.plans.staging import scratch_folder
 from fleetgauge.schema import COST, ENTRY_FIELDS, LABEL
-from fleetgauge.sources.tables import output_folder, read_log, read_uploads, table_path
+from fleetgauge.sources.tables import UPLOAD_TABLES, output_folder, read_log, read_uploads, resumable_run, table_path
 from fleetgauge.sources.upload_files import write_upload_files
 from fleetgauge.streaming import aggregates, entries, scoring
 from fleetgauge.streaming.runner import batch_size, replay
@@ -18,19 +20,15 @@ from fleetgauge.streaming.uploads import load_uploads
 BATCHES = 3
 
 
-def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, "fuel_log"), BATCHES)
-
-
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, "fuel_feed"), BATCHES)
+def _replayed(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, table), folder, BATCHES)
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads as files that land in a folder, and describe what was stored for each."""
-    folder = scratch_folder(spark, "upload-stream")
-    files = write_upload_files(*read_uploads(spark, data_dir), f"{folder}/inbox")
-    loaded = load_uploads(spark, f"{folder}/inbox", folder, files_per_batch=batch_size(files, BATCHES)).entries()
+    with resumable_run(spark, data_dir, "upload_stream", *UPLOAD_TABLES) as folder:
+        files = write_upload_files(*read_uploads(spark, data_dir), f"{folder}/inbox")
+        loaded = load_uploads(spark, f"{folder}/inbox", folder, files_per_batch=batch_size(files, BATCHES)).entries()
     return loaded.groupBy("upload_id").agg(
         F.count("*").alias("accepted_lines"),
         F.count(LABEL).alias("labelled_lines"),
@@ -41,40 +39,46 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean entries as they arrive, dropping repeats however far apart they come."""
-    return entries.clean_entries(_log_stream(spark, data_dir), scratch_folder(spark, "clean-stream"))
+    with resumable_run(spark, data_dir, "cleaning_stream", "fuel_log") as folder:
+        return entries.clean_entries(_replayed(spark, data_dir, "fuel_log", folder), folder)
 
 
 def stream_upsert_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current version of every entry while messages come late, twice or out of order."""
-    table = entries.upsert_entries(_feed_stream(spark, data_dir), scratch_folder(spark, "upsert-stream"))
+    with resumable_run(spark, data_dir, "upsert_stream", "fuel_feed") as folder:
+        table = entries.upsert_entries(_replayed(spark, data_dir, "fuel_feed", folder), folder)
     return table.select("entry_id", "message_id", *ENTRY_FIELDS)
 
 
 def stream_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily cost series current from the feed, with the part of each day that came late."""
-    return aggregates.daily_cost(_feed_stream(spark, data_dir), scratch_folder(spark, "daily-cost-stream"))
+    with resumable_run(spark, data_dir, "daily_cost_stream", "fuel_feed") as folder:
+        return aggregates.daily_cost(_replayed(spark, data_dir, "fuel_feed", folder), folder)
 
 
 def stream_fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the KPIs of each month and city current as entries arrive."""
-    return aggregates.fleet_kpis(_log_stream(spark, data_dir), scratch_folder(spark, "kpi-stream"))
+    with resumable_run(spark, data_dir, "kpi_stream", "fuel_log") as folder:
+        return aggregates.fleet_kpis(_replayed(spark, data_dir, "fuel_log", folder), folder)
 
 
 def stream_vehicle_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the vehicle totals and the ranking current as entries arrive."""
-    return aggregates.vehicle_ranking(_log_stream(spark, data_dir), scratch_folder(spark, "ranking-stream"))
+    with resumable_run(spark, data_dir, "ranking_stream", "fuel_log") as folder:
+        return aggregates.vehicle_ranking(_replayed(spark, data_dir, "fuel_log", folder), folder)
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each suspicious message as it arrives, with the model saved for the log."""
     model = saved_fraud_model(read_log(spark, data_dir), output_folder(spark, data_dir))
-    return scoring.fraud_alerts(_feed_stream(spark, data_dir), model, scratch_folder(spark, "alert-stream"))
+    with resumable_run(spark, data_dir, "alert_stream", "fuel_log", "fuel_feed") as folder:
+        return scoring.fraud_alerts(_replayed(spark, data_dir, "fuel_feed", folder), model, folder)
 
 
 def stream_trip_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer trip requests as they arrive, with the model saved for the log."""
     log = read_log(spark, data_dir)
-    model = saved_consumption_model(log, output_folder(spark, data_dir))
-    requests = replay(spark, table_path(data_dir, "planned_trips"), BATCHES)
-    answers = scoring.trip_estimates(requests, TripHistory.of(log), model, scratch_folder(spark, "trip-stream"))
+    history, model = TripHistory.of(log), saved_consumption_model(log, output_folder(spark, data_dir))
+    with resumable_run(spark, data_dir, "trip_stream", "fuel_log", "planned_trips") as folder:
+        answers = scoring.trip_estimates(_replayed(spark, data_dir, "planned_trips", folder), history, model, folder)
     return answers.where("status = 'ok'").drop("status", "problems")

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from fleetgauge.operators import uploads
 from fleetgauge.plans.staging import scratch_folder, stored
 from fleetgauge.sources.entry_csv import read_entry_csv, write_entry_csv
-from fleetgauge.sources.tables import read_log, read_uploads
+from fleetgauge.sources.tables import UPLOAD_TABLES, read_log, read_uploads, resumable_run
 from fleetgauge.sources.upload_files import write_upload_files
 from fleetgauge.streaming.uploads import load_uploads
 
 
 def ingest_fuel_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the uploads out as files and load them into a typed table, with bad files and lines set aside."""
-    folder = scratch_folder(spark, "uploads")
-    write_upload_files(*read_uploads(spark, data_dir), f"{folder}/inbox")
-    return load_uploads(spark, f"{folder}/inbox", folder).entries().drop("file_path", "line_no")
+    with resumable_run(spark, data_dir, "upload_load", *UPLOAD_TABLES) as folder:
+        write_upload_files(*read_uploads(spark, data_dir), f"{folder}/inbox")
+        return load_uploads(spark, f"{folder}/inbox", folder).entries().drop("file_path", "line_no")
 
 
 def validate_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:

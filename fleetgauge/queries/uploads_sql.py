@@ -77,6 +77,8 @@ QUALIFY upload_id <> original_upload_id
 """
 
 _EXPORTED = ", ".join(
-    f"{_unless_missing(field.name)} AS {field.name}" for field in REQUIRED_FIELDS if field.sql_type == "string"
+    f"translate({_unless_missing(field.name)}, chr(13) || chr(10), '  ') AS {field.name}"
+    for field in REQUIRED_FIELDS
+    if field.sql_type == "string"
 )
 EXPORT_FUEL_LOG = f"SELECT {FIELDS}, is_fraud FROM (SELECT * REPLACE ({_EXPORTED}) FROM {LOG})"

@@ -140,6 +140,10 @@ def read_entry_csv(spark: SparkSession, path: str, skip_bad_lines: bool = False)
 
 
 def write_entry_csv(entries: DataFrame, path: str) -> None:
-    """Write entries in booking order to the new folder `path`, in the form that `read_entry_csv` reads."""
+    """Write entries in booking order to the new folder `path`, in the form that `read_entry_csv` reads.
+
+    A record must be one line, so line breaks in a text become spaces.
+    """
+    texts = {name: F.translate(name, "\r\n", "  ") for name, sql_type in entries.dtypes if sql_type == "string"}
     columns = (F.col(field.name).alias(field.csv_name) for field in ALL_FIELDS if field.name in entries.columns)
-    write_report(entries.orderBy("entry_id").select(*columns), path)
+    write_report(entries.orderBy("entry_id").withColumns(texts).select(*columns), path)

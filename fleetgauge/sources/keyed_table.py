@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.plans.lookups import Lookup
+from fleetgauge.plans.lookups import Lookup, rows_with_keys
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.outputs import Edition, Output
 
@@ -42,33 +41,30 @@ class KeyedTable:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of `rows`, which are read more than once."""
-        return self._matching(self.read(), rows)
+        return rows_with_keys(self.read(), Lookup.measure(rows.select(*self.key)))
 
     def upsert(self, rows: DataFrame, **facts: Any) -> Edition:
         """Replace or add `rows`, which have one row per key and are read more than once."""
         if not self.exists():
             return self.create(rows.repartitionByRange(*self.key), **facts)
         schema, sizes = self._contents()
-        kept = {file: size for file, size in sizes.items() if size >= SMALL_FILE_BYTES}
-        if kept:
-            located = self._read_files(schema, kept).select(*self.key, "_metadata.file_name")
-            touched = {row.file_name for row in self._matching(located, rows).select("file_name").distinct().collect()}
-            kept = {file: size for file, size in kept.items() if posixpath.basename(file) not in touched}
-        stale = self._read_files(schema, sizes.keys() - kept.keys())
-        return self._publish(self._with_replacements(stale, rows).select(*schema.names), kept, facts)
-
-    def _with_replacements(self, stale: DataFrame, rows: DataFrame) -> DataFrame:
         keys = Lookup.measure(rows.select(*self.key))
+        kept = self._files_to_keep(schema, sizes, keys)
+        unchanged = self._read_files(schema, sizes.keys() - kept.keys()).join(keys.hinted, list(self.key), "left_anti")
         if keys.is_small:
             # Unchanged rows go straight from their old files to new ones, and so stay clustered.
-            unchanged = stale.join(F.broadcast(keys.table), list(self.key), "left_anti")
-            return unchanged.unionByName(rows.repartitionByRange(*self.key))
-        return stale.join(keys.table, list(self.key), "left_anti").unionByName(rows).repartitionByRange(*self.key)
-
-    def _matching(self, table: DataFrame, rows: DataFrame) -> DataFrame:
-        # The range reaches the scan, where Parquet statistics rule out the files outside it.
-        least, greatest = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-        return table.where(F.col(self.key[0]).between(least, greatest)).join(rows, list(self.key), "left_semi")
+            rewritten = unchanged.unionByName(rows.repartitionByRange(*self.key))
+        else:
+            rewritten = unchanged.unionByName(rows).repartitionByRange(*self.key)
+        return self._publish(rewritten.select(*schema.names), kept, facts)
+
+    def _files_to_keep(self, schema: StructType, sizes: dict[str, int], keys: Lookup) -> dict[str, int]:
+        large = {file: size for file, size in sizes.items() if size >= SMALL_FILE_BYTES}
+        if not large:
+            return {}
+        located = rows_with_keys(self._read_files(schema, large).select(*self.key, "_metadata.file_name"), keys)
+        touched = {row.file_name for row in located.select("file_name").distinct().collect()}
+        return {file: size for file, size in large.items() if posixpath.basename(file) not in touched}
 
     def _contents(self) -> tuple[StructType, dict[str, int]]:
         contents = json.loads(self.output.require().read_text(CONTENTS))

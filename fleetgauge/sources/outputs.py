@@ -86,6 +86,11 @@ class Output:
         number = int(names[0].split("-")[1]) + 1 if names else 1
         return Edition(self.spark, self.home / f"{EDITION_PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}")
 
+    def unfinished(self) -> Edition | None:
+        """The newest edition, if its job stopped before publishing it."""
+        newest = [Edition(self.spark, self.home / name) for name in self._names_newest_first()[:1]]
+        return next((edition for edition in newest if not edition.holds(MANIFEST)), None)
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has published this batch already, and is replaying it after a stop."""
         edition = self.current()

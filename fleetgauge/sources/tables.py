@@ -1,4 +1,8 @@
-"""The Parquet tables of a data folder."""
+"""The Parquet tables of a data folder, and the default places for what is built from them."""
+
+import contextlib
+import functools
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +11,9 @@ from fleetgauge import __version__
 from fleetgauge.functions.numeric import finite
 from fleetgauge.plans.staging import shared_folder
 from fleetgauge.sources.folders import Folder
+from fleetgauge.sources.outputs import Output
+
+UPLOAD_TABLES = ("fuel_uploads", "upload_lines")
 
 
 def with_finite_numbers(table: DataFrame) -> DataFrame:
@@ -42,15 +49,25 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The uploaded CSV files with their headers, and their further lines."""
-    return read_table(spark, data_dir, "fuel_uploads"), read_table(spark, data_dir, "upload_lines")
+    uploads, lines = (read_table(spark, data_dir, name) for name in UPLOAD_TABLES)
+    return uploads, lines
 
 
-def output_folder(spark: SparkSession, data_dir: str) -> str:
-    """Where the models and reports of a data folder's log are kept when the caller names no place.
+def output_folder(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("fuel_log",)) -> str:
+    """Where what is built from `tables` is kept when the caller names no place.
 
-    The name is derived from the paths, sizes and times of the log's files, so a model is never applied on
-    behalf of a log that has changed since it was fitted.
+    The name is derived from the paths, sizes and times of their files, so a model is never applied on behalf
+    of a log that has changed since it was fitted.
     """
-    files = Folder(spark, table_path(data_dir, "fuel_log")).files()
+    files = functools.reduce(DataFrame.union, (Folder(spark, table_path(data_dir, name)).files() for name in tables))
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
     return f"{shared_folder(spark)}/fleetgauge/outputs-{__version__}-{fingerprint}"
+
+
+@contextlib.contextmanager
+def resumable_run(spark: SparkSession, data_dir: str, job: str, *tables: str) -> Iterator[str]:
+    """The folder for one run of a job over `tables`: that of the last run if it was stopped, else a new one."""
+    runs = Output(spark, output_folder(spark, data_dir, tables), f"runs/{job}")
+    run = runs.unfinished() or runs.draft()
+    yield run.path
+    run.publish()

@@ -19,7 +19,7 @@ SHARDS = 64
 
 
 def write_upload_files(uploads: DataFrame, lines: DataFrame, inbox: str, lines_per_file: int = LINES_PER_FILE) -> int:
-    """Put each upload into `inbox` as `SHARD/upload_id=ID_PIECE.csv`, and return the number of files added.
+    """Put each upload into `inbox` as `SHARD/upload_id=ID_PIECE.csv`, and return the number of these files.
 
     A file appears whole or not at all, and one that is there already is left alone, so tasks and whole runs
     can be repeated. The tasks write through Arrow's file systems, because Spark's writers cannot name files.
@@ -29,8 +29,9 @@ def write_upload_files(uploads: DataFrame, lines: DataFrame, inbox: str, lines_p
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["line"].to_pylist()))
-        added = 0
+        files = 0
         for file, file_rows in itertools.groupby(rows, operator.itemgetter(0)):
+            files += 1
             if system.get_file_info(f"{root}/{file}").type != fs.FileType.NotFound:
                 continue
             shard = posixpath.dirname(f"{root}/{file}")
@@ -39,11 +40,10 @@ def write_upload_files(uploads: DataFrame, lines: DataFrame, inbox: str, lines_p
             with system.open_output_stream(draft, buffer_size=2**16) as stream:
                 stream.writelines(line for _, line in file_rows)
             system.move(draft, f"{root}/{file}")
-            added += 1
-        yield pa.record_batch({"added": [added]})
+        yield pa.record_batch({"files": [files]})
 
-    counts = _file_lines(uploads, lines, lines_per_file).mapInArrow(write_files, "added bigint")
-    return counts.agg(F.sum("added")).first()[0] or 0
+    counts = _file_lines(uploads, lines, lines_per_file).mapInArrow(write_files, "files bigint")
+    return counts.agg(F.sum("files")).first()[0] or 0
 
 
 def _file_lines(uploads: DataFrame, lines: DataFrame, lines_per_file: int) -> DataFrame:

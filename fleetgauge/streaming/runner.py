@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fleetgauge.plans.staging import scratch_folder
 from fleetgauge.sources.outputs import Output
 from fleetgauge.sources.tables import with_finite_numbers
 
@@ -27,15 +26,20 @@ def read_stream(
     return with_finite_numbers(file_reader(spark, files_per_batch).schema(schema).parquet(inbox))
 
 
-def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, path: str, folder: str, batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream of about `batches` batches, or more if it is large.
 
-    The table is streamed where it lies. Only one with too few files is first copied into smaller ones.
+    The table is streamed where it lies. Only one with too few files is copied, once, into smaller files in
+    the stream's output `folder`.
     """
     table = spark.read.parquet(path)
     if len(table.inputFiles()) < max(batches, 2):
-        path = scratch_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        copy = Output(spark, folder, "replayed_input")
+        if copy.current() is None:
+            draft = copy.draft()
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(draft / "rows")
+            draft.publish()
+        path = copy.require() / "rows"
         table = spark.read.schema(table.schema).parquet(path)
     return read_stream(spark, path, table.schema, batch_size(len(table.inputFiles()), batches))
 
@@ -95,6 +99,7 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
         # State is never evicted, so it is kept on disk and not on the executors' heaps.
         f"{state}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{state}.rocksdb.trackTotalNumberOfRows": "false",
         # Inboxes hold many small files. By default Spark would list one per task and read 32 per task.
         "spark.sql.files.openCostInBytes": 256 * 1024,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,

@@ -35,7 +35,7 @@ LOG = [
     entry(25, vehicle="VH2", liters=-10.0, cost=-900.0, date="2023-01-01", fuel="diesel"),
     entry(26, vehicle="VH2", vehicle_type="Van", date="2025-12-17", fuel=None, route="Mixed", driver="DR2"),
     entry(27, vehicle="VH6", date="2023-05-05", state="Kelmara", driver="DR2", maintenance=99999.99, km=333.3),
-    entry(28, vehicle="VH6", date="2025-05-05", driver="DR3", department="x" * 3000, mileage=24.0, price=84.0),
+    entry(28, vehicle="VH6", date="2025-05-05", driver="DR3", department="note\r\n" * 500, mileage=24.0, price=84.0),
     entry(29, date=None, vehicle="VH7", cost=1234567.89),
 ]
 

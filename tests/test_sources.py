@@ -98,8 +98,8 @@ def test_each_awkward_line_gets_the_first_reason_that_applies(spark, odd_dir):
 
 def test_a_long_upload_is_laid_out_in_pieces_that_load_like_the_whole(spark, odd_dir, folder):
     uploads, lines = read_uploads(spark, odd_dir)
-    added = [write_upload_files(uploads, lines, folder, lines_per_file=20) for _ in range(2)]
-    assert added == [len(list(Path(folder).glob("*/*"))), 0]
+    counts = [write_upload_files(uploads, lines, folder, lines_per_file=20) for _ in range(2)]
+    assert counts == [len(list(Path(folder).glob("*/*")))] * 2
     assert len(list(Path(folder).glob("*/upload_id=1_*"))) > 2
     parsed = parse_files(read_lines(spark.read, folder))
     from_files = parsed.lines.withColumn("upload_id", upload_id_of(F.col("file_path")))

@@ -12,10 +12,10 @@ from fleetgauge.models.consumption import BoostingSettings, ConsumptionModel
 from fleetgauge.models.fraud import FraudModel
 from fleetgauge.models.trips import TripHistory, estimate_trips
 from fleetgauge.operators.alerts import FLAG
-from fleetgauge.queries import streams_sql
+from fleetgauge.queries import streams, streams_sql
 from fleetgauge.schema import ENTRY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
 from fleetgauge.sources.outputs import Edition, Output
-from fleetgauge.sources.tables import read_feed, read_log, read_trips
+from fleetgauge.sources.tables import output_folder, read_feed, read_log, read_trips
 from fleetgauge.streaming import aggregates, entries, scoring
 from fleetgauge.streaming.runner import publish_batches, read_stream, replay
 from fleetgauge.streaming.uploads import load_uploads
@@ -83,6 +83,18 @@ def test_a_publishing_stream_survives_stops(spark, odd_dir, inbox, folder, job,
     assert_same_rows(run().select(*columns), expected)
 
 
+def test_a_stopped_query_carries_on_and_a_finished_one_starts_anew(spark, odd_dir, tmp_path):
+    def run():
+        return streams.stream_upsert_entries(spark, str(tmp_path))
+
+    write_parquet(tmp_path / "fuel_feed.parquet", MESSAGE_SCHEMA, FEED)
+    stop_at_publication(run, 3, published=True)
+    for table in (run(), run()):
+        assert_same_rows(table, run_sql(odd_dir, streams_sql.STREAM_UPSERT_ENTRIES)[1])
+    runs = Path(output_folder(spark, str(tmp_path), ["fuel_feed"])).glob("runs/*/*")
+    assert [len(list(run.glob("entries/*"))) for run in runs] == [streams.BATCHES] * 2
+
+
 def run_with_restarts(spark, inbox: Path, folder: str, schema: str, rows: list[tuple], job: Callable, *models):
     """Deliver the rows in two halves, and make the stream repeat a batch when it starts on the second."""
     deliver(inbox, schema, rows[::2], files=1)
@@ -136,7 +148,7 @@ def test_uploads_are_loaded_once_and_bad_ones_quarantined(spark, inbox, folder):
 def test_a_table_is_replayed_whole_in_several_batches_and_settings_are_put_back(spark, inbox, folder, files):
     deliver(inbox, ENTRY_SCHEMA, LOG, files)
     settings, sizes = spark.conf.getAll, []
-    stream = replay(spark, str(inbox), batches=3)
+    stream = replay(spark, str(inbox), folder, batches=3)
     publish_batches(stream, Output(spark, folder, "sizes"), lambda batch, _: sizes.append(batch.count()), every=None)
     assert (len(sizes), sum(sizes)) == (3, len(LOG))
     assert spark.conf.getAll == settings

@@ -38,6 +38,6 @@ class Draws:
     def choice(self, purpose: str, options: Iterable[str] | Mapping[str, float]) -> Column:
         """One of `options`, which are equally likely unless they are mapped to weights."""
         weights = options if isinstance(options, Mapping) else dict.fromkeys(options, 1.0)
-        *others, last = zip(weights, itertools.accumulate(weights.values()))
-        draw = self.uniform(purpose, high=last[1])
-        return F.coalesce(*(F.when(draw < limit, option) for option, limit in others), F.lit(last[0]))
+        *others, (last, all_weights) = zip(weights, itertools.accumulate(weights.values()))
+        draw = self.uniform(purpose, high=all_weights)
+        return F.coalesce(*(F.when(draw < limit, option) for option, limit in others), F.lit(last))

@@ -22,7 +22,7 @@ def total(value: str) -> Column:
 
     A plain sum of doubles depends on the order of the rows, and leaves a residue where refunds cancel
     bookings, which then explodes as a divisor. Whole parts and billionths are added apart here. Both are
-    integers, which doubles add exactly, at a fraction of the cost of decimal arithmetic.
+    integers, which doubles add exactly up to 9e15, at a fraction of the cost of decimal arithmetic.
     """
     wholes, billionths = _split_sums(value, 9)
     return F.expr(f"coalesce(({wholes} * 1e9 + {billionths}) / 1e9, 0d)")

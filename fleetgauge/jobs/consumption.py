@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.models.category_codes import CategoryCodes
 from fleetgauge.models.consumption import FULL, BoostingSettings, ConsumptionModel, holdout_metrics
-from fleetgauge.plans.staging import spread, stored
+from fleetgauge.plans.staging import stored
 from fleetgauge.sources.outputs import Output
 
 OUTPUT = "consumption_model"
@@ -33,7 +33,7 @@ def train_consumption(
     draft = Output(entries.sparkSession, folder, OUTPUT).draft()
     model.save(draft / "model")
     columns = ("entry_id", "vehicle_type", "is_test", "actual_liters", "predicted_liters")
-    checked = stored(model.check(spread(entries, "entry_id")).select(*columns), draft / "predictions")
+    checked = stored(model.check(entries).select(*columns), draft / "predictions")
     overall = holdout_metrics(checked).where("vehicle_type IS NULL").drop("vehicle_type").first()
     draft.publish(
         input_rows=overall.usable_rows,

@@ -16,7 +16,7 @@ from fleetgauge.functions.numeric import mean
 from fleetgauge.models.category_codes import CODE_COLUMNS, CategoryCodes
 from fleetgauge.operators.metrics import regression_errors
 from fleetgauge.operators.selection import all_present
-from fleetgauge.plans.staging import checkpointed, small_table
+from fleetgauge.plans.staging import checkpointed, small_table, spread
 from fleetgauge.schema import CATEGORIES, DISTANCE, LITERS, MAINTENANCE, MILEAGE, PRICE, InputError, require_columns
 from fleetgauge.sources.folders import Folder
 
@@ -147,7 +147,7 @@ class ConsumptionModel:
 
     def check(self, entries: DataFrame) -> DataFrame:
         """The entries with litres, with `is_test`, `actual_liters` and `predicted_liters`."""
-        return self.predict(_examples(entries)).withColumnRenamed(LITERS, "actual_liters")
+        return self.predict(_examples(spread(entries, "entry_id"))).withColumnRenamed(LITERS, "actual_liters")
 
     def importances(self, count: int = 10) -> dict[str, float]:
         """The inputs with the largest shares of the error reduction, largest first."""
@@ -160,7 +160,7 @@ class ConsumptionModel:
 
     def learning_curve(self, entries: DataFrame) -> DataFrame:
         """The RMSE on training and held-out entries after each tree; one pass over each side gives all."""
-        examples = _with_features(_examples(entries), self.codes)
+        examples = _with_features(_examples(spread(entries, "entry_id")), self.codes)
         sides = (examples.where(F.col("is_test") == is_test) for is_test in (False, True))
         squared_errors = zip(*(self.booster.evaluateEachIteration(side, "squared") for side in sides))
         rows = [(number, math.sqrt(train), math.sqrt(test)) for number, (train, test) in enumerate(squared_errors, 1)]

@@ -38,7 +38,7 @@ def fit_curve(days: np.ndarray, costs: np.ndarray, changepoint_prior: float) ->
     # Less than one period cannot tell a season from the trend, and a guess would run wild in the future.
     is_seen = np.array([span >= period for _, _, period in harmonics])
 
-    trend, waves, variance = _fit_by_turns(
+    trend, waves, variance = fit_by_turns(
         np.column_stack([np.ones(len(days)), ramps]),
         np.hstack([np.sin(angles) * is_seen, np.cos(angles) * is_seen]),
         costs / scale,
@@ -57,7 +57,7 @@ def fit_curve(days: np.ndarray, costs: np.ndarray, changepoint_prior: float) ->
     return curve
 
 
-def _fit_by_turns(
+def fit_by_turns(
     trend_terms: np.ndarray, season_terms: np.ndarray, costs: np.ndarray, changepoint_prior: float
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """The weights of both sets of terms, and the noise variance. No turn makes the fit less probable."""

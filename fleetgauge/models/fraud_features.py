@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numeric import mean
-from fleetgauge.operators.alerts import consumption_features
+from fleetgauge.operators.features import consumption_features
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.staging import small_table
 from fleetgauge.schema import COST, DISTANCE, LITERS, MILEAGE, PRICE, require_columns

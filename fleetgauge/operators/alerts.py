@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numeric import ratio_or_zero, total
+from fleetgauge.operators.features import consumption_features
 from fleetgauge.operators.ranking import RANK, VEHICLE, rank_totals, vehicle_totals
 from fleetgauge.operators.totals import fraud_label_count
 from fleetgauge.plans.numbering import first_rows, with_row_number
@@ -19,17 +20,6 @@ ALERT_PCT = 5
 ALERT_DETAILS = ("entry_date", "vehicle_id", "city", "fuel_type", LITERS, COST, DISTANCE, MILEAGE)
 
 
-def consumption_features() -> dict[str, Column]:
-    """What an entry's own measures say about its consumption. A missing operand or a zero divisor gives null."""
-    expected_fuel = F.try_divide(DISTANCE, MILEAGE)
-    return {
-        "cost_per_km": F.try_divide(COST, DISTANCE),
-        "fuel_per_km": F.try_divide(LITERS, DISTANCE),
-        "expected_fuel": expected_fuel,
-        "fuel_excess": F.col(LITERS) - expected_fuel,
-    }
-
-
 def alert_threshold(scored: DataFrame, score: str, alert_pct: float = ALERT_PCT) -> float | None:
     """The value that the `alert_pct` percent highest scores lie strictly above, but for ties."""
     return exact_percentiles(scored, score, [100 - alert_pct])[0]

@@ -38,7 +38,7 @@ def monthly_cost(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
     )
     figures = F.try_element_at("by_month", "month")
-    return booked.withColumn("month", F.explode_outer("months")).where(F.isnotnull("month")).select(
+    return booked.withColumn("month", F.explode("months")).select(
         *by,
         F.last_day(month_start(F.col("month"))).alias("month_end"),
         F.coalesce(figures["entries"], F.lit(0)).alias("entries"),

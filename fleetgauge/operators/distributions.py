@@ -146,7 +146,7 @@ def correlation_matrix(entries: DataFrame, measures: Sequence[str] = MEASURES, b
             F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))").alias("coefficient"),
         )
     )
-    names = F.split(F.split(F.lit(";".join(map(",".join, pairs))), ";")[F.col("pair_no")], ",")
+    names = F.lit([list(pair) for pair in pairs])[F.col("pair_no")]
     return half.withColumn("names", F.explode(F.array_distinct(F.array(names, F.reverse(names))))).select(
         *by,
         F.col("names")[0].alias("measure_a"),

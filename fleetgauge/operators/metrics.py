@@ -1,12 +1,16 @@
 """Judging predictions and flags against what really happened."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numeric import ratio_or_zero
+from fleetgauge.operators.features import consumption_features
 from fleetgauge.operators.selection import all_present
-from fleetgauge.schema import DISTANCE, LABEL, LITERS, MILEAGE
+from fleetgauge.schema import LABEL, LITERS
+
+CLASS_SCORES = ("precision_value", "recall_value", "f1_value")
 
 
 def regression_errors(actual: Column, predicted: Column) -> list[Column]:
@@ -23,10 +27,10 @@ def regression_errors(actual: Column, predicted: Column) -> list[Column]:
 def expected_fuel_errors(entries: DataFrame, by: Sequence[str] = ("vehicle_type", "route_type")) -> DataFrame:
     """How well distance over mileage predicts the litres filled: the yardstick for the consumption model."""
     return (
-        entries.withColumn("expected", F.try_divide(DISTANCE, MILEAGE))
-        .where(all_present([*by, LITERS, "expected"]))
+        entries.withColumns(consumption_features())
+        .where(all_present([*by, LITERS, "expected_fuel"]))
         .groupBy(*by)
-        .agg(F.count("*").alias("entries"), *regression_errors(F.col(LITERS), F.col("expected")))
+        .agg(F.count("*").alias("entries"), *regression_errors(F.col(LITERS), F.col("expected_fuel")))
     )
 
 
@@ -35,31 +39,36 @@ def classification_report(flagged: DataFrame, flag: str = "is_anomaly") -> DataF
 
     A zero divisor gives 0. The accuracy stands in the column of F1.
     """
+    is_fraud, is_flagged = F.col(LABEL) == 1, F.col(flag)
+    summary = flagged.where(F.col(LABEL).isin(0, 1)).agg(
+        _class_scores(~is_fraud, ~is_flagged).alias("normal"),
+        _class_scores(is_fraud, is_flagged).alias("fraud"),
+        F.count_if(is_fraud == is_flagged).alias("correct"),
+        F.count("*").alias("audited"),
+    )
+    normal, fraud, audited = F.col("normal"), F.col("fraud"), F.col("audited")
 
-    def ratio(dividend: str, divisor: str) -> str:
-        return f"coalesce(try_divide({dividend}, {divisor}), 0d)"
+    def row(name: str, support: Column, score_of: Callable[[str], Column]) -> Column:
+        scores = (score_of(score).alias(score) for score in CLASS_SCORES)
+        return F.struct(F.lit(name).alias("report_row"), *scores, support.alias("support"))
 
-    def class_scores(is_labelled: str, is_called: str) -> str:
-        hits = f"count_if({is_labelled} AND {is_called})"
-        calls, support = f"count_if({is_called})", f"count_if({is_labelled})"
-        f1 = ratio(f"2 * {hits}", f"{calls} + {support}")
-        return f"struct({ratio(hits, calls)} AS p, {ratio(hits, support)} AS r, {f1} AS f, {support} AS support)"
+    def accuracy(score: str) -> Column:
+        return ratio_or_zero("correct", audited) if score == "f1_value" else F.lit(None).cast("double")
 
-    scores = flagged.where(F.col(LABEL).isin(0, 1)).selectExpr(
-        f"{class_scores(f'{LABEL} = 0', f'NOT {flag}')} AS normal",
-        f"{class_scores(f'{LABEL} = 1', flag)} AS fraud",
-        f"count_if({flag} = ({LABEL} = 1)) AS correct",
-        "count(*) AS audited",
-    )
-    weighted = [ratio(f"normal.{s} * normal.support + fraud.{s} * fraud.support", "audited") for s in "prf"]
-    rows = {
-        "Normal": ["normal.p", "normal.r", "normal.f", "normal.support"],
-        "Fraud": ["fraud.p", "fraud.r", "fraud.f", "fraud.support"],
-        "accuracy": ["null", "null", ratio("correct", "audited"), "audited"],
-        "macro avg": [*(f"(normal.{s} + fraud.{s}) / 2" for s in "prf"), "audited"],
-        "weighted avg": [*weighted, "audited"],
-    }
-    cells = ", ".join(f"'{name}', {', '.join(values)}" for name, values in rows.items())
-    return scores.selectExpr(
-        f"stack({len(rows)}, {cells}) AS (report_row, precision_value, recall_value, f1_value, support)"
+    def weighted(score: str) -> Column:
+        return ratio_or_zero(normal[score] * normal["support"] + fraud[score] * fraud["support"], audited)
+
+    rows = F.array(
+        row("Normal", normal["support"], normal.getField),
+        row("Fraud", fraud["support"], fraud.getField),
+        row("accuracy", audited, accuracy),
+        row("macro avg", audited, lambda score: (normal[score] + fraud[score]) / 2),
+        row("weighted avg", audited, weighted),
     )
+    return summary.select(F.inline(rows))
+
+
+def _class_scores(is_labelled: Column, is_called: Column) -> Column:
+    hits, calls, support = F.count_if(is_labelled & is_called), F.count_if(is_called), F.count_if(is_labelled)
+    scores = ratio_or_zero(hits, calls), ratio_or_zero(hits, support), ratio_or_zero(2 * hits, calls + support)
+    return F.struct(*(score.alias(name) for score, name in zip(scores, CLASS_SCORES)), support.alias("support"))

@@ -19,6 +19,7 @@ _WIDTHS = {
 BUSIEST_KEYS = 10_000
 ROWS_PER_SALT = 200_000
 MAX_SALTS = 8192
+# The share of the rows from which the sizes of the busy keys are estimated.
 ESTIMATE_SHARE = 0.001
 
 

@@ -55,7 +55,7 @@ def stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def spread(table: DataFrame, *row_id: str) -> DataFrame:
+def spread(table: DataFrame, row_id: str) -> DataFrame:
     """Give every core a share of a table that has too few partitions, ahead of costly work per row.
 
     Large tables have enough partitions and are not shuffled.
@@ -63,7 +63,7 @@ def spread(table: DataFrame, *row_id: str) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     if table.isStreaming or table.rdd.getNumPartitions() >= cores:
         return table
-    return table.repartition(cores, *row_id)
+    return table.repartition(cores, row_id)
 
 
 def partitioned_for_work(table: DataFrame, *keys: str) -> DataFrame:

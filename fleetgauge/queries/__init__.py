@@ -3,3 +3,22 @@
 Those that publish reports or models put them in the cluster's shared folder. A `_sql` module beside a
 module of queries states their results in DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("quality", "uploads", "dashboard", "ranking", "fraud", "forecast", "consumption", "streams", "end_to_end")
+
+
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name: the public functions that the topics' modules define."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Folder:
+    """A folder that need not exist yet. `folder / "name"` is the path of something in it."""
+
     spark: SparkSession
     path: str
 
@@ -17,9 +19,10 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(str(path))
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
-    def uri(self) -> str:
-        """The path with its file system spelt out, for libraries that do not know the session's default."""
+    def create(self) -> str:
+        """Make the folder if it is missing. Returns its full URI, for libraries that have no Hadoop settings."""
         system, location = self._locate(self.path)
+        system.mkdirs(location)
         return system.makeQualified(location).toUri().toASCIIString()
 
     def names(self) -> list[str]:

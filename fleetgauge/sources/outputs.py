@@ -37,6 +37,13 @@ class Edition(Folder):
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def number(self) -> int:
+        return int(self.name.split("-")[1])
+
+    def is_published(self) -> bool:
+        return self.holds(MANIFEST)
+
     @cached_property
     def facts(self) -> dict[str, Any]:
         """The figures recorded when the edition was published."""
@@ -62,15 +69,17 @@ class Output:
     def home(self) -> Folder:
         return Folder(self.spark, f"{self.folder}/{self.name}")
 
-    def _names_newest_first(self) -> list[str]:
-        return sorted((name for name in self.home.names() if name.startswith(EDITION_PREFIX)), reverse=True)
+    def _started(self) -> Iterator[Edition]:
+        """All editions, published or not, newest first."""
+        names = sorted(self.home.names(), reverse=True)
+        return (Edition(self.spark, self.home / name) for name in names if name.startswith(EDITION_PREFIX))
 
     def editions(self) -> Iterator[Edition]:
         """The published editions, newest first."""
-        candidates = (Edition(self.spark, self.home / name) for name in self._names_newest_first())
-        return (edition for edition in candidates if edition.holds(MANIFEST))
+        return (edition for edition in self._started() if edition.is_published())
 
     def current(self) -> Edition | None:
+        """The newest published edition, if there is one."""
         return next(self.editions(), None)
 
     def require(self) -> Edition:
@@ -82,14 +91,14 @@ class Output:
 
     def draft(self) -> Edition:
         """An empty edition that replaces the current one once it is published."""
-        names = self._names_newest_first()
-        number = int(names[0].split("-")[1]) + 1 if names else 1
+        newest = next(self._started(), None)
+        number = newest.number + 1 if newest else 1
         return Edition(self.spark, self.home / f"{EDITION_PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}")
 
     def unfinished(self) -> Edition | None:
         """The newest edition, if its job stopped before publishing it."""
-        newest = [Edition(self.spark, self.home / name) for name in self._names_newest_first()[:1]]
-        return next((edition for edition in newest if not edition.holds(MANIFEST)), None)
+        newest = next(self._started(), None)
+        return newest if newest and not newest.is_published() else None
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has published this batch already, and is replaying it after a stop."""

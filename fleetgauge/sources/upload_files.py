@@ -24,7 +24,7 @@ def write_upload_files(uploads: DataFrame, lines: DataFrame, inbox: str, lines_p
     A file appears whole or not at all, and one that is there already is left alone, so tasks and whole runs
     can be repeated. The tasks write through Arrow's file systems, because Spark's writers cannot name files.
     """
-    uri = Folder(uploads.sparkSession, inbox).uri().replace("s3a://", "s3://")
+    uri = Folder(uploads.sparkSession, inbox).create().replace("s3a://", "s3://")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)

@@ -46,7 +46,9 @@ def replay(spark: SparkSession, path: str, folder: str, batches: int = 3) -> Dat
 
 def batch_size(files: int, batches: int) -> int:
     """The files per batch that divide `files` into about `batches` batches, or more if they are very many."""
-    return min(math.ceil(files / batches) if files >= 2 * batches else 1, FILES_PER_BATCH)
+    if files < 2 * batches:
+        return 1
+    return min(math.ceil(files / batches), FILES_PER_BATCH)
 
 
 def append_to_table(stream: DataFrame, folder: str, name: str, every: str | None, *partition_by: str) -> DataFrame:

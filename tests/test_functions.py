@@ -81,7 +81,7 @@ def test_weeks_start_on_monday(spark):
     assert parts == [[1, 0, 1], [12, 6, 4]]
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a ,"\\é\U0001f69a'), min_size=1), min_size=10, max_size=40))
 def test_split_fields_undoes_any_csv_writer(spark, records):
     lines = []

@@ -15,7 +15,8 @@ from fleetgauge.operators.alerts import FLAG
 from fleetgauge.queries import streams, streams_sql
 from fleetgauge.schema import ENTRY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
 from fleetgauge.sources.outputs import Edition, Output
-from fleetgauge.sources.tables import output_folder, read_feed, read_log, read_trips
+from fleetgauge.sources.tables import output_folder, read_feed, read_log, read_trips, read_uploads
+from fleetgauge.sources.upload_files import write_upload_files
 from fleetgauge.streaming import aggregates, entries, scoring
 from fleetgauge.streaming.runner import publish_batches, read_stream, replay
 from fleetgauge.streaming.uploads import load_uploads
@@ -144,6 +145,12 @@ def test_uploads_are_loaded_once_and_bad_ones_quarantined(spark, inbox, folder):
         assert_same_rows(loaded.rejected_files().drop("file_path"), [(8, "bad_header", "Date")])
 
 
+def test_no_uploads_load_as_no_entries(spark, odd_dir, tmp_path, folder):
+    uploads, lines = read_uploads(spark, odd_dir)
+    assert write_upload_files(uploads.limit(0), lines.limit(0), f"{tmp_path}/new inbox") == 0
+    assert load_uploads(spark, f"{tmp_path}/new inbox", folder).entries().isEmpty()
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_table_is_replayed_whole_in_several_batches_and_settings_are_put_back(spark, inbox, folder, files):
     deliver(inbox, ENTRY_SCHEMA, LOG, files)

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""A Spark session for the command line and for local runs. The library itself works with any session."""
 
 from collections.abc import Mapping
 
@@ -12,9 +12,15 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every column costs several JVM calls per operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Where one JVM does all the work, its throughput matters more than its pauses.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+}
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("fleetgauge").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("fleetgauge").config(map=DEFAULT_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

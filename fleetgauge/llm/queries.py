@@ -9,7 +9,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import hilbert_shards, token_files, warc
+from fleetgauge.llm import decontamination, hilbert_shards, token_counts, token_files, warc
+from fleetgauge.llm.bpe_lexicon import BpeLexicon, round_trip
+from fleetgauge.llm.jaccard_join import JaccardJoin
+from fleetgauge.llm.language_id import LanguageIdentifier
+from fleetgauge.llm.permutation_index import PermutationIndex
 from fleetgauge.llm.secret_ledger import SecretLedger
 from fleetgauge.llm.secret_rules import BASE_RULES
 from fleetgauge.plans.staging import scratch_folder
@@ -17,6 +21,8 @@ from fleetgauge.sources.tables import read_table
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
+CONTEXT_TOKENS = 512
+QUERY_EVERY, NEIGHBOURS = 20, 20
 SHARDS = 40
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 ROW_OVERHEAD_BYTES = 16
@@ -53,6 +59,40 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that the index finds."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by models that never saw the third of them that is marked `held_out`."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    identifier = LanguageIdentifier.fit(documents.where("not held_out"))
+    return identifier.identify(documents.drop("lang")).select("doc_id", "held_out", "language.*")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and how much of it matches."""
+    return decontamination.find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a lexicon of the corpus, decode it again, and give digests of both results."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = BpeLexicon.compile(documents, scratch_folder(spark, "lexicon"), tokenizer_file(BYTE_BPE))
+    return round_trip(documents, lexicon).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for a context of 512 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, repeated payloads as revisits, and list the records read back."""
     folder = scratch_folder(spark, "archives")
@@ -81,3 +121,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where texts link if their five-word shingles are at least 80% similar."""
+    return JaccardJoin().groups(read_table(spark, data_dir, "documents"))

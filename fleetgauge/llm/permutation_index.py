@@ -197,15 +197,17 @@ def _footrule_shortlists(reranked: int, queries: pa.Table, segment: pa.Table, ve
     """For each query, the segment's rows that are worth comparing exactly."""
     offsets, rows, positions = (_flat(segment[name]) for name in ("list_offsets", "listed_rows", "listed_positions"))
     norms, cut = np.linalg.norm(vectors, axis=1), min(reranked, len(vectors)) - 1
-    for pivots in _flat(queries["pivots"]).reshape(len(queries), -1):
+    mean_cosines = _directions(_matrix(queries["vector"], vectors.shape[1])) @ _directions(vectors).mean(axis=0)
+    for pivots, mean_cosine in zip(_flat(queries["pivots"]).reshape(len(queries), -1), mean_cosines):
         depth, lengths = len(pivots), offsets[pivots + 1] - offsets[pivots]
         read = ranges(offsets[pivots], lengths)
         # A pivot missing from an order counts as being at `depth`. One in both orders, at p and q, adds |p - q|
         # to the footrule instead of (depth - p) + (depth - q).
         saved = 2 * (depth - np.maximum(positions[read], np.repeat(np.arange(depth, dtype=np.int16), lengths)))
         footrule = depth * (depth + 1) - np.bincount(rows[read], saved, len(vectors))
-        # The footrule judges direction. An inner product also grows with the length of the vector.
-        distance = (footrule - footrule.mean()) * norms
+        # The footrule judges direction, but an inner product also grows with length. So it is read as a cosine:
+        # 1 at a footrule of 0, and the segment's mean at the mean footrule.
+        distance = norms * ((1 - mean_cosine) * footrule / (footrule.mean() or 1) - 1)
         yield np.flatnonzero(distance <= np.partition(distance, cut)[cut])
 
 

@@ -19,7 +19,8 @@ words AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
 shingles AS (
     SELECT doc_id, unnest(list_distinct(list_transform(
         range(1, greatest(len(words) - 3, 2)),
-        place -> concat_ws(' ', words[place], words[place + 1], words[place + 2], words[place + 3], words[place + 4])
+        lambda place:
+            concat_ws(' ', words[place], words[place + 1], words[place + 2], words[place + 3], words[place + 4])
     ))) AS shingle
     FROM words WHERE len(words) > 0
 ),

@@ -1,28 +1,40 @@
 """Fitting one series of daily totals, inside a task: cost = trend x (1 + seasonal effects) + noise.
 
-The model and its priors are those of Taylor and Letham, "Forecasting at Scale" (2018). It is linear in the
-trend for given seasons and the other way about, so its most probable parameters are found by turns.
+The model is that of Taylor and Letham, "Forecasting at Scale" (2018). Every series gets all of its terms. The
+priors are tight enough that a short or sparse one stays near its mean wherever its days say little.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 # Each season's period in days and its number of Fourier harmonics.
 SEASONS = {"yearly": (365.25, 10), "weekly": (7.0, 3), "monthly": (30.5, 5)}
 # The trend may bend on this many dates, spread over this leading share of the history.
 CHANGEPOINTS, CHANGEPOINT_RANGE = 25, 0.8
-# Prior scales, with time and cost scaled to 1: Laplace for bends, normal for the rest.
-CHANGEPOINT_PRIOR, LINE_PRIOR, SEASON_PRIOR = 0.05, 5.0, 10.0
-# A series with fewer days than parameters can be met exactly; this keeps its equations solvable.
+# The scale of the bends' Laplace prior, with the history's length and its highest cost as units.
+CHANGEPOINT_PRIOR = 0.05
+# Standard deviations of the normal priors: of the starting level in highest costs, of a year's growth in mean
+# costs, and of a season's first harmonic. That of the nth harmonic is an nth of it.
+LEVEL_PRIOR, GROWTH_PRIOR, SEASON_PRIOR = 5.0, 0.15, 0.1
+# A constant series is met exactly; this keeps its equations solvable.
 MIN_NOISE_VARIANCE = 1e-6
-MAX_TURNS, TOLERANCE = 100, 1e-6
+MAX_STEPS, TOLERANCE = 1000, 1e-7
 
 CURVE_SCHEMA = (
     "start_inr double, slope_inr double, bends array<struct<day: int, slope_change: double>>, "
     + "".join(f"{season}_waves array<struct<harmonic: int, sine: double, cosine: double>>, " for season in SEASONS)
-    + "noise_variance double, drift_variance double"
+    + "noise_variance double, drift_variance double, converged boolean"
 )
 
 
+class Fit(NamedTuple):
+    trend: np.ndarray
+    waves: np.ndarray
+    noise_variance: float
+    converged: bool
+
+
 def fit_curve(days: np.ndarray, costs: np.ndarray, changepoint_prior: float) -> dict:
     """The fields of `CURVE_SCHEMA`, in rupees and days, for two or more ascending days since 1970.
 
@@ -35,54 +47,66 @@ def fit_curve(days: np.ndarray, costs: np.ndarray, changepoint_prior: float) ->
     ramps = np.maximum(days[:, None] - np.r_[days[0], bend_days], 0) / span
     harmonics = [(season, n, period) for season, (period, order) in SEASONS.items() for n in range(1, order + 1)]
     angles = 2 * np.pi * np.column_stack([n * (days % period) / period for _, n, period in harmonics])
-    # Less than one period cannot tell a season from the trend, and a guess would run wild in the future.
-    is_seen = np.array([span >= period for _, _, period in harmonics])
+    slope_prior = GROWTH_PRIOR * (abs(costs / scale).mean() or 1.0) * span / SEASONS["yearly"][0]
 
-    trend, waves, variance = fit_by_turns(
+    fit = most_probable_weights(
         np.column_stack([np.ones(len(days)), ramps]),
-        np.hstack([np.sin(angles) * is_seen, np.cos(angles) * is_seen]),
+        np.hstack([np.sin(angles), np.cos(angles)]),
         costs / scale,
+        np.array([LEVEL_PRIOR, slope_prior, *[SEASON_PRIOR / n for _, n, _ in harmonics] * 2]),
         changepoint_prior,
     )
-    slope, *bends = trend[1:] * scale / span
+    slope, *bends = fit.trend[1:] * scale / span
     curve = {
-        "start_inr": trend[0] * scale,
+        "start_inr": fit.trend[0] * scale,
         "slope_inr": slope,
         "bends": [{"day": day, "slope_change": bend} for day, bend in zip(bend_days, bends) if bend],
-        "noise_variance": variance * scale**2,
+        "noise_variance": fit.noise_variance * scale**2,
         "drift_variance": 2 / 3 * np.abs(bends).sum() ** 2 / max(len(bends), 1) / span,
+        "converged": fit.converged,
     }
-    for (season, n, _), sine, cosine in zip(harmonics, *waves.reshape(2, -1)):
+    for (season, n, _), sine, cosine in zip(harmonics, *fit.waves.reshape(2, -1)):
         curve.setdefault(f"{season}_waves", []).append({"harmonic": n, "sine": sine, "cosine": cosine})
     return curve
 
 
-def fit_by_turns(
-    trend_terms: np.ndarray, season_terms: np.ndarray, costs: np.ndarray, changepoint_prior: float
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The weights of both sets of terms, and the noise variance. No turn makes the fit less probable."""
-    is_bend = np.arange(trend_terms.shape[1]) >= 2
-    trend, waves = np.zeros(len(is_bend)), np.zeros(season_terms.shape[1])
-    fitted, variance = np.zeros_like(costs), max(costs.var(), MIN_NOISE_VARIANCE)
-    for _ in range(MAX_TURNS):
-        terms = trend_terms * (1 + season_terms @ waves)[:, None]
-        gram = terms.T @ terms + np.diag(~is_bend * variance / LINE_PRIOR**2 + 1e-10)
-        trend = _lasso(gram, terms.T @ costs, is_bend * variance / changepoint_prior, trend)
-
-        level = trend_terms @ trend
-        terms = season_terms * level[:, None]
-        gram = terms.T @ terms + np.eye(len(waves)) * variance / SEASON_PRIOR**2
-        waves = np.linalg.solve(gram, terms.T @ (costs - level))
-
-        before, fitted = fitted, level + terms @ waves
-        variance = max(np.mean((costs - fitted) ** 2), MIN_NOISE_VARIANCE)
-        if abs(fitted - before).max() < TOLERANCE:
+def most_probable_weights(
+    trend_terms: np.ndarray, season_terms: np.ndarray, costs: np.ndarray, priors: np.ndarray, changepoint_prior: float
+) -> Fit:
+    """Gauss-Newton steps on all weights at once, each halved until it makes the fit no less probable.
+
+    The trend's terms are a level, a slope and the bends. `priors` are the standard deviations of all weights
+    but those of the bends.
+    """
+    n_trend = trend_terms.shape[1]
+    precisions = np.insert(priors**-2.0, 2, np.zeros(n_trend - 2))
+    penalties = (precisions == 0) / changepoint_prior
+
+    def misses_of(weights: np.ndarray) -> np.ndarray:
+        return costs - trend_terms @ weights[:n_trend] * (1 + season_terms @ weights[n_trend:])
+
+    def surprise_of(weights: np.ndarray) -> float:
+        return ((misses_of(weights) ** 2).sum() / variance + precisions @ weights**2) / 2 + penalties @ abs(weights)
+
+    weights, variance = np.zeros(len(precisions)), max(costs.var(), MIN_NOISE_VARIANCE)
+    for _ in range(MAX_STEPS):
+        level, season = trend_terms @ weights[:n_trend], 1 + season_terms @ weights[n_trend:]
+        slopes, misses = np.hstack([trend_terms * season[:, None], season_terms * level[:, None]]), misses_of(weights)
+        gram = slopes.T @ slopes + np.diag(precisions * variance + 1e-10)
+        target, is_solved = _lasso(gram, slopes.T @ (misses + slopes @ weights), penalties * variance, weights)
+        converged = is_solved and abs(slopes @ (target - weights)).max() < TOLERANCE
+        while surprise_of(target) > surprise_of(weights) * (1 + TOLERANCE):
+            target = (weights + target) / 2
+        weights, variance = target, max(np.mean(misses_of(target) ** 2), MIN_NOISE_VARIANCE)
+        if converged:
             break
-    return trend, waves, variance
+    return Fit(weights[:n_trend], weights[n_trend:], variance, bool(converged))
 
 
-def _lasso(gram: np.ndarray, moments: np.ndarray, penalties: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Minimise w'Gw / 2 - m'w + sum(penalty x |w|) from a first guess, by the active-set method.
+def _lasso(
+    gram: np.ndarray, moments: np.ndarray, penalties: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Minimise w'Gw / 2 - m'w + sum(penalty x |w|) from a first guess, by the active-set method, and tell if that ended.
 
     Unneeded weights come out as exactly 0, so the trend bends only where the data call for it.
     """
@@ -99,6 +123,6 @@ def _lasso(gram: np.ndarray, moments: np.ndarray, penalties: np.ndarray, weights
         weights, pulls = target, (moments - gram @ target) * ~active
         strongest = np.argmax(abs(pulls) - penalties)
         if abs(pulls[strongest]) <= penalties[strongest] * (1 + TOLERANCE):
-            break
+            return weights, True
         signs[strongest] = np.sign(pulls[strongest])
-    return weights
+    return weights, False

@@ -4,6 +4,7 @@ Spark reduces the entries to one total per series and day, so a series' size is
 Each is fitted to one row of parameters, from which predictions are plain column expressions.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
@@ -27,6 +28,8 @@ _SERIES_COLUMNS = ("observed_dates", "first_date", "last_date", "history_days",
 _TREND = """aggregate(bends, start_inr + slope_inr * datediff(cost_date, first_date),
     (level, bend) -> level + bend.slope_change * greatest(unix_date(cost_date) - bend.day, 0))"""
 
+log = logging.getLogger(__name__)
+
 
 def _seasonal_effect(season: str) -> str:
     period, _ = SEASONS[season]
@@ -44,7 +47,10 @@ class CostForecast:
     def fit(
         cls, daily: DataFrame, by: Sequence[str] = (), changepoint_prior: float = CHANGEPOINT_PRIOR
     ) -> "CostForecast":
-        """Fit each series of `daily_cost`. One with a single day has no curve, and null predictions."""
+        """Fit each series of `daily_cost`. One with a single day has no curve, and null predictions.
+
+        Should a fit not converge, it keeps its best curve, has `curve.converged` false and is logged.
+        """
         no_curve = dict.fromkeys(StructType.fromDDL(CURVE_SCHEMA).names)
 
         @F.pandas_udf(CURVE_SCHEMA)
@@ -54,7 +60,11 @@ class CostForecast:
 
         histories = observed_days(partitioned_for_work(daily, *by) if by else daily, by)
         curve = cost_curve(F.transform("observed_dates", F.unix_date), "observed_costs")
-        return cls(checkpointed(histories.withColumn("curve", curve).select(*by, *_SERIES_COLUMNS)))
+        series = checkpointed(histories.withColumn("curve", curve).select(*by, *_SERIES_COLUMNS))
+        count, first = series.where("NOT curve.converged").agg(F.count("*"), F.min(F.struct(*by, "last_date"))).first()
+        if count:
+            log.warning("The fit of %d series did not converge, the first being %s", count, first.asDict())
+        return cls(series)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CostForecast":

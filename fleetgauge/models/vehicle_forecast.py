@@ -14,7 +14,6 @@ from fleetgauge.functions.numeric import mean
 from fleetgauge.models.cost_forecast import BAND_DEVIATIONS, CostForecast
 from fleetgauge.operators.breakdowns import daily_cost
 from fleetgauge.operators.forecasts import monthly_forecast
-from fleetgauge.operators.selection import all_present
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.staging import checkpointed
 from fleetgauge.schema import COST, require_columns
@@ -30,7 +29,8 @@ FLEET_ERROR = 0.05
 def forecast_vehicles(entries: DataFrame, months: int = 12) -> DataFrame:
     """Each vehicle's expected cost with an 80% band, for the `months` whole months after the log's last.
 
-    `in_service` is the probability that the vehicle still runs then; it is near 0 for one long silent.
+    `in_service` is the probability that the vehicle still runs then; it is near 0 for one long silent. A
+    vehicle whose entries are all undated has no fills, and null amounts.
     """
     require_columns(entries, ["vehicle_id", "entry_date", COST])
     fleet = CostForecast.fit(daily_cost(entries))
@@ -50,11 +50,11 @@ def forecast_vehicles(entries: DataFrame, months: int = 12) -> DataFrame:
 def _fill_habits(entries: DataFrame) -> DataFrame:
     """Per vehicle: the moments of its bill and its fills per day, with the fleet's retirements per day."""
     vehicles = checkpointed(
-        entries.where(all_present(["vehicle_id", "entry_date"]))
-        .fillna(0.0, COST)
+        entries.where(F.isnotnull("vehicle_id"))
+        .withColumn(COST, F.when(F.isnotnull("entry_date"), F.coalesce(COST, F.lit(0.0))))
         .groupBy("vehicle_id")
         .agg(
-            F.count("*").alias("fills"),
+            F.count("entry_date").alias("fills"),
             F.min("entry_date").alias("first_fill"),
             F.max("entry_date").alias("last_fill"),
             mean(COST).alias("bill"),
@@ -62,7 +62,8 @@ def _fill_habits(entries: DataFrame) -> DataFrame:
         )
     )
     service_days = F.datediff("last_fill", "first_fill")
-    days, gaps, log_end = vehicles.agg(F.sum(service_days), F.sum(F.col("fills") - 1), F.max("last_fill")).first()
+    dated = vehicles.where("fills > 0")
+    days, gaps, log_end = dated.agg(F.sum(service_days), F.sum(F.col("fills") - 1), F.max("last_fill")).first()
     # One gap of the fleet's mean length is added to each vehicle's days, which steadies short histories.
     usual_gap = ((days or 0) + PRIOR_GAP_DAYS) / ((gaps or 0) + 1)
     paced = vehicles.withColumn("pace", F.greatest(F.col("fills") - 1, F.lit(1)) / (service_days + usual_gap))
@@ -103,7 +104,7 @@ def _predict(cases: DataFrame) -> DataFrame:
     running = cases.withColumns({"in_service": in_service, "month_fills": fills, "cost": fills * bill})
 
     chance, cost = F.col("in_service"), F.col("cost")
-    estimation_variance = cost**2 * (1 / F.col("fills") + FLEET_ERROR**2)
+    estimation_variance = cost**2 * (F.try_divide(F.lit(1), "fills") + FLEET_ERROR**2)
     variance = F.col("month_fills") * (F.col("bill_variance") + bill**2) + estimation_variance
     centre, margin = chance * cost, BAND_DEVIATIONS * F.sqrt(chance * (variance + (1 - chance) * cost**2))
     return running.select(
@@ -112,6 +113,6 @@ def _predict(cases: DataFrame) -> DataFrame:
         F.col("fills").alias("history_fills"),
         "in_service",
         centre.alias("forecasted_cost_inr"),
-        F.greatest(centre - margin, F.least(centre, F.lit(0.0))).alias("lower_bound_inr"),
+        F.greatest(centre - margin, F.when(centre > 0, 0.0).otherwise(centre)).alias("lower_bound_inr"),
         (centre + margin).alias("upper_bound_inr"),
     )

@@ -3,7 +3,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetgauge.models.cost_curve import CHANGEPOINT_PRIOR, LINE_PRIOR, SEASON_PRIOR, SEASONS, fit_by_turns, fit_curve
+from fleetgauge.models import cost_curve
+from fleetgauge.models.cost_curve import CHANGEPOINT_PRIOR, SEASONS, fit_curve, most_probable_weights
 
 
 def test_no_small_change_makes_the_fitted_weights_more_probable():
@@ -12,18 +13,24 @@ def test_no_small_change_makes_the_fitted_weights_more_probable():
     trend_terms = np.column_stack([np.ones(400), *(np.maximum(time - bend, 0) for bend in np.arange(0, 0.8, 0.1))])
     season_terms = np.column_stack([np.sin(60 * time), np.cos(60 * time)])
     costs = (0.5 + 0.4 * np.maximum(time - 0.4, 0)) * (1 + 0.2 * np.sin(60 * time)) + random.normal(0, 0.03, 400)
-    trend, waves, variance = fit_by_turns(trend_terms, season_terms, costs, CHANGEPOINT_PRIOR)
+    priors = np.array([5.0, 0.1, 0.1, 0.05])
+    trend, waves, variance, converged = most_probable_weights(trend_terms, season_terms, costs, priors, CHANGEPOINT_PRIOR)
 
     def surprise(weights: np.ndarray) -> float:
         line, bends, seasons = np.split(weights, [2, len(trend)])
         misses = costs - trend_terms @ weights[: len(trend)] * (1 + season_terms @ seasons)
-        squares = misses @ misses / variance + line @ line / LINE_PRIOR**2 + seasons @ seasons / SEASON_PRIOR**2
+        squares = misses @ misses / variance + ((np.r_[line, seasons] / priors) ** 2).sum()
         return squares / 2 + abs(bends).sum() / CHANGEPOINT_PRIOR
 
     fitted = np.r_[trend, waves]
     steps = np.vstack([np.eye(len(fitted)), -np.eye(len(fitted)), random.normal(size=(200, len(fitted)))]) * 1e-4
     assert min(surprise(fitted + step) for step in steps) > surprise(fitted)
-    assert variance == pytest.approx(0.03**2, rel=0.15) and (trend == 0).any()
+    assert variance == pytest.approx(0.03**2, rel=0.15) and (trend == 0).any() and converged
+
+
+def test_a_fit_that_is_cut_short_says_so(monkeypatch):
+    monkeypatch.setattr(cost_curve, "MAX_STEPS", 2)
+    assert not fit_curve(np.arange(100), np.arange(100.0) % 7 + 5, CHANGEPOINT_PRIOR)["converged"]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -31,5 +38,6 @@ def test_no_small_change_makes_the_fitted_weights_more_probable():
 def test_any_series_of_two_or_more_days_gets_a_finite_curve(series):
     days, costs = map(np.array, zip(*sorted(series.items())))
     curve = fit_curve(days, costs, CHANGEPOINT_PRIOR)
+    assert curve["converged"]
     parts = [*curve.pop("bends"), *(wave for season in SEASONS for wave in curve.pop(f"{season}_waves")), curve]
     assert np.isfinite([value for part in parts for value in part.values()]).all()

@@ -75,6 +75,21 @@ def test_short_and_constant_series_do_not_fail(planted_model):
     assert predicted.loc["zero"].to_numpy() == pytest.approx(0, abs=0.01)
 
 
+def test_scattered_and_short_series_keep_all_seasons_and_do_not_run_away(spark):
+    random = np.random.default_rng(5)
+    histories = [random.choice(1080, random.integers(30, 51), replace=False) for _ in range(40)]
+    histories += [np.arange(days) for days in range(20, 360, 15)]
+    rows = [(str(no), dated(n), random.lognormal(7, 0.7)) for no, days in enumerate(histories) for n in days]
+    series = small_table(spark, rows, SERIES_SCHEMA)
+    model = CostForecast.fit(series, ["series"])
+    assert model.series.where("curve.converged").count() == len(histories)
+
+    predicted = frame(model.predict())
+    assert (predicted.groupby("series")[list(EFFECTS)].std() > 0).all(axis=None)
+    months = predicted.groupby(["series", (predicted.days_ahead - 1) // 30]).predicted_cost_inr.mean()
+    assert (months / frame(series).groupby("series").cost_inr.mean()).between(0.5, 2).all()
+
+
 def test_a_series_is_fitted_alike_alone_among_others_and_after_saving(spark, planted, planted_model, folder):
     CostForecast.fit(planted.where("series = 'gapped'").repartition(5)).save(folder)
     among_others = planted_model.predict(60).where("series = 'gapped'").drop("series")
@@ -148,6 +163,7 @@ def test_each_city_is_forecast_near_its_own_last_year(spark, medium_dir):
         assert (own.history_days == len(costs)).all()
         assert own.index[0] == str(pd.Period(costs.index.max(), "M") + 1)
         assert (own[list(MONTHLY_AMOUNTS)].notna() == (len(costs) > 1)).all(axis=None)
+        assert (own.forecasted_cost_inr / own.days_covered / costs.mean()).dropna().between(0.5, 2).all()
         if len(costs) >= 730:
             recent = costs[costs.index > costs.index.max() - datetime.timedelta(365)].mean()
             is_near.append(abs(own.forecasted_cost_inr.sum() / own.days_covered.sum() / recent - 1) < 0.25)
@@ -187,6 +203,13 @@ def test_a_vehicle_that_fell_silent_is_forecast_to_cost_nothing(spark):
     assert months.in_service["retired"] < 1e-6 < 0.95 < months.in_service["running"]
 
 
+def test_a_vehicle_without_dated_entries_has_rows_without_amounts(spark):
+    log = entries(spark, entry(1), entry(2, date="2024-03-01"), entry(3, date=None), entry(4, vehicle="VH2", date=None))
+    months = frame(forecast_vehicles(log, months=2), "vehicle_id")
+    assert months.history_fills.tolist() == [2, 2, 0, 0]
+    assert months[list(MONTHLY_AMOUNTS)].isna().sum(axis=1).tolist() == [0, 0, 3, 3]
+
+
 def assert_balanced(days: pd.DataFrame) -> None:
     """Expected cost is a product of the four factors, and its totals are the actual ones."""
     dates = pd.to_datetime(days.entry_date).dt

@@ -1,10 +1,12 @@
-"""Strict reading of CSV text.
+"""Reading and writing CSV text.
 
 Spark's CSV source binds all files to one column order and repairs broken quoting silently. Uploads need
 each file bound by its own header and every faulty line named, so their lines are split and typed here.
 """
 
 import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 NULL_TEXTS = ("", "NA", "N/A", "NaN", "null")
 
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_TIME_OF_DAY = r"[ T]\d\d?:\d\d(:\d\d(\.\d+)?)? ?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_INFINITY = r"(?i)\A *[+-]?inf(inity)? *\z"
 _NUMBER = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -24,10 +28,20 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def _written_fields(line: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), fields)
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line, or null if its quoting is malformed."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(fields, _unquote))
+    return F.when(line.contains('"'), F.transform(_written_fields(line), _unquote)).otherwise(F.split(line, ","))
+
+
+def quoted(text: Column, also_quoted: Sequence[str] = ()) -> Column:
+    """A text as a CSV field: null is empty, and quotes are used only for commas, quotes and line breaks."""
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]') | text.isin(*also_quoted), in_quotes).otherwise(F.coalesce(text, F.lit("")))
 
 
 def header_names(header: Column) -> Column:
@@ -60,3 +74,31 @@ def parse_number(text: Column) -> Column:
 def parse_label(text: Column) -> Column:
     """The label 0 or 1; null for any other text."""
     return F.when(text == "0", 0).when(text == "1", 1)
+
+
+def parse_whole_number(text: Column) -> Column:
+    """An integer, which may be written like 1.0; null for any other text."""
+    number = parse_number(text)
+    return F.when(number % 1 == 0, number.try_cast("int"))
+
+
+class Dialect(NamedTuple):
+    """How a record is split into fields, a field becomes a text or null, and a typed field's text becomes a value."""
+
+    fields: Callable[[Column], Column]
+    text: Callable[[Column], Column]
+    typed_text: Callable[[Column], Column]
+    date: Callable[[Column], Column]
+    label: Callable[[Column], Column]
+
+
+# What depots must upload.
+STRICT = Dialect(split_fields, unless_missing, lambda text: text, parse_date, parse_label)
+# What other tools write. Quoted text is never missing, an infinite number is, and a date may have a time.
+ORDINARY = Dialect(
+    _written_fields,
+    lambda field: _unquote(unless_missing(field)),
+    lambda text: F.when(~text.rlike(_INFINITY), unless_missing(text)),
+    lambda text: parse_date(F.regexp_replace(text, _TIME_OF_DAY, "")),
+    parse_whole_number,
+)

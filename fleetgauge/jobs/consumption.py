@@ -5,9 +5,10 @@ import dataclasses
 from pyspark.sql import DataFrame
 
 from fleetgauge.models.category_codes import CategoryCodes
-from fleetgauge.models.consumption import FULL, BoostingSettings, ConsumptionModel, holdout_metrics
+from fleetgauge.models.consumption import FULL, BoostingSettings, ConsumptionModel, holdout_metrics, saved_importances
+from fleetgauge.plans.concurrency import run_together
 from fleetgauge.plans.staging import stored
-from fleetgauge.sources.outputs import Output
+from fleetgauge.sources.outputs import Edition, Output
 
 OUTPUT = "consumption_model"
 CODES_OUTPUT = "category_codes"
@@ -29,24 +30,36 @@ def train_consumption(
 
     Returns the model and its prediction for every entry with litres.
     """
-    model = ConsumptionModel.fit(entries, settings)
-    draft = Output(entries.sparkSession, folder, OUTPUT).draft()
-    model.save(draft / "model")
-    columns = ("entry_id", "vehicle_type", "is_test", "actual_liters", "predicted_liters")
-    checked = stored(model.check(entries).select(*columns), draft / "predictions")
+    spark, model = entries.sparkSession, ConsumptionModel.fit(entries, settings)
+    draft = Output(spark, folder, OUTPUT).draft()
+
+    def save() -> dict[str, float]:
+        model.save(draft / "model")
+        return saved_importances(spark, draft / "model", settings.learning_rate)
+
+    def predict() -> DataFrame:
+        columns = ("entry_id", "vehicle_type", "is_test", "actual_liters", "predicted_liters")
+        return stored(model.check(entries).select(*columns), draft / "predictions")
+
+    importances, checked = run_together(spark, save, predict)
     overall = holdout_metrics(checked).where("vehicle_type IS NULL").drop("vehicle_type").first()
     draft.publish(
         input_rows=overall.usable_rows,
         settings=dataclasses.asdict(settings),
         held_out=overall.asDict(),
-        importances=model.importances(),
+        importances=importances,
     )
     return model, checked
 
 
-def saved_consumption_model(entries: DataFrame, folder: str) -> ConsumptionModel:
-    """Load the published model. Only if there is none is one trained on `entries` first."""
+def ensure_model(entries: DataFrame, folder: str) -> Edition:
+    """The published model with its figures. Only if there is none is one trained on `entries` first."""
     output = Output(entries.sparkSession, folder, OUTPUT)
     if output.current() is None:
         train_consumption(entries, folder)
-    return ConsumptionModel.load(output.spark, output.require() / "model")
+    return output.require()
+
+
+def saved_consumption_model(entries: DataFrame, folder: str) -> ConsumptionModel:
+    """Load the model of `ensure_model`."""
+    return ConsumptionModel.load(entries.sparkSession, ensure_model(entries, folder) / "model")

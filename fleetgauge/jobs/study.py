@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.functions.numeric import total
 from fleetgauge.jobs import cleaning, consumption, forecast, fraud, ranking
-from fleetgauge.models.consumption import FULL, BoostingSettings
+from fleetgauge.models.consumption import FULL, BoostingSettings, importance_table
 from fleetgauge.operators import breakdowns, distributions
 from fleetgauge.operators.metrics import classification_report
 from fleetgauge.operators.ranking import RANK, best_and_worst, rank_vehicles
@@ -33,8 +33,9 @@ def study_fleet(entries: DataFrame, folder: str, settings: BoostingSettings = FU
     study = Output(spark, folder, OUTPUT).draft()
 
     def predict() -> None:
-        model, _ = consumption.train_consumption(cleaned, folder, settings)
-        write_report(model.importance_table(), study / "feature_importance", ["sort_order"])
+        consumption.train_consumption(cleaned, folder, settings)
+        importances = consumption.ensure_model(cleaned, folder).facts["importances"]
+        write_report(importance_table(spark, importances), study / "feature_importance", ["sort_order"])
 
     def detect() -> None:
         flagged = fraud.detect_fraud(cleaned, folder)
@@ -47,7 +48,7 @@ def study_fleet(entries: DataFrame, folder: str, settings: BoostingSettings = FU
 
     def rank() -> None:
         ranked = rank_vehicles(cleaned)
-        ranking.publish_ranking(ranked, folder)
+        ranking.publish_ranking(ranked, ranking.ranking_output(spark, folder))
         write_report(best_and_worst(ranked), study / "best_and_worst_vehicles", ["list_name", RANK])
 
     run_together(spark, predict, detect, look_ahead, rank, lambda: _explore(cleaned, study))

@@ -48,10 +48,17 @@ class CategoryCodes:
     def save(self, path: str) -> None:
         self.table.write.parquet(path)
 
-    def encode(self, rows: DataFrame, row_id: str = "entry_id") -> DataFrame:
-        """Add a code column for each text input. Text that was never seen gets a null code."""
+    def encode(self, rows: DataFrame, row_id: str = "entry_id", **fixed: str | None) -> DataFrame:
+        """Add a code column for each text input. Text that was never seen gets a null code.
+
+        `fixed` gives the inputs that are the same in every row. Their codes are looked up once, not joined.
+        """
         for name, code in CODE_COLUMNS.items():
             dictionary = self.lookup.part(F.col("column_name") == name, "category", F.col("code").alias(code))
-            keyed = rows.withColumn("category", F.coalesce(name, F.lit(MISSING_CATEGORY)))
-            rows = dictionary.join(keyed, ["category"], row_id).drop("category")
+            category = F.coalesce(F.lit(fixed[name]) if name in fixed else name, F.lit(MISSING_CATEGORY))
+            if name in fixed:
+                found = dictionary.table.where(F.col("category") == category).first()
+                rows = rows.withColumn(code, F.lit(found and found[code]).cast("int"))
+            else:
+                rows = dictionary.join(rows.withColumn("category", category), ["category"], row_id).drop("category")
         return rows

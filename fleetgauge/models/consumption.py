@@ -1,10 +1,9 @@
 """Gradient-boosted trees that predict the litres an entry or a trip needs."""
 
-import json
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,6 @@ from fleetgauge.operators.metrics import regression_errors
 from fleetgauge.operators.selection import all_present
 from fleetgauge.plans.staging import checkpointed, small_table, spread
 from fleetgauge.schema import CATEGORIES, DISTANCE, LITERS, MAINTENANCE, MILEAGE, PRICE, InputError, require_columns
-from fleetgauge.sources.folders import Folder
 
 # The model's inputs, in order. Fuel cost is left out because it gives the litres away.
 FEATURES = (
@@ -42,7 +40,9 @@ REQUIRED_COLUMNS = ("entry_id", "entry_date", *CATEGORIES, PRICE, DISTANCE, MILE
 TEST_SHARE = 0.2
 # MLlib's trees take no missing values. One below every real value can be split off as a case of its own.
 MISSING_INPUT = -1e30
-ROWS_PER_TRAINING_TASK = 250_000
+# Every level of every tree is a job, so each task is paid for thousands of times. One gets at least this many
+# rows, and there are more tasks than cores only to keep it under the second number, which is about 500 MB.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 60_000, 4_000_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,9 @@ class BoostingSettings:
     trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 6
+    # Smaller leaves memorise outliers, which on a small log leads to absurd and even negative litres.
+    min_leaf_rows: int = 20
+    bins: int = 256
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = DEFAULT_SEED
@@ -62,7 +65,8 @@ class BoostingSettings:
             # MLlib fits each tree to twice the residual, so half the step gives this learning rate.
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
-            maxBins=256,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.bins,
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             seed=self.seed,
@@ -78,40 +82,47 @@ def with_split(entries: DataFrame, test_share: float = TEST_SHARE, seed: int = D
     return entries.withColumn("is_test", Draws(seed=seed).uniform("split") < test_share)
 
 
-def model_inputs(entries: DataFrame, codes: CategoryCodes, row_id: str = "entry_id") -> DataFrame:
+def model_inputs(entries: DataFrame, codes: CategoryCodes, row_id: str = "entry_id", **fixed: str | None) -> DataFrame:
     """Add the calendar parts and category codes that, with four measures, make up the model's inputs."""
-    return codes.encode(entries.withColumns(calendar_parts("entry_date")), row_id)
+    return codes.encode(entries.withColumns(calendar_parts("entry_date")), row_id, **fixed)
 
 
-def _with_features(entries: DataFrame, codes: CategoryCodes, row_id: str = "entry_id") -> DataFrame:
+def _with_features(inputs: DataFrame) -> DataFrame:
     values = ", ".join(f"coalesce(double({name}), {MISSING_INPUT})" for name in INPUT_COLUMNS)
-    return model_inputs(entries, codes, row_id).withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    return inputs.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
 def _examples(entries: DataFrame) -> DataFrame:
     return with_split(entries.where(F.isnotnull(LITERS)))
 
 
-def _training_tasks(rows: int) -> int:
-    """Enough tasks for the rows, and a few even for a small log. More would only add scheduling time."""
-    return max(math.ceil(rows / ROWS_PER_TRAINING_TASK), min(8, math.ceil(rows / 8000)))
+def _training_tasks(rows: int, cores: int) -> int:
+    return max(math.ceil(rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)))
 
 
-def _error_shares(booster: GBTRegressionModel, training: DataFrame) -> dict[str, float]:
-    """Each input's share of the training error that the trees removed.
+def saved_importances(spark: SparkSession, path: str, learning_rate: float, count: int = 10) -> dict[str, float]:
+    """The inputs with the largest shares of the error reduction of the model at `path`, from its splits' gains.
 
-    MLlib's own importances disregard the learning rate, which lets late trees that chase noise dominate.
+    MLlib's own importances disregard the learning rate, which lets late trees that chase noise dominate. A tree
+    after the first is fitted to twice the residual, and its step removes only a part of the error that it explains.
     """
-    errors = [training.agg(F.var_pop(LITERS)).first()[0], *booster.evaluateEachIteration(training, "squared")]
-    removed = np.maximum(-np.diff(errors), 0) @ [tree.featureImportances.toArray() for tree in booster.trees]
-    return dict(zip(FEATURES, (removed / (removed.sum() or 1.0)).tolist()))
+    removed_part = F.when(F.col("treeID") == 0, 1.0).otherwise(learning_rate * (2 - learning_rate) / 4)
+    splits = spark.read.parquet(f"{path}/trees/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+    gains = dict(splits.groupBy("split.featureIndex").agg(F.sum(F.expr("gain * rawCount") * removed_part)).collect())
+    shares = {name: gains.get(place, 0.0) / (sum(gains.values()) or 1.0) for place, name in enumerate(FEATURES)}
+    return dict(sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))[:count])
+
+
+def importance_table(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
+    """`saved_importances` as a table, numbered from 1."""
+    rows = [(number, *pair) for number, pair in enumerate(importances.items(), 1)]
+    return small_table(spark, rows, "sort_order int, feature string, importance double")
 
 
 @dataclass(frozen=True)
 class ConsumptionModel:
     codes: CategoryCodes
     booster: GBTRegressionModel
-    error_shares: dict[str, float]
 
     @classmethod
     def fit(cls, entries: DataFrame, settings: BoostingSettings = FULL) -> "ConsumptionModel":
@@ -123,25 +134,25 @@ class ConsumptionModel:
             raise InputError("There are no entries with litres to train on.")
         codes = CategoryCodes.fit(entries)
         # MLlib samples rows by their place in a partition. Fixing that place makes the model repeatable.
-        arranged = _with_features(training, codes).select("entry_id", LITERS, "features")
-        arranged = arranged.repartition(_training_tasks(rows), "entry_id").sortWithinPartitions("entry_id")
-        arranged = checkpointed(arranged.drop("entry_id"))
-        booster = settings.regressor().fit(arranged)
-        return cls(codes, booster, _error_shares(booster, arranged))
+        tasks = _training_tasks(rows, entries.sparkSession.sparkContext.defaultParallelism)
+        arranged = _with_features(model_inputs(training, codes)).select("entry_id", LITERS, "features")
+        arranged = arranged.repartition(tasks, "entry_id").sortWithinPartitions("entry_id")
+        return cls(codes, settings.regressor().fit(checkpointed(arranged.drop("entry_id"))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConsumptionModel":
-        shares = json.loads(Folder(spark, path).read_text("error_shares.json"))
-        return cls(CategoryCodes.load(spark, f"{path}/codes"), GBTRegressionModel.load(f"{path}/trees"), shares)
+        return cls(CategoryCodes.load(spark, f"{path}/codes"), GBTRegressionModel.load(f"{path}/trees"))
 
     def save(self, path: str) -> None:
         self.codes.save(f"{path}/codes")
         self.booster.save(f"{path}/trees")
-        Folder(self.codes.table.sparkSession, path).add_text("error_shares.json", json.dumps(self.error_shares))
 
-    def predict(self, entries: DataFrame, row_id: str = "entry_id") -> DataFrame:
-        """Add `predicted_liters` to a table or stream. It is null only where a text input was never seen."""
-        predicted = self.booster.transform(_with_features(entries, self.codes, row_id))
+    def predict(self, entries: DataFrame, row_id: str = "entry_id", **fixed: str | None) -> DataFrame:
+        """Add `predicted_liters` to a table or stream. It is null only where a text input was never seen.
+
+        `fixed` gives the text inputs that are the same in every row.
+        """
+        predicted = self.booster.transform(_with_features(model_inputs(entries, self.codes, row_id, **fixed)))
         is_known = all_present(CODE_COLUMNS.values())
         return predicted.select(*entries.columns, F.when(is_known, F.col("prediction")).alias("predicted_liters"))
 
@@ -149,18 +160,9 @@ class ConsumptionModel:
         """The entries with litres, with `is_test`, `actual_liters` and `predicted_liters`."""
         return self.predict(_examples(spread(entries, "entry_id"))).withColumnRenamed(LITERS, "actual_liters")
 
-    def importances(self, count: int = 10) -> dict[str, float]:
-        """The inputs with the largest shares of the error reduction, largest first."""
-        return dict(sorted(self.error_shares.items(), key=lambda pair: (-pair[1], pair[0]))[:count])
-
-    def importance_table(self, count: int = 10) -> DataFrame:
-        """`importances` as a table, numbered from 1."""
-        rows = [(number, *pair) for number, pair in enumerate(self.importances(count).items(), 1)]
-        return small_table(self.codes.table.sparkSession, rows, "sort_order int, feature string, importance double")
-
     def learning_curve(self, entries: DataFrame) -> DataFrame:
         """The RMSE on training and held-out entries after each tree; one pass over each side gives all."""
-        examples = _with_features(_examples(spread(entries, "entry_id")), self.codes)
+        examples = _with_features(model_inputs(_examples(spread(entries, "entry_id")), self.codes))
         sides = (examples.where(F.col("is_test") == is_test) for is_test in (False, True))
         squared_errors = zip(*(self.booster.evaluateEachIteration(side, "squared") for side in sides))
         rows = [(number, math.sqrt(train), math.sqrt(test)) for number, (train, test) in enumerate(squared_errors, 1)]

@@ -30,15 +30,15 @@ class TripHistory:
     def of(cls, entries: DataFrame) -> "TripHistory":
         """A city's state is that of its first entry, and the department that of the first entry of all."""
         choices = (
-            entries.groupBy(*TRIP_CHOICES, "state_name")
+            entries.groupBy(*TRIP_CHOICES, "department", "state_name")
             .agg(F.min("entry_id").alias("entry_id"))
-            .unpivot(["entry_id", "state_name"], TRIP_CHOICES, "column_name", "choice")
-            .where(F.isnotnull("choice"))
+            .unpivot(["entry_id", "state_name"], [*TRIP_CHOICES, "department"], "column_name", "choice")
             .groupBy("column_name", "choice")
-            .agg(F.min_by("state_name", "entry_id").alias("first_state"))
+            .agg(F.min_by("state_name", "entry_id").alias("first_state"), F.min("entry_id").alias("first_entry"))
         )
-        first_entry = entries.select("entry_id", "department").orderBy("entry_id").first()
-        return cls(Lookup.compute(choices), first_entry.department if first_entry else None)
+        known = Lookup.compute(choices)
+        first = known.table.where("column_name = 'department'").orderBy("first_entry").first()
+        return cls(known, first and first.choice)
 
     def complete(self, trips: DataFrame, choices: Sequence[str] = TRIP_CHOICES) -> DataFrame:
         """One row per trip, with `<choice>_known` flags, and the date, state and department if it lacks them.
@@ -83,7 +83,8 @@ def estimate_trips(trips: DataFrame, history: TripHistory, model: ConsumptionMod
     model has not seen is 'unknown_category'. These get their `problems` instead of an estimate.
     """
     require_columns(trips, TRIP_RANGES)
-    checked = model.predict(history.complete(trips), "trip_id").withColumn("problems", _problems())
+    fixed = {} if "department" in trips.columns else {"department": history.department}
+    checked = model.predict(history.complete(trips), "trip_id", **fixed).withColumn("problems", _problems())
     status = (
         F.when(F.arrays_overlap(F.map_keys("problems"), F.lit(list(TRIP_RANGES))), "invalid")
         .when((F.size("problems") > 0) | F.isnull("predicted_liters"), "unknown_category")

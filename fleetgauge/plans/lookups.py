@@ -21,6 +21,8 @@ ROWS_PER_SALT = 200_000
 MAX_SALTS = 8192
 # The share of the rows from which the sizes of the busy keys are estimated.
 ESTIMATE_SHARE = 0.001
+# Which keys of a stream will be busy cannot be known, so all are dealt out this many ways.
+STREAM_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,14 @@ class Lookup:
         """Add this lookup's columns to `facts`, by a left or inner join.
 
         A small lookup is broadcast. Otherwise both sides are shuffled, and the rows of each busy key are
-        dealt out by their `row_id`. A stream is not salted; its trigger bounds the rows of a batch.
+        dealt out by their `row_id`.
         """
-        if self.is_small or facts.isStreaming:
+        if self.is_small:
             return facts.join(self.hinted, list(on), how)
+        if facts.isStreaming:
+            dealt = facts.withColumn("_salt", F.pmod(F.hash(row_id), STREAM_SALTS))
+            repeated = self.table.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+            return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
         return _salted_join(facts, self.table, on, row_id, how)
 
 

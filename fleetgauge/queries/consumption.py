@@ -6,7 +6,7 @@ Those that apply or describe the model load the one saved for this log, and trai
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.jobs.consumption import publish_codes, saved_consumption_model, train_consumption
+from fleetgauge.jobs.consumption import ensure_model, publish_codes, saved_consumption_model, train_consumption
 from fleetgauge.models import consumption
 from fleetgauge.models.category_codes import CategoryCodes
 from fleetgauge.models.consumption import INPUT_COLUMNS, QUICK, ConsumptionModel
@@ -52,7 +52,8 @@ def consumption_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def consumption_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten inputs that matter most to the model."""
-    return _saved_model(spark, data_dir).importance_table()
+    edition = ensure_model(read_log(spark, data_dir), output_folder(spark, data_dir))
+    return consumption.importance_table(spark, edition.facts["importances"])
 
 
 def consumption_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:

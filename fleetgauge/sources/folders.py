@@ -25,16 +25,14 @@ class Folder:
         system.mkdirs(location)
         return system.makeQualified(location).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The names of everything directly in the folder; none if there is no folder."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The paths within the folder that match a glob pattern; none if there is no folder."""
         system, location = self._locate(self.path)
-        if not system.exists(location):
-            return []
+        matches = system.globStatus(self._locate(self / pattern)[1])
         # Fetched as the one text "{folder/a,folder/b}", because thousands of calls into the JVM would be slow.
         apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)
-        return [item[:-1] for item in listing.split(f"{paths[0].getParent()}/")[1:]] if len(paths) else []
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(matches))
+        return [item[:-1] for item in listing.split(f"{system.makeQualified(location)}/")[1:]]
 
     def files(self) -> DataFrame:
         """The `path`, `length` and `modificationTime` of the data files at any depth. None is opened."""
@@ -44,6 +42,11 @@ class Folder:
         system, location = self._locate(self / name)
         return system.exists(location)
 
+    def claim(self, name: str) -> bool:
+        """Create an empty file, and tell whether this call was the one that did."""
+        system, location = self._locate(self / name)
+        return system.createNewFile(location)
+
     def read_text(self, name: str) -> str:
         system, location = self._locate(self / name)
         stream = system.open(location)
@@ -60,5 +63,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not system.rename(draft, self._locate(self / name)[1]):
-            raise OSError(f"Could not create {self / name}")
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        system, location = self._locate(self / name)
+        if not system.rename(location, self._locate(self / new_name)[1]):
+            raise OSError(f"Could not create {self / new_name}")

@@ -1,11 +1,15 @@
 """CSV reports that read back exactly as they were written."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.csv_text import NULL_TEXTS, quoted
+from fleetgauge.schema import InputError
+from fleetgauge.sources.text_files import write_records
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -22,13 +26,24 @@ def write_report(table: DataFrame, path: str, order_by: Sequence[Column | str] =
     (table.orderBy(*order_by) if order_by else table).write.csv(path, **_DIALECT)
 
 
+def write_csv(table: DataFrame, header: Mapping[str, str], path: str) -> None:
+    """Write the columns in `header`, under the names it gives them, to the new folder `path` for other tools.
+
+    Text that looks like a missing value is quoted so that it can be told from one, which Spark's writer cannot do.
+    """
+    record = F.concat_ws(",", *(quoted(F.col(name).cast("string"), NULL_TEXTS) for name in header))
+    write_records(table, record, ",".join(header.values()), path)
+
+
 def _read_texts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, multiLine=True, nullValue=_UNUSED_TEXT, **_DIALECT)
 
 
-def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The columns of `schema`, bound by name and typed. Those that the report lacks are null."""
+def read_report(spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()) -> DataFrame:
+    """The columns of `schema`, bound by name and typed. The report may lack only the `optional` ones."""
     texts = _read_texts(spark, path)
+    if missing := [name for name in StructType.fromDDL(schema).names if name not in (*texts.columns, *optional)]:
+        raise InputError(f"The report {path} lacks required columns: {', '.join(missing)}")
     return texts.select(
         *(
             (F.col(field.name) if field.name in texts.columns else F.lit(None)).cast(field.dataType).alias(field.name)

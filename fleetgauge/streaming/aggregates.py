@@ -103,10 +103,10 @@ def vehicle_ranking(entries: DataFrame, folder: str, every: str | None = None) -
 
     One entry can move the fleet's ranges and with them every score, so each batch ranks all totals.
     """
-    output = Output(entries.sparkSession, folder, ranking.OUTPUTS["short"])
+    output = ranking.ranking_output(entries.sparkSession, folder)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        ranking.publish_ranking(rank_totals(totals), folder, batch_id=batch_id)
+        ranking.publish_ranking(rank_totals(totals), output, batch_id=batch_id)
 
     publish_batches(vehicle_totals(entries), output, publish, every, mode="complete")
     return read_report(output.spark, output.require() / "report", RANKING_SCHEMA)

@@ -61,6 +61,10 @@ def test_the_model_beats_the_mean_on_held_out_entries(small_log, trained, saved)
     assert (facts["settings"]["trees"], len(facts["importances"])) == (300, 10)
 
 
+def test_a_small_log_gives_no_impossible_litres(trained):
+    assert trained.predicted_liters[trained.actual_liters > 0].min() > -5
+
+
 @pytest.mark.usefixtures("saved")
 def test_holdout_metrics_of_the_loaded_model_equal_those_worked_out_by_hand(spark, small_dir, trained):
     expected, training_mean = [], trained.actual_liters[~trained.is_test].mean()

@@ -7,21 +7,23 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetgauge.models.consumption import BoostingSettings, ConsumptionModel
 from fleetgauge.models.fraud import FraudModel
 from fleetgauge.models.trips import TripHistory, estimate_trips
 from fleetgauge.operators.alerts import FLAG
+from fleetgauge.plans import lookups
 from fleetgauge.queries import streams, streams_sql
 from fleetgauge.schema import ENTRY_SCHEMA, MESSAGE_SCHEMA, TRIP_SCHEMA
 from fleetgauge.sources.outputs import Edition, Output
 from fleetgauge.sources.tables import output_folder, read_feed, read_log, read_trips, read_uploads
 from fleetgauge.sources.upload_files import write_upload_files
 from fleetgauge.streaming import aggregates, entries, scoring
-from fleetgauge.streaming.runner import publish_batches, read_stream, replay
+from fleetgauge.streaming.runner import append_to_table, publish_batches, read_stream, replay
 from fleetgauge.streaming.uploads import load_uploads
 from tests.odd_tables import FEED, HEADER, LOG, TRIPS, csv_line, write_parquet
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, entry, run_sql
 
 
 @pytest.fixture
@@ -118,7 +120,9 @@ def test_a_redelivered_message_raises_one_alert_across_restarts(spark, odd_dir,
     assert_same_rows(table, alarmist.score(read_feed(spark, odd_dir)).where(FLAG).select(*table.columns).distinct())
 
 
-def test_each_trip_is_answered_once_and_unsound_ones_are_set_aside(spark, odd_dir, inbox, folder):
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
+def test_each_trip_is_answered_once_and_unsound_ones_set_aside(spark, odd_dir, inbox, folder, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     log = read_log(spark, odd_dir)
     known = TripHistory.of(log), ConsumptionModel.fit(log, BoostingSettings(trees=3))
     table = run_with_restarts(spark, inbox, folder, TRIP_SCHEMA, TRIPS, scoring.trip_estimates, *known)
@@ -126,6 +130,16 @@ def test_each_trip_is_answered_once_and_unsound_ones_are_set_aside(spark, odd_di
     assert table.where("status = 'unknown_category'").first().problems == {"city": "unknown", "fuel_type": "unknown"}
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_streams_busy_key_is_spread_over_tasks_when_its_lookup_is_too_large(spark, inbox, folder):
+    deliver(inbox, ENTRY_SCHEMA, [entry(number) for number in range(800)], files=1)
+    cities = lookups.Lookup(spark.read.parquet(str(inbox)).groupBy("city").count(), is_small=False)
+    joined = cities.join(read_stream(spark, str(inbox), ENTRY_SCHEMA), ["city"], "entry_id")
+    table = append_to_table(joined.withColumn("task", F.spark_partition_id()), folder, "joined", every=None)
+    rows_by_task = [rows for _, rows in table.where("count = 800").groupBy("task").count().collect()]
+    assert sum(rows_by_task) == 800 and max(rows_by_task) < 400
+
+
 def test_uploads_are_loaded_once_and_bad_ones_quarantined(spark, inbox, folder):
     def run():
         return load_uploads(spark, str(inbox), folder, files_per_batch=2)

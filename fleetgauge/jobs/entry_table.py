@@ -11,6 +11,10 @@ from fleetgauge.schema import ENTRY_FIELDS, require_columns
 from fleetgauge.sources.keyed_table import KeyedTable
 from fleetgauge.sources.outputs import Output
 
+SOURCE_LINE = ("upload_id", "line_no")
+# Where a row came from if not from the log: a message of the feed, or a line of an upload.
+_ORIGIN_TYPES = {"sent_at": "timestamp_ntz", "message_id": "bigint", "upload_id": "bigint", "line_no": "int"}
+
 
 def entry_table(spark: SparkSession, folder: str, name: str = "entries") -> KeyedTable:
     """One row per entry, with the `sent_at` and `message_id` of the version it holds."""
@@ -22,8 +26,7 @@ def store_log(entries: DataFrame, folder: str) -> KeyedTable:
     require_columns(entries, ["entry_id", *ENTRY_FIELDS])
     table = entry_table(entries.sparkSession, folder)
     if not table.exists():
-        unversioned = {"sent_at": F.lit(None).cast("timestamp_ntz"), "message_id": F.lit(None).cast("bigint")}
-        table.create(entries.withColumns(unversioned))
+        table.create(entries.withColumns({name: F.lit(None).cast(kind) for name, kind in _ORIGIN_TYPES.items()}))
     return table
 
 

@@ -1,5 +1,6 @@
 """The anomaly model, which finds suspicious entries without ever seeing an audit label."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,16 +37,12 @@ class FraudModel:
     ) -> tuple["FraudModel", DataFrame]:
         """The model, and the id, the columns `keep`, the score and the flag of each entry it was fitted on.
 
-        The threshold is a percentile of those scores. They are stored, so each entry is scored only once.
+        The threshold is a percentile of those scores.
         """
         require_columns(entries, [*REQUIRED_COLUMNS, *keep])
         scaling = FraudScaling.fit(entries)
         forest = IsolationForest.fit(scaling.transform(entries), _INPUTS, scaling.entry_count, trees, seed=seed)
-        scaled = scaling.transform(spread(entries, "entry_id"))
-        scores = stored(
-            scaled.select("entry_id", *keep, forest.score(_INPUTS).alias(SCORE)),
-            scratch_folder(entries.sparkSession, "anomaly-scores"),
-        )
+        scores = cls(scaling, forest, math.inf).stored_scores(entries, keep)
         model = cls(scaling, forest, alert_threshold(scores, SCORE, alert_pct))
         return model, model._with_flag(scores)
 
@@ -66,5 +63,10 @@ class FraudModel:
         scores = self.scaling.transform(entries).withColumn(SCORE, self.forest.score(_INPUTS))
         return self._with_flag(scores.drop(*_INPUTS))
 
+    def stored_scores(self, entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The id, the columns `keep`, the score and the flag of each entry, stored so that it is scored only once."""
+        scores = self.score(spread(entries, "entry_id")).select("entry_id", *keep, SCORE)
+        return self._with_flag(stored(scores, scratch_folder(entries.sparkSession, "anomaly-scores")))
+
     def _with_flag(self, scores: DataFrame) -> DataFrame:
         return scores.withColumn(FLAG, F.col(SCORE) > self.threshold)

@@ -1,97 +1,19 @@
-"""Invented entries and planted frauds, for trying out a cluster or a detector without real records."""
+"""Planting frauds and repeated claims in a log, to try a detector or an audit on known cases."""
 
-import datetime
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.draws import DEFAULT_SEED, Draws
 from fleetgauge.functions.numeric import round_even
-from fleetgauge.schema import COST, DISTANCE, ENTRY_FIELDS, LABEL, LITERS, MAINTENANCE, MILEAGE, PRICE
-
-# The invented fleet: its places, departments, fuels with their shares and price ranges in rupees per litre,
-# vehicle types with their mileage ranges, and routes with their mean distances in km.
-CITY_STATES = {
-    "Delhi": "Delhi",
-    "Mumbai": "Maharashtra",
-    "Bengaluru": "Karnataka",
-    "Chennai": "Tamil Nadu",
-    "Hyderabad": "Telangana",
-    "Kolkata": "West Bengal",
-    "Pune": "Maharashtra",
-    "Ahmedabad": "Gujarat",
-}
-DEPARTMENTS = ("Logistics", "Sales", "Operations", "Maintenance", "Administration")
-FUEL_SHARES = {"Petrol": 0.35, "Diesel": 0.50, "CNG": 0.15}
-PRICE_RANGES = {"Petrol": [94, 105], "Diesel": [85, 95], "CNG": [75, 85]}
-MILEAGE_RANGES = {
-    "Truck": [5, 12],
-    "Bus": [4, 8],
-    "Car": [12, 22],
-    "Van": [10, 16],
-    "SUV": [8, 14],
-    "Mini-Truck": [8, 14],
-}
-ROUTE_DISTANCES = {"Urban": 80, "Highway": 200, "Mixed": 130}
-DISTANCE_DEVIATION, MAINTENANCE_MEAN, MAINTENANCE_DEVIATION = 40, 1200, 500
-FIRST_DATE, LAST_DATE = datetime.date(2024, 1, 1), datetime.date(2025, 12, 31)
+from fleetgauge.plans.lookups import Lookup
+from fleetgauge.plans.numbering import SLICE, per_slice
+from fleetgauge.plans.staging import checkpointed
+from fleetgauge.schema import COST, DISTANCE, LABEL, LITERS, MILEAGE, PRICE
 
 FRAUD_KINDS = ("high_bill", "low_km_high_fuel")
-# An entry is only ever replaced by a copy from the same run of this many ids, which bounds each window.
-IDS_PER_BLOCK = 4096
-
-
-def generate_entries(
-    spark: SparkSession,
-    rows: int = 5000,
-    vehicles: int = 200,
-    drivers: int = 100,
-    tampered_share: float = 0.05,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """An invented log of any size. Its tampered entries are, in equal parts, both frauds and duplicates."""
-    draws = Draws(seed=seed)
-
-    def by(column: str, values: dict) -> Column:
-        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col(column)]
-
-    def within(purpose: str, bounds: Column) -> Column:
-        return round_even(draws.uniform(purpose, bounds[0], bounds[1]), 2)
-
-    day = draws.uniform("date", high=(LAST_DATE - FIRST_DATE).days + 1).cast("int")
-    choices = {
-        "entry_date": F.date_add(F.lit(FIRST_DATE), day),
-        "vehicle_id": F.format_string("VH%04d", F.col("entry_id") % vehicles + 1000),
-        "driver_id": F.format_string("DR%04d", F.col("entry_id") % drivers + 500),
-        "vehicle_type": draws.choice("vehicle type", MILEAGE_RANGES.keys()),
-        "city": draws.choice("city", CITY_STATES.keys()),
-        "fuel_type": draws.choice("fuel type", FUEL_SHARES),
-        "department": draws.choice("department", DEPARTMENTS),
-        "route_type": draws.choice("route", ROUTE_DISTANCES.keys()),
-    }
-    measures = {
-        "state_name": by("city", CITY_STATES),
-        PRICE: within("price", by("fuel_type", PRICE_RANGES)),
-        MILEAGE: within("mileage", by("vehicle_type", MILEAGE_RANGES)),
-        DISTANCE: round_even(F.abs(draws.normal("distance", by("route_type", ROUTE_DISTANCES), DISTANCE_DEVIATION)), 1),
-        MAINTENANCE: round_even(F.abs(draws.normal("maintenance", MAINTENANCE_MEAN, MAINTENANCE_DEVIATION)), 2),
-    }
-    honest = (
-        spark.range(1, rows + 1)
-        .toDF("entry_id")
-        .withColumns(choices)
-        .withColumns(measures)
-        .withColumn(LITERS, round_even(F.col(DISTANCE) / F.col(MILEAGE), 2))
-        .withColumn(COST, _bill())
-        .select("entry_id", *ENTRY_FIELDS, F.lit(0).alias(LABEL))
-    )
-    padded = inject_anomalies(honest, tampered_share * 2 / 3, seed=seed).drop("injected_kind")
-    return inject_duplicates(padded, tampered_share / 3, seed).drop("copied_from")
-
-
-def _bill() -> Column:
-    return round_even(F.col(LITERS) * F.col(PRICE), 2)
 
 
 def inject_anomalies(
@@ -119,7 +41,7 @@ def inject_anomalies(
     }
     derived = {
         MILEAGE: F.when(is_short, round_even(distance / F.greatest(liters, F.lit(0.1)), 2)).otherwise(F.col(MILEAGE)),
-        COST: F.when(is_fraud, _bill()).otherwise(F.col(COST)),
+        COST: F.when(is_fraud, round_even(liters * F.col(PRICE), 2)).otherwise(F.col(COST)),
         LABEL: F.when(is_fraud, 1).otherwise(F.col(LABEL) if LABEL in entries.columns else 0),
     }
     marked = entries.withColumn("injected_kind", F.when(is_chosen, draws.choice("fraud kind", kinds)))
@@ -129,16 +51,17 @@ def inject_anomalies(
 def inject_duplicates(entries: DataFrame, share: float = 0.05 / 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Replace a random `share` of the entries by a copy of the one before, label included; copies can chain.
 
-    Ids and the row count stay. `copied_from` names the entry whose values a copy has.
+    Ids and the row count stay. `copied_from` names the entry whose values a copy has. Only the ids are sorted,
+    in slices, and each slice starts from the last original of those before it.
     """
-    block = Window.partitionBy(F.expr(f"entry_id DIV {IDS_PER_BLOCK}")).orderBy("entry_id")
-    is_original = (Draws(seed=seed).uniform("duplicate") >= share) | (F.col("place") == 1)
-    source = F.last(F.when(is_original, F.struct(*entries.columns)), ignorenulls=True).over(block)
-    return (
-        entries.withColumn("place", F.row_number().over(block))
-        .withColumn("source", source)
-        .select(
-            *(name if name == "entry_id" else f"source.{name}" for name in entries.columns),
-            F.nullif(F.col("source.entry_id"), F.col("entry_id")).alias("copied_from"),
-        )
-    )
+    entry_id, first_id = F.col("entry_id"), entries.agg(F.min("entry_id")).first()[0] or 0
+    is_original = (Draws(seed=seed).uniform("duplicate") >= share) | (entry_id == first_id)
+    sliced = checkpointed(entries.select(entry_id).repartitionByRange(entry_id).withColumn(SLICE, F.spark_partition_id()))
+    lasts = dict(sliced.groupBy(SLICE).agg(F.max(F.when(is_original, entry_id).otherwise(first_id))).collect())
+    earlier = (lasts.get(number, first_id) for number in range(max(lasts, default=0)))
+    carried = per_slice(itertools.accumulate(earlier, max, initial=first_id))
+
+    source = F.max(F.when(is_original, entry_id)).over(Window.partitionBy(SLICE).orderBy(entry_id))
+    copies = Lookup.compute(sliced.select(entry_id, F.coalesce(source, carried).alias("copied_from")).where(~is_original))
+    copied = entries.withColumnRenamed("entry_id", "copied_from").join(copies.hinted, "copied_from")
+    return entries.where(is_original).unionByName(copied, allowMissingColumns=True)

@@ -5,7 +5,7 @@ so a large group spans many tasks, and a row's number is its position in its sli
 slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +51,12 @@ def _table_shift(placed: DataFrame) -> Column:
     for slice_no, rows, first_position in runs:
         shifts[slice_no] = earlier_rows + 1 - first_position
         earlier_rows += rows
-    return F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col(SLICE)]
+    return per_slice(shifts)
+
+
+def per_slice(numbers: Iterable[int]) -> Column:
+    """The number that belongs to a row's slice. One text passes them to the JVM faster than many literals would."""
+    return F.from_json(F.lit(str(list(numbers))), "array<bigint>")[F.col(SLICE)]
 
 
 def first_rows(table: DataFrame, count: int, name: str, order_by: Sequence[Column | str]) -> DataFrame:

@@ -1,16 +1,19 @@
-"""Queries that run all four models in one go."""
+"""Queries that span several models and reports."""
+
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.jobs import consumption, forecast, missing_reports
+from fleetgauge.jobs import consumption, downloads, forecast, missing_reports
 from fleetgauge.jobs.missing_reports import OUTPUT_NAMES
 from fleetgauge.jobs.study import study_fleet
 from fleetgauge.models.cost_forecast import CostForecast
 from fleetgauge.operators.breakdowns import daily_cost
+from fleetgauge.plans.concurrency import run_together
 from fleetgauge.plans.staging import scratch_folder, small_table
 from fleetgauge.sources.outputs import Output
 from fleetgauge.sources.reports import count_report_rows
-from fleetgauge.sources.tables import read_log
+from fleetgauge.sources.tables import output_folder, read_log
 
 DRILL_SCHEMA = (
     "step_no int, output_name string, on_restart string, on_rerun string, input_rows bigint, saved_rows bigint"
@@ -39,4 +42,11 @@ def build_missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_fleet_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the log, explore it, run the four models on the cleaned entries, and summarise them in one row."""
-    return study_fleet(read_log(spark, data_dir), scratch_folder(spark, "study"))
+    return study_fleet(read_log(spark, data_dir), f"{output_folder(spark, data_dir)}/cleaned_study")
+
+
+def export_standard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the alerts, each forecast horizon and the full ranking as CSV downloads, and list their records."""
+    published = downloads.publish_downloads(read_log(spark, data_dir), output_folder(spark, data_dir))
+    listings = run_together(spark, *(functools.partial(downloads.download_records, each) for each in published))
+    return functools.reduce(DataFrame.union, listings)

@@ -1,9 +1,9 @@
-"""Queries on suspicious entries. The anomaly model is repeatable, so all of them see the same scores."""
+"""Queries on suspicious entries. They load the anomaly model saved for this log, and fit it only if there is none."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.jobs import fraud
+from fleetgauge.jobs import downloads, fraud
 from fleetgauge.models import alert_causes
 from fleetgauge.models.fraud import FraudModel
 from fleetgauge.models.fraud_features import SCALED_FEATURES, mean_prices, with_fraud_features
@@ -13,14 +13,16 @@ from fleetgauge.operators.distributions import smoothed_histogram
 from fleetgauge.operators.feed import current_versions
 from fleetgauge.operators.metrics import classification_report
 from fleetgauge.operators.totals import TOTALLED_MEASURES
-from fleetgauge.plans.staging import scratch_folder
 from fleetgauge.schema import COST, DISTANCE, LABEL
 from fleetgauge.sources.tables import output_folder, read_feed, read_log
 
 
+def _saved_model(spark: SparkSession, data_dir: str) -> FraudModel:
+    return fraud.saved_fraud_model(read_log(spark, data_dir), output_folder(spark, data_dir))
+
+
 def _scored_log(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    _, scored = FraudModel.fit_and_score(read_log(spark, data_dir), keep)
-    return scored
+    return _saved_model(spark, data_dir).stored_scores(read_log(spark, data_dir), keep)
 
 
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +50,10 @@ def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the twenty most suspicious entries of the saved alert report, and export all of it."""
+    """Show the twenty most suspicious entries of the saved alert report, and publish all of it for download."""
     folder = output_folder(spark, data_dir)
     fraud.ensure_alerts(read_log(spark, data_dir), folder)
-    fraud.export_alerts(spark, folder, scratch_folder(spark, "alert-export"))
+    downloads.publish_alerts(spark, folder)
     return alerts.top_alerts(fraud.read_alerts(spark, folder))
 
 
@@ -72,7 +74,8 @@ def anomaly_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each alert whether a high bill, much fuel for a short trip or an odd price caused it."""
-    model, scored = FraudModel.fit_and_score(read_log(spark, data_dir), alert_causes.NEEDED_COLUMNS)
+    model = _saved_model(spark, data_dir)
+    scored = model.stored_scores(read_log(spark, data_dir), alert_causes.NEEDED_COLUMNS)
     return alert_causes.explain_alerts(scored, model)
 
 
@@ -82,9 +85,9 @@ def vehicle_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the feed's entries with the model saved for the log, which is fitted only if there is none."""
-    model = fraud.saved_fraud_model(read_log(spark, data_dir), output_folder(spark, data_dir))
-    return model.score(current_versions(read_feed(spark, data_dir))).select("entry_id", "price_deviation", SCORE, FLAG)
+    """Score the feed's entries with the model of the log."""
+    scored = _saved_model(spark, data_dir).score(current_versions(read_feed(spark, data_dir)))
+    return scored.select("entry_id", "price_deviation", SCORE, FLAG)
 
 
 def fuel_per_km_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs.cleaning import clean_log
-from fleetgauge.jobs.entry_table import merge_feed, store_log
+from fleetgauge.jobs.entry_table import SOURCE_LINE, merge_feed, store_log
 from fleetgauge.operators import auditing, cleaning, synthetic
-from fleetgauge.sources.tables import output_folder, read_feed, read_log, read_table, resumable_run
+from fleetgauge.sources.tables import output_folder, read_feed, read_log, read_table
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +35,10 @@ def audit_entry_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log as a table, merge the feed's new and corrected entries into it, and return the table."""
-    with resumable_run(spark, data_dir, "feed_merge", "fuel_log", "fuel_feed") as folder:
-        table = store_log(read_log(spark, data_dir), folder)
-        merge_feed(table, read_feed(spark, data_dir))
-    return table.read().drop("sent_at")
+    """Merge the feed's new and corrected entries into the log's stored table, and return the table."""
+    table = store_log(read_log(spark, data_dir), output_folder(spark, data_dir))
+    merge_feed(table, read_feed(spark, data_dir))
+    return table.read().drop("sent_at", *SOURCE_LINE)
 
 
 def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.jobs.booking import book_uploads
+from fleetgauge.jobs.entry_table import store_log
 from fleetgauge.operators import uploads
-from fleetgauge.plans.staging import scratch_folder, stored
+from fleetgauge.operators.feed import VERSION
 from fleetgauge.sources.entry_csv import read_entry_csv, write_entry_csv
-from fleetgauge.sources.tables import UPLOAD_TABLES, read_log, read_uploads, resumable_run
+from fleetgauge.sources.outputs import Output
+from fleetgauge.sources.tables import UPLOAD_TABLES, output_folder, read_feed, read_log, read_uploads, resumable_run
 from fleetgauge.sources.upload_files import write_upload_files
 from fleetgauge.streaming.uploads import load_uploads
 
@@ -24,10 +27,10 @@ def validate_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each line that cannot be loaded to a quarantine table, with the reason for its depot."""
+    """Publish each line that cannot be loaded in a quarantine table, with the reason for its depot."""
     rejected = uploads.parse_uploads(*read_uploads(spark, data_dir)).where(F.isnotnull("reason"))
     quarantine = rejected.select("line_id", "upload_id", "line_no", "reason", "line_text")
-    return stored(quarantine, scratch_folder(spark, "quarantine"))
+    return Output(spark, output_folder(spark, data_dir, UPLOAD_TABLES), "quarantine").publish_table(quarantine)
 
 
 def upload_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +43,16 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.repeated_uploads(*read_uploads(spark, data_dir))
 
 
+def book_uploads_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log, add the uploaded entries under ids that neither log nor feed has, and return the table."""
+    folder = output_folder(spark, data_dir, ("fuel_log", "fuel_feed", *UPLOAD_TABLES))
+    table = store_log(read_log(spark, data_dir), folder)
+    book_uploads(table, *read_uploads(spark, data_dir), reserved=read_feed(spark, data_dir))
+    return table.read().drop(*VERSION)
+
+
 def export_fuel_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the log as standard CSV, which has no ids, and return the entries that a recipient reads from it."""
-    path = scratch_folder(spark, "log-export")
-    write_entry_csv(read_log(spark, data_dir), path)
-    return read_entry_csv(spark, path).drop("entry_id")
+    draft = Output(spark, output_folder(spark, data_dir), "downloads/log").draft()
+    write_entry_csv(read_log(spark, data_dir), draft / "csv")
+    return read_entry_csv(spark, draft.publish() / "csv").drop("entry_id")

@@ -76,9 +76,13 @@ JOIN (SELECT upload_id, list(line_text ORDER BY line_no, line_id) AS texts FROM
 QUALIFY upload_id <> original_upload_id
 """
 
-_EXPORTED = ", ".join(
-    f"translate({_unless_missing(field.name)}, chr(13) || chr(10), '  ') AS {field.name}"
-    for field in REQUIRED_FIELDS
-    if field.sql_type == "string"
-)
-EXPORT_FUEL_LOG = f"SELECT {FIELDS}, is_fraud FROM (SELECT * REPLACE ({_EXPORTED}) FROM {LOG})"
+BOOK_UPLOADS_INTO_LOG = f"""
+SELECT *, NULL::BIGINT AS upload_id, NULL::INT AS line_no FROM {LOG}
+UNION ALL
+SELECT (SELECT coalesce(max(entry_id), 0) FROM (SELECT entry_id FROM fuel_log UNION SELECT entry_id FROM fuel_feed))
+    + row_number() OVER (ORDER BY uploaded_at, upload_id, line_no, line_id), {_TYPED}, upload_id, line_no
+FROM {_CHECKED} JOIN fuel_uploads USING (upload_id)
+WHERE reason IS NULL AND upload_id NOT IN (SELECT upload_id FROM ({REPEATED_UPLOADS}))
+"""
+
+EXPORT_FUEL_LOG = f"SELECT {FIELDS}, is_fraud FROM {LOG}"

@@ -40,6 +40,7 @@ REQUIRED_FIELDS = (
 )
 LABEL_FIELD = Field(LABEL, "int", "Is_Fraud")
 ALL_FIELDS = (*REQUIRED_FIELDS, LABEL_FIELD)
+CSV_NAMES = {field.name: field.csv_name for field in ALL_FIELDS}
 
 ENTRY_FIELDS = tuple(field.name for field in REQUIRED_FIELDS)
 MEASURES = (LITERS, PRICE, COST, DISTANCE, MILEAGE, MAINTENANCE)

@@ -1,22 +1,24 @@
 """Entries as CSV files under the standard column names.
 
 Each file is bound by its own header, each line is accepted or given a reason, and a large file is read by
-many tasks. A record is one line: line breaks inside quotes are not supported.
+many tasks. Uploads are read strictly, a record per line. Logs are read as other tools write them.
 """
 
+import functools
 import logging
+import operator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge.functions import csv_text
 from fleetgauge.plans.lookups import Lookup
-from fleetgauge.plans.numbering import POSITION, SHIFT, SLICE, slice_shifts, with_row_number
-from fleetgauge.plans.staging import checkpointed, scratch_folder, stored
-from fleetgauge.schema import ALL_FIELDS, ENTRY_FIELDS, LABEL, LABEL_FIELD, MEASURES, REQUIRED_FIELDS, InputError
-from fleetgauge.sources.reports import write_report
+from fleetgauge.plans.numbering import SLICE, with_row_number
+from fleetgauge.plans.staging import scratch_folder, stored
+from fleetgauge.schema import ALL_FIELDS, CSV_NAMES, ENTRY_FIELDS, LABEL, LABEL_FIELD, MEASURES, REQUIRED_FIELDS, InputError
+from fleetgauge.sources.reports import write_csv
+from fleetgauge.sources.text_files import number_lines, place_lines, read_records
 
 log = logging.getLogger(__name__)
 
@@ -48,48 +50,41 @@ def with_header_layout(files: DataFrame) -> DataFrame:
     return named.withColumns(layout).drop("header_line", "names")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, dialect: csv_text.Dialect = csv_text.STRICT) -> DataFrame:
     """Add the typed entry fields and a `reason`, null if accepted, to lines that carry their header's layout.
 
     Blank lines are left out. Texts and numbers are worked on as arrays: spelt out field by field, the
     generated code grows too large for the JVM to compile.
     """
     text = {field.name: F.expr(f"texts[{place}]") for place, field in enumerate(ALL_FIELDS)}
+    text |= {name: dialect.typed_text(text[name]) for name in ("entry_date", *MEASURES, LABEL)}
+
+    def is_unreadable(*names: str) -> Column:
+        """Whether one of these fields has a text but got no value."""
+        return functools.reduce(operator.or_, (text[name].isNotNull() & F.isnull(name) for name in names))
+
     typed = (
         lines.where(~csv_text.is_blank(F.col("line_text")))
-        .withColumn("fields", csv_text.split_fields(F.col("line_text")))
-        .withColumn("texts", F.transform("field_positions", lambda at: csv_text.unless_missing(F.get("fields", at))))
+        .withColumn("fields", dialect.fields(F.col("line_text")))
+        .withColumn("texts", F.transform("field_positions", lambda at: dialect.text(F.get("fields", at))))
         .withColumn("numbers", F.transform(F.array(*(text[name] for name in MEASURES)), csv_text.parse_number))
     )
     values = {
         **text,
         **{name: F.expr(f"numbers[{place}]") for place, name in enumerate(MEASURES)},
-        "entry_date": csv_text.parse_date(text["entry_date"]),
-        LABEL: csv_text.parse_label(text[LABEL]),
+        "entry_date": dialect.date(text["entry_date"]),
+        LABEL: dialect.label(text[LABEL]),
     }
     reason = (
         F.when(F.expr("is_valid IS NOT TRUE"), "bad_header")
         .when(F.expr("array_size(fields) IS DISTINCT FROM field_count"), "bad_shape")
-        .when(_is_unreadable("entry_date"), "bad_date")
-        .when(_is_unreadable(*MEASURES), "bad_number")
-        .when(_is_unreadable(LABEL), "bad_label")
+        .when(is_unreadable("entry_date"), "bad_date")
+        .when(is_unreadable(*MEASURES), "bad_number")
+        .when(is_unreadable(LABEL), "bad_label")
     )
     return _computed_once(typed.withColumns(values), "reason", reason).select(*lines.columns, *values, "reason")
 
 
-def _is_unreadable(*names: str) -> Column:
-    """Whether one of these fields has a text but got no value."""
-    places = {field.name: place for place, field in enumerate(ALL_FIELDS)}
-    return F.expr(" OR ".join(f"texts[{places[name]}] IS NOT NULL AND {name} IS NULL" for name in names))
-
-
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of all files under `path`, each with its file and the part of it that one task reads."""
-    return reader.text(path, recursiveFileLookup=True).select(
-        "_metadata.file_path", F.col("_metadata.file_block_start").alias(SLICE), F.col("value").alias("line_text")
-    )
-
-
 class ParsedFiles(NamedTuple):
     files: DataFrame  # file_path, is_valid, has_label, missing_columns
     lines: DataFrame  # file_path, line_no, line_text, the typed fields, reason
@@ -97,16 +92,9 @@ class ParsedFiles(NamedTuple):
 
 def parse_files(lines: DataFrame) -> ParsedFiles:
     """Check the header and parse the further lines of each file. `lines` come straight from `read_lines`."""
-    placed = checkpointed(lines.withColumn(POSITION, F.monotonically_increasing_id()))
-    slices = slice_shifts(placed, ["file_path"], F.min_by("line_text", POSITION).alias("header_line"))
-    first_line = F.first("header_line").over(Window.partitionBy("file_path").orderBy(SLICE))
-    layouts = Lookup.compute(with_header_layout(slices.withColumn("header_line", first_line)))
-
-    data_lines = (
-        layouts.join(placed, ["file_path", SLICE], POSITION)
-        .select("file_path", (F.col(POSITION) + F.col(SHIFT)).alias("line_no"), "line_text", *LAYOUT_COLUMNS)
-        .where("line_no > 1")
-    )
+    placed, slices = place_lines(lines)
+    layouts = Lookup.compute(with_header_layout(slices))
+    data_lines = number_lines(placed, layouts).select("file_path", "line_no", "line_text", *LAYOUT_COLUMNS).where("line_no > 1")
     return ParsedFiles(
         files=layouts.table.where(F.col(SLICE) == 0).select("file_path", "is_valid", "has_label", "missing_columns"),
         lines=parse_lines(data_lines).drop(*LAYOUT_COLUMNS),
@@ -116,15 +104,18 @@ def parse_files(lines: DataFrame) -> ParsedFiles:
 def read_entry_csv(spark: SparkSession, path: str, skip_bad_lines: bool = False) -> DataFrame:
     """The entries of a CSV file or folder, with an `entry_id` that rises from 1 in file and line order.
 
+    Quoted text may hold line breaks and is never missing, dates may have a time, and labels may be written 1.0.
     The text is parsed once, into Parquet in the shared folder. The label column is present if a file has it.
     A header without a required name is an error, and so is an unreadable line, unless these are to be skipped.
     """
-    files, lines = parse_files(read_lines(spark.read, path))
+    records = read_records(spark, path)
+    headers = records.where("line_no = 1").select("file_path", F.col("line_text").alias("header_line"))
+    files = with_row_number(with_header_layout(headers), "file_no", ["file_path"])
     if unfit := files.where("NOT is_valid").first():
         raise InputError(f"{unfit.file_path} lacks required columns: {unfit.missing_columns}")
-    file_numbers = Lookup.measure(with_row_number(files.select("file_path"), "file_no", ["file_path"]))
-    lines = file_numbers.join(lines.drop("line_text"), ["file_path"], "line_no")
-    lines = stored(lines, scratch_folder(spark, "parsed-csv"))
+    layouts = Lookup.measure(files.select("file_path", "file_no", *LAYOUT_COLUMNS))
+    lines = parse_lines(layouts.join(records.where("line_no > 1"), ["file_path"], "line_no"), csv_text.ORDINARY)
+    lines = stored(lines.drop("line_text", *LAYOUT_COLUMNS), scratch_folder(spark, "parsed-csv"))
 
     rejected = lines.where(F.isnotnull("reason"))
     count, first = rejected.agg(F.count("*"), F.min(F.struct("file_path", "line_no", "reason"))).first()
@@ -140,10 +131,6 @@ def read_entry_csv(spark: SparkSession, path: str, skip_bad_lines: bool = False)
 
 
 def write_entry_csv(entries: DataFrame, path: str) -> None:
-    """Write entries in booking order to the new folder `path`, in the form that `read_entry_csv` reads.
-
-    A record must be one line, so line breaks in a text become spaces.
-    """
-    texts = {name: F.translate(name, "\r\n", "  ") for name, sql_type in entries.dtypes if sql_type == "string"}
-    columns = (F.col(field.name).alias(field.csv_name) for field in ALL_FIELDS if field.name in entries.columns)
-    write_report(entries.orderBy("entry_id").withColumns(texts).select(*columns), path)
+    """Write entries in booking order to the new folder `path`. `read_entry_csv` gives every value back unchanged."""
+    header = {name: csv_name for name, csv_name in CSV_NAMES.items() if name in entries.columns}
+    write_csv(entries.orderBy("entry_id"), header, path)

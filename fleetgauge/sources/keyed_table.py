@@ -1,29 +1,29 @@
 """A Parquet table whose rows can be replaced by key."""
 
-import json
-import posixpath
-from collections.abc import Iterable, Sequence
+import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.plans.lookups import Lookup, rows_with_keys
-from fleetgauge.sources.folders import Folder
+from fleetgauge.plans.staging import stored
 from fleetgauge.sources.outputs import Edition, Output
 
-CONTENTS = "_contents.json"
-# Files below this size are folded into every upsert, so that frequent small ones do not fragment the table.
-SMALL_FILE_BYTES = 2**20
+# A folder is merged with newer changes unless it has this many times their rows. So there are about as many
+# folders as the table's size has digits, twice over, and a row is rewritten about that often in its life.
+SIZE_RATIO = 3
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per value of the non-null columns `key`, for one writer at a time.
 
-    Each edition lists the files that make up the table. An upsert rewrites only those that hold a changed
-    key and lists the others again. Files are clustered by key, so changes to recent rows touch few of them.
+    An upsert writes its rows to a folder of their own, clustered by key. Each edition lists the folders that
+    make up the table with their sizes, oldest first, and a key's row is that of the newest folder that has it.
     """
 
     output: Output
@@ -33,7 +33,13 @@ class KeyedTable:
         return self.output.current() is not None
 
     def read(self) -> DataFrame:
-        return self._read_files(*self._contents())
+        facts = self.output.require().facts
+        oldest, *newer = self._read_folders(facts["columns"], facts["folders"])
+        if not newer:
+            return oldest
+        replaced = Lookup.measure(functools.reduce(DataFrame.union, newer).select(*self.key))
+        kept = oldest.join(replaced.hinted, list(self.key), "left_anti")
+        return kept.unionByName(self._newest_rows(newer)).select(*oldest.columns)
 
     def create(self, rows: DataFrame, **facts: Any) -> Edition:
         """Make `rows` the whole table. They are written as they lie, which should be roughly in key order."""
@@ -45,38 +51,29 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, **facts: Any) -> Edition:
         """Replace or add `rows`, which have one row per key and are read more than once."""
-        if not self.exists():
+        edition = self.output.current()
+        if edition is None:
             return self.create(rows.repartitionByRange(*self.key), **facts)
-        schema, sizes = self._contents()
-        keys = Lookup.measure(rows.select(*self.key))
-        kept = self._files_to_keep(schema, sizes, keys)
-        unchanged = self._read_files(schema, sizes.keys() - kept.keys()).join(keys.hinted, list(self.key), "left_anti")
-        if keys.is_small:
-            # Unchanged rows go straight from their old files to new ones, and so stay clustered.
-            rewritten = unchanged.unionByName(rows.repartitionByRange(*self.key))
-        else:
-            rewritten = unchanged.unionByName(rows).repartitionByRange(*self.key)
-        return self._publish(rewritten.select(*schema.names), kept, facts)
-
-    def _files_to_keep(self, schema: StructType, sizes: dict[str, int], keys: Lookup) -> dict[str, int]:
-        large = {file: size for file, size in sizes.items() if size >= SMALL_FILE_BYTES}
-        if not large:
-            return {}
-        located = rows_with_keys(self._read_files(schema, large).select(*self.key, "_metadata.file_name"), keys)
-        touched = {row.file_name for row in located.select("file_name").distinct().collect()}
-        return {file: size for file, size in large.items() if posixpath.basename(file) not in touched}
-
-    def _contents(self) -> tuple[StructType, dict[str, int]]:
-        contents = json.loads(self.output.require().read_text(CONTENTS))
-        return StructType.fromJson(contents["schema"]), contents["files"]
-
-    def _read_files(self, schema: StructType, files: Iterable[str]) -> DataFrame:
-        return self.output.spark.read.schema(schema).parquet(*(self.output.home / file for file in files))
+        columns, kept, merged, size = edition.facts["columns"], dict(edition.facts["folders"]), [], rows.count()
+        while kept and next(reversed(kept.values())) <= SIZE_RATIO * size:
+            folder, folder_rows = kept.popitem()
+            merged, size = [folder, *merged], size + folder_rows
+        versions = [*self._read_folders(columns, merged), rows.select(*StructType.fromDDL(columns).names)]
+        return self._publish(self._newest_rows(versions).repartitionByRange(*self.key), kept, facts)
+
+    def _read_folders(self, columns: str, folders: Sequence[str]) -> list[DataFrame]:
+        return [self.output.spark.read.schema(columns).parquet(self.output.home / folder) for folder in folders]
+
+    def _newest_rows(self, tables: Sequence[DataFrame]) -> DataFrame:
+        """For each key, its row in the last of `tables` that has one."""
+        if len(tables) == 1:
+            return tables[0]
+        aged = functools.reduce(DataFrame.union, (table.withColumn("_order", F.lit(no)) for no, table in enumerate(tables)))
+        newest = F.max_by(F.struct(*tables[0].drop(*self.key).columns), "_order").alias("_newest")
+        return aged.groupBy(*self.key).agg(newest).select(*self.key, "_newest.*").select(*tables[0].columns)
 
     def _publish(self, rows: DataFrame, kept: dict[str, int], facts: dict[str, Any]) -> Edition:
         draft = self.output.draft()
-        rows.write.parquet(draft / "rows")
-        written = Folder(draft.spark, draft / "rows").files().select("path", "length").collect()
-        added = {f"{draft.name}/rows/{posixpath.basename(path)}": size for path, size in written}
-        draft.add_text(CONTENTS, json.dumps({"schema": rows.schema.jsonValue(), "files": kept | added}))
-        return draft.publish(kept_files=len(kept), written_files=len(added), **facts)
+        written = stored(rows, draft / "rows").count()
+        folders = kept | {(draft / "rows").removeprefix(self.output.home / ""): written}
+        return draft.publish(written_rows=written, **facts, folders=folders, columns=rows.schema.toNullable().toDDL())

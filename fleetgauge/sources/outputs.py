@@ -1,26 +1,27 @@
 """Publishing an output so that readers see the earlier one or the new one, never a part of either.
 
     vehicle_rankings/
-        edition-00000001-4f0c2a9b/report/part-*.csv
-        edition-00000001-4f0c2a9b/_manifest.json      written last; holds the figures of the run
-        edition-00000002-b71d03e5/report/part-*.csv   no manifest: its job stopped, so it is ignored
+        edition-00000001/report/part-*.csv
+        edition-00000001/_manifest.json      written last; holds the figures of the run
+        edition-00000002/report/part-*.csv   no manifest: its job stopped, so it is ignored
 
 Nothing is overwritten or deleted, so a job can stop at any moment and be run again.
 """
 
+import itertools
 import json
 import logging
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.plans.staging import stored
 from fleetgauge.sources.folders import Folder
 
-MANIFEST = "_manifest.json"
+STARTED, MANIFEST = "_started", "_manifest.json"
 EDITION_PREFIX = "edition-"
 
 log = logging.getLogger(__name__)
@@ -33,14 +34,6 @@ class MissingOutputError(FileNotFoundError):
 class Edition(Folder):
     """The files that one run of a job wrote for one output."""
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-    @property
-    def number(self) -> int:
-        return int(self.name.split("-")[1])
-
     def is_published(self) -> bool:
         return self.holds(MANIFEST)
 
@@ -57,26 +50,47 @@ class Edition(Folder):
         return self
 
 
-@dataclass(frozen=True)
+@dataclass
 class Output:
-    """The report, model or table called `name` in an output folder."""
+    """The report, model or table called `name` in an output folder.
+
+    The editions are listed once. After that only the next number is probed, so a stream that keeps its `Output`
+    does the same work for each batch however many came before.
+    """
 
     spark: SparkSession
     folder: str
     name: str
+    _numbers: range | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
     def home(self) -> Folder:
         return Folder(self.spark, f"{self.folder}/{self.name}")
 
-    def _started(self) -> Iterator[Edition]:
-        """All editions, published or not, newest first."""
-        names = sorted(self.home.names(), reverse=True)
-        return (Edition(self.spark, self.home / name) for name in names if name.startswith(EDITION_PREFIX))
+    def _edition(self, number: int) -> Edition:
+        return Edition(self.spark, self.home / f"{EDITION_PREFIX}{number:08d}")
+
+    def _started(self) -> range:
+        """The numbers of all editions, published or not."""
+        if not self._numbers or not self._edition(self._numbers[-1]).holds(STARTED):
+            listed = [int(name.removeprefix(EDITION_PREFIX)) for name in self.home.names(f"{EDITION_PREFIX}*")]
+            self._numbers = range(min(listed, default=1), max(listed, default=0) + 1)
+        while self._edition(self._numbers.stop).holds(STARTED):
+            self._numbers = range(self._numbers.start, self._numbers.stop + 1)
+        return self._numbers
 
     def editions(self) -> Iterator[Edition]:
         """The published editions, newest first."""
-        return (edition for edition in self._started() if edition.is_published())
+        return filter(Edition.is_published, map(self._edition, reversed(self._started())))
+
+    def read_all(self, part: str, schema: str) -> DataFrame:
+        """The Parquet table `part` of all published editions together, for outputs that only ever grow."""
+
+        def holding(name: str) -> set[str]:
+            return {path.partition("/")[0] for path in self.home.names(f"{EDITION_PREFIX}*/{name}")}
+
+        paths = (self.home / f"{edition}/{part}" for edition in sorted(holding(MANIFEST) & holding(part)))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def current(self) -> Edition | None:
         """The newest published edition, if there is one."""
@@ -91,14 +105,20 @@ class Output:
 
     def draft(self) -> Edition:
         """An empty edition that replaces the current one once it is published."""
-        newest = next(self._started(), None)
-        number = newest.number + 1 if newest else 1
-        return Edition(self.spark, self.home / f"{EDITION_PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}")
+        unused = map(self._edition, itertools.count(self._started().stop))
+        return next(edition for edition in unused if edition.claim(STARTED))
+
+    def publish_table(self, table: DataFrame) -> DataFrame:
+        """Publish `table` as the Parquet folder `rows` of a new edition, and read it from there."""
+        draft = self.draft()
+        rows = stored(table, draft / "rows")
+        draft.publish(rows=rows.count())
+        return rows
 
     def unfinished(self) -> Edition | None:
         """The newest edition, if its job stopped before publishing it."""
-        newest = next(self._started(), None)
-        return newest if newest and not newest.is_published() else None
+        numbers = self._started()
+        return newest if numbers and not (newest := self._edition(numbers[-1])).is_published() else None
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has published this batch already, and is replaying it after a stop."""

@@ -14,6 +14,7 @@ from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.outputs import Output
 
 UPLOAD_TABLES = ("fuel_uploads", "upload_lines")
+OUTPUT_FOLDER_SETTING = "spark.fleetgauge.output.dir"
 
 
 def with_finite_numbers(table: DataFrame) -> DataFrame:
@@ -56,12 +57,14 @@ def read_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 def output_folder(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("fuel_log",)) -> str:
     """Where what is built from `tables` is kept when the caller names no place.
 
-    The name is derived from the paths, sizes and times of their files, so a model is never applied on behalf
-    of a log that has changed since it was fitted.
+    It lies in the folder that `spark.fleetgauge.output.dir` names, or else in the shared one. Its name is derived
+    from the paths, sizes and times of their files, so a model is never applied on behalf of a log that has
+    changed since it was fitted.
     """
     files = functools.reduce(DataFrame.union, (Folder(spark, table_path(data_dir, name)).files() for name in tables))
     fingerprint = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
-    return f"{shared_folder(spark)}/fleetgauge/outputs-{__version__}-{fingerprint}"
+    root = spark.conf.get(OUTPUT_FOLDER_SETTING, None) or f"{shared_folder(spark)}/fleetgauge"
+    return f"{root}/outputs-{__version__}-{fingerprint}"
 
 
 @contextlib.contextmanager

@@ -1,12 +1,13 @@
 """Uploads that are held in tables, laid out as the CSV files they were."""
 
 import itertools
-import operator
 import posixpath
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +29,16 @@ def write_upload_files(uploads: DataFrame, lines: DataFrame, inbox: str, lines_p
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["line"].to_pylist()))
         files = 0
-        for file, file_rows in itertools.groupby(rows, operator.itemgetter(0)):
+        for file, runs in itertools.groupby(_runs_of_lines(batches), lambda run: run[0]):
             files += 1
             if system.get_file_info(f"{root}/{file}").type != fs.FileType.NotFound:
                 continue
             shard = posixpath.dirname(f"{root}/{file}")
             draft = f"{shard}/.{uuid.uuid4().hex}"
             system.create_dir(shard)
-            with system.open_output_stream(draft, buffer_size=2**16) as stream:
-                stream.writelines(line for _, line in file_rows)
+            with system.open_output_stream(draft) as stream:
+                stream.writelines(content for _, content in runs)
             system.move(draft, f"{root}/{file}")
         yield pa.record_batch({"files": [files]})
 
@@ -46,6 +46,15 @@ def write_upload_files(uploads: DataFrame, lines: DataFrame, inbox: str, lines_p
     return counts.agg(F.sum("files")).first()[0] or 0
 
 
+def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """For each batch and file, the file's name and the part of the batch's buffer that holds its lines."""
+    for batch in batches:
+        files, lines = pc.run_end_encode(batch["file"]), batch["line"].cast(pa.large_binary())
+        _, offsets, content = lines.buffers()
+        edges = np.frombuffer(offsets, np.int64)[lines.offset + np.append(0, files.run_ends)].tolist()
+        yield from zip(files.values.to_pylist(), (content[start:end] for start, end in itertools.pairwise(edges)))
+
+
 def _file_lines(uploads: DataFrame, lines: DataFrame, lines_per_file: int) -> DataFrame:
     """The encoded lines of each file, together and in order.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.schema import ENTRY_FIELDS, LABEL, declare
-from fleetgauge.sources.entry_csv import parse_files, read_lines
+from fleetgauge.sources.entry_csv import parse_files
 from fleetgauge.sources.outputs import Output
+from fleetgauge.sources.text_files import read_lines
 from fleetgauge.sources.upload_files import upload_id_of
 from fleetgauge.streaming.runner import FILES_PER_BATCH, file_reader, publish_batches
 
@@ -33,8 +34,7 @@ class LoadedUploads:
         return self._read("rejected_files", "reason string, missing_columns string")
 
     def _read(self, part: str, columns: str) -> DataFrame:
-        paths = [edition / part for edition in self.output.editions() if edition.holds(part)]
-        return self.output.spark.read.schema(f"upload_id bigint, file_path string, {columns}").parquet(*paths)
+        return self.output.read_all(part, f"upload_id bigint, file_path string, {columns}")
 
 
 def load_uploads(

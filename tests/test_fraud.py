@@ -9,8 +9,9 @@ from fleetgauge.models.fraud import FraudModel
 from fleetgauge.models.fraud_features import SCALED_FEATURES, FraudScaling
 from fleetgauge.models.isolation_forest import LEAF, IsolationForest, deal_piles, expected_path_length, grow_tree
 from fleetgauge.operators.alerts import ALERT_DETAILS, FLAG, SCORE
+from fleetgauge.operators.cleaning import clean_entries
 from fleetgauge.operators.metrics import classification_report
-from fleetgauge.operators.synthetic import generate_entries, inject_anomalies
+from fleetgauge.operators.synthetic import inject_anomalies
 from fleetgauge.plans.staging import checkpointed, small_table
 from fleetgauge.queries import fraud, streams
 from fleetgauge.queries.ranking_sql import RANK_VEHICLES
@@ -151,8 +152,10 @@ def test_the_feed_is_scored_on_the_scale_of_the_log_in_batch_and_stream(spark, r
     assert_same_rows(streamed, every_message.where(FLAG).select(*streamed.columns).distinct())
 
 
-def test_planted_frauds_are_explained_by_their_kind(spark):
-    planted = inject_anomalies(generate_entries(spark, 6000, tampered_share=0), share=0.02)
+def test_planted_frauds_are_explained_by_their_kind(spark, medium_dir):
+    adds_up = f"abs({LITERS} * {MILEAGE} - {DISTANCE}) < 0.05 * {DISTANCE} AND abs({LITERS} * {PRICE} - {COST}) < 1"
+    honest = clean_entries(read_log(spark, medium_dir)).where(f"is_fraud = 0 AND {PRICE} BETWEEN 70 AND 120 AND {adds_up}")
+    planted = inject_anomalies(honest, share=0.02)
     is_dear = F.isnull("injected_kind") & (F.col("entry_id") % 200 == 0)
     dear = {name: F.when(is_dear, F.col(name) * 1.6).otherwise(F.col(name)) for name in (PRICE, COST)}
     dear["injected_kind"] = F.when(is_dear, "price").otherwise(F.col("injected_kind"))

@@ -1,17 +1,21 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.jobs import cleaning
-from fleetgauge.jobs.entry_table import merge_feed, store_log
+from fleetgauge.jobs.booking import book_uploads
+from fleetgauge.jobs.entry_table import SOURCE_LINE, merge_feed, store_log
 from fleetgauge.operators import synthetic
 from fleetgauge.operators.auditing import duplicate_claims
 from fleetgauge.operators.cleaning import clean_entries
+from fleetgauge.operators.feed import VERSION
 from fleetgauge.plans import lookups
-from fleetgauge.queries import quality
-from fleetgauge.schema import COST, DISTANCE, LITERS, MAINTENANCE, MILEAGE, PRICE
+from fleetgauge.queries import quality, uploads_sql
+from fleetgauge.schema import COST, DISTANCE, LITERS, MILEAGE, PRICE
 from fleetgauge.sources.outputs import Edition, Output
-from tests.support import NAN, assert_same_rows, entries, entry, frame, message, messages
+from fleetgauge.sources.tables import read_feed, read_log, read_uploads
+from tests.support import NAN, assert_same_rows, entries, entry, frame, message, messages, run_sql
 
 
 def test_cleaning_reports_what_it_found_and_is_done_after_one_pass(spark, folder):
@@ -38,7 +42,7 @@ def test_a_merge_can_stop_be_repeated_and_be_followed_by_older_messages(spark, f
     feed = messages(spark, message(5, "2026-01-05", 1, date="2025-06-01"), message(6, "2026-01-05", 3, km=NAN))
 
     def stored():
-        return table.read().drop("sent_at")
+        return table.read().drop("sent_at", *SOURCE_LINE)
 
     with monkeypatch.context() as stopping, pytest.raises(AttributeError):
         stopping.delattr(Edition, "publish")
@@ -51,24 +55,23 @@ def test_a_merge_can_stop_be_repeated_and_be_followed_by_older_messages(spark, f
         assert_same_rows(stored(), merged)
 
 
-def test_an_invented_log_follows_its_recipe(spark):
-    log = frame(synthetic.generate_entries(spark, 20_000), "entry_id")
-    assert log.index.tolist() == list(range(1, 20_001)) and log.notna().all(axis=None)
-    assert (log.vehicle_id.min(), log.vehicle_id.max(), log.driver_id.max()) == ("VH1000", "VH1199", "DR0599")
-    assert (log.entry_date.min(), log.entry_date.max()) == (synthetic.FIRST_DATE, synthetic.LAST_DATE)
-    assert log.state_name.equals(log.city.map(synthetic.CITY_STATES))
-    assert log.fuel_type.value_counts(normalize=True).to_dict() == pytest.approx(synthetic.FUEL_SHARES, abs=0.01)
-    assert [log.is_fraud.mean(), log.duplicated().mean()] == pytest.approx([0.05 * 2 / 3, 0.05 / 3], abs=0.004)
+def test_a_booking_can_stop_and_be_repeated_and_reports_what_it_left_out(spark, odd_dir, folder, monkeypatch):
+    log, feed, (uploads, lines) = read_log(spark, odd_dir), read_feed(spark, odd_dir), read_uploads(spark, odd_dir)
+    table = store_log(log, folder)
+    with monkeypatch.context() as stopping, pytest.raises(AttributeError):
+        stopping.delattr(Edition, "publish")
+        book_uploads(table, uploads, lines, feed)
+    assert_same_rows(table.read().select(*log.columns), log)
 
-    honest = log[log.is_fraud == 0]
-    ranges = synthetic.PRICE_RANGES | synthetic.MILEAGE_RANGES
-    for by, measure in (("fuel_type", PRICE), ("vehicle_type", MILEAGE)):
-        for name, values in honest.groupby(by)[measure]:
-            assert [values.min(), values.max()] == pytest.approx(ranges[name], abs=0.05)
-    assert honest.groupby("route_type")[DISTANCE].mean().to_dict() == pytest.approx(synthetic.ROUTE_DISTANCES, abs=2)
-    assert honest[MAINTENANCE].mean() == pytest.approx(1200, rel=0.02)
-    assert honest[LITERS].equals((honest[DISTANCE] / honest[MILEAGE]).round(2))
-    assert log[COST].equals((log[LITERS] * log[PRICE]).round(2))
+    report = book_uploads(table, uploads, lines, feed)
+    for part, sql in {"skipped_repeats": uploads_sql.REPEATED_UPLOADS, "rejected_lines": uploads_sql.REJECTED_UPLOAD_LINES}.items():
+        assert_same_rows(spark.read.parquet(report / part), run_sql(odd_dir, sql)[1])
+    assert report.facts["skipped_repeats"] and not spark.read.parquet(report / "rejected_files").isEmpty()
+
+    repeats = [row.upload_id for row in spark.read.parquet(report / "skipped_repeats").collect()]
+    backdated = F.when(F.col("upload_id").isin(repeats), F.expr("uploaded_at - INTERVAL 9 YEARS")).otherwise(F.col("uploaded_at"))
+    assert book_uploads(table, uploads.withColumn("uploaded_at", backdated), lines, feed).facts["booked_entries"] == 0
+    assert_same_rows(table.read().drop(*VERSION), run_sql(odd_dir, uploads_sql.BOOK_UPLOADS_INTO_LOG)[1])
 
 
 def test_planted_frauds_change_only_the_chosen_entries(spark, small_dir, small_log):
@@ -85,13 +88,22 @@ def test_planted_frauds_change_only_the_chosen_entries(spark, small_dir, small_l
     assert after[MILEAGE][short].equals((after[DISTANCE] / np.maximum(after[LITERS], 0.1)).round(2)[short])
 
 
+def assert_copies_repeat_the_entry_before(log, planted, share: float) -> None:
+    before, after = frame(log, "entry_id"), frame(planted, "entry_id")
+    copied_from = after.pop("copied_from")
+    sources = after.index.to_series().where(copied_from.isna()).ffill().astype(int)
+    assert copied_from.notna().mean() == pytest.approx(share, rel=0.35)
+    assert (copied_from.dropna() == sources[copied_from.notna()]).all()
+    pd.testing.assert_frame_equal(after, before.loc[sources].set_axis(before.index), check_dtype=False)
+
+
 def test_planted_duplicates_repeat_the_entry_before(spark, small_dir, small_log):
-    before = frame(small_log, "entry_id")
-    by_share = {0.05 / 3: quality.inject_duplicates(spark, small_dir), 0.5: synthetic.inject_duplicates(small_log, 0.5)}
-    for share, planted in by_share.items():
-        after = frame(planted, "entry_id")
-        copied_from = after.pop("copied_from")
-        sources = after.index.to_series().where(copied_from.isna()).ffill().astype(int)
-        assert copied_from.notna().mean() == pytest.approx(share, rel=0.35)
-        assert (copied_from.dropna() == sources[copied_from.notna()]).all()
-        pd.testing.assert_frame_equal(after, before.loc[sources].set_axis(before.index))
+    assert_copies_repeat_the_entry_before(small_log, quality.inject_duplicates(spark, small_dir), 0.05 / 3)
+    assert synthetic.inject_duplicates(entries(spark)).isEmpty()
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("share", [0.05 / 3, 0.5, 0.999])
+def test_duplicates_are_planted_among_sparse_ids_and_across_partitions(small_log, share):
+    sparse = small_log.withColumn("entry_id", F.col("entry_id") * 5000)
+    assert_copies_repeat_the_entry_before(sparse, synthetic.inject_duplicates(sparse, share), share)

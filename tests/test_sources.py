@@ -4,16 +4,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.jobs.booking import load_log
 from fleetgauge.operators.uploads import parse_uploads
 from fleetgauge.plans import lookups
 from fleetgauge.plans.staging import small_table
 from fleetgauge.schema import ENTRY_FIELDS, ENTRY_SCHEMA, InputError
-from fleetgauge.sources import keyed_table
-from fleetgauge.sources.entry_csv import parse_files, read_entry_csv, read_lines, write_entry_csv
+from fleetgauge.sources.entry_csv import parse_files, read_entry_csv, write_entry_csv
+from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.keyed_table import KeyedTable
 from fleetgauge.sources.outputs import MissingOutputError, Output
 from fleetgauge.sources.reports import export_report, read_report, write_report
-from fleetgauge.sources.tables import output_folder, read_uploads
+from fleetgauge.sources.tables import OUTPUT_FOLDER_SETTING, output_folder, read_uploads
+from fleetgauge.sources.text_files import read_lines
 from fleetgauge.sources.upload_files import upload_id_of, write_upload_files
 from tests import odd_tables
 from tests.odd_tables import HEADER, csv_line, write_parquet
@@ -36,7 +38,10 @@ def test_a_report_of_several_files_keeps_its_order_and_is_bound_by_name(spark, f
     write_report(spark.range(500).withColumn("twice", F.col("id") * 2), folder, [F.desc("id")])
     assert len(list(Path(folder).glob("part-*"))) > 1
     assert read_csv_report(folder).id.tolist() == list(range(499, -1, -1))
-    assert (998, None, 499) in map(tuple, read_report(spark, folder, "twice int, absent string, id int").collect())
+    schema = "twice int, absent string, id int"
+    assert (998, None, 499) in map(tuple, read_report(spark, folder, schema, optional=["absent"]).collect())
+    with pytest.raises(InputError, match="absent"):
+        read_report(spark, folder, schema)
 
 
 def test_an_empty_report_reads_back_empty(spark, folder):
@@ -55,30 +60,46 @@ def test_only_a_published_edition_replaces_the_one_before(spark, folder):
     assert [edition.facts for edition in output.editions()] == [{"run": 3, "since": "2024-01-01"}, {"run": 1}]
 
 
+def test_an_output_sees_other_writers_without_listing_its_editions_again(spark, folder, monkeypatch):
+    first, second = Output(spark, folder, "report"), Output(spark, folder, "report")
+    first.draft().publish(run=1)
+    assert first.require().facts == second.require().facts == {"run": 1}
+    monkeypatch.delattr(Folder, "names")
+    for run, (writer, reader) in enumerate([(first, second), (second, first)] * 2):
+        writer.draft().publish(run=run)
+        assert reader.require().facts == {"run": run}
+
+
 def test_outputs_of_a_log_are_not_taken_for_those_of_a_changed_one(spark, tmp_path):
     write_parquet(tmp_path / "fuel_log.parquet", ENTRY_SCHEMA, [entry(1)])
     before = output_folder(spark, str(tmp_path))
     assert output_folder(spark, str(tmp_path)) == before
     os.utime(tmp_path / "fuel_log.parquet", (0, 0))
     assert output_folder(spark, str(tmp_path)) != before
+    spark.conf.set(OUTPUT_FOLDER_SETTING, "/kept")
+    try:
+        assert output_folder(spark, str(tmp_path)).startswith("/kept/")
+    finally:
+        spark.conf.unset(OUTPUT_FOLDER_SETTING)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
-def test_an_upsert_rewrites_only_the_files_that_hold_a_changed_key(spark, folder, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(keyed_table, "SMALL_FILE_BYTES", 0)
+def test_scattered_corrections_write_about_as_many_rows_as_they_change(spark, folder, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
-    table = KeyedTable(Output(spark, folder, "table"), ["id"])
+    table, expected = KeyedTable(Output(spark, folder, "table"), ["id"]), dict.fromkeys(range(1000), "old")
     table.create(spark.range(0, 1000, numPartitions=10).withColumn("value", F.lit("old")))
 
-    def upsert(*ids):
-        return table.upsert(small_table(spark, [("new", key) for key in ids], "value string, id bigint")).facts
+    def upsert(ids, value):
+        expected.update(dict.fromkeys(ids, value))
+        facts = table.upsert(small_table(spark, [(value, key) for key in ids], "value string, id bigint")).facts
+        assert_same_rows(table.read(), expected.items())
+        return facts["written_rows"], len(facts["folders"])
 
-    assert upsert(5, 950, 2000)["kept_files"] == 8
-    files = len(table.read().inputFiles())
-    assert upsert(3000)["kept_files"] == files
-    upsert()
-    expected = dict.fromkeys(range(1000), "old") | dict.fromkeys((5, 950, 2000, 3000), "new")
-    assert_same_rows(table.read(), expected.items())
+    assert upsert(range(5, 2000, 100), "first") == (20, 2)
+    assert upsert([5, 6], None) == (2, 3)
+    assert upsert([], "nothing") == (0, 4)
+    assert upsert([6, 105], "third") == (3, 3)
+    assert upsert(range(500), "most") == (len(expected), 1)
 
 
 def test_each_awkward_line_gets_the_first_reason_that_applies(spark, odd_dir):
@@ -120,10 +141,27 @@ def test_a_csv_file_read_by_many_tasks_keeps_its_header_and_order(spark, tmp_pat
 
 
 def test_entries_survive_a_round_trip_through_csv(spark, folder):
-    log = entries(spark, entry(1, city='Port, "East" '), entry(2, label=None, date=None, km=1e-7), entry(3, label=1))
+    awkward = (entry(number, city=text, route=text) for number, text in enumerate([*AWKWARD_TEXTS, '"\n\n"\r'], 4))
+    log = entries(spark, entry(1, city='Port, "East" '), entry(2, label=None, date=None, km=1e-7), entry(3, label=1), *awkward)
     write_entry_csv(log, folder)
     assert read_csv_report(folder).columns.tolist() == [*odd_tables.NAMES, "Is_Fraud"]
-    assert_same_rows(read_entry_csv(spark, folder), log)
+    assert [row[1:] for row in sorted(read_entry_csv(spark, folder).collect())] == [row[1:] for row in log.collect()]
+
+
+def test_an_ordinary_csv_log_is_loaded_in_order_even_where_a_task_starts_inside_quotes(spark, tmp_path, folder):
+    (tmp_path / "log").mkdir()
+    note, numbers = 'a, "b"\n\n2024-01-01,\r\n' * 20, range(1, 61)
+    department = '"' + note.replace('"', '""') + '"'
+    lines = [csv_line("1.0", date="2024-01-15 23:30:00", km=str(n), cost="inf", city="NA", department=department) for n in numbers]
+    (tmp_path / "log" / "a.csv").write_text("\r\n".join([f"{HEADER},Is_Fraud", *lines, ""]))
+    (tmp_path / "log" / "b.csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in (HEADER, csv_line())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    try:
+        loaded = load_log(spark, f"{tmp_path}/log", folder)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [entry(n, label=1, km=float(n), cost=None, city=None, department=note) for n in numbers]
+    assert_same_rows(loaded, [*expected, entry(61, label=None)])
 
 
 def test_unreadable_csv_is_refused_with_its_place_unless_skipped(spark, tmp_path):

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.plans.numbering import SLICE, per_slice
 from fleetgauge.plans.staging import checkpointed
 
-SLICE = "_slice"
-
 
 def with_total_before(table: DataFrame, name: str, amount: Column | str, order_by: Sequence[str]) -> DataFrame:
     """Add the sum of the integer `amount` over all earlier rows. `order_by` must leave no ties.
@@ -19,6 +18,6 @@ def with_total_before(table: DataFrame, name: str, amount: Column | str, order_b
     sliced = checkpointed(table.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
     totals = dict(sliced.groupBy(SLICE).agg(F.sum(amount)).collect())
     before = itertools.accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    earlier_slices = F.from_json(F.lit(str(list(before))), "array<bigint>")[F.col(SLICE)]
+    earlier_slices = per_slice(before)
     earlier_rows = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     return sliced.withColumn(name, earlier_slices + F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0))).drop(SLICE)

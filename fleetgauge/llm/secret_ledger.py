@@ -51,8 +51,7 @@ class SecretLedger:
 
     def entries(self) -> DataFrame:
         """All recorded scans, as in `LEDGER_SCHEMA`."""
-        paths = [edition / "scans" for edition in self.output.editions()]
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*paths)
+        return self.output.read_all("scans", LEDGER_SCHEMA)
 
     def scan(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
         """Bring the ledger up to date with `versions`, and return `keys`, `blob` and `findings` for each row.

@@ -1,16 +1,19 @@
 """Token counts without token ids: each distinct pre-token of the corpus is merged once, and the rest is a join."""
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import owners_of
+from fleetgauge.llm.arrays import owners_of, run_sums
 from fleetgauge.llm.byte_bpe import byte_bpe
 from fleetgauge.llm.selections import most_frequent
-from fleetgauge.llm.texts import blockwise_udf, ids_and_texts, map_text_blocks, on_all_cores
+from fleetgauge.llm.texts import ids_and_texts, map_text_blocks, on_all_cores
 from fleetgauge.llm.vocabulary import pre_token_counts
+from fleetgauge.llm.word_encoding import WORD_BLOCK_BYTES
 from fleetgauge.plans.staging import scratch_folder, stored
 
 MAX_KEY_BYTES = 64
@@ -33,50 +36,54 @@ def count_tokens(
     """
     texts = on_all_cores(ids_and_texts(documents, id_column, text_column))
     pieces = stored(_piece_counts(texts, tokenizer_path), scratch_folder(documents.sparkSession, "piece-counts"))
-    common = most_frequent(pieces, common_pre_tokens).drop("occurrences")
-
-    # A document's common pre-tokens become one row without a key, whose `times` is their number of tokens.
-    subtotals = (
-        _frequencies(texts, tokenizer_path)
-        .join(F.broadcast(common), "key", "left")
-        .groupBy("id", F.when(F.col("pieces").isNull(), F.col("key")).alias("key"))
-        .agg(F.sum(F.col("times") * F.coalesce("pieces", F.lit(1))).alias("times"), F.sum("bytes").alias("bytes"))
-    )
-    # Those rows are dealt out by their ids, or they would all meet under the null key.
-    spread_key = F.coalesce(subtotals.key, subtotals.id.cast("string"))
-    rare = pieces.select(F.col("key").alias("rare_key"), "pieces")
-    joined = subtotals.join(rare.hint("shuffle_hash"), spread_key == rare.rare_key, "left")
+    frequencies = _frequencies(texts, tokenizer_path, most_frequent(pieces, common_pre_tokens))
+
+    # The rows without a key are dealt out by their ids, or they would all meet in one task.
+    spread_key = F.coalesce("key", F.col("id").cast("string"))
+    joined = frequencies.join(pieces.select(F.col("key").alias("counted"), "pieces"), spread_key == F.col("counted"), "left")
     tokens = F.col("times") * F.when(F.col("key").isNull(), 1).otherwise(F.col("pieces"))
-    return joined.groupBy(F.col("id").alias(id_column)).agg(F.sum("bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+    by_document = joined.groupBy(F.col("id").alias(id_column))
+    return by_document.agg(F.sum("bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
 
 
-def _key() -> Column:
+def _keys(pre_tokens: pa.Array) -> pa.Array:
     """A short pre-token itself and a long one's digest, so that a count of rows bounds their size."""
-    return F.when(F.octet_length("pre_token") < MAX_KEY_BYTES, F.col("pre_token")).otherwise(F.sha2("pre_token", 256))
+    is_long = pc.greater_equal(pc.binary_length(pre_tokens), MAX_KEY_BYTES)
+    digests = [hashlib.sha256(each.encode()).hexdigest() for each in pre_tokens.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(pre_tokens, is_long, pa.array(digests, pre_tokens.type))
 
 
 def _piece_counts(texts: DataFrame, tokenizer_path: str) -> DataFrame:
-    def count_pieces(pre_tokens: pa.Array) -> pa.Array:
+    """The `key` of each distinct pre-token, the `pieces` that it is merged into, and its `occurrences`."""
+
+    def count_block(block: pa.RecordBatch) -> list:
         merge = byte_bpe(tokenizer_path).merge
-        return pa.array([len(merge(pre_token)) for pre_token in pre_tokens.to_pylist()], pa.int32())
+        return [_keys(block["text"]), [len(merge(each)) for each in block["text"].to_pylist()], block["occurrences"]]
 
-    pieces = blockwise_udf(count_pieces, "int")("pre_token")
-    return pre_token_counts(texts, tokenizer_path).select(_key().alias("key"), pieces.alias("pieces"), "occurrences")
+    distinct = pre_token_counts(texts, tokenizer_path).withColumnRenamed("pre_token", "text")
+    return map_text_blocks(distinct, count_block, "key string, pieces int, occurrences long")
 
 
-def _frequencies(texts: DataFrame, tokenizer_path: str) -> DataFrame:
-    """How many `times` each `key` is in each text, and for each text a row without a key that has its `bytes`."""
+def _frequencies(texts: DataFrame, tokenizer_path: str, common: DataFrame) -> DataFrame:
+    """How many `times` each text has each `key` that is not `common`.
+
+    A further row without a key has the text's `bytes`, and as `times` the pieces of all its common pre-tokens.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(common.select("key", "pieces").toArrow())
 
     def count_block(block: pa.RecordBatch) -> list:
         pre_tokens, offsets = byte_bpe(tokenizer_path).pre_tokens(block["text"])
         numbered = pre_tokens.dictionary_encode()
-        pairs, times = np.unique(owners_of(np.diff(offsets)) << 32 | numbered.indices.to_numpy(), return_counts=True)
+        keys, numbers = _keys(numbered.dictionary).cast(pa.string()), numbered.indices.to_numpy()
+        pieces = shared.value["pieces"].take(pc.index_in(keys, shared.value["key"])).fill_null(0).to_numpy()[numbers]
+
+        is_rare = pieces == 0
+        pairs, times = np.unique(owners_of(np.diff(offsets))[is_rare] << 32 | numbers[is_rare], return_counts=True)
         return [
             pa.concat_arrays([block["id"], block["id"].take(pairs >> 32)]),
-            pa.concat_arrays([pa.nulls(len(block), pre_tokens.type), numbered.dictionary.take(pairs & 0xFFFFFFFF)]),
-            np.pad(times, (len(block), 0)),
+            pa.concat_arrays([pa.nulls(len(block), keys.type), keys.take(pairs & 0xFFFFFFFF)]),
+            np.concatenate([run_sums(pieces, offsets, np.int64), times]),
             np.pad(pc.binary_length(block["text"]).to_numpy(), (0, len(pairs))),
         ]
 
-    counts = map_text_blocks(texts, count_block, "id long, pre_token string, times long, bytes long")
-    return counts.select("id", _key().alias("key"), "times", "bytes")
+    return map_text_blocks(texts, count_block, "id long, key string, times long, bytes long", WORD_BLOCK_BYTES)

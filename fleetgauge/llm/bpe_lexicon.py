@@ -77,7 +77,24 @@ class BpeLexicon:
         """The text of such ids, special strings included. Null is empty, and a last incomplete id is ignored."""
         ids = F.coalesce(ids_column, F.lit(b""))
         whole_ids = F.substring(ids, 1, F.octet_length(ids) - F.octet_length(ids) % 4)
-        return blockwise_udf(lambda packed: byte_bpe(self.tokenizer_path).decode(packed), "string")(whole_ids)
+        return blockwise_udf(self._decode_block, "string")(whole_ids)
+
+    def round_trip(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
+        """The documents with their `ids`, `n_tokens` and `decoded` text, which replace columns of those names.
+
+        This is `encode` and then `decode`, in one Python worker instead of two.
+        """
+
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            ids = self._encode_block(texts)
+            return pa.StructArray.from_arrays([ids, self._decode_block(ids)], ["ids", "decoded"])
+
+        coded = blockwise_udf(both_ways, "struct<ids: binary, decoded: string>", WORD_BLOCK_BYTES)
+        parts = {"ids": F.col("ids.ids"), "n_tokens": F.expr("octet_length(ids.ids) div 4"), "decoded": F.col("ids.decoded")}
+        return on_all_cores(documents).withColumn("ids", coded(whole_text(text_column))).withColumns(parts)
+
+    def _decode_block(self, ids: pa.Array) -> pa.Array:
+        return byte_bpe(self.tokenizer_path).decode(ids)
 
     def _encode_block(self, texts: pa.Array) -> pa.Array:
         return packed_ids(*encode_words(*byte_bpe(self.tokenizer_path).pre_tokens(texts), self._ids_of))
@@ -89,12 +106,6 @@ class BpeLexicon:
         return pa.concat_arrays([listed, merged]).take(places)
 
 
-def round_trip(documents: DataFrame, lexicon: BpeLexicon, text_column: str = "text") -> DataFrame:
-    """The documents with their `ids`, `n_tokens` and `decoded` text, which replace columns of those names."""
-    encoded = on_all_cores(documents).withColumn("ids", lexicon.encode(text_column))
-    return encoded.withColumns({"n_tokens": F.expr("octet_length(ids) div 4"), "decoded": lexicon.decode("ids")})
-
-
 def _merge_each(tokenizer_path: str, words: list[str]) -> pa.ListArray:
     return pa.array(map(byte_bpe(tokenizer_path).merge, words), ID_LISTS, size=len(words))
 

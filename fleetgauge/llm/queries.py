@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import decontamination, hilbert_shards, token_counts, token_files, warc
-from fleetgauge.llm.bpe_lexicon import BpeLexicon, round_trip
+from fleetgauge.llm.bpe_lexicon import BpeLexicon
 from fleetgauge.llm.jaccard_join import JaccardJoin
 from fleetgauge.llm.language_id import LanguageIdentifier
 from fleetgauge.llm.permutation_index import PermutationIndex
@@ -82,7 +82,7 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a lexicon of the corpus, decode it again, and give digests of both results."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     lexicon = BpeLexicon.compile(documents, scratch_folder(spark, "lexicon"), tokenizer_file(BYTE_BPE))
-    return round_trip(documents, lexicon).select(
+    return lexicon.round_trip(documents).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -64,8 +64,8 @@ def blockwise_udf(
 ) -> Callable[[Column | str], Column]:
     """A column function that gives one value per text or binary value, computed a block at a time."""
 
-    def map_blocks(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([values_of(values[rows]) for rows in block_slices(values, block_bytes)])
+    def map_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (values_of(values[rows]) for values in batches for rows in block_slices(values, block_bytes))
 
     # Otherwise the optimiser would repeat the call in every filter and projection that uses its result.
     return F.arrow_udf(map_blocks, sql_type).asNondeterministic()

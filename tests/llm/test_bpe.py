@@ -8,7 +8,7 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import queries
-from fleetgauge.llm.bpe_lexicon import BpeLexicon, round_trip
+from fleetgauge.llm.bpe_lexicon import BpeLexicon
 from fleetgauge.llm.byte_bpe import ByteBpe, byte_bpe
 from fleetgauge.llm.queries import BYTE_BPE, WORD_BPE, tokenizer_file
 from fleetgauge.llm.token_counts import count_tokens
@@ -90,7 +90,7 @@ def test_odd_rows_round_trip_through_a_small_saved_lexicon(spark, folder):
     table = with_clashing_columns(documents(spark, [*ODD_TEXTS, "a", "a"], [*range(len(ODD_TEXTS)), None, None]))
     BpeLexicon.compile(table, folder, tokenizer_file(BYTE_BPE), words=5)
     assert 0 < Edition(spark, folder).facts["words"] <= 5
-    rows = round_trip(table, BpeLexicon.load(spark, folder)).toArrow().to_pylist()
+    rows = BpeLexicon.load(spark, folder).round_trip(table).toArrow().to_pylist()
     assert len(rows) == len(ODD_TEXTS) + 2
     for row in rows:
         ids = library_ids(BYTE_BPE, row["text"])
@@ -99,7 +99,7 @@ def test_odd_rows_round_trip_through_a_small_saved_lexicon(spark, folder):
 
 def test_the_lexicon_of_an_empty_table_still_encodes_and_decodes(spark, folder):
     lexicon = BpeLexicon.compile(documents(spark, []), folder, tokenizer_file(BYTE_BPE))
-    assert round_trip(documents(spark, []), lexicon).collect() == []
+    assert lexicon.round_trip(documents(spark, [])).collect() == []
     given_ids = {"none": F.lit(None).cast("binary"), "ragged": F.lit(packed([64]) + b"\x01")}
     row = documents(spark, ["Hello there"]).withColumns(given_ids)
     ids, *decoded = row.select(lexicon.encode(), lexicon.decode("none"), lexicon.decode("ragged")).first()

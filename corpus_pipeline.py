@@ -10,7 +10,7 @@ exactly the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.bpe_lexicon import BpeLexicon, round_trip
+from fleetgauge.llm.bpe_lexicon import BpeLexicon
 from fleetgauge.llm.decontamination import drop_leaks
 from fleetgauge.llm.jaccard_join import JaccardJoin
 from fleetgauge.llm.language_id import LanguageIdentifier
@@ -56,7 +56,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     texts = docs.select("doc_id", "text")
     lexicon = BpeLexicon.compile(texts, scratch_folder(spark, "lexicon"), tokenizer_file(BYTE_BPE))
     is_lossless = (F.col("decoded") == whole_text("text")).alias("is_lossless")
-    return round_trip(texts, lexicon).select("doc_id", "n_tokens", "ids", is_lossless)
+    return lexicon.round_trip(texts).select("doc_id", "n_tokens", "ids", is_lossless)
 
 
 STAGES = [

@@ -34,22 +34,24 @@ def book_uploads(table: KeyedTable, uploads: DataFrame, lines: DataFrame, reserv
     report = Output(spark, table.output.folder, BOOKING_OUTPUT).draft()
     repeats = stored(repeated_uploads(uploads, lines), report / "skipped_repeats")
     unfit = with_header_layout(uploads).where("NOT is_valid")
-    unfit.select("upload_id", F.lit("bad_header").alias("reason"), "missing_columns").write.parquet(report / "rejected_files")
+    unfit = unfit.select("upload_id", F.lit("bad_header").alias("reason"), "missing_columns")
+    unfit.write.parquet(report / "rejected_files")
 
     is_rejected = F.isnotnull("reason")
     parsed = parse_uploads(uploads, lines).withColumn("line_text", F.when(is_rejected, F.col("line_text")))
     parsed = stored(parsed, scratch_folder(spark, "parsed-uploads"))
-    parsed.where(is_rejected).select("line_id", *SOURCE_LINE, "reason", "line_text").write.parquet(report / "rejected_lines")
+    rejected = parsed.where(is_rejected).select("line_id", *SOURCE_LINE, "reason", "line_text")
+    rejected.write.parquet(report / "rejected_lines")
 
     due = Lookup.compute(_unbooked(uploads, repeats, entries))
     accepted = parsed.where(~is_rejected).select("line_id", *SOURCE_LINE, *ENTRY_FIELDS, LABEL)
     order = ["uploaded_at", *SOURCE_LINE, "line_id"]
     numbered = with_row_number(due.join(accepted, ["upload_id"], "line_id", "inner"), "place", order)
 
-    used_ids = entries.select("entry_id") if reserved is None else entries.select("entry_id").union(reserved.select("entry_id"))
+    used_ids = entries if reserved is None else entries.select("entry_id").union(reserved.select("entry_id"))
     highest = used_ids.agg(F.max("entry_id")).first()[0] or 0
-    new = entries.limit(0).unionByName(numbered.withColumn("entry_id", F.col("place") + highest), allowMissingColumns=True)
-    table.upsert(new)
+    new = numbered.withColumn("entry_id", F.col("place") + highest)
+    table.upsert(entries.limit(0).unionByName(new, allowMissingColumns=True))
     return report.publish(booked_entries=new.count(), skipped_repeats=repeats.count())
 
 

@@ -95,7 +95,8 @@ def download_records(download: Edition) -> DataFrame:
     records = read_records(download.spark, download / "csv")
     header = records.where("line_no = 1").limit(1).withColumn("record_no", F.lit(0))
     numbered = with_row_number(records.where("line_no > 1"), "record_no", ["file_path", "line_no"]).unionByName(header)
-    return numbered.select(F.lit(download.facts["name"]).alias("export_name"), "record_no", F.col("line_text").alias("record_text"))
+    name = F.lit(download.facts["name"]).alias("export_name")
+    return numbered.select(name, "record_no", F.col("line_text").alias("record_text"))
 
 
 def _publish(ordered: DataFrame, header: Mapping[str, str], folder: str, name: str) -> Edition:

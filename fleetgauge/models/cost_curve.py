@@ -106,7 +106,7 @@ def most_probable_weights(
 def _lasso(
     gram: np.ndarray, moments: np.ndarray, penalties: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, bool]:
-    """Minimise w'Gw / 2 - m'w + sum(penalty x |w|) from a first guess, by the active-set method, and tell if that ended.
+    """Minimise w'Gw / 2 - m'w + sum(penalty x |w|) from a first guess by the active-set method; tell if it ended.
 
     Unneeded weights come out as exactly 0, so the trend bends only where the data call for it.
     """

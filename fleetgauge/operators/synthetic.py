@@ -56,12 +56,14 @@ def inject_duplicates(entries: DataFrame, share: float = 0.05 / 3, seed: int = D
     """
     entry_id, first_id = F.col("entry_id"), entries.agg(F.min("entry_id")).first()[0] or 0
     is_original = (Draws(seed=seed).uniform("duplicate") >= share) | (entry_id == first_id)
-    sliced = checkpointed(entries.select(entry_id).repartitionByRange(entry_id).withColumn(SLICE, F.spark_partition_id()))
+    sliced = entries.select(entry_id).repartitionByRange(entry_id)
+    sliced = checkpointed(sliced.withColumn(SLICE, F.spark_partition_id()))
     lasts = dict(sliced.groupBy(SLICE).agg(F.max(F.when(is_original, entry_id).otherwise(first_id))).collect())
     earlier = (lasts.get(number, first_id) for number in range(max(lasts, default=0)))
     carried = per_slice(itertools.accumulate(earlier, max, initial=first_id))
 
     source = F.max(F.when(is_original, entry_id)).over(Window.partitionBy(SLICE).orderBy(entry_id))
-    copies = Lookup.compute(sliced.select(entry_id, F.coalesce(source, carried).alias("copied_from")).where(~is_original))
+    sources = sliced.select(entry_id, F.coalesce(source, carried).alias("copied_from"))
+    copies = Lookup.compute(sources.where(~is_original))
     copied = entries.withColumnRenamed("entry_id", "copied_from").join(copies.hinted, "copied_from")
     return entries.where(is_original).unionByName(copied, allowMissingColumns=True)

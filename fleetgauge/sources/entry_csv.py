@@ -16,7 +16,16 @@ from fleetgauge.functions import csv_text
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.numbering import SLICE, with_row_number
 from fleetgauge.plans.staging import scratch_folder, stored
-from fleetgauge.schema import ALL_FIELDS, CSV_NAMES, ENTRY_FIELDS, LABEL, LABEL_FIELD, MEASURES, REQUIRED_FIELDS, InputError
+from fleetgauge.schema import (
+    ALL_FIELDS,
+    CSV_NAMES,
+    ENTRY_FIELDS,
+    LABEL,
+    LABEL_FIELD,
+    MEASURES,
+    REQUIRED_FIELDS,
+    InputError,
+)
 from fleetgauge.sources.reports import write_csv
 from fleetgauge.sources.text_files import number_lines, place_lines, read_records
 
@@ -94,7 +103,8 @@ def parse_files(lines: DataFrame) -> ParsedFiles:
     """Check the header and parse the further lines of each file. `lines` come straight from `read_lines`."""
     placed, slices = place_lines(lines)
     layouts = Lookup.compute(with_header_layout(slices))
-    data_lines = number_lines(placed, layouts).select("file_path", "line_no", "line_text", *LAYOUT_COLUMNS).where("line_no > 1")
+    numbered = number_lines(placed, layouts)
+    data_lines = numbered.where("line_no > 1").select("file_path", "line_no", "line_text", *LAYOUT_COLUMNS)
     return ParsedFiles(
         files=layouts.table.where(F.col(SLICE) == 0).select("file_path", "is_valid", "has_label", "missing_columns"),
         lines=parse_lines(data_lines).drop(*LAYOUT_COLUMNS),

@@ -68,9 +68,10 @@ class KeyedTable:
         """For each key, its row in the last of `tables` that has one."""
         if len(tables) == 1:
             return tables[0]
-        aged = functools.reduce(DataFrame.union, (table.withColumn("_order", F.lit(no)) for no, table in enumerate(tables)))
+        numbered = (table.withColumn("_order", F.lit(number)) for number, table in enumerate(tables))
+        versions = functools.reduce(DataFrame.union, numbered)
         newest = F.max_by(F.struct(*tables[0].drop(*self.key).columns), "_order").alias("_newest")
-        return aged.groupBy(*self.key).agg(newest).select(*self.key, "_newest.*").select(*tables[0].columns)
+        return versions.groupBy(*self.key).agg(newest).select(*self.key, "_newest.*").select(*tables[0].columns)
 
     def _publish(self, rows: DataFrame, kept: dict[str, int], facts: dict[str, Any]) -> Edition:
         draft = self.output.draft()

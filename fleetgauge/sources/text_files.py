@@ -46,7 +46,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines = number_lines(placed, Lookup.compute(slices.drop("header_line")))
 
     uneven = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).drop("line_text")
-    pairs = with_row_number(uneven, "turn", ["line_no"], within=["file_path"]).groupBy("file_path", F.expr("(turn + 1) DIV 2"))
+    turns = with_row_number(uneven, "turn", ["line_no"], within=["file_path"])
+    pairs = turns.groupBy("file_path", F.expr("(turn + 1) DIV 2"))
     spans = pairs.agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
     members = spans.where(F.col("last_line") - F.col("first_line") < MAX_RECORD_LINES).select(
         "file_path", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no")
@@ -54,7 +55,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     members = Lookup.compute(members).hinted
 
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
-    grouped = lines.join(members, ["file_path", "line_no"]).groupBy("file_path", "first_line").agg(text.alias("line_text"))
+    parts = lines.join(members, ["file_path", "line_no"])
+    grouped = parts.groupBy("file_path", "first_line").agg(text.alias("line_text"))
     single = lines.join(members, ["file_path", "line_no"], "left_anti")
     records = single.unionByName(grouped.withColumnRenamed("first_line", "line_no"))
     return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))

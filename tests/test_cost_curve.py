@@ -14,7 +14,8 @@ def test_no_small_change_makes_the_fitted_weights_more_probable():
     season_terms = np.column_stack([np.sin(60 * time), np.cos(60 * time)])
     costs = (0.5 + 0.4 * np.maximum(time - 0.4, 0)) * (1 + 0.2 * np.sin(60 * time)) + random.normal(0, 0.03, 400)
     priors = np.array([5.0, 0.1, 0.1, 0.05])
-    trend, waves, variance, converged = most_probable_weights(trend_terms, season_terms, costs, priors, CHANGEPOINT_PRIOR)
+    fit = most_probable_weights(trend_terms, season_terms, costs, priors, CHANGEPOINT_PRIOR)
+    trend, waves, variance, converged = fit
 
     def surprise(weights: np.ndarray) -> float:
         line, bends, seasons = np.split(weights, [2, len(trend)])

@@ -154,7 +154,8 @@ def test_the_feed_is_scored_on_the_scale_of_the_log_in_batch_and_stream(spark, r
 
 def test_planted_frauds_are_explained_by_their_kind(spark, medium_dir):
     adds_up = f"abs({LITERS} * {MILEAGE} - {DISTANCE}) < 0.05 * {DISTANCE} AND abs({LITERS} * {PRICE} - {COST}) < 1"
-    honest = clean_entries(read_log(spark, medium_dir)).where(f"is_fraud = 0 AND {PRICE} BETWEEN 70 AND 120 AND {adds_up}")
+    cleaned = clean_entries(read_log(spark, medium_dir))
+    honest = cleaned.where(f"is_fraud = 0 AND {PRICE} BETWEEN 70 AND 120 AND {adds_up}")
     planted = inject_anomalies(honest, share=0.02)
     is_dear = F.isnull("injected_kind") & (F.col("entry_id") % 200 == 0)
     dear = {name: F.when(is_dear, F.col(name) * 1.6).otherwise(F.col(name)) for name in (PRICE, COST)}

@@ -64,12 +64,14 @@ def test_a_booking_can_stop_and_be_repeated_and_reports_what_it_left_out(spark,
     assert_same_rows(table.read().select(*log.columns), log)
 
     report = book_uploads(table, uploads, lines, feed)
-    for part, sql in {"skipped_repeats": uploads_sql.REPEATED_UPLOADS, "rejected_lines": uploads_sql.REJECTED_UPLOAD_LINES}.items():
+    parts = {"skipped_repeats": uploads_sql.REPEATED_UPLOADS, "rejected_lines": uploads_sql.REJECTED_UPLOAD_LINES}
+    for part, sql in parts.items():
         assert_same_rows(spark.read.parquet(report / part), run_sql(odd_dir, sql)[1])
     assert report.facts["skipped_repeats"] and not spark.read.parquet(report / "rejected_files").isEmpty()
 
     repeats = [row.upload_id for row in spark.read.parquet(report / "skipped_repeats").collect()]
-    backdated = F.when(F.col("upload_id").isin(repeats), F.expr("uploaded_at - INTERVAL 9 YEARS")).otherwise(F.col("uploaded_at"))
+    years_earlier = F.when(F.col("upload_id").isin(repeats), 9).otherwise(0)
+    backdated = F.col("uploaded_at") - F.make_ym_interval(years_earlier)
     assert book_uploads(table, uploads.withColumn("uploaded_at", backdated), lines, feed).facts["booked_entries"] == 0
     assert_same_rows(table.read().drop(*VERSION), run_sql(odd_dir, uploads_sql.BOOK_UPLOADS_INTO_LOG)[1])
 

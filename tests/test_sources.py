@@ -142,7 +142,8 @@ def test_a_csv_file_read_by_many_tasks_keeps_its_header_and_order(spark, tmp_pat
 
 def test_entries_survive_a_round_trip_through_csv(spark, folder):
     awkward = (entry(number, city=text, route=text) for number, text in enumerate([*AWKWARD_TEXTS, '"\n\n"\r'], 4))
-    log = entries(spark, entry(1, city='Port, "East" '), entry(2, label=None, date=None, km=1e-7), entry(3, label=1), *awkward)
+    plain = entry(1, city='Port, "East" '), entry(2, label=None, date=None, km=1e-7), entry(3, label=1)
+    log = entries(spark, *plain, *awkward)
     write_entry_csv(log, folder)
     assert read_csv_report(folder).columns.tolist() == [*odd_tables.NAMES, "Is_Fraud"]
     assert [row[1:] for row in sorted(read_entry_csv(spark, folder).collect())] == [row[1:] for row in log.collect()]
@@ -152,7 +153,8 @@ def test_an_ordinary_csv_log_is_loaded_in_order_even_where_a_task_starts_inside_
     (tmp_path / "log").mkdir()
     note, numbers = 'a, "b"\n\n2024-01-01,\r\n' * 20, range(1, 61)
     department = '"' + note.replace('"', '""') + '"'
-    lines = [csv_line("1.0", date="2024-01-15 23:30:00", km=str(n), cost="inf", city="NA", department=department) for n in numbers]
+    foreign = {"date": "2024-01-15 23:30:00", "cost": "inf", "city": "NA", "department": department}
+    lines = [csv_line("1.0", km=str(n), **foreign) for n in numbers]
     (tmp_path / "log" / "a.csv").write_text("\r\n".join([f"{HEADER},Is_Fraud", *lines, ""]))
     (tmp_path / "log" / "b.csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in (HEADER, csv_line())))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)

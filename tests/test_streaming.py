@@ -121,7 +121,9 @@ def test_a_redelivered_message_raises_one_alert_across_restarts(spark, odd_dir,
 
 
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
-def test_each_trip_is_answered_once_and_unsound_ones_set_aside(spark, odd_dir, inbox, folder, monkeypatch, broadcast_bytes):
+def test_each_trip_is_answered_once_and_unsound_ones_are_set_aside(
+    spark, odd_dir, inbox, folder, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     log = read_log(spark, odd_dir)
     known = TripHistory.of(log), ConsumptionModel.fit(log, BoostingSettings(trees=3))

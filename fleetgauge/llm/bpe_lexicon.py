@@ -56,7 +56,8 @@ class BpeLexicon:
         file_name = f"lexicon-{uuid.uuid4().hex}.arrow"
         with writing(folder_uri, file_name) as stream, pa.ipc.new_file(stream, arcs.schema) as file:
             file.write(arcs)
-        Edition(spark, folder).publish(file=file_name, tokenizer=tokenizer_path, words=len(entries["ids"]), arcs=len(arcs))
+        sizes = {"words": len(entries["ids"]), "arcs": len(arcs)}
+        Edition(spark, folder).publish(file=file_name, tokenizer=tokenizer_path, **sizes)
         return cls.load(spark, folder)
 
     @classmethod
@@ -90,7 +91,8 @@ class BpeLexicon:
             return pa.StructArray.from_arrays([ids, self._decode_block(ids)], ["ids", "decoded"])
 
         coded = blockwise_udf(both_ways, "struct<ids: binary, decoded: string>", WORD_BLOCK_BYTES)
-        parts = {"ids": F.col("ids.ids"), "n_tokens": F.expr("octet_length(ids.ids) div 4"), "decoded": F.col("ids.decoded")}
+        ids, decoded = F.col("ids.ids"), F.col("ids.decoded")
+        parts = {"ids": ids, "n_tokens": (F.octet_length(ids) / 4).cast("long"), "decoded": decoded}
         return on_all_cores(documents).withColumn("ids", coded(whole_text(text_column))).withColumns(parts)
 
     def _decode_block(self, ids: pa.Array) -> pa.Array:

@@ -25,7 +25,8 @@ def _kind_of(character: str) -> int:
     """Asked of the library, because its version of Unicode need not be Python's."""
     splitter = ByteLevel(add_prefix_space=False)
     examples = {LETTER: "a", NUMBER: "1", SYMBOL: "!"}
-    return next((kind for kind, other in examples.items() if len(splitter.pre_tokenize_str(other + character)) == 1), BLANK)
+    joining = (kind for kind, other in examples.items() if len(splitter.pre_tokenize_str(other + character)) == 1)
+    return next(joining, BLANK)
 
 
 _KINDS = CharacterTable(_kind_of)
@@ -40,7 +41,8 @@ class ByteBpe:
             raise ValueError(f"{path} does not define a plain byte-level BPE.")
         id_of = definition["model"]["vocab"]
         others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-        byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + no): byte for no, byte in enumerate(others)}
+        byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES}
+        byte_of |= {chr(point): byte for point, byte in enumerate(others, start=0x100)}
 
         self._special_ids = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
         self._byte_ids = [id_of[symbol] for symbol in sorted(byte_of, key=byte_of.get)]

@@ -28,7 +28,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
 
     neighbours = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     neighbours = neighbours.select("node", F.explode(F.array("a", "b")).alias("other"))
-    merges = checkpointed(neighbours.groupBy("node").agg(F.min_by("other", F.xxhash64("other", F.lit(level))).alias("into")))
+    first_neighbour = F.min_by("other", F.xxhash64("other", F.lit(level)))
+    merges = checkpointed(neighbours.groupBy("node").agg(first_neighbour.alias("into")))
     for end, other_end in ("ab", "ba"):
         moved = Lookup.measure(merges.withColumnRenamed("node", end)).join(links, [end], other_end)
         links = moved.select(F.col("into").alias(end), other_end)

@@ -51,14 +51,16 @@ class LanguageIdentifier:
         """
         if order < 2:
             raise ValueError("A model needs an order of at least 2.")
-        labelled = documents.select(F.col(label_column).cast("string").alias("lang"), whole_text(text_column).alias("text"))
+        label, text = F.col(label_column).cast("string"), whole_text(text_column)
+        labelled = documents.select(label.alias("lang"), text.alias("text"))
         # Chosen by text, so that no copy of a calibration text is among those counted.
         is_held_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
         labelled = on_all_cores(labelled.where(F.col("lang").isNotNull())).withColumn("held_back", is_held_back)
         counts = checkpointed(_gram_counts(labelled, order))
 
         def estimate(some: DataFrame) -> CharacterModels:
-            return CharacterModels.estimate(some.groupBy("lang", "gram").agg(F.sum("count").alias("count")), order, max_grams)
+            totals = some.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+            return CharacterModels.estimate(totals, order, max_grams)
 
         def calibrate() -> dict[str, float]:
             return _limits(estimate(counts.where("not held_back")), labelled.where("held_back"), false_rejections)

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import offsets_of, ranges
+from fleetgauge.llm.arrays import flat, offsets_of, ranges
 from fleetgauge.plans.staging import partitioned_for_work, scratch_folder, stored
 
 SEGMENT_SCHEMA = (
@@ -109,7 +108,7 @@ class PermutationIndex:
             return pa.array(list(_nearest_pivots(shared.value, depth, _matrix(vectors, length))), pa.list_(pa.int32()))
 
         queries = queries.where(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector"))
-        queries = stored(queries.withColumn("pivots", nearest_pivots("vector")), scratch_folder(spark, "vector-queries"))
+        queries = stored(queries.withColumn("pivots", nearest_pivots("vector")), scratch_folder(spark, "queries"))
         blocks = queries.count() // QUERIES_PER_BLOCK + 1
         asking = queries.select("*", _each_below(self.n_segments).alias("segment"), _dealt("id", blocks).alias("block"))
         asked = self.segments.select("*", _each_below(blocks).alias("block"))
@@ -126,7 +125,8 @@ class PermutationIndex:
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    vector = F.col(vector_column).cast("array<double>")
+    rows = table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
     is_finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda component: component != 0))
 
@@ -139,12 +139,8 @@ def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
 
-def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
-    return _flat(vectors).reshape(-1, length)
+    return flat(vectors).reshape(-1, length)
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -179,10 +175,12 @@ def _index_segment(pivots: np.ndarray, depth: int, members: pa.Table) -> pa.Tabl
     return pa.table({"segment": members["segment"][:1], **{name: [values] for name, values in arrays.items()}})
 
 
-def _search_segment(shortlists: Callable, neighbours: int, length: int, queries: pa.Table, segment: pa.Table) -> pa.Table:
+def _search_segment(
+    shortlists: Callable, neighbours: int, length: int, queries: pa.Table, segment: pa.Table
+) -> pa.Table:
     if not len(queries) or not len(segment):
         return _FOUND.empty_table()
-    ids, vectors, found = _flat(segment["vec_ids"]), _matrix(segment["vectors"], length), []
+    ids, vectors, found = flat(segment["vec_ids"]), _matrix(segment["vectors"], length), []
     asked = zip(queries["id"].to_pylist(), _matrix(queries["vector"], length), shortlists(queries, segment, vectors))
     for query_id, query, rows in asked:
         rows = rows[ids[rows] != query_id]
@@ -193,12 +191,14 @@ def _search_segment(shortlists: Callable, neighbours: int, length: int, queries:
     return pa.Table.from_pylist(found, _FOUND)
 
 
-def _footrule_shortlists(reranked: int, queries: pa.Table, segment: pa.Table, vectors: np.ndarray) -> Iterator[np.ndarray]:
+def _footrule_shortlists(
+    reranked: int, queries: pa.Table, segment: pa.Table, vectors: np.ndarray
+) -> Iterator[np.ndarray]:
     """For each query, the segment's rows that are worth comparing exactly."""
-    offsets, rows, positions = (_flat(segment[name]) for name in ("list_offsets", "listed_rows", "listed_positions"))
+    offsets, rows, positions = (flat(segment[name]) for name in ("list_offsets", "listed_rows", "listed_positions"))
     norms, cut = np.linalg.norm(vectors, axis=1), min(reranked, len(vectors)) - 1
     mean_cosines = _directions(_matrix(queries["vector"], vectors.shape[1])) @ _directions(vectors).mean(axis=0)
-    for pivots, mean_cosine in zip(_flat(queries["pivots"]).reshape(len(queries), -1), mean_cosines):
+    for pivots, mean_cosine in zip(flat(queries["pivots"]).reshape(len(queries), -1), mean_cosines):
         depth, lengths = len(pivots), offsets[pivots + 1] - offsets[pivots]
         read = ranges(offsets[pivots], lengths)
         # A pivot missing from an order counts as being at `depth`. One in both orders, at p and q, adds |p - q|

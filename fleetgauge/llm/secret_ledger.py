@@ -80,7 +80,9 @@ class SecretLedger:
         findings = self.scan(versions.select(F.struct(*keys).alias("key"), F.col(text_column).alias("text")), ["key"])
         affected = Lookup.compute(findings.where(F.size("findings") > 0).select("blob", "findings").distinct())
         rows = versions.select(
-            F.struct("*").alias("row"), blob_of(whole_text(text_column)).alias("blob"), F.xxhash64(*keys).alias("holder")
+            F.struct("*").alias("row"),
+            blob_of(whole_text(text_column)).alias("blob"),
+            F.xxhash64(*keys).alias("holder"),
         )
 
         @F.arrow_udf("string")
@@ -130,7 +132,9 @@ class SecretLedger:
         kinds = F.lit([rule.kind for rule in self.rules])
         findings = F.transform(
             F.sort_array(F.collect_set(F.struct("start", "rule_no", "end"))),
-            lambda span: F.struct(kinds[span.rule_no - 1].alias("kind"), span.start.alias("start"), span.end.alias("end")),
+            lambda span: F.struct(
+                kinds[span.rule_no - 1].alias("kind"), span.start.alias("start"), span.end.alias("end")
+            ),
         )
         return found.groupBy("blob").agg(findings.alias("findings"))
 

@@ -40,7 +40,7 @@ def count_tokens(
 
     # The rows without a key are dealt out by their ids, or they would all meet in one task.
     spread_key = F.coalesce("key", F.col("id").cast("string"))
-    joined = frequencies.join(pieces.select(F.col("key").alias("counted"), "pieces"), spread_key == F.col("counted"), "left")
+    joined = frequencies.join(pieces.selectExpr("key AS counted", "pieces"), spread_key == F.col("counted"), "left")
     tokens = F.col("times") * F.when(F.col("key").isNull(), 1).otherwise(F.col("pieces"))
     by_document = joined.groupBy(F.col("id").alias(id_column))
     return by_document.agg(F.sum("bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))

@@ -35,7 +35,7 @@ def compile_transducer(ids_by_word: Mapping[str, Sequence[int]]) -> pa.RecordBat
         return states.setdefault(tuple(arcs), len(states))
 
     state_of(sorted(((*word.encode(), END_OF_WORD), tuple(ids)) for word, ids in ids_by_word.items()), 0, 0)
-    rows = [(state * LABELS + label, target, output) for arcs, state in states.items() for label, target, output in arcs]
+    rows = [(state * LABELS + label, target, ids) for arcs, state in states.items() for label, target, ids in arcs]
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(ARC_SCHEMA)))
 
 

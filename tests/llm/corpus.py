@@ -46,7 +46,8 @@ awkward_texts = strategies.lists(
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
     """The texts in three partitions, numbered from 0 unless `ids` are given."""
     texts = list(texts)
-    rows = [(number, text, None, "made-up", text and len(text) or None) for number, text in zip(ids or range(len(texts)), texts)]
+    numbered = zip(ids or range(len(texts)), texts)
+    rows = [(number, text, None, "made-up", len(text) if text else None) for number, text in numbered]
     return small_table(spark, rows, DOCUMENT_SCHEMA).repartition(3)
 
 

@@ -26,6 +26,7 @@ from tests.llm.corpus import (
 )
 
 short_words = strategies.text("abé", max_size=5)
+short_id_lists = strategies.lists(strategies.integers(0, 2), max_size=4)
 
 
 def library_pre_tokens(text: str) -> list[str]:
@@ -62,7 +63,7 @@ def test_another_kind_of_tokenizer_is_refused():
 
 
 @settings(deadline=None)
-@given(strategies.dictionaries(short_words, strategies.lists(strategies.integers(0, 2), max_size=4)), strategies.lists(short_words))
+@given(strategies.dictionaries(short_words, short_id_lists), strategies.lists(short_words))
 def test_the_transducer_accepts_exactly_its_words(ids_by_word, others):
     asked = [*others, *ids_by_word]
     accepted, ids = Transducer(compile_transducer(ids_by_word)).look_up(pa.array(asked, pa.string()))
@@ -72,7 +73,8 @@ def test_the_transducer_accepts_exactly_its_words(ids_by_word, others):
 
 def test_words_with_common_endings_share_their_states():
     endings = {"": [], "s": [7], "ing": [8]}
-    lexicon = {stem + ending: [no, *ids] for no, stem in enumerate(["walk", "talk", "balk"]) for ending, ids in endings.items()}
+    stems = {"walk": 1, "talk": 2, "balk": 3}
+    lexicon = {stem + ending: [first, *ids] for stem, first in stems.items() for ending, ids in endings.items()}
     first_letters, alk, ways_on, ng, last_end = 3, 3, 3, 2, 1
     assert len(compile_transducer(lexicon)) == first_letters + alk + ways_on + ng + last_end
 
@@ -94,7 +96,8 @@ def test_odd_rows_round_trip_through_a_small_saved_lexicon(spark, folder):
     assert len(rows) == len(ODD_TEXTS) + 2
     for row in rows:
         ids = library_ids(BYTE_BPE, row["text"])
-        assert (row["ids"], row["n_tokens"], row["decoded"], row["key"]) == (packed(ids), len(ids), row["text"] or "", "key")
+        assert (row["ids"], row["n_tokens"], row["decoded"]) == (packed(ids), len(ids), row["text"] or "")
+        assert row["key"] == "key"
 
 
 def test_the_lexicon_of_an_empty_table_still_encodes_and_decodes(spark, folder):
@@ -120,7 +123,8 @@ def test_counts_of_odd_rows_do_not_depend_on_what_is_broadcast(spark, many_parti
         n_bytes, n_tokens = expected.get(doc_id, (0, 0))
         expected[doc_id] = n_bytes + len((text or "").encode()), n_tokens + len(library_ids(BYTE_BPE, text))
     ids, texts = zip(*rows)
-    counts = count_tokens(with_clashing_columns(documents(spark, texts, ids)), tokenizer_file(BYTE_BPE), common_pre_tokens)
+    table = with_clashing_columns(documents(spark, texts, ids))
+    counts = count_tokens(table, tokenizer_file(BYTE_BPE), common_pre_tokens)
     assert {doc_id: tuple(sizes) for doc_id, *sizes in counts.collect()} == expected
 
 

@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
         1006: "",
         None: " ".join(words[::5] * 30),
     }
-    rows = [*(row.values() for row in sample), *((no, text, None, None, None) for no, text in [*texts.items(), (1000, clean)])]
+    rows = [row.values() for row in sample]
+    rows += [(doc_id, text, None, None, None) for doc_id, text in [*texts.items(), (1000, clean)]]
     docs = given = with_clashing_columns(small_table(spark, rows, DOCUMENT_SCHEMA))
 
     kept = {}

@@ -16,7 +16,8 @@ ITEM_SCHEMA = "item_id long, text string"
 QUESTION = "{} walks {} {} to meet {} at the old mill, and then {} walks the {} {} back. How far does {} walk in all?"
 ORIGINAL = QUESTION.format("Mia", 12, "km", "Tom", "Mia", 12, "km", "Mia")
 SHORT_ITEM = "Welche Straße führt nach Köln hinein?"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT_ITEM), (3, "a long text"), (4, None), (5, ""), (6, " ".join("123456789" * 2))]
+ONLY_FIGURES = " ".join("123456789" * 2)
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT_ITEM), (3, "a long text"), (4, None), (5, ""), (6, ONLY_FIGURES)]
 
 
 def test_words_get_the_slots_of_their_kinds():

@@ -45,7 +45,9 @@ def test_the_query_puts_every_document_into_one_of_forty_even_shards(spark, smal
 
 def test_a_crowded_cell_is_split_and_either_dimension_prunes_most_shards(spark, folder, many_partitions):
     points = spark.range(6001).selectExpr(
-        "id as doc_id", "if(id % 3 = 0, 50, pmod(hash(id), 100)) as x", "if(id % 3 = 0, 0.5d, pmod(hash(-id), 97) / 97d) as y"
+        "id AS doc_id",
+        "if(id % 3 = 0, 50, pmod(hash(id), 100)) AS x",
+        "if(id % 3 = 0, 0.5d, pmod(hash(-id), 97) / 97d) AS y",
     )
     write_shards(points, folder, 37, ["x", "y"])
     assert_even_runs_of_the_curve(read_shards(spark, folder).collect(), 37)

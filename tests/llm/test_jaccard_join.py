@@ -2,10 +2,10 @@ import itertools
 import random
 import re
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings, strategies
 
 from fleetgauge.llm import queries, queries_sql
@@ -128,16 +128,16 @@ def test_other_settings_are_exact_too_when_nothing_can_be_broadcast(spark, monke
 
 def test_odd_rows_have_their_stated_results(spark):
     at_the_threshold = [(20, "a b c d e f g h"), (21, "A b c d e f g h i"), (22, "a b c d e f g")]
-    others = [(30, "É"), (31, "é"), (40, "twice"), (40, "twice"), (41, "twice "), (None, "twice"), (50, None), (50, None)]
+    others = [(30, "É"), (31, "é"), (40, "twice"), (40, "twice"), (41, "twice "), (None, "twice"), *[(50, None)] * 2]
     ids, texts = zip(*enumerate(ODD_TEXTS), *at_the_threshold, *others)
     table = with_clashing_columns(documents(spark, texts, ids))
     joined = {21: 20, 41: 40}
 
     expected = [(doc_id, len(plain_shingles(text)), joined.get(doc_id, doc_id)) for doc_id, text in zip(ids, texts)]
-    assert sorted(map(tuple, JaccardJoin().groups(table).collect()), key=str) == sorted(expected, key=str)
+    assert Counter(JaccardJoin().groups(table).collect()) == Counter(expected)
     kept = JaccardJoin().keep_one_per_group(table)
     assert kept.columns == table.columns
-    assert sorted((row.doc_id for row in kept.select("doc_id").collect()), key=str) == sorted({*ids} - {*joined}, key=str)
+    assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter({*ids} - {*joined})
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -26,7 +26,8 @@ def identifier(spark, small_dir) -> LanguageIdentifier:
 def textbook_probability(gram: str) -> float:
     if not gram:
         return 1 / ALPHABET_SIZE
-    counts = TRIGRAMS if len(gram) == 3 else Counter(longer[1:] for longer in {each[-len(gram) - 1 :] for each in TRIGRAMS})
+    extensions = {each[-len(gram) - 1 :] for each in TRIGRAMS}
+    counts = TRIGRAMS if len(gram) == 3 else Counter(longer[1:] for longer in extensions)
     once, twice = (list(counts.values()).count(times) + 1 for times in (1, 2))
     discount, lower = once / (once + 2 * twice), textbook_probability(gram[1:])
     seen = [count for each, count in counts.items() if each[:-1] == gram[:-1]]
@@ -59,7 +60,8 @@ def test_the_query_is_accurate_on_documents_whose_labels_it_never_reads(spark, m
     labels = {row["doc_id"]: row["lang"] for row in sample_rows(medium_dir)}
     held_out = [doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 3 == 1]
     misleading = F.when(F.col("doc_id").isin(held_out), "leaked").otherwise(F.col("lang"))
-    read_table(spark, medium_dir, "documents").withColumn("lang", misleading).write.parquet(f"{tmp_path}/documents.parquet")
+    table = read_table(spark, medium_dir, "documents").withColumn("lang", misleading)
+    table.write.parquet(f"{tmp_path}/documents.parquet")
 
     rows = sorted(queries.identify_languages(spark, str(tmp_path)).collect())
     assert [row.doc_id for row in rows] == sorted(labels) and [row.doc_id for row in rows if row.held_out] == held_out
@@ -87,7 +89,8 @@ def test_odd_rows_have_their_stated_results(spark, identifier, small_dir):
 
 
 def test_ties_go_to_the_first_name_and_nothing_is_learned_from_an_empty_table(spark):
-    twins = small_table(spark, [("b", "same text"), ("a", "same text"), (None, "other"), ("c", None)], "lang string, text string")
+    rows = [("b", "same text"), ("a", "same text"), (None, "other"), ("c", None)]
+    twins = small_table(spark, rows, "lang string, text string")
     (tie,) = LanguageIdentifier.fit(twins).predict(pa.array(["same"])).to_pylist()
     assert (tie["lang_pred"], tie["score"]) == ("a", 0.5)
 

@@ -1,3 +1,4 @@
+import itertools
 import math
 
 import numpy as np
@@ -14,7 +15,8 @@ EMBEDDING_SCHEMA = "vec_id long, embedding array<double>"
 def brute_force(vectors: dict[int, np.ndarray], query_ids: list[int], neighbours: int) -> dict[tuple[int, int], float]:
     nearest = {}
     for query_id in query_ids:
-        scores = [(-(vector * vectors[query_id]).sum(), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id]
+        others = vectors.keys() - {query_id}
+        scores = [(-(vectors[vec_id] * vectors[query_id]).sum(), vec_id) for vec_id in others]
         nearest |= {(query_id, vec_id): -score for score, vec_id in sorted(scores)[:neighbours]}
     return nearest
 
@@ -27,9 +29,10 @@ def test_the_query_finds_nine_tenths_of_the_nearest_with_exact_scores(spark, med
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in sample_rows(medium_dir, "embeddings")}
     asked = [vec_id for vec_id in vectors if vec_id % 20 == 0]
     rows = sorted(queries.nearest_vectors(spark, medium_dir).collect())
-    assert [(row.query_id, row.rank) for row in rows] == [(query_id, rank) for query_id in asked for rank in range(1, 21)]
+    assert [(row.query_id, row.rank) for row in rows] == list(itertools.product(asked, range(1, 21)))
     assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score))
-    assert [row.score for row in rows] == pytest.approx([vectors[row.query_id] @ vectors[row.vec_id] for row in rows], abs=1e-14)
+    products = [vectors[row.query_id] @ vectors[row.vec_id] for row in rows]
+    assert [row.score for row in rows] == pytest.approx(products, abs=1e-14)
     assert recall_of(rows, brute_force(vectors, asked, 20)) >= 0.9
 
 
@@ -40,16 +43,18 @@ def test_recall_holds_over_several_segments_of_unclustered_vectors(spark, spread
     points *= chance.lognormal(0, spread_of_lengths, (8000, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
     table = small_table(spark, enumerate(points), EMBEDDING_SCHEMA)
     index, asked = PermutationIndex.build(table), table.where("vec_id % 200 = 0")
-    recall = recall_of(index.search(asked).collect(), brute_force(dict(enumerate(points)), list(range(0, 8000, 200)), 20))
+    truth = brute_force(dict(enumerate(points)), list(range(0, 8000, 200)), 20)
+    recall = recall_of(index.search(asked).collect(), truth)
     assert index.n_segments == 2 and recall >= 0.9 and index.recall(asked) == pytest.approx(recall)
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_smaller_ids(spark):
-    usable = {vec_id: np.array([1.0, 2.0]) for vec_id in range(100, 400)} | {1: np.array([9.0, 9.0]), 2: np.array([-1.0, 0.0])}
+    usable = {1: np.array([9.0, 9.0]), 2: np.array([-1.0, 0.0])} | dict.fromkeys(range(100, 400), np.array([1.0, 2.0]))
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [*usable.items(), (1, usable[1]), (None, [5.0, 5.0]), *enumerate(unusable, start=10)]
     table = with_clashing_columns(small_table(spark, rows, EMBEDDING_SCHEMA))
-    found = PermutationIndex.build(table, segment_rows=100).search(table.where("vec_id <= 101"), neighbours=3, reranked=5)
+    index = PermutationIndex.build(table, segment_rows=100)
+    found = index.search(table.where("vec_id <= 101"), neighbours=3, reranked=5)
     expected = brute_force(usable, [1, 2, 100, 101], 3)
     assert [((row.query_id, row.vec_id), row.score) for row in sorted(found.collect())] == list(expected.items())
 

@@ -12,13 +12,21 @@ from fleetgauge.llm.queries import BYTE_BPE, WORD_BPE, tokenizer_file
 from fleetgauge.llm.token_files import TokenFile, read_token_files, write_token_files
 from fleetgauge.llm.word_encoding import ID_LISTS, WordCache, wordwise_tokenizer
 from fleetgauge.sources.outputs import MissingOutputError
-from tests.llm.corpus import ODD_TEXTS, awkward_texts, documents, library_ids, packed, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    awkward_texts,
+    documents,
+    library_ids,
+    packed,
+    sample_rows,
+    with_clashing_columns,
+)
 
-runs_of_one_width = strategies.lists(strategies.tuples(strategies.integers(0, 64), strategies.integers(1, 700)), max_size=8)
+widths_and_counts = strategies.tuples(strategies.integers(0, 64), strategies.integers(1, 700))
 
 
 @settings(deadline=None)
-@given(runs_of_one_width)
+@given(strategies.lists(widths_and_counts, max_size=8))
 def test_coding_is_exact_and_each_block_decodes_alone(runs):
     chance = np.random.default_rng(0)
     parts = [chance.integers(0, 2**bits, count, np.uint64) for bits, count in runs]

@@ -70,12 +70,14 @@ def test_the_query_matches_its_sql(spark, small_dir):
 
 def test_odd_pages_round_trip_and_large_repeats_become_revisits(spark, folder):
     large, small, huge = "é" * 500, "x" * 999, "<p>\r\n\r\n" * 500_000
-    htmls = [(1, large), (3, large), (2, large), (2, large), (None, large), (4, small), (5, small), (6, None), (-7, ""), (8, huge)]
+    htmls = [*((no, large) for no in (1, 3, 2, 2, None)), (4, small), (5, small), (6, None), (-7, ""), (8, huge)]
     pages = small_table(spark, [(no, no and "http://a.example/\r\nX: é", html) for no, html in htmls], PAGE_SCHEMA)
     assert write_warc(with_clashing_columns(pages), folder).facts["records"] == len(htmls)
 
     records = read_warc(spark, folder)
-    found = records.select(page_id_of("record_id"), full_payload_bytes(), "payload_digest", page_id_of("refers_to"), "payload")
+    found = records.select(
+        page_id_of("record_id"), full_payload_bytes(), "payload_digest", page_id_of("refers_to"), "payload"
+    )
     payloads = ((no, (html or "").encode()) for no, html in htmls)
     expected = [
         (no, len(payload), hashlib.sha1(payload).hexdigest(), *((3, b"") if no in (1, 2) else (None, payload)))
@@ -83,14 +85,15 @@ def test_odd_pages_round_trip_and_large_repeats_become_revisits(spark, folder):
     ]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     assert {row.url for row in records.select("url").collect()} == {"about:blank", "http://a.example/%0D%0AX:%20%C3%A9"}
-    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in Path(folder).glob("*.warc.gz"))
+    assert {gzip.decompress(file.read_bytes())[:10] for file in Path(folder).glob("*.warc.gz")} == {b"WARC/1.1\r\n"}
 
 
 def test_damage_fails_the_job_unless_it_is_to_be_reported(spark, tmp_path):
     (tmp_path / "crawl 1%20.warc.gz").write_bytes(SOUND + member(b"abc", length=2))
     with pytest.raises(PythonException, match="Content-Length"):
         read_warc(spark, str(tmp_path)).collect()
-    assert [row.damage is None for row in read_warc(spark, str(tmp_path), report_damage=True).collect()] == [True, False]
+    sound, damaged = read_warc(spark, str(tmp_path), report_damage=True).collect()
+    assert sound.damage is None and "Content-Length" in damaged.damage
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, folder):

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.byte_bpe import byte_bpe
+from fleetgauge.llm.output_folders import finished_output, new_folder
 from fleetgauge.llm.selections import most_frequent
-from fleetgauge.llm.task_files import finished_output, new_folder, writing
+from fleetgauge.llm.task_files import writing
 from fleetgauge.llm.texts import blockwise_udf, on_all_cores, packed_ids, whole_text
 from fleetgauge.llm.transducer import Transducer, compile_transducer
 from fleetgauge.llm.vocabulary import pre_token_counts

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.llm.output_folders import finished_output, new_folder
 from fleetgauge.llm.running_totals import with_total_before
-from fleetgauge.llm.task_files import finished_output, new_folder
 from fleetgauge.plans.concurrency import run_together
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.numbering import with_row_number

@@ -12,25 +12,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
 
-from fleetgauge.sources.folders import Folder
-from fleetgauge.sources.outputs import Edition, MissingOutputError
-
-
-def new_folder(spark: SparkSession, folder: str) -> str:
-    """Make a folder for an output and return its full URI. One that holds anything is refused."""
-    if Folder(spark, folder).names():
-        raise FileExistsError(f"{folder} is not empty. Outputs are never overwritten.")
-    return Folder(spark, folder).create()
-
-
-def finished_output(spark: SparkSession, folder: str) -> Edition:
-    """The output in `folder`, provided that its job ran to the end."""
-    output = Edition(spark, folder)
-    if not output.is_published():
-        raise MissingOutputError(f"{folder} holds no complete output.")
-    return output
+# The schemes that Hadoop and Arrow spell differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def partition_file_name(suffix: str) -> str:
@@ -41,7 +25,7 @@ def partition_file_name(suffix: str) -> str:
 @contextlib.contextmanager
 def writing(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all. A lost executor leaves only a hidden draft behind."""
-    system, folder = FileSystem.from_uri(folder_uri)
+    system, folder = _locate(folder_uri)
     draft = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}.draft")
     with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
@@ -52,5 +36,10 @@ def reading(path: str) -> pa.NativeFile:
     """Open a file by the full path that Spark lists it under. Unlike a URI, that has no escapes."""
     scheme, _, rest = path.partition(":")
     host, _, inner_path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
-    system, root = FileSystem.from_uri(f"{scheme}://{host}/")
+    system, root = _locate(f"{scheme}://{host}/")
     return system.open_input_file(posixpath.join(root, inner_path))
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import simple8b
 from fleetgauge.llm.arrays import offsets_of
+from fleetgauge.llm.output_folders import finished_output, new_folder
 from fleetgauge.llm.running_totals import with_total_before
-from fleetgauge.llm.task_files import finished_output, new_folder, partition_file_name, reading, writing
+from fleetgauge.llm.task_files import partition_file_name, reading, writing
 from fleetgauge.llm.texts import ids_and_texts, packed_ids, text_blocks
 from fleetgauge.llm.word_encoding import WORD_BLOCK_BYTES, wordwise_tokenizer
 from fleetgauge.plans.staging import checkpointed

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetgauge.llm.task_files import new_folder, partition_file_name, reading, writing
+from fleetgauge.llm.output_folders import new_folder
+from fleetgauge.llm.task_files import partition_file_name, reading, writing
 from fleetgauge.llm.texts import on_all_cores, text_blocks, whole_text
 from fleetgauge.llm.warc_records import DamagedArchiveError, Record, compressed_record, labelled_digest, read_records
 from fleetgauge.plans.lookups import Lookup

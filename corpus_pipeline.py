@@ -5,8 +5,12 @@ to the cluster's shared folder and read from there by the next, so no stage is e
 
 Every stage accepts an empty table, nulls in any column and texts of any length, and all but the last return
 exactly the columns that they were given.
+
+    python corpus_pipeline.py DATA_DIR NEW_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from fleetgauge.llm.queries import BYTE_BPE, tokenizer_file
 from fleetgauge.llm.secret_ledger import SecretLedger
 from fleetgauge.llm.texts import whole_text
 from fleetgauge.plans.staging import scratch_folder, stored
+from fleetgauge.session import start_session
 from fleetgauge.sources.tables import read_table
 
 
@@ -74,3 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="a new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(start_session(), args.data_dir).write.parquet(args.destination)
+
+
+if __name__ == "__main__":
+    main()

@@ -52,7 +52,7 @@ class BoostingSettings:
     max_depth: int = 6
     # Smaller leaves memorise outliers, which on a small log leads to absurd and even negative litres.
     min_leaf_rows: int = 20
-    bins: int = 256
+    bins: int = 128
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = DEFAULT_SEED

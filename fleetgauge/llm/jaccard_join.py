@@ -16,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import list_array, offsets_of
+from fleetgauge.llm.arrays import list_array, mixed, offsets_of
 from fleetgauge.llm.components import connected_components
 from fleetgauge.llm.running_totals import with_total_before
 from fleetgauge.llm.selections import with_key_in, without_key_in
@@ -31,6 +32,7 @@ from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.staging import checkpointed, partitioned_for_work, scratch_folder, stored
 
 POSTINGS_PER_BUCKET = 250_000
+BUCKETS_PER_REPLY = 8
 POSTING_BLOCK_BYTES = 16 * 2**20
 # Each set weighs this many shingles more, which also bounds the number of sets in a block.
 SET_OVERHEAD = 128
@@ -130,7 +132,12 @@ class JaccardJoin:
         buckets = int(share * (classes.agg(F.sum("n_shingles")).first()[0] or 0)) // POSTINGS_PER_BUCKET + 1
         post = functools.partial(_post_shingles, self.width, share, buckets)
         postings = map_text_blocks(leaders, post, "bucket long, shingles array<long>, owners array<long>", POSTING_BLOCK_BYTES)
-        unique = postings.groupBy("bucket").applyInArrow(_count_unique, "leader long, unique long")
+
+        def count_unique(bucket: pa.Table) -> pa.Table:
+            return _count_unique(bucket, buckets // BUCKETS_PER_REPLY + 1)
+
+        replies = postings.groupBy("bucket").applyInArrow(count_unique, "reply long, leaders array<long>, unique array<int>")
+        unique = replies.groupBy("reply").applyInArrow(_sum_unique, "leader long, unique long")
         shared = F.sum("n_shingles") - F.coalesce(F.sum("unique"), F.lit(0))
         verdicts = (
             classes.select("leader", "n_shingles")
@@ -272,11 +279,21 @@ def _post_shingles(width: int, share: float, buckets: int, block: pa.RecordBatch
     return [numbers, list_array(shingles, offsets), list_array(owners, offsets)]
 
 
-def _count_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    postings = [[batch[name].flatten().to_numpy() for name in ("shingles", "owners")] for batch in batches]
-    _, owners = _with_sole_owners(*np.concatenate(postings, axis=1))
+def _count_unique(bucket: pa.Table, replies: int) -> pa.Table:
+    """How many shingles of a bucket each leader has alone. The counts travel as arrays, dealt out by leader."""
+    _, owners = _with_sole_owners(*(pc.list_flatten(bucket[name]).to_numpy() for name in ("shingles", "owners")))
     leaders, unique = np.unique(owners[owners != _SHARED], return_counts=True)
-    yield pa.record_batch({"leader": leaders, "unique": unique})
+    reply = (mixed(leaders.view(np.uint64)) % replies).view(np.int64)
+    order = np.argsort(reply, kind="stable")
+    numbers, lengths = np.unique(reply, return_counts=True)
+    leaders, unique = (list_array(values[order], offsets_of(lengths)) for values in (leaders, unique.astype(np.int32)))
+    return pa.table({"reply": numbers, "leaders": leaders, "unique": unique})
+
+
+def _sum_unique(reply: pa.Table) -> pa.Table:
+    leaders, leader_no = np.unique(pc.list_flatten(reply["leaders"]).to_numpy(), return_inverse=True)
+    unique = np.bincount(leader_no, pc.list_flatten(reply["unique"]).to_numpy())
+    return pa.table({"leader": leaders, "unique": unique.astype(np.int64)})
 
 
 def _with_sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

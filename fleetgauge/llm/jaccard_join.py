@@ -248,7 +248,8 @@ class JaccardJoin:
         residents = sets.withColumn("host", F.col("block")).join(copies.hinted, "host")
         residents = residents.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         routes = copies.join(visits, ["host"], "id").withColumn("copy", F.pmod(F.xxhash64("id"), F.col("copies")))
-        tiles = partitioned_for_work(residents.unionByName(sets.join(routes, "id")), "host", "copy")
+        visitors = sets.join(Lookup.measure(routes).hinted, "id")
+        tiles = partitioned_for_work(residents.unionByName(visitors), "host", "copy")
         percent, with_self_join = self.percent, hosts is not None
 
         def join_tile(key: tuple, rows: pa.Table) -> pa.Table:

@@ -1,44 +1,34 @@
 """An exact Jaccard self-join of word shingles, which gives the groups of near copies in a corpus.
 
-1. Documents with equal sets form a class, and only its leader goes on.
-2. A leader with too many shingles that no other has can be similar to nothing. That rules out most of them.
-3. The others put their shingles in one order, common ones last, and are packed into blocks of bounded size,
-   likely partners together.
-4. A set visits the blocks that share a shingle of its prefix. A block with a bounded share of its visitors is
-   a tile, which one task joins by the size-aware method of `size_aware`.
+1. Documents with equal sets form a class, which its leader stands for.
+2. A class with too many shingles that no other has can be similar to nothing (`shingle_screening`). That rules
+   out most of a corpus.
+3. The other leaders are packed into blocks, and meet in tiles of bounded size (`blocked_sets`).
+4. In a tile, small sets are joined by their subsets and large ones by inverted lists (`size_aware`).
 
 Nothing is sampled or capped. Shingles are compared by 64-bit hashes, and sets by 128-bit digests.
 """
 
-import functools
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import list_array, mixed, offsets_of
-from fleetgauge.llm.components import connected_components
-from fleetgauge.llm.running_totals import with_total_before
+from fleetgauge.llm.arrays import list_array, offsets_of
+from fleetgauge.llm.blocked_sets import BlockedSets
 from fleetgauge.llm.selections import with_key_in, without_key_in
+from fleetgauge.llm.shingle_screening import tag_of, unique_shingles
 from fleetgauge.llm.shingles import shingle_sets
-from fleetgauge.llm.size_aware import Tile
-from fleetgauge.llm.texts import BLOCK_BYTES, block_slices, ids_and_texts, map_text_blocks, on_all_cores
+from fleetgauge.llm.texts import ids_and_texts, map_text_blocks, on_all_cores
 from fleetgauge.plans.lookups import Lookup
-from fleetgauge.plans.staging import checkpointed, partitioned_for_work, scratch_folder, stored
+from fleetgauge.plans.staging import checkpointed
 
-POSTINGS_PER_BUCKET = 250_000
-BUCKETS_PER_REPLY = 8
-POSTING_BLOCK_BYTES = 16 * 2**20
-# Each set weighs this many shingles more, which also bounds the number of sets in a block.
-SET_OVERHEAD = 128
-# The shingles of more sets than this are ordered by their frequency, after all others.
-RARE_SHINGLE_SETS = 4
-_SHARED = np.iinfo(np.int64).min
+# Screening looks at this many times the share of a set that may be unique, which rules out nearly every loner.
+SCREENING_MARGIN = 1.6
+OWNERS_PER_CLASS = 64
 
 
 @dataclass(frozen=True)
@@ -67,37 +57,34 @@ class JaccardJoin:
         connected through it only if both lead a class. Other columns are ignored. The table may be empty.
         """
         texts = on_all_cores(ids_and_texts(documents, id_column, text_column))
-        texts = texts.withColumn("row_key", F.struct("id", F.xxhash64("text").alias("text_hash")))
+        texts = texts.withColumn("row_key", F.xxhash64("id", "text"))
         rows = checkpointed(self._summaries(texts))
         classes = checkpointed(
-            rows.where("n_shingles > 0 and id is not null")
-            .groupBy("digest", "n_shingles")
-            .agg(F.min("id").alias("leader"), F.count("*").alias("members"))
+            rows.where("n_shingles > 0 AND id IS NOT NULL")
+            .groupBy("digest", "tag", "n_shingles")
+            .agg(F.min("id").alias("leader"), F.min_by("row_key", "id").alias("row_key"), F.count("*").alias("members"))
         )
-        copied = Lookup.measure(classes.where("members > 1").drop("n_shingles"))
-        rows = copied.join(rows, ["digest"], "id").fillna({"members": 1})
-        rows = rows.withColumn("leader", F.when(F.col("id").isNotNull(), F.coalesce("leader", "id")))
+        screened = with_key_in(texts, F.col("row_key"), self._possible_partners(texts, classes).select("row_key"))
+        blocked = BlockedSets.pack(self._sets(screened), self.percent, self.block_shingles)
 
-        followers = rows.where("id is null or id != leader or n_shingles = 0").select("row_key")
-        leaders = without_key_in(texts, F.col("row_key"), followers).drop("row_key")
-        sets = self._packed_sets(with_key_in(leaders, F.col("id"), self._possible_partners(leaders, classes)))
-        postings = checkpointed(sets.select("id", "block", F.explode(self._prefix()).alias("shingle")))
-        holdings = checkpointed(postings.groupBy("shingle", F.col("block").alias("host")).agg(F.count("*").alias("sets")))
-
-        components = Lookup.measure(self._components(sets, postings, holdings).toDF("leader", "component"))
-        rows = components.join(rows, ["leader"], "id")
+        copied = Lookup.measure(classes.where("members > 1").select("digest", "leader", "members"))
+        rows = copied.join(rows, ["digest"], "id")
+        rows = rows.withColumn("leader", F.when(F.isnotnull("id"), F.coalesce("leader", "id")))
+        rows = Lookup.measure(blocked.components().toDF("leader", "component")).join(rows, ["leader"], "id")
         columns = [F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "leader").alias("component_id")]
         if count_links:
-            rows = self._link_counts(sets, postings, holdings, classes).join(rows, ["leader"], "id")
-            links = F.col("members") - 1 + F.coalesce("links", F.lit(0))
-            columns.append(F.when(F.col("id").isNull(), 0).otherwise(links).alias("n_links"))
+            members = classes.groupBy(F.col("leader").alias("id")).agg(F.sum("members").alias("members"))
+            rows = Lookup.compute(blocked.link_counts(members).toDF("leader", "links")).join(rows, ["leader"], "id")
+            columns.append(F.expr("if(id IS NULL, 0, coalesce(members - 1, 0) + coalesce(links, 0)) AS n_links"))
         return rows.select(*columns)
 
-    def keep_one_per_group(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def keep_one_per_group(
+        self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """Of each group, the document with the smallest id, once and with its own columns. Rows without an id stay."""
         groups = self.groups(documents, False, id_column, text_column).toDF("id", "n_shingles", "component_id")
         ids = groups.groupBy("id").agg(F.count("id").alias("rows"), F.max(F.expr("id = component_id")).alias("stays"))
-        ids = checkpointed(ids.where("rows > 1 or not stays"))
+        ids = checkpointed(ids.where("rows > 1 OR NOT stays"))
         kept = without_key_in(documents, F.col(id_column), ids.select("id"))
         repeated = ids.where("stays").select("id")
         if repeated.isEmpty():
@@ -107,199 +94,35 @@ class JaccardJoin:
         chosen = repeats.groupBy(F.col("row")[id_column].alias("id")).agg(F.max_by("row", by_text).alias("row"))
         return kept.union(chosen.select("row.*"))
 
-    def _least_overlap(self, size: Column) -> Column:
-        return F.ceil(size.cast("long") * self.percent / 100)
-
-    def _prefix(self) -> Column:
-        """The first shingles of a set, of which every similar set has one among its own first."""
-        return F.slice("shingles", 1, F.size("shingles") - self._least_overlap(F.size("shingles")) + 1)
-
     def _summaries(self, texts: DataFrame) -> DataFrame:
         def summarise(block: pa.RecordBatch) -> list:
             sets = shingle_sets(block["text"], self.width)
-            return [block["id"], block["row_key"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))]
-
-        schema = "id long, row_key struct<id: long, text_hash: long>, n_shingles long, digest binary"
-        return map_text_blocks(texts, summarise, schema)
-
-    def _possible_partners(self, leaders: DataFrame, classes: DataFrame) -> DataFrame:
-        """The ids of the leaders that may share enough shingles with others to have a link.
-
-        It is enough to prove that somewhat more than the tolerated share of a set is unique, so only one range
-        of hashes is posted. Shingles outside it are taken to be shared, which can only keep a set in.
-        """
-        share = min(1.0, 1.6 * (100 - self.percent + 1) / 100)
-        buckets = int(share * (classes.agg(F.sum("n_shingles")).first()[0] or 0)) // POSTINGS_PER_BUCKET + 1
-        post = functools.partial(_post_shingles, self.width, share, buckets)
-        postings = map_text_blocks(leaders, post, "bucket long, shingles array<long>, owners array<long>", POSTING_BLOCK_BYTES)
-
-        def count_unique(bucket: pa.Table) -> pa.Table:
-            return _count_unique(bucket, buckets // BUCKETS_PER_REPLY + 1)
-
-        replies = postings.groupBy("bucket").applyInArrow(count_unique, "reply long, leaders array<long>, unique array<int>")
-        unique = replies.groupBy("reply").applyInArrow(_sum_unique, "leader long, unique long")
-        shared = F.sum("n_shingles") - F.coalesce(F.sum("unique"), F.lit(0))
-        verdicts = (
-            classes.select("leader", "n_shingles")
-            .unionByName(unique, allowMissingColumns=True)
-            .groupBy("leader")
-            .agg((shared >= self._least_overlap(F.min("n_shingles"))).alias("may_link"))
-        )
-        return verdicts.where("may_link").select("leader")
+            figures = (list(map(figure, sets)) for figure in (len, tag_of, xxhash.xxh3_128_digest))
+            return [block["id"], block["row_key"], *figures]
 
-    def _packed_sets(self, texts: DataFrame) -> DataFrame:
-        """Each `id` with its `shingles` in the global order, its `weight` and its `block`."""
+        return map_text_blocks(texts, summarise, "id long, row_key long, n_shingles long, tag long, digest binary")
 
+    def _sets(self, texts: DataFrame) -> DataFrame:
         def sets_of(block: pa.RecordBatch) -> list:
             sets = shingle_sets(block["text"], self.width)
             return [block["id"], list_array(np.concatenate(sets), offsets_of(list(map(len, sets))))]
 
-        spark = texts.sparkSession
-        sets = map_text_blocks(texts, sets_of, "id long, shingles array<long>")
-        sets = stored(sets.withColumn("set_no", F.monotonically_increasing_id()), scratch_folder(spark, "shingle-sets"))
-
-        postings = sets.select("set_no", F.explode("shingles").alias("shingle"))
-        frequent = Lookup.compute(postings.groupBy("shingle").count().where(F.col("count") > RARE_SHINGLE_SETS))
-        last = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-        endings = frequent.join(postings, ["shingle"], "set_no", "inner").groupBy("set_no").agg(last.alias("last"))
-
-        # Similar sets mostly have the same lowest hash, so this order puts them side by side.
-        weight = (F.size("shingles") + SET_OVERHEAD).alias("weight")
-        places = sets.select(F.col("shingles")[0].alias("lowest"), "set_no", weight)
-        places = with_total_before(places, "before", "weight", ["lowest", "set_no"])
-
-        last = F.coalesce("last", F.array())
-        packed = sets.join(places.join(endings, "set_no", "left"), "set_no").select(
-            "id",
-            F.concat(F.array_except("shingles", last), last).alias("shingles"),
-            "weight",
-            F.expr(f"before div {self.block_shingles}").alias("block"),
-        )
-        return stored(packed, scratch_folder(spark, "packed-sets"))
+        return map_text_blocks(texts, sets_of, "id long, shingles array<long>")
 
-    def _components(self, sets: DataFrame, postings: DataFrame, holdings: DataFrame) -> DataFrame:
-        """The `node` and `component` of linked leaders, in two passes.
+    def _possible_partners(self, texts: DataFrame, classes: DataFrame) -> DataFrame:
+        """The classes that may share enough shingles with others to have a link.
 
-        First each block is joined with itself, and each shingle's sets visit only the block that holds most of
-        them. That settles shingles in up to two blocks, and connects nearly all of a large group. Then the sets
-        outside a shingle's largest component visit all its blocks, so that no link between components is lost.
+        Only one range of hashes is looked at. Shingles outside it are taken to be shared, and classes that happen
+        to have the same owner are judged together, both of which can only keep a class in.
         """
-        by_holding = F.struct(F.floor(F.log2("sets")), -F.col("host"))
-        spread = holdings.groupBy("shingle").agg(F.max_by("host", by_holding).alias("host"), F.count("*").alias("hosts"))
-        spread = Lookup.compute(spread.where("hosts > 1"))
-        postings = checkpointed(spread.join(postings, ["shingle"], "id", "inner"))
-        at_home = sets.select(F.col("block").alias("host"))
-        visits = postings.where("host != block").select("id", "host")
-        first = connected_components(self._links(sets.withColumn("label", F.col("id")), visits, at_home))
-
-        def labelled(table: DataFrame) -> DataFrame:
-            known = table.join(Lookup.measure(first.toDF("id", "label")).hinted, "id", "left")
-            return known.withColumn("label", F.coalesce("label", "id"))
-
-        unsettled = checkpointed(labelled(postings.where("hosts > 2")).select("id", "block", "shingle", "label"))
-        sizes = unsettled.groupBy("shingle", "label").count()
-        largest = F.max(F.struct("count", "label"))["label"].alias("largest")
-        divided = sizes.groupBy("shingle").agg(largest, F.count("*").alias("labels")).where("labels > 1")
-        outsiders = Lookup.compute(divided).join(unsettled, ["shingle"], "id", "inner").where("label != largest")
-        visits = outsiders.join(holdings, "shingle").where("host != block").select("id", "host")
-        return connected_components(self._links(labelled(sets), visits).union(first))
-
-    def _links(self, sets: DataFrame, visits: DataFrame, hosts: DataFrame | None = None) -> DataFrame:
-        def span(tile: Tile, rows: pa.Table) -> pa.Table:
-            ends = np.array(tile.spanning_links(rows["label"].to_numpy()), np.int64).reshape(-1, 2)
-            return pa.table({"a": rows["id"].take(ends[:, 0]), "b": rows["id"].take(ends[:, 1])})
-
-        return self._join_tiles(sets, visits, hosts, span, "a long, b long")
-
-    def _link_counts(self, sets: DataFrame, postings: DataFrame, holdings: DataFrame, classes: DataFrame) -> Lookup:
-        """Per `leader`, its `links` with the members of other classes."""
-
-        def count(tile: Tile, rows: pa.Table) -> pa.Table:
-            members, links = rows["members"].to_numpy(), np.zeros(len(rows), np.int64)
-            for probe in tile.probes:
-                partners = tile.partners(probe)
-                links[partners] += members[probe]
-                links[probe] += members[partners].sum()
-            return pa.table({"leader": rows["id"], "links": links})
-
-        members = classes.groupBy(F.col("leader").alias("id")).agg(F.sum("members").alias("members"))
-        once = sets.groupBy("id").agg(F.min(F.struct("block", "shingles", "weight")).alias("set")).select("id", "set.*")
-        once = checkpointed(once.join(members, "id"))
-        own_postings = postings.join(once, ["id", "block"], "left_semi")
-        visits = own_postings.join(holdings, "shingle").where("host < block").select("id", "host")
-        counts = self._join_tiles(once, visits, once.select(F.col("block").alias("host")), count, "leader long, links long")
-        return Lookup.compute(counts.groupBy("leader").agg(F.sum("links").alias("links")))
-
-    def _join_tiles(
-        self, sets: DataFrame, visits: DataFrame, hosts: DataFrame | None, result_of: Callable, schema: str
-    ) -> DataFrame:
-        """Apply `result_of` to the tiles of the blocks that have `visits` (`id`, `host`) or are among `hosts`.
-
-        A block with many visitors is copied, and each copy receives a bounded share of them. Only copy 0 of a
-        block among `hosts` is also joined with itself.
-        """
-        visits = checkpointed(visits.distinct())
-        loads = visits.join(sets.select("id", "weight"), "id").select("host", "weight")
-        if hosts is not None:
-            loads = loads.union(hosts.withColumn("weight", F.lit(0)))
-        copies = loads.groupBy("host").agg(F.expr(f"sum(weight) div {2 * self.block_shingles} + 1").alias("copies"))
-        copies = Lookup.compute(copies)
-
-        residents = sets.withColumn("host", F.col("block")).join(copies.hinted, "host")
-        residents = residents.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        routes = copies.join(visits, ["host"], "id").withColumn("copy", F.pmod(F.xxhash64("id"), F.col("copies")))
-        visitors = sets.join(Lookup.measure(routes).hinted, "id")
-        tiles = partitioned_for_work(residents.unionByName(visitors), "host", "copy")
-        percent, with_self_join = self.percent, hosts is not None
-
-        def join_tile(key: tuple, rows: pa.Table) -> pa.Table:
-            host, copy = (part.as_py() for part in key)
-            is_visitor = rows["block"].to_numpy() != host
-            rows = rows.take(np.lexsort([rows["id"].to_numpy(), is_visitor]))
-            shingles, n_residents = rows["shingles"].combine_chunks(), int((~is_visitor).sum())
-            first_probe = 0 if with_self_join and copy == 0 else n_residents
-            tile = Tile(shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy(), n_residents, first_probe, percent)
-            return result_of(tile, rows)
-
-        return tiles.groupBy("host", "copy").applyInArrow(join_tile, schema)
-
-
-def _post_shingles(width: int, share: float, buckets: int, block: pa.RecordBatch) -> list:
-    """The shingles in the lowest `share` of the hashes, by bucket, each with its owner.
-
-    A shingle is posted once per block, as `_SHARED` if several texts have it, so a common one floods no bucket.
-    """
-    highest = int(share * 2**64) - 2**63 - 1
-    texts = block["text"]
-    sets = (each for rows in block_slices(texts, BLOCK_BYTES) for each in shingle_sets(texts[rows], width))
-    posted = [each[: np.searchsorted(each, highest, side="right")].copy() for each in sets]
-    shingles, owners = _with_sole_owners(np.concatenate(posted), np.repeat(block["id"].to_numpy(), list(map(len, posted))))
-    bucket_width = max((highest + 2**63) // buckets, 1)
-    numbers, firsts = np.unique((shingles.view(np.uint64) ^ np.uint64(2**63)) // bucket_width, return_index=True)
-    offsets = np.append(firsts, len(shingles))
-    return [numbers, list_array(shingles, offsets), list_array(owners, offsets)]
-
-
-def _count_unique(bucket: pa.Table, replies: int) -> pa.Table:
-    """How many shingles of a bucket each leader has alone. The counts travel as arrays, dealt out by leader."""
-    _, owners = _with_sole_owners(*(pc.list_flatten(bucket[name]).to_numpy() for name in ("shingles", "owners")))
-    leaders, unique = np.unique(owners[owners != _SHARED], return_counts=True)
-    reply = (mixed(leaders.view(np.uint64)) % replies).view(np.int64)
-    order = np.argsort(reply, kind="stable")
-    numbers, lengths = np.unique(reply, return_counts=True)
-    leaders, unique = (list_array(values[order], offsets_of(lengths)) for values in (leaders, unique.astype(np.int32)))
-    return pa.table({"reply": numbers, "leaders": leaders, "unique": unique})
-
-
-def _sum_unique(reply: pa.Table) -> pa.Table:
-    leaders, leader_no = np.unique(pc.list_flatten(reply["leaders"]).to_numpy(), return_inverse=True)
-    unique = np.bincount(leader_no, pc.list_flatten(reply["unique"]).to_numpy())
-    return pa.table({"leader": leaders, "unique": unique.astype(np.int64)})
-
-
-def _with_sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles in order, each with its one owner or else `_SHARED`."""
-    order = np.argsort(shingles)
-    ordered = shingles[order]
-    firsts = np.flatnonzero(np.append(len(ordered) > 0, ordered[1:] != ordered[:-1]))
-    return ordered[firsts], np.where(np.diff(firsts, append=len(ordered)) == 1, owners[order[firsts]], _SHARED)
+        n_classes, all_shingles = classes.agg(F.count("*"), F.sum("n_shingles")).first()
+        owners, share = OWNERS_PER_CLASS * n_classes + 1, min(1.0, SCREENING_MARGIN * (101 - self.percent) / 100)
+        unique = unique_shingles(texts, self.width, share, all_shingles or 0, owners)
+        owned = classes.select((F.col("tag") % owners).alias("owner"), "n_shingles", "row_key")
+        shared = F.sum("n_shingles") - F.coalesce(F.sum("unique"), F.lit(0))
+        verdicts = (
+            owned.unionByName(unique, allowMissingColumns=True)
+            .groupBy("owner")
+            .agg((100 * shared >= self.percent * F.min("n_shingles")).alias("may_link"))
+        )
+        return owned.join(verdicts.where("may_link"), "owner", "left_semi")

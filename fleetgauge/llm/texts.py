@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import offsets_of
+from fleetgauge.llm.worker_memory import limit_arrow_batches, releasing_memory
 
 # Small enough for the temporary arrays of a block to stay in the processor's cache.
 BLOCK_BYTES = 2**19
@@ -43,7 +44,8 @@ def block_slices(values: pa.Array, block_bytes: int) -> Iterator[slice]:
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are bounded by the size of their column `text`."""
-    return (batch[rows] for batch in batches for rows in block_slices(batch["text"], block_bytes))
+    with releasing_memory():
+        yield from (batch[rows] for batch in batches for rows in block_slices(batch["text"], block_bytes))
 
 
 def map_text_blocks(
@@ -56,6 +58,7 @@ def map_text_blocks(
         for block in text_blocks(batches, block_bytes):
             yield pa.record_batch(columns_of(block), arrow_schema.names).cast(arrow_schema)
 
+    limit_arrow_batches(table.sparkSession)
     return table.mapInArrow(map_blocks, schema)
 
 
@@ -65,8 +68,10 @@ def blockwise_udf(
     """A column function that gives one value per text or binary value, computed a block at a time."""
 
     def map_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (values_of(values[rows]) for values in batches for rows in block_slices(values, block_bytes))
+        with releasing_memory():
+            yield from (values_of(values[rows]) for values in batches for rows in block_slices(values, block_bytes))
 
+    limit_arrow_batches(SparkSession.active())
     # Otherwise the optimiser would repeat the call in every filter and projection that uses its result.
     return F.arrow_udf(map_blocks, sql_type).asNondeterministic()
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import list_array, mixed, offsets_of, ranges
+from fleetgauge.llm.bloom_filter import BloomFilter
 from fleetgauge.llm.selections import without_key_in
 from fleetgauge.llm.templates import LITERAL, NAME, Template
 from fleetgauge.llm.texts import ids_and_texts, map_text_blocks, on_all_cores
@@ -21,7 +22,6 @@ from fleetgauge.plans.lookups import Lookup
 
 WINDOW_SCHEMA = "id long, n_words int, position int, hash long, words array<long>, slots array<tinyint>"
 FILTER_BITS_PER_WINDOW = 256
-MAX_FILTER_BITS = 2**28
 
 
 def find_leaks(
@@ -50,9 +50,9 @@ def find_leaks(
     used_widths = sorted(items.table.agg(F.collect_set(F.size("words"))).first()[0]) or [window]
 
     # Documents are never shuffled: only their few windows that pass the filter leave the scanning task.
-    bitmap = documents.sparkSession.sparkContext.broadcast(_bloom_filter(items.table))
+    shared = documents.sparkSession.sparkContext.broadcast(BloomFilter.of(items.table, FILTER_BITS_PER_WINDOW))
     texts = on_all_cores(ids_and_texts(documents, id_column, text_column))
-    found = _windows(texts, used_widths, lambda hashes: _maybe_in(bitmap.value, hashes)).select(
+    found = _windows(texts, used_widths, lambda hashes: shared.value.passing(hashes)).select(
         F.col("id").alias("doc"), F.col("position").alias("doc_position"), F.col("words").alias("doc_words"), "hash"
     )
     alignments = _alignments(items.join(found, ["hash"], "doc", "inner"))
@@ -127,23 +127,3 @@ def _block_windows(widths: Sequence[int], select: Callable, block: pa.RecordBatc
         list_array(template.words[covered].view(np.int64), offsets),
         list_array(template.slots[covered], offsets),
     ]
-
-
-def _bloom_filter(windows: DataFrame) -> np.ndarray:
-    """A bitmap of at most `MAX_FILTER_BITS` in which each half of every window's hash sets a bit."""
-    size = min(2 ** max(FILTER_BITS_PER_WINDOW * windows.count(), 64).bit_length(), MAX_FILTER_BITS)
-    halves = F.array(*(F.shiftright("hash", shift).bitwiseAND(size - 1) for shift in (0, 32)))
-    bits = windows.select(F.explode(halves).alias("bit"))
-    filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
-    bitmap = np.zeros(size // 64, "<i8")
-    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    return bitmap.view(np.uint8)
-
-
-def _maybe_in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    def is_set(halves: np.ndarray) -> np.ndarray:
-        bits = (halves & (8 * len(bitmap) - 1)).view(np.int64)
-        return (bitmap.take(bits >> 3) >> (bits.astype(np.uint8) & 7) & 1).view(bool)
-
-    passed = np.flatnonzero(is_set(hashes))
-    return passed[is_set(hashes[passed] >> 32)]

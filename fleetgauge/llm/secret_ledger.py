@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.secret_rules import DEFAULT_RULES, Rule
+from fleetgauge.llm.selections import join_sparse
 from fleetgauge.llm.texts import map_text_blocks, on_all_cores, whole_text
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.staging import scratch_folder, stored
@@ -93,7 +94,7 @@ class SecretLedger:
         text = F.col("row")[text_column]
         redacted = masked(F.when(F.col("findings").isNotNull(), F.make_valid_utf8(text)), "findings")
         row = F.col("row").withField(text_column, F.coalesce(redacted, text))
-        return affected.join(rows, ["blob"], "holder").select(row.alias("row")).select("row.*")
+        return join_sparse(rows, affected, ["blob"], "holder").select(row.alias("row")).select("row.*")
 
     def _scan_unseen(self, texts: DataFrame, addresses: DataFrame) -> None:
         plan = stored(self._plan(addresses), scratch_folder(self.spark, "scan-plan"))
@@ -101,9 +102,9 @@ class SecretLedger:
         if not blobs:
             return
         # Most rows are due for the same rules: all at first, none later, or one that has changed. Only the
-        # exceptions are joined to the texts, which are not shuffled as long as those can be broadcast.
+        # exceptions are joined to the texts, so that the others stay where they are.
         exceptions = Lookup.measure(plan.where(F.col("due") != usual))
-        due = exceptions.join(texts, ["blob", "holder"], "holder").fillna({"due": usual}).where("due != 0")
+        due = join_sparse(texts, exceptions, ["blob", "holder"], "holder").fillna({"due": usual}).where("due != 0")
         scan_block = functools.partial(_scan_block, tuple(self.rules))
         edition = self.output.draft()
         scans = map_text_blocks(due.select("blob", "due", "text"), scan_block, LEDGER_SCHEMA, SCAN_BLOCK_BYTES)

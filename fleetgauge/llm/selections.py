@@ -2,13 +2,18 @@
 
 import itertools
 import math
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.bloom_filter import BloomFilter
 from fleetgauge.plans.lookups import Lookup
 
 LEVELS_PER_DOUBLING = 16
+FILTER_BITS_PER_KEY = 16
 
 
 def most_frequent(table: DataFrame, limit: int, frequency: str = "occurrences") -> DataFrame:
@@ -25,14 +30,47 @@ def most_frequent(table: DataFrame, limit: int, frequency: str = "occurrences")
 
 def with_key_in(table: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose `key` is in the one column of `keys`, which is broadcast if it proves small."""
-    return _join_keys(table, key, keys, "left_semi")
+    listed = Lookup.compute(keys.toDF("key").distinct())
+    possible, _ = _split(_keyed(table, key), listed, ["key"])
+    return possible.join(listed.hinted, "key", "left_semi").select("row.*")
 
 
 def without_key_in(table: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The other rows, those with a null key included."""
-    return _join_keys(table, key, keys, "left_anti")
+    listed = Lookup.compute(keys.toDF("key").distinct())
+    possible, ruled_out = _split(_keyed(table, key), listed, ["key"])
+    return possible.join(listed.hinted, "key", "left_anti").unionByName(ruled_out).select("row.*")
 
 
-def _join_keys(table: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    rows = table.select(F.struct("*").alias("row"), key.alias("key"))
-    return rows.join(Lookup.compute(keys.toDF("key").distinct()).hinted, "key", how).select("row.*")
+def join_sparse(rows: DataFrame, lookup: Lookup, on: Sequence[str], row_id: str) -> DataFrame:
+    """The left join of `Lookup.join`, for wide rows most of which have no partner and need not move."""
+    possible, ruled_out = _split(rows, lookup, on)
+    return lookup.join(possible, on, row_id).unionByName(ruled_out, allowMissingColumns=True)
+
+
+def _keyed(table: DataFrame, key: Column) -> DataFrame:
+    return table.select(F.struct("*").alias("row"), key.alias("key"))
+
+
+def _split(rows: DataFrame, lookup: Lookup, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows to join with the lookup, and those known to have no partner in it.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys goes instead. The rows that it rules out
+    then cost a second scan rather than a shuffle, so `rows` must be the same each time it is read.
+    """
+    if lookup.is_small:
+        return rows, rows.where(F.lit(False))
+    # Equal values of different types have different hashes.
+    key_hash = F.xxhash64(*(F.col(name).cast(lookup.table.schema[name].dataType) for name in on))
+    keys = BloomFilter.of(lookup.table.select(key_hash.alias("hash")), FILTER_BITS_PER_KEY)
+    shared = rows.sparkSession.sparkContext.broadcast(keys)
+
+    @F.arrow_udf("boolean")
+    def passes(hashes: pa.Array) -> pa.Array:
+        passed = np.zeros(len(hashes), bool)
+        passed[shared.value.passing(hashes.to_numpy().view(np.uint64))] = True
+        return pa.array(passed)
+
+    # Otherwise the optimiser would copy the test to the lookup's side, and compute the keys twice.
+    may_match = passes.asNondeterministic()(key_hash)
+    return rows.where(may_match), rows.where(~may_match)

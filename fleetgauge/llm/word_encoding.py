@@ -14,7 +14,8 @@ from fleetgauge.llm.texts import CharacterTable, bytes_of, cut_at
 
 # Larger blocks than usual, because the share of repeated words grows with the block.
 WORD_BLOCK_BYTES = 4 * 2**20
-CACHED_WORDS = 1_000_000
+# In scripts without spaces a word may be a whole paragraph, so a count alone would bound nothing.
+CACHED_WORDS, CACHED_BYTES = 1_000_000, 64 * 2**20
 WORDS_PER_CALL = 4096
 ID_LISTS = pa.list_(pa.uint32())
 
@@ -26,16 +27,19 @@ _TRIAL_TEXT = "It's 12.50,  isn't it?\n\n\tÀ bientôt : we'll see…\n"
 
 
 class WordCache:
-    """Remembers what `encode` gave for up to `capacity` words."""
+    """Remembers what `encode` gave for up to `capacity` words in `max_bytes`, besides those of the last call."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = CACHED_WORDS):
-        self._encode, self._capacity = encode, capacity
+    def __init__(
+        self, encode: Callable[[list[str]], pa.ListArray], capacity: int = CACHED_WORDS, max_bytes: int = CACHED_BYTES
+    ):
+        self._encode, self._capacity, self._max_bytes = encode, capacity, max_bytes
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
 
     def ids_of(self, distinct_words: pa.Array) -> pa.ListArray:
-        if len(self._words) > self._capacity:
+        while len(self._words) > self._capacity or self._words.nbytes + self._ids.nbytes > self._max_bytes:
             # Common words turn up early, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: self._capacity // 2], self._ids[: self._capacity // 2]
+            half = min(len(self._words), self._capacity) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         wanted_as = pc.index_in(self._words, distinct_words)
         places = np.full(len(distinct_words), -1)
         places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()

@@ -12,18 +12,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import find_sorted, offsets_of, row_hashes, run_sums, windows_of
 from fleetgauge.llm.selections import most_frequent
 from fleetgauge.llm.texts import CharacterTable, bytes_of, code_points
 from fleetgauge.plans.lookups import Lookup
-from fleetgauge.plans.staging import checkpointed
+from fleetgauge.plans.staging import checkpointed, small_table
 
 BREAK = ord(" ")
 # Below the lowest order, all characters are equally likely. Unicode has about this many letters.
 ALPHABET_SIZE = 2**17
+ARRAY_SCHEMA = "part string, lang string, length int, hashes array<long>, values array<double>"
 
 
 def _symbol_of(character: str) -> int:
@@ -101,6 +102,22 @@ class CharacterModels:
             backoffs[language, length] = HashedValues(contexts, 1 - np.bincount(context_no, rows["weight"]))
         return cls(order, languages, weights, backoffs)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, order: int) -> "CharacterModels":
+        parts = {"weights": {}, "backoffs": {}}
+        for row in spark.read.schema(ARRAY_SCHEMA).parquet(path).toArrow().to_pandas().itertuples():
+            parts[row.part][row.lang, row.length] = HashedValues(row.hashes.view(np.uint64), row.values)
+        return cls(order, tuple(sorted({language for language, _ in parts["weights"]})), **parts)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one Parquet row for each pair of sorted arrays, as in `ARRAY_SCHEMA`."""
+        rows = [
+            (part, language, length, hashes.view(np.int64), values)
+            for part, arrays in (("weights", self.weights), ("backoffs", self.backoffs))
+            for (language, length), (hashes, values) in arrays.items()
+        ]
+        small_table(spark, rows, ARRAY_SCHEMA).write.parquet(path)
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each language and n-gram, the probability of its last character after the others."""
         probabilities = np.full((len(self.languages), len(grams)), 1 / ALPHABET_SIZE)

@@ -11,14 +11,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import list_array
 from fleetgauge.llm.kneser_ney import CharacterModels, Grams
+from fleetgauge.llm.output_folders import finished_output, new_folder
 from fleetgauge.llm.texts import block_slices, blockwise_udf, on_all_cores, whole_text
 from fleetgauge.plans.concurrency import run_together
 from fleetgauge.plans.staging import checkpointed
+from fleetgauge.sources.outputs import Edition
 
 UNDETERMINED = "und"
 CALIBRATION_FOLDS = 10
@@ -67,6 +69,19 @@ class LanguageIdentifier:
 
         return cls(*run_together(documents.sparkSession, lambda: estimate(counts), calibrate))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        """The identifier that `save` wrote to `folder`. It predicts exactly as it did before."""
+        output = finished_output(spark, folder)
+        return cls(CharacterModels.load(spark, output / "arrays", output.facts["order"]), output.facts["limits"])
+
+    def save(self, spark: SparkSession, folder: str) -> Edition:
+        """Write the models and their limits to the new `folder`, for use on corpora that have no labels."""
+        new_folder(spark, folder)
+        output = Edition(spark, folder)
+        self.models.save(spark, output / "arrays")
+        return output.publish(order=self.models.order, limits=self.limits)
+
     def identify(self, documents: DataFrame, text_column: str = "text", output_column: str = "language") -> DataFrame:
         """The documents with `output_column`, a struct as in `PREDICTION_TYPE`, replacing a column of that name.
 

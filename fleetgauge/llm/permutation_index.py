@@ -13,12 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import flat, offsets_of, ranges
-from fleetgauge.plans.staging import partitioned_for_work, scratch_folder, stored
+from fleetgauge.llm.output_folders import finished_output, new_folder
+from fleetgauge.plans.staging import partitioned_for_work, scratch_folder, small_table, stored
+from fleetgauge.sources.outputs import Edition
 
+PIVOT_SCHEMA = "pivot_no int, direction array<double>"
 SEGMENT_SCHEMA = (
     "segment long, vec_ids array<long>, vectors array<double>, "
     "list_offsets array<long>, listed_rows array<int>, listed_positions array<short>"
@@ -52,11 +55,13 @@ class PermutationIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> "PermutationIndex":
-        """Index every vector and store the segments in the new `folder`, by default in the shared one.
+        """Index every vector and save the index in the new `folder`, by default in the shared one.
 
         The pivots are the directions of at most `pivots` distinct vectors, drawn by hash. Only they are collected.
         """
         spark = embeddings.sparkSession
+        output = Edition(spark, folder or scratch_folder(spark, "vector-index"))
+        new_folder(spark, output.path)
         vectors = _usable(embeddings, id_column, vector_column)
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         length, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -72,8 +77,19 @@ class PermutationIndex:
 
         n_segments = rows // segment_rows + 1
         dealt = partitioned_for_work(vectors.withColumn("segment", _dealt("id", n_segments)), "segment")
-        segments = dealt.groupBy("segment").applyInArrow(index_segment, SEGMENT_SCHEMA)
-        return cls(directions, depth, stored(segments, folder or scratch_folder(spark, "vector-index")), n_segments)
+        segments = stored(dealt.groupBy("segment").applyInArrow(index_segment, SEGMENT_SCHEMA), output / "segments")
+        small_table(spark, enumerate(directions), PIVOT_SCHEMA).write.parquet(output / "pivots")
+        output.publish(dimensions=length, depth=depth, segments=n_segments)
+        return cls(directions, depth, segments, n_segments)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PermutationIndex":
+        """The index that `build` saved in `folder`. One whose job did not finish is refused."""
+        output = finished_output(spark, folder)
+        pivots = spark.read.schema(PIVOT_SCHEMA).parquet(output / "pivots").toArrow().sort_by("pivot_no")
+        segments = spark.read.schema(SEGMENT_SCHEMA).parquet(output / "segments")
+        directions = _matrix(pivots["direction"], output.facts["dimensions"])
+        return cls(directions, output.facts["depth"], segments, output.facts["segments"])
 
     def search(
         self,
@@ -143,8 +159,14 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     return flat(vectors).reshape(-1, length)
 
 
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean lengths. Scaling first keeps the squares of tiny and huge components within range."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
 def _directions(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / _norms(vectors)[:, None]
 
 
 def _nearest_pivots(pivots: np.ndarray, depth: int, vectors: np.ndarray) -> np.ndarray:
@@ -196,7 +218,7 @@ def _footrule_shortlists(
 ) -> Iterator[np.ndarray]:
     """For each query, the segment's rows that are worth comparing exactly."""
     offsets, rows, positions = (flat(segment[name]) for name in ("list_offsets", "listed_rows", "listed_positions"))
-    norms, cut = np.linalg.norm(vectors, axis=1), min(reranked, len(vectors)) - 1
+    norms, cut = _norms(vectors), min(reranked, len(vectors)) - 1
     mean_cosines = _directions(_matrix(queries["vector"], vectors.shape[1])) @ _directions(vectors).mean(axis=0)
     for pivots, mean_cosine in zip(flat(queries["pivots"]).reshape(len(queries), -1), mean_cosines):
         depth, lengths = len(pivots), offsets[pivots + 1] - offsets[pivots]

@@ -98,3 +98,10 @@ def test_ties_go_to_the_first_name_and_nothing_is_learned_from_an_empty_table(sp
     assert ignorant.identify(documents(spark, [])).collect() == []
     verdicts = [(row["lang_pred"], row["rejected"]) for row in ignorant.predict(pa.array(["word", "1"])).to_pylist()]
     assert verdicts == [("und", False), ("und", True)]
+
+
+def test_a_loaded_identifier_predicts_and_rejects_as_the_saved_one_did(spark, identifier, small_dir, folder):
+    texts = pa.array([*(row["text"] for row in sample_rows(small_dir)), "", "совсем другой язык " * 20])
+    identifier.save(spark, folder)
+    loaded = LanguageIdentifier.load(spark, folder)
+    assert loaded.limits == identifier.limits and loaded.predict(texts) == identifier.predict(texts)

@@ -64,3 +64,19 @@ def test_either_table_may_be_empty(spark):
     assert PermutationIndex.build(nothing).search(one).collect() == []
     index = PermutationIndex.build(one)
     assert index.search(nothing).collect() == index.search(one).collect() == []
+
+
+def test_a_tiny_vector_hides_no_other_of_its_segment(spark):
+    vectors = {0: np.array([1.0, 0.0]), 1: np.array([1e-200, 1e-200]), 2: np.array([2.0, 1.0])}
+    table = small_table(spark, vectors.items(), EMBEDDING_SCHEMA)
+    found = PermutationIndex.build(table).search(table).collect()
+    assert {(row.query_id, row.vec_id): row.score for row in found} == brute_force(vectors, [0, 1, 2], 20)
+
+
+def test_a_loaded_index_finds_what_the_built_one_does_and_is_not_overwritten(spark, folder):
+    table = small_table(spark, enumerate(np.random.default_rng(1).normal(size=(300, 8))), EMBEDDING_SCHEMA)
+    indexes = PermutationIndex.build(table, folder, segment_rows=128), PermutationIndex.load(spark, folder)
+    built, loaded = (sorted(index.search(table, neighbours=3, reranked=5).collect()) for index in indexes)
+    assert len(built) == 900 and loaded == built
+    with pytest.raises(FileExistsError):
+        PermutationIndex.build(table, folder)

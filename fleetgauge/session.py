@@ -11,6 +11,12 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several JVM calls per operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Boosting sends thousands of tiny broadcasts, and each allocates a whole block.
+    "spark.broadcast.blockSize": "512k",
+    # Batch jobs need throughput, not short pauses. This reaches only a JVM that Python starts, not spark-submit's.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12"
+    ),
 }
 
 

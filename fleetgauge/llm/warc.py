@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge.llm.output_folders import new_folder
+from fleetgauge.llm.selections import join_sparse
 from fleetgauge.llm.task_files import partition_file_name, reading, writing
 from fleetgauge.llm.texts import on_all_cores, text_blocks, whole_text
 from fleetgauge.llm.warc_records import DamagedArchiveError, Record, compressed_record, labelled_digest, read_records
@@ -71,7 +72,7 @@ def write_warc(
                 records += len(block)
         yield pa.record_batch({"records": [records]})
 
-    marked = responses.join(rows, ["content"], "page_id").drop("content")
+    marked = join_sparse(rows, responses, ["content"], "page_id").drop("content")
     files, records = marked.mapInArrow(write_partition, "records long").agg(F.count("*"), F.sum("records")).first()
     return Edition(pages.sparkSession, folder).publish(files=files, records=records or 0)
 

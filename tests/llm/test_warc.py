@@ -12,6 +12,7 @@ from pyspark.errors import PythonException
 from fleetgauge.llm import queries, queries_sql
 from fleetgauge.llm.warc import full_payload_bytes, page_id_of, read_warc, write_warc
 from fleetgauge.llm.warc_records import compressed_record, read_records
+from fleetgauge.plans import lookups
 from fleetgauge.plans.staging import small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import run_sql
@@ -99,3 +100,11 @@ def test_damage_fails_the_job_unless_it_is_to_be_reported(spark, tmp_path):
 def test_an_empty_table_gives_an_empty_archive(spark, folder):
     assert write_warc(small_table(spark, [], PAGE_SCHEMA), folder).facts == {"files": 0, "records": 0}
     assert read_warc(spark, folder).collect() == []
+
+
+def test_revisits_are_found_when_their_digests_cannot_be_broadcast(spark, folder, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    rows = [(number, None, html) for number, html in enumerate(["twice", "once", "twice", None])]
+    write_warc(small_table(spark, rows, PAGE_SCHEMA), folder, min_revisit_bytes=1)
+    records = read_warc(spark, folder).select(page_id_of("record_id"), page_id_of("refers_to"))
+    assert sorted(records.collect()) == [(0, 2), (1, None), (2, None), (3, None)]

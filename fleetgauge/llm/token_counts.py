@@ -26,24 +26,31 @@ def count_tokens(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per id, the `n_bytes` of its whole text in UTF-8 and its `n_tokens` under a byte-level BPE.
+    """Per row: the id, the `n_bytes` of its whole text in UTF-8 and its `n_tokens` under a byte-level BPE.
 
     The piece counts of at most `common_pre_tokens` frequent pre-tokens are broadcast, so a task sums those on
     the spot. Only the rare ones are shuffled to meet their counts, and a rare key cannot be a hot one.
 
-    A null or empty text has no bytes and no tokens. Rows that share an id, or have none, are added up under it.
-    Other columns are ignored, and an empty table gives no rows.
+    A null or empty text has no bytes and no tokens. Rows that share an id, or have none, are counted apart, so
+    repeated rows give repeated results. Other columns are ignored, and an empty table gives no rows.
     """
     texts = on_all_cores(ids_and_texts(documents, id_column, text_column))
     pieces = stored(_piece_counts(texts, tokenizer_path), scratch_folder(documents.sparkSession, "piece-counts"))
-    frequencies = _frequencies(texts, tokenizer_path, most_frequent(pieces, common_pre_tokens))
+    # Only repeats within one partition are summed together, so however often a row occurs, no task gets them all.
+    tagged = texts.withColumn("tag", F.xxhash64(F.spark_partition_id(), "id", "text"))
+    frequencies = _frequencies(tagged, tokenizer_path, most_frequent(pieces, common_pre_tokens))
 
-    # The rows without a key are dealt out by their ids, or they would all meet in one task.
-    spread_key = F.coalesce("key", F.col("id").cast("string"))
+    # The rows without a key are dealt out by their tags, or they would all meet in one task.
+    spread_key = F.coalesce("key", F.col("tag").cast("string"))
     joined = frequencies.join(pieces.selectExpr("key AS counted", "pieces"), spread_key == F.col("counted"), "left")
     tokens = F.col("times") * F.when(F.col("key").isNull(), 1).otherwise(F.col("pieces"))
-    by_document = joined.groupBy(F.col("id").alias(id_column))
-    return by_document.agg(F.sum("bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+    totals = joined.groupBy("id", "tag").agg(
+        F.count_if(F.isnull("key")).cast("int").alias("repeats"),
+        F.max("bytes").alias("n_bytes"),
+        F.sum(tokens).alias("tokens"),
+    )
+    rows = totals.withColumn("id", F.explode(F.array_repeat("id", "repeats")))
+    return rows.select(F.col("id").alias(id_column), "n_bytes", F.expr("tokens DIV repeats").alias("n_tokens"))
 
 
 def _keys(pre_tokens: pa.Array) -> pa.Array:
@@ -65,7 +72,7 @@ def _piece_counts(texts: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _frequencies(texts: DataFrame, tokenizer_path: str, common: DataFrame) -> DataFrame:
-    """How many `times` each text has each `key` that is not `common`.
+    """How many `times` each text, known by `id` and `tag`, has each `key` that is not `common`.
 
     A further row without a key has the text's `bytes`, and as `times` the pieces of all its common pre-tokens.
     """
@@ -79,11 +86,14 @@ def _frequencies(texts: DataFrame, tokenizer_path: str, common: DataFrame) -> Da
 
         is_rare = pieces == 0
         pairs, times = np.unique(owners_of(np.diff(offsets))[is_rare] << 32 | numbers[is_rare], return_counts=True)
+        rows = np.concatenate([np.arange(len(block)), pairs >> 32])
         return [
-            pa.concat_arrays([block["id"], block["id"].take(pairs >> 32)]),
+            block["id"].take(rows),
+            block["tag"].take(rows),
             pa.concat_arrays([pa.nulls(len(block), keys.type), keys.take(pairs & 0xFFFFFFFF)]),
             np.concatenate([run_sums(pieces, offsets, np.int64), times]),
             np.pad(pc.binary_length(block["text"]).to_numpy(), (0, len(pairs))),
         ]
 
-    return map_text_blocks(texts, count_block, "id long, key string, times long, bytes long", WORD_BLOCK_BYTES)
+    schema = "id long, tag long, key string, times long, bytes long"
+    return map_text_blocks(texts, count_block, schema, WORD_BLOCK_BYTES)

@@ -1,5 +1,6 @@
 import hashlib
 import sys
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -117,15 +118,13 @@ def test_the_counting_query_matches_the_library(spark, small_dir):
 
 @pytest.mark.parametrize("common_pre_tokens", [0, 4])
 def test_counts_of_odd_rows_do_not_depend_on_what_is_broadcast(spark, many_partitions, common_pre_tokens):
-    rows = [*enumerate(ODD_TEXTS), (50, "50"), (60, "twice over"), (60, "twice over"), (None, "no id")]
-    expected = {}
-    for doc_id, text in rows:
-        n_bytes, n_tokens = expected.get(doc_id, (0, 0))
-        expected[doc_id] = n_bytes + len((text or "").encode()), n_tokens + len(library_ids(BYTE_BPE, text))
+    rows = [*enumerate(ODD_TEXTS), (50, "50"), (50, "same id"), (None, "no id"), (None, "nor has this one")]
+    rows += [(60, "over and over"), (None, None)] * 7
+    expected = [(doc_id, len((text or "").encode()), len(library_ids(BYTE_BPE, text))) for doc_id, text in rows]
     ids, texts = zip(*rows)
     table = with_clashing_columns(documents(spark, texts, ids))
     counts = count_tokens(table, tokenizer_file(BYTE_BPE), common_pre_tokens)
-    assert {doc_id: tuple(sizes) for doc_id, *sizes in counts.collect()} == expected
+    assert Counter(map(tuple, counts.collect())) == Counter(expected)
 
 
 def test_an_empty_table_has_no_counts(spark):

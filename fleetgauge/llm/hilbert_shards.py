@@ -31,8 +31,8 @@ def write_shards(
     and cuts are exact and come from those columns alone, so whole rows are shuffled once. The id orders the
     rows within a cell, so a crowded cell spans shards, and a large shard is written by several tasks.
 
-    Nulls sort first. Repeated rows are all kept; rows equal in both cell and id stay in one shard, which is the
-    only way for counts to differ by more. Columns named as in `ADDED_COLUMNS` are replaced, and all others are
+    Nulls sort first. Repeated rows are all kept. Rows equal in both cell and id are written by one task, in any
+    order, and a cut may fall between them. Columns named as in `ADDED_COLUMNS` are replaced, and all others are
     stored unchanged. An empty table gives no shards.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 63:
@@ -44,12 +44,11 @@ def write_shards(
     def on_curve(*kept: Column) -> DataFrame:
         return with_curve_index(table, cells, bits, F.col(id_column).alias("id"), *kept)
 
-    shard = _shard_of(on_curve(), shards, rows)
     content = F.struct(*(table[f"`{name}`"] for name in table.drop(*ADDED_COLUMNS).columns)).alias("content")
     sharded = (
         on_curve(content)
         .repartitionByRange("curve_index", "id")
-        .withColumn("shard", shard)
+        .transform(_with_shard, _cuts(on_curve(), shards, rows))
         .sortWithinPartitions("shard", "curve_index", "id")
         .select("content.*", "curve_index", "shard")
     )
@@ -133,15 +132,28 @@ def _cell_of(table: DataFrame, dimension: str, bits: int, rows: int) -> Column:
     return _step_at(F.col(dimension), [(step, F.lit(value)) for step, value in sorted(steps.collect())])
 
 
-def _shard_of(places: DataFrame, shards: int, rows: int) -> Column:
-    """The shard of a row's `curve_index` and `id`, found among the first places of all shards."""
-    place = F.struct("curve_index", "id")
+def _cuts(places: DataFrame, shards: int, rows: int) -> DataFrame:
+    """Per `shard`, its `first` row: the `curve_index`, the `id`, and which `copy` it is of the rows equal in both."""
     numbered = with_row_number(places, "number", ["curve_index", "id"])
-    shard = F.expr(f"(number - 1) * {shards} div {max(rows, 1)}")
-    firsts = numbered.where((F.col("number") - 1) * shards % max(rows, 1) < shards).select(shard, place)
-    place_type = firsts.schema[1].dataType
-    steps = [(shard, F.struct(*map(F.lit, first)).try_cast(place_type)) for shard, first in sorted(firsts.collect())]
-    return _step_at(place, steps)
+    numbered = numbered.select(F.struct("curve_index", "id").alias("place"), (F.col("number") - 1).alias("before"))
+    firsts = numbered.where(F.col("before") * shards % max(rows, 1) < shards).selectExpr(
+        "place", "before AS cut", f"before * {shards} DIV {max(rows, 1)} AS shard"
+    )
+    # There is at most one first row per shard.
+    tied = numbered.join(F.broadcast(firsts), "place").where("before <= cut")
+    copies = tied.groupBy("shard", "place").agg(F.count("*").alias("copy"))
+    return copies.select("shard", F.struct("place.curve_index", "place.id", "copy").alias("first"))
+
+
+def _with_shard(ranged: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add the `shard` to rows that are partitioned by `curve_index` and `id`, without moving them."""
+    firsts, place_type = sorted(cuts.collect()), cuts.schema["first"].dataType
+    steps = [(shard, F.struct(*map(F.lit, first)).try_cast(place_type)) for shard, first in firsts]
+    # Numbering tied rows takes a sort, which is spared unless a cut parts some.
+    parts_ties = any(first["copy"] > 1 for _, first in firsts)
+    copy = F.row_number().over(Window.partitionBy("curve_index", "id").orderBy("id")) if parts_ties else F.lit(1)
+    numbered = ranged.withColumn("copy", copy.cast("long"))
+    return numbered.withColumn("shard", _step_at(F.struct("curve_index", "id", "copy"), steps))
 
 
 def _step_at(value: Column, steps: Sequence[tuple[int, Column]]) -> Column:

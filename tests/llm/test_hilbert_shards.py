@@ -63,7 +63,20 @@ def test_odd_rows_and_other_columns_are_stored_unchanged(spark, folder):
     kept = table.drop(*ADDED_COLUMNS)
     assert stored.columns == [*kept.columns, *ADDED_COLUMNS]
     assert Counter(stored.drop(*ADDED_COLUMNS).collect()) == Counter(kept.collect())
-    assert sorted(row.slot for row in stored.where("doc_id = 4").collect()) == [0, 1]
+    assert {row.slot for row in stored.select("slot").collect()} == {0}
+
+
+def test_repeated_and_missing_ids_leave_the_shards_even(spark, folder, many_partitions):
+    points = spark.range(1003).selectExpr(
+        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS doc_id", "if(id % 3 = 0, id % 10, 5) AS x", "id AS copy"
+    )
+    write_shards(points, folder, 12, ["x"])
+    rows = sorted(read_shards(spark, folder).collect(), key=lambda row: (row.shard, row.slot))
+    sizes = Counter(row.shard for row in rows)
+    assert sorted(row.copy for row in rows) == list(range(1003)) and set(sizes.values()) == {83, 84}
+    assert [row.slot for row in rows] == [slot for shard in range(12) for slot in range(sizes[shard])]
+    places = [(row.curve_index, -1 if row.doc_id is None else row.doc_id) for row in rows]
+    assert places == sorted(places)
 
 
 def test_an_empty_table_has_no_shards(spark, folder):

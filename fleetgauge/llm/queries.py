@@ -66,8 +66,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, by models that never saw the third of them that is marked `held_out`."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    """The language of every document, by models that never saw the third of them that is marked `held_out`.
+
+    That third is chosen by id, so a document without one is never held out.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     identifier = LanguageIdentifier.fit(documents.where("not held_out"))
     return identifier.identify(documents.drop("lang")).select("doc_id", "held_out", "language.*")

@@ -105,3 +105,10 @@ def test_a_loaded_identifier_predicts_and_rejects_as_the_saved_one_did(spark, id
     identifier.save(spark, folder)
     loaded = LanguageIdentifier.load(spark, folder)
     assert loaded.limits == identifier.limits and loaded.predict(texts) == identifier.predict(texts)
+
+
+def test_documents_without_an_id_are_learned_from_and_not_held_out(spark, tmp_path):
+    texts = documents(spark, ["the only language here"] * 3, [None] * 3)
+    texts.fillna({"lang": "en"}).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.identify_languages(spark, str(tmp_path)).collect()
+    assert [(row.doc_id, row.held_out, row.lang_pred) for row in rows] == [(None, False, "en")] * 3

@@ -2,7 +2,8 @@
 
 Windows of both sides' templates are hash-joined. The windows that put an item at the same place in a document
 form an alignment, and its slots must be filled consistently: whatever stands for the item's "Mia" or "12" once
-must do so throughout, and two names must not become one.
+must do so throughout, and two names must not become one. It must also hold some of the item's literal words,
+since slots alone fit any table of figures.
 """
 
 import functools
@@ -20,8 +21,10 @@ from fleetgauge.llm.templates import LITERAL, NAME, Template
 from fleetgauge.llm.texts import ids_and_texts, map_text_blocks, on_all_cores
 from fleetgauge.plans.lookups import Lookup
 
-WINDOW_SCHEMA = "id long, n_words int, position int, hash long, words array<long>, slots array<tinyint>"
+WINDOW_SCHEMA = "id long, n_words int, n_literals int, position int, hash long, words array<long>, slots array<tinyint>"
 FILTER_BITS_PER_WINDOW = 256
+# So many literal words tell a rewrite from figures that happen to follow "of the". An item with fewer needs them all.
+ENOUGH_LITERALS = 3
 
 
 def find_leaks(
@@ -39,7 +42,8 @@ def find_leaks(
     An item has leaked if runs of at least `window` words match `min_words` of its words or `min_share` of them.
     An item shorter than the window must match whole, and one under `min_item_words` is too common a phrase to
     look for. The columns are the id, `item_id`, `matched_words`, `item_words` and `changed_slots`, the number of
-    names, numbers and units that were replaced.
+    names, numbers and units that were replaced. An item of nothing but these has no wording to know a rewrite by,
+    and is found only where it is copied.
 
     Null and empty texts match nothing, on either side. Rows that share an id, or have none, are reported together,
     so repeated rows change nothing. Other columns are ignored. Either table may be empty.
@@ -79,8 +83,9 @@ def _alignments(matches: DataFrame) -> DataFrame:
     """Per document, item and shift between them: the item's `matched` positions and its `changed` slots."""
     positions = F.sequence("position", F.col("position") + F.size("words") - 1)
     pairs = F.arrays_zip(F.col("slots").alias("slot"), F.col("words").alias("asked"), F.col("doc_words").alias("found"))
-    aligned = matches.groupBy("doc", "id", "n_words", F.col("doc_position") - F.col("position")).agg(
+    aligned = matches.groupBy("doc", "id", "n_words", "n_literals", F.col("doc_position") - F.col("position")).agg(
         _union(positions).alias("positions"),
+        _union(F.filter(positions, lambda _, place: F.get("slots", place) == LITERAL)).alias("literals"),
         _union(F.when(F.col("words") == F.col("doc_words"), positions)).alias("verbatim"),
         _union(F.filter(pairs, lambda pair: pair.slot != LITERAL)).alias("bindings"),
     )
@@ -88,12 +93,14 @@ def _alignments(matches: DataFrame) -> DataFrame:
     names = F.filter(bindings, lambda pair: pair.slot == NAME)
     slots = F.transform(bindings, lambda pair: F.struct(pair.slot, pair.asked))
     is_consistent = (F.array_distinct(slots) == slots) & (F.array_distinct(names.found) == names.found)
+    shares_wording = F.size("literals") >= F.least(F.greatest("n_literals", F.lit(1)), F.lit(ENOUGH_LITERALS))
+    is_rewrite = is_consistent & shares_wording
     return aligned.select(
         "doc",
         "id",
         "n_words",
-        F.when(is_consistent, F.col("positions")).otherwise(F.col("verbatim")).alias("matched"),
-        F.when(is_consistent, F.filter(bindings, lambda pair: pair.asked != pair.found).asked).alias("changed"),
+        F.when(is_rewrite, F.col("positions")).otherwise(F.col("verbatim")).alias("matched"),
+        F.when(is_rewrite, F.filter(bindings, lambda pair: pair.asked != pair.found).asked).alias("changed"),
     )
 
 
@@ -122,6 +129,7 @@ def _block_windows(widths: Sequence[int], select: Callable, block: pa.RecordBatc
     return [
         block["id"].take(rows),
         np.diff(template.offsets)[rows],
+        np.diff(offsets_of(template.slots == LITERAL)[template.offsets])[rows],
         starts - template.offsets[rows],
         hashes,
         list_array(template.words[covered].view(np.int64), offsets),

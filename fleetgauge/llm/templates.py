@@ -81,12 +81,11 @@ class Template(NamedTuple):
         """The starts and hashes of windows of `width` words. The caller drops those that span two texts.
 
         Every window is hashed as it is written, which finds copies in any case. One with slots is also hashed
-        with placeholders in them, unless they are most of it, as in a table of figures or a headline.
+        with placeholders in them, however many they are.
         """
         written = row_hashes(windows_of(self.words, width))
         general = row_hashes(windows_of(np.where(self.slots, self.slots, self.words), width))
-        n_slots = sum(windows_of((self.slots != LITERAL).astype(np.uint8), width).T)
-        with_slots = np.flatnonzero((n_slots > 0) & (n_slots <= width // 2))
+        with_slots = np.flatnonzero(general != written)
         return np.concatenate([np.arange(len(written)), with_slots]), np.concatenate([written, general[with_slots]])
 
 

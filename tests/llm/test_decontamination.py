@@ -54,6 +54,22 @@ def test_copies_and_consistent_rewrites_leak_and_lookalikes_do_not(spark, monkey
     ]
 
 
+def test_rewrites_of_items_that_are_mostly_slots_leak_and_tables_of_figures_do_not(spark):
+    race = "If {} ran {} km in {} minutes and {} ran {} km in {} minutes, who was faster?"
+    figures, others = (" ".join(map(str, range(start, start + 30))) for start in (1, 51))
+    items = [race.format("Mia", 5, 20, "Tom", 3, 15), f"What is the mean of {figures}?", "What is 2+4+6+8?", figures]
+    texts = [
+        race.format("Omar", 8, 40, "Lena", 6, 25),
+        f"What is the mean of {others}?",
+        "What is 3+5+7+9?",
+        race.format("Omar", 8, 40, "Omar", 6, 25),
+        others,
+        f"a table of {others}",
+    ]
+    leaks = find_leaks(documents(spark, texts), small_table(spark, list(enumerate(items)), ITEM_SCHEMA))
+    assert sorted(leaks.collect()) == [(0, 0, 19, 19, 6), (1, 1, 35, 35, 30), (2, 2, 6, 6, 4)]
+
+
 def test_the_query_finds_the_documents_that_hold_an_item_and_no_others(spark, medium_dir):
     def plain(text: str) -> str:
         return f" {' '.join(re.findall(r'[^\W_]+', text.casefold()))} "

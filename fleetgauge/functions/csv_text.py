@@ -28,9 +28,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether every quote of a line opens a field, closes one or is doubled within one."""
+    return line.rlike(_LINE)
+
+
 def _written_fields(line: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), fields)
 
 
 def split_fields(line: Column) -> Column:

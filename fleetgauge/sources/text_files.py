@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from fleetgauge.functions.csv_text import is_well_quoted
 from fleetgauge.plans.lookups import Lookup
 from fleetgauge.plans.numbering import POSITION, SHIFT, SLICE, slice_shifts, with_row_number
 from fleetgauge.plans.staging import checkpointed, small_table
 from fleetgauge.sources.folders import Folder
 
-# A quote that stays open for longer is taken for a mistake. Its lines stay apart, and fail as malformed.
-MAX_RECORD_LINES = 10_000
+# The line numbers of a span are listed so many at a time, so that a span of any length needs no large array.
+_LINES_PER_STEP = 2**16
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
@@ -40,7 +41,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The CSV records under `path`, headers included: `file_path`, the `line_no` they start on, and `line_text`.
 
     In a file, the lines with an odd number of quotes open and close a record of several lines by turns. Only the
-    lines of such records are brought together; all others stay where they were read.
+    lines of such records are brought together, however many they are; all others stay where they were read. So do
+    the lines between stray quotes, which would not make a well-quoted record.
     """
     placed, slices = place_lines(read_lines(spark.read.option("lineSep", "\n"), path))
     lines = number_lines(placed, Lookup.compute(slices.drop("header_line")))
@@ -49,10 +51,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     turns = with_row_number(uneven, "turn", ["line_no"], within=["file_path"])
     pairs = turns.groupBy("file_path", F.expr("(turn + 1) DIV 2"))
     spans = pairs.agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-    members = spans.where(F.col("last_line") - F.col("first_line") < MAX_RECORD_LINES).select(
-        "file_path", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no")
-    )
-    members = Lookup.compute(members).hinted
+    members = Lookup.compute(_record_members(lines, spans)).hinted
 
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
     parts = lines.join(members, ["file_path", "line_no"])
@@ -62,6 +61,21 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
 
 
+def _record_members(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """`file_path`, `first_line` and each `line_no` of the spans that are well quoted, judged without gathering them."""
+    first, last, line_no = F.col("first_line"), F.col("last_line"), F.col("line_no")
+    steps = spans.withColumn("step", F.explode(F.sequence(first, last, F.lit(_LINES_PER_STEP))))
+    numbers = F.sequence("step", F.least(F.col("step") + _LINES_PER_STEP - 1, last))
+    members = Lookup.compute(steps.select(*spans.columns, F.explode(numbers).alias("line_no")))
+
+    # A record's line breaks lie within quotes, so each line must be well quoted once they are closed around it.
+    opening = F.when(line_no > first, '"').otherwise("")
+    closed = F.when(line_no < last, F.concat("line_text", F.lit('"'))).otherwise(F.rtrim("line_text", F.lit("\r")))
+    faulty = lines.join(members.hinted, ["file_path", "line_no"]).where(~is_well_quoted(F.concat(opening, closed)))
+    span = ["file_path", "first_line"]
+    return members.table.join(faulty.select(*span).distinct(), span, "left_anti").select(*span, "line_no")
+
+
 def write_records(table: DataFrame, record: Column, header: str, path: str) -> None:
     """Write the `record` text of each row to CSV files in the new folder `path`, each starting with `header`."""
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0

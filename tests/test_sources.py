@@ -128,6 +128,22 @@ def test_a_long_upload_is_laid_out_in_pieces_that_load_like_the_whole(spark, odd
     assert_same_rows(from_files.select(*columns), parse_uploads(uploads, lines).select(*columns))
 
 
+def test_a_value_of_very_many_lines_is_read_back_whole(spark, folder):
+    notes = ["before", 'a "note",\r\n\n' * 35_000, "after"]
+    write_entry_csv(entries(spark, *(entry(n, department=note) for n, note in enumerate(notes))), folder)
+    assert [row.department for row in read_entry_csv(spark, folder).orderBy("entry_id").collect()] == notes
+
+
+def test_the_entries_between_two_stray_quotes_are_kept(spark, tmp_path):
+    # The broken quoting is made up for the test.
+    near = ['5" pipe', "kept", '3" pipe']
+    far = ['"open', *['"kept"'] * 10_001, 'pipe 3"']
+    path = tmp_path / "fuel.csv"
+    path.write_text("\n".join([HEADER, *(csv_line(department=text) for text in near + far)]))
+    loaded = read_entry_csv(spark, str(path), skip_bad_lines=True)
+    assert loaded.groupBy("department").count().collect() == [("kept", 10_002)]
+
+
 def test_a_csv_file_read_by_many_tasks_keeps_its_header_and_order(spark, tmp_path):
     path = tmp_path / "fuel.csv"
     path.write_text("\r\n".join(["\ufeff" + HEADER, *(csv_line(km=str(number)) for number in range(1, 1001))]))

@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property
 
 
@@ -10,6 +10,7 @@ from functools import cached_property
 class Rule:
     """The secrets of one `kind`: `group` of each leftmost, non-overlapping match, if it has `min_length`.
 
+    With a `measured_group`, it is that group which must have the length.
     The pattern must mean the same to RE2, which picks out the texts worth a look, and to Python's `re`.
     """
 
@@ -17,16 +18,19 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    measured_group: int | None = None
 
     @cached_property
     def version(self) -> str:
         """Changes with anything that can change the rule's findings."""
-        return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
+        given = tuple(value for value in astuple(self) if value is not None)
+        return f"{self.kind}@{hashlib.sha256(repr(given).encode()).hexdigest()[:12]}"
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The start and the exclusive end of each secret, in code points."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in found if end - start >= self.min_length]
+        measured = self.group if self.measured_group is None else self.measured_group
+        matches = re.finditer(self.pattern, text, re.ASCII)
+        return [each.span(self.group) for each in matches if len(each[measured] or "") >= self.min_length]
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
@@ -43,3 +47,7 @@ SHAPED_RULES = (
     Rule("url_password", r"://[^\s:/@]+:([^\s/@]+)@", 1, 6),
 )
 DEFAULT_RULES = BASE_RULES + SHAPED_RULES
+# Masking hides only the value of an assignment. A report points at all of it, from the name on.
+REPORT_RULES = tuple(
+    replace(rule, group=0, measured_group=rule.group) if rule.kind == "assign" else rule for rule in DEFAULT_RULES
+)

@@ -1,3 +1,3 @@
 """Fuel analytics for vehicle fleets on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -5,7 +5,7 @@ import dataclasses
 from pyspark.sql import DataFrame
 
 from fleetgauge.models.category_codes import CategoryCodes
-from fleetgauge.models.consumption import FULL, BoostingSettings, ConsumptionModel, holdout_metrics, saved_importances
+from fleetgauge.models.consumption import FULL, BoostingSettings, ConsumptionModel, holdout_metrics
 from fleetgauge.plans.concurrency import run_together
 from fleetgauge.plans.staging import stored
 from fleetgauge.sources.outputs import Edition, Output
@@ -33,21 +33,17 @@ def train_consumption(
     spark, model = entries.sparkSession, ConsumptionModel.fit(entries, settings)
     draft = Output(spark, folder, OUTPUT).draft()
 
-    def save() -> dict[str, float]:
-        model.save(draft / "model")
-        return saved_importances(spark, draft / "model", settings.learning_rate)
-
     def predict() -> DataFrame:
         columns = ("entry_id", "vehicle_type", "is_test", "actual_liters", "predicted_liters")
         return stored(model.check(entries).select(*columns), draft / "predictions")
 
-    importances, checked = run_together(spark, save, predict)
+    _, checked = run_together(spark, lambda: model.save(draft / "model"), predict)
     overall = holdout_metrics(checked).where("vehicle_type IS NULL").drop("vehicle_type").first()
     draft.publish(
         input_rows=overall.usable_rows,
         settings=dataclasses.asdict(settings),
         held_out=overall.asDict(),
-        importances=importances,
+        importances=model.importances(),
     )
     return model, checked
 

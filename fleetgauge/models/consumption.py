@@ -4,19 +4,19 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.dates import calendar_parts
 from fleetgauge.functions.draws import DEFAULT_SEED, Draws
 from fleetgauge.functions.numeric import mean
+from fleetgauge.models.boosting import BoostedTrees, BoostingSettings
 from fleetgauge.models.category_codes import CODE_COLUMNS, CategoryCodes
 from fleetgauge.operators.metrics import regression_errors
 from fleetgauge.operators.selection import all_present
-from fleetgauge.plans.staging import checkpointed, small_table, spread
+from fleetgauge.plans.staging import small_table, spread
 from fleetgauge.schema import CATEGORIES, DISTANCE, LITERS, MAINTENANCE, MILEAGE, PRICE, InputError, require_columns
+from fleetgauge.sources.folders import Folder
 
 # The model's inputs, in order. Fuel cost is left out because it gives the litres away.
 FEATURES = (
@@ -38,40 +38,12 @@ INPUT_COLUMNS = tuple(CODE_COLUMNS.get(feature, feature) for feature in FEATURES
 REQUIRED_COLUMNS = ("entry_id", "entry_date", *CATEGORIES, PRICE, DISTANCE, MILEAGE, MAINTENANCE, LITERS)
 
 TEST_SHARE = 0.2
-# MLlib's trees take no missing values. One below every real value can be split off as a case of its own.
+# The trees take no missing values. One below every real value can be split off as a case of its own.
 MISSING_INPUT = -1e30
 # Every level of every tree is a job, so each task is paid for thousands of times. One gets at least this many
-# rows, and there are more tasks than cores only to keep it under the second number, which is about 500 MB.
+# rows, and there are more tasks than cores only to keep it under the second number, which is about 500 MB to sort.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 60_000, 4_000_000
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    trees: int = 300
-    learning_rate: float = 0.05
-    max_depth: int = 6
-    # Smaller leaves memorise outliers, which on a small log leads to absurd and even negative litres.
-    min_leaf_rows: int = 20
-    bins: int = 128
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    seed: int = DEFAULT_SEED
-
-    def regressor(self) -> GBTRegressor:
-        return GBTRegressor(
-            labelCol=LITERS,
-            lossType="squared",
-            maxIter=self.trees,
-            # MLlib fits each tree to twice the residual, so half the step gives this learning rate.
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.bins,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
-            seed=self.seed,
-        )
-
+TREES_FILE = "trees.json"
 
 FULL = BoostingSettings()
 QUICK = BoostingSettings(trees=200, row_share=1.0, feature_share=1.0)
@@ -87,9 +59,8 @@ def model_inputs(entries: DataFrame, codes: CategoryCodes, row_id: str = "entry_
     return codes.encode(entries.withColumns(calendar_parts("entry_date")), row_id, **fixed)
 
 
-def _with_features(inputs: DataFrame) -> DataFrame:
-    values = ", ".join(f"coalesce(double({name}), {MISSING_INPUT})" for name in INPUT_COLUMNS)
-    return inputs.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def _features() -> list[Column]:
+    return [F.coalesce(F.col(name).cast("double"), F.lit(MISSING_INPUT)).alias(name) for name in INPUT_COLUMNS]
 
 
 def _examples(entries: DataFrame) -> DataFrame:
@@ -100,21 +71,8 @@ def _training_tasks(rows: int, cores: int) -> int:
     return max(math.ceil(rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)))
 
 
-def saved_importances(spark: SparkSession, path: str, learning_rate: float, count: int = 10) -> dict[str, float]:
-    """The inputs with the largest shares of the error reduction of the model at `path`, from its splits' gains.
-
-    MLlib's own importances disregard the learning rate, which lets late trees that chase noise dominate. A tree
-    after the first is fitted to twice the residual, and its step removes only a part of the error that it explains.
-    """
-    removed_part = F.when(F.col("treeID") == 0, 1.0).otherwise(learning_rate * (2 - learning_rate) / 4)
-    splits = spark.read.parquet(f"{path}/trees/data").select("treeID", "nodeData.*").where("leftChild >= 0")
-    gains = dict(splits.groupBy("split.featureIndex").agg(F.sum(F.expr("gain * rawCount") * removed_part)).collect())
-    shares = {name: gains.get(place, 0.0) / (sum(gains.values()) or 1.0) for place, name in enumerate(FEATURES)}
-    return dict(sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))[:count])
-
-
 def importance_table(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
-    """`saved_importances` as a table, numbered from 1."""
+    """`ConsumptionModel.importances` as a table, numbered from 1."""
     rows = [(number, *pair) for number, pair in enumerate(importances.items(), 1)]
     return small_table(spark, rows, "sort_order int, feature string, importance double")
 
@@ -122,7 +80,7 @@ def importance_table(spark: SparkSession, importances: Mapping[str, float]) -> D
 @dataclass(frozen=True)
 class ConsumptionModel:
     codes: CategoryCodes
-    booster: GBTRegressionModel
+    booster: BoostedTrees
 
     @classmethod
     def fit(cls, entries: DataFrame, settings: BoostingSettings = FULL) -> "ConsumptionModel":
@@ -133,40 +91,53 @@ class ConsumptionModel:
         if not rows:
             raise InputError("There are no entries with litres to train on.")
         codes = CategoryCodes.fit(entries)
-        # MLlib samples rows by their place in a partition. Fixing that place makes the model repeatable.
+        # Rows are drawn by their place in a partition. Fixing that place makes the model repeatable.
         tasks = _training_tasks(rows, entries.sparkSession.sparkContext.defaultParallelism)
-        arranged = _with_features(model_inputs(training, codes)).select("entry_id", LITERS, "features")
+        arranged = model_inputs(training, codes).select("entry_id", LITERS, *INPUT_COLUMNS)
         arranged = arranged.repartition(tasks, "entry_id").sortWithinPartitions("entry_id")
-        return cls(codes, settings.regressor().fit(checkpointed(arranged.drop("entry_id"))))
+        return cls(codes, BoostedTrees.fit(arranged.select(F.col(LITERS).cast("double"), *_features()), settings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConsumptionModel":
-        return cls(CategoryCodes.load(spark, f"{path}/codes"), GBTRegressionModel.load(f"{path}/trees"))
+        folder = Folder(spark, path)
+        if not folder.holds(TREES_FILE):
+            raise InputError(f"{path} holds no model that this version can read. Train the model again.")
+        return cls(CategoryCodes.load(spark, folder / "codes"), BoostedTrees.from_json(folder.read_text(TREES_FILE)))
 
     def save(self, path: str) -> None:
         self.codes.save(f"{path}/codes")
-        self.booster.save(f"{path}/trees")
+        Folder(self.codes.table.sparkSession, path).add_text(TREES_FILE, self.booster.to_json())
+
+    def importances(self, count: int = 10) -> dict[str, float]:
+        """The inputs with the largest shares of the squared error that the trees' steps removed."""
+        gains = self.booster.gains()
+        shares = {name: gain / (sum(gains) or 1.0) for name, gain in zip(FEATURES, gains)}
+        return dict(sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))[:count])
 
     def predict(self, entries: DataFrame, row_id: str = "entry_id", **fixed: str | None) -> DataFrame:
         """Add `predicted_liters` to a table or stream. It is null only where a text input was never seen.
 
         `fixed` gives the text inputs that are the same in every row.
         """
-        predicted = self.booster.transform(_with_features(model_inputs(entries, self.codes, row_id, **fixed)))
-        is_known = all_present(CODE_COLUMNS.values())
-        return predicted.select(*entries.columns, F.when(is_known, F.col("prediction")).alias("predicted_liters"))
+        predicted = F.when(all_present(CODE_COLUMNS.values()), self.booster.predict(F.array(*_features())))
+        inputs = model_inputs(entries, self.codes, row_id, **fixed)
+        return inputs.select(*entries.columns, predicted.alias("predicted_liters"))
 
     def check(self, entries: DataFrame) -> DataFrame:
         """The entries with litres, with `is_test`, `actual_liters` and `predicted_liters`."""
         return self.predict(_examples(spread(entries, "entry_id"))).withColumnRenamed(LITERS, "actual_liters")
 
     def learning_curve(self, entries: DataFrame) -> DataFrame:
-        """The RMSE on training and held-out entries after each tree; one pass over each side gives all."""
-        examples = _with_features(model_inputs(_examples(spread(entries, "entry_id")), self.codes))
-        sides = (examples.where(F.col("is_test") == is_test) for is_test in (False, True))
-        squared_errors = zip(*(self.booster.evaluateEachIteration(side, "squared") for side in sides))
-        rows = [(number, math.sqrt(train), math.sqrt(test)) for number, (train, test) in enumerate(squared_errors, 1)]
-        return small_table(entries.sparkSession, rows, "round_no int, train_rmse double, test_rmse double")
+        """The RMSE on training and held-out entries after each tree; one pass gives all."""
+
+        def rmse(side: Column) -> Column:
+            return F.sqrt(F.try_divide(*(F.sum(F.when(side, F.col(name))) for name in ("squared_error", "rows"))))
+
+        is_test, inputs = F.col("is_test"), model_inputs(_examples(spread(entries, "entry_id")), self.codes)
+        target, features = F.col(LITERS).cast("double").alias("target"), F.array(*_features()).alias("features")
+        errors = self.booster.squared_errors(inputs.select(is_test, target, features))
+        rows = errors.groupBy("round_no").agg(rmse(~is_test), rmse(is_test)).collect()
+        return small_table(entries.sparkSession, sorted(rows), "round_no int, train_rmse double, test_rmse double")
 
 
 def holdout_metrics(checked: DataFrame, by: str = "vehicle_type") -> DataFrame:

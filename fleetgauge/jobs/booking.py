@@ -18,9 +18,7 @@ LOG_OUTPUT, BOOKING_OUTPUT = "loaded_log", "upload_bookings"
 
 def load_log(spark: SparkSession, path: str, folder: str, skip_bad_lines: bool = False) -> DataFrame:
     """Publish a CSV log as a typed table, with an `entry_id` that counts from 1 in file and record order."""
-    entries = read_entry_csv(spark, path, skip_bad_lines)
-    numbered = with_row_number(entries.withColumnRenamed("entry_id", "place"), "entry_id", ["place"])
-    return Output(spark, folder, LOG_OUTPUT).publish_table(numbered.select(*entries.columns))
+    return Output(spark, folder, LOG_OUTPUT).publish_table(read_entry_csv(spark, path, skip_bad_lines, gapless=True))
 
 
 def book_uploads(table: KeyedTable, uploads: DataFrame, lines: DataFrame, reserved: DataFrame | None = None) -> Edition:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import csv_text
 from fleetgauge.plans.lookups import Lookup
-from fleetgauge.plans.numbering import SLICE, with_row_number
-from fleetgauge.plans.staging import scratch_folder, stored
+from fleetgauge.plans.numbering import POSITION, SHIFT, SLICE, slice_shifts, with_row_number
+from fleetgauge.plans.staging import checkpointed, scratch_folder, stored
 from fleetgauge.schema import (
     ALL_FIELDS,
     CSV_NAMES,
@@ -27,7 +27,7 @@ from fleetgauge.schema import (
     InputError,
 )
 from fleetgauge.sources.reports import write_csv
-from fleetgauge.sources.text_files import number_lines, place_lines, read_records
+from fleetgauge.sources.text_files import RUN, number_lines, open_records, place_lines
 
 log = logging.getLogger(__name__)
 
@@ -111,21 +111,26 @@ def parse_files(lines: DataFrame) -> ParsedFiles:
     )
 
 
-def read_entry_csv(spark: SparkSession, path: str, skip_bad_lines: bool = False) -> DataFrame:
+def read_entry_csv(spark: SparkSession, path: str, skip_bad_lines: bool = False, gapless: bool = False) -> DataFrame:
     """The entries of a CSV file or folder, with an `entry_id` that rises from 1 in file and line order.
 
     Quoted text may hold line breaks and is never missing, dates may have a time, and labels may be written 1.0.
     The text is parsed once, into Parquet in the shared folder. The label column is present if a file has it.
     A header without a required name is an error, and so is an unreadable line, unless these are to be skipped.
+    With `gapless`, the ids count the entries one by one.
     """
-    records = read_records(spark, path)
-    headers = records.where("line_no = 1").select("file_path", F.col("line_text").alias("header_line"))
-    files = with_row_number(with_header_layout(headers), "file_no", ["file_path"])
-    if unfit := files.where("NOT is_valid").first():
-        raise InputError(f"{unfit.file_path} lacks required columns: {unfit.missing_columns}")
-    layouts = Lookup.measure(files.select("file_path", "file_no", *LAYOUT_COLUMNS))
-    lines = parse_lines(layouts.join(records.where("line_no > 1"), ["file_path"], "line_no"), csv_text.ORDINARY)
-    lines = stored(lines.drop("line_text", *LAYOUT_COLUMNS), scratch_folder(spark, "parsed-csv"))
+    with open_records(spark, path) as (headers, records):
+        headers = checkpointed(headers.select("file_path", F.col("line_text").alias("header_line")))
+        files = with_row_number(with_header_layout(headers), "file_no", ["file_path"])
+        if unfit := files.where("NOT is_valid").first():
+            raise InputError(f"{unfit.file_path} lacks required columns: {unfit.missing_columns}")
+        layouts = Lookup.measure(files.select("file_path", "file_no", *LAYOUT_COLUMNS))
+        records = records.where("line_no > 1")
+        if gapless:
+            records = records.where(~csv_text.is_blank(F.col("line_text")))
+            records = records.withColumn(POSITION, F.monotonically_increasing_id())
+        lines = parse_lines(layouts.join(records, ["file_path"], "line_no"), csv_text.ORDINARY)
+        lines = stored(lines.drop("line_text", *LAYOUT_COLUMNS), scratch_folder(spark, "parsed-csv"))
 
     rejected = lines.where(F.isnotnull("reason"))
     count, first = rejected.agg(F.count("*"), F.min(F.struct("file_path", "line_no", "reason"))).first()
@@ -136,8 +141,26 @@ def read_entry_csv(spark: SparkSession, path: str, skip_bad_lines: bool = False)
         log.warning("Skipping %s", message)
 
     fields = ENTRY_FIELDS if files.where("has_label").isEmpty() else (*ENTRY_FIELDS, LABEL)
-    entry_id = (F.col("file_no") - 1) * IDS_PER_FILE + F.col("line_no") - 1
-    return lines.where(F.isnull("reason")).select(entry_id.alias("entry_id"), *fields)
+    accepted = lines.where(F.isnull("reason"))
+    if not gapless:
+        accepted = accepted.withColumn("entry_id", _place_in_log("line_no"))
+    elif count:
+        # Skipped lines leave gaps within the runs, which only a sort can close.
+        accepted = with_row_number(accepted.select("file_no", "line_no", *fields), "entry_id", ["file_no", "line_no"])
+    else:
+        accepted = _counted_by_runs(accepted)
+    return accepted.select("entry_id", *fields)
+
+
+def _place_in_log(line_no: str) -> Column:
+    return (F.col("file_no") - 1) * IDS_PER_FILE + F.col(line_no) - 1
+
+
+def _counted_by_runs(entries: DataFrame) -> DataFrame:
+    """Add an `entry_id` without moving an entry: its position in its run, after the entries of all earlier runs."""
+    placed = entries.withColumn(SLICE, _place_in_log(RUN))
+    shifted = Lookup.compute(slice_shifts(placed, [])).join(placed, [SLICE], POSITION)
+    return shifted.withColumn("entry_id", F.col(POSITION) + F.col(SHIFT))
 
 
 def write_entry_csv(entries: DataFrame, path: str) -> None:

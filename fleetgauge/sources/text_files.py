@@ -1,17 +1,28 @@
 """Text and CSV files as numbered lines and records. A large file is read by many tasks."""
 
+import contextlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge.functions.csv_text import is_well_quoted
 from fleetgauge.plans.lookups import Lookup
-from fleetgauge.plans.numbering import POSITION, SHIFT, SLICE, slice_shifts, with_row_number
+from fleetgauge.plans.numbering import POSITION, SHIFT, SLICE, slice_shifts
+from fleetgauge.plans.settings import default_settings
 from fleetgauge.plans.staging import checkpointed, small_table
 from fleetgauge.sources.folders import Folder
 
-# The line numbers of a span are listed so many at a time, so that a span of any length needs no large array.
-_LINES_PER_STEP = 2**16
+# Records of a file with the same value here follow one another in one task. It rises with their line numbers.
+RUN = "_run"
+# Records are put together where they are read within slices of at most this many lines, which bounds what a task
+# holds between two stray quotes.
+LINES_PER_SLICE = 2**18
+_RECORD_COLUMNS = ("file_path", "line_no", RUN, "line_text")
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
@@ -38,42 +49,134 @@ def number_lines(placed: DataFrame, slices: Lookup) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV records under `path`, headers included: `file_path`, the `line_no` they start on, and `line_text`.
+    """The CSV records under `path`, headers included: `file_path`, the `line_no` they start on, and `line_text`."""
+    with open_records(spark, path) as (_, records):
+        return checkpointed(records.drop(RUN))
+
 
-    In a file, the lines with an odd number of quotes open and close a record of several lines by turns. Only the
-    lines of such records are brought together, however many they are; all others stay where they were read. So do
-    the lines between stray quotes, which would not make a well-quoted record.
+@contextlib.contextmanager
+def open_records(spark: SparkSession, path: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The headers alone and all records of `read_records`, with their `RUN`, to be computed within this context.
+
+    In a file, the lines with an odd number of quotes open and close a record of several lines by turns. A first scan
+    counts these turns for each slice. Later scans can then put records together where they read them, and only those
+    that cross the end of a slice are shuffled. The lines between stray quotes, which would not make a well-quoted
+    record, stay single.
     """
-    placed, slices = place_lines(read_lines(spark.read.option("lineSep", "\n"), path))
-    lines = number_lines(placed, Lookup.compute(slices.drop("header_line")))
+    # All scans must divide the files alike, even if executors come or go in between.
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}):
+        lines, slices = _lines_with_spans(read_lines(spark.read.option("lineSep", "\n"), path))
+        turns, crossings = slices.agg(F.sum("turns"), F.count("leaving_span")).first()
+        crossing = _gathered(checkpointed(lines.where(F.isnotnull("span")))) if crossings else None
+
+        def records_of(wanted: Column) -> DataFrame:
+            inner = lines.where(wanted & F.isnull("span"))
+            records = _joined_in_place(inner) if turns else inner.select(*_RECORD_COLUMNS)
+            records = records.unionByName(crossing) if crossings else records
+            return records.withColumn("line_text", _trimmed_line())
+
+        may_be_header = (F.col("line_no") == 1) | (F.col("first_turn") == 1)
+        yield records_of(may_be_header).where("line_no = 1"), records_of(F.lit(True))
+
+
+def _trimmed_line() -> Column:
+    return F.rtrim("line_text", F.lit("\r"))
+
+
+def _lines_with_spans(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Numbered lines and their slices. Lines between turns of two slices have the first turn's number as `span`."""
+    text, position, line_no = F.col("line_text"), F.col(POSITION), F.col("line_no")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    placed = lines.withColumn(POSITION, F.monotonically_increasing_id()).withColumns(
+        {
+            SLICE: F.struct(F.col(SLICE).alias("start"), F.expr(f"{POSITION} DIV {LINES_PER_SLICE}").alias("part")),
+            "is_turn": text.contains('"') & (quotes % 2 == 1),
+        }
+    )
+    slices = checkpointed(_slice_turns(placed))
+    number = position + F.col(SHIFT)
+    changed = F.raise_error("The files or their division into tasks changed while they were being read.")
+    # Only a broadcast leaves the lines in their order. There are about as many slices as Spark lists file splits.
+    numbered = placed.join(F.broadcast(slices), ["file_path", SLICE], "left").withColumn(
+        "line_no", F.when(number.between(F.col("first_line"), F.col("last_line")), number).otherwise(changed)
+    )
+    is_arriving = line_no < F.col(RUN)
+    span = F.when(is_arriving, F.col("arriving_span")).when(line_no >= F.col("last_turn"), F.col("leaving_span"))
+    is_turn = F.col("is_turn") & ~line_no.eqNullSafe(F.col("unpaired_turn"))
+    marks = {"span": span, "is_turn": is_turn, "is_arriving": is_arriving}
+    return numbered.withColumns(marks).select(*_RECORD_COLUMNS, "first_turn", *marks), slices
+
+
+def _slice_turns(placed: DataFrame) -> DataFrame:
+    """Per slice: the line numbers of its ends and outer turns, and the spans that are open at its start and end."""
+    at_turn = F.when(F.col("is_turn"), F.col(POSITION))
+    marks = {
+        "first_line": F.min(POSITION),
+        "last_line": F.max(POSITION),
+        "first_turn": F.min(at_turn),
+        "last_turn": F.max(at_turn),
+    }
+    summaries = F.count(at_turn).alias("turns"), *(mark.alias(name) for name, mark in marks.items())
+    in_file = Window.partitionBy("file_path")
+    slices = slice_shifts(placed, ["file_path"], *summaries).withColumns(
+        {
+            **{name: F.col(name) + F.col(SHIFT) for name in marks},
+            "turns_so_far": F.sum("turns").over(in_file.orderBy(SLICE)),
+            "all_turns": F.sum("turns").over(in_file),
+        }
+    )
 
-    uneven = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).drop("line_text")
-    turns = with_row_number(uneven, "turn", ["line_no"], within=["file_path"])
-    pairs = turns.groupBy("file_path", F.expr("(turn + 1) DIV 2"))
-    spans = pairs.agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-    members = Lookup.compute(_record_members(lines, spans)).hinted
+    def span_open_after(turn: Column) -> Column:
+        return F.when((turn % 2 == 1) & (turn < F.col("all_turns")), turn)
+
+    so_far = F.col("turns_so_far")
+    arriving, leaving = span_open_after(so_far - F.col("turns")), span_open_after(so_far)
+    after_arriving = F.when(arriving.isNotNull(), F.coalesce("first_turn", "last_line") + 1)
+    return slices.withColumns(
+        {
+            "arriving_span": arriving,
+            "leaving_span": leaving,
+            "unpaired_turn": F.when((so_far % 2 == 1) & leaving.isNull(), F.col("last_turn")),
+            RUN: F.coalesce(after_arriving, "first_line"),
+        }
+    )
 
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
-    parts = lines.join(members, ["file_path", "line_no"])
-    grouped = parts.groupBy("file_path", "first_line").agg(text.alias("line_text"))
-    single = lines.join(members, ["file_path", "line_no"], "left_anti")
-    records = single.unionByName(grouped.withColumnRenamed("first_line", "line_no"))
-    return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
 
+def _joined_in_place(lines: DataFrame) -> DataFrame:
+    """The records of lines that lie as they were read, and whose turns all have their partner in the same slice."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unclosed = []
+        for batch in filter(len, batches):
+            (held,) = pa.Table.from_batches([*unclosed, batch]).combine_chunks().to_batches()
+            is_open = np.logical_xor.accumulate(held["is_turn"].to_numpy(zero_copy_only=False))
+            edges = np.append(0, np.flatnonzero(~is_open) + 1).astype(np.int32)
+            unclosed, texts = [held.slice(edges[-1])], held["line_text"]
+            joined = pc.binary_join(pa.ListArray.from_arrays(edges, texts), pa.scalar("\n", texts.type))
+            yield held.select(_RECORD_COLUMNS[:-1]).take(edges[:-1]).append_column("line_text", joined)
+
+    spans = lines.select(*_RECORD_COLUMNS, "is_turn").mapInArrow(
+        join_lines, f"file_path string, line_no bigint, {RUN} bigint, line_text string"
+    )
+    is_record = ~F.col("line_text").contains("\n") | is_well_quoted(_trimmed_line())
+    pieces = F.when(is_record, F.array("line_text")).otherwise(F.split("line_text", "\n"))
+    records = spans.select(*_RECORD_COLUMNS[:-1], F.posexplode(pieces).alias("offset", "line_text"))
+    return records.withColumn("line_no", F.col("line_no") + F.col("offset")).drop("offset")
 
-def _record_members(lines: DataFrame, spans: DataFrame) -> DataFrame:
-    """`file_path`, `first_line` and each `line_no` of the spans that are well quoted, judged without gathering them."""
-    first, last, line_no = F.col("first_line"), F.col("last_line"), F.col("line_no")
-    steps = spans.withColumn("step", F.explode(F.sequence(first, last, F.lit(_LINES_PER_STEP))))
-    numbers = F.sequence("step", F.least(F.col("step") + _LINES_PER_STEP - 1, last))
-    members = Lookup.compute(steps.select(*spans.columns, F.explode(numbers).alias("line_no")))
 
+def _gathered(lines: DataFrame) -> DataFrame:
+    """The records of lines with a `span`. Whether a span is well quoted is judged before its lines are gathered."""
     # A record's line breaks lie within quotes, so each line must be well quoted once they are closed around it.
-    opening = F.when(line_no > first, '"').otherwise("")
-    closed = F.when(line_no < last, F.concat("line_text", F.lit('"'))).otherwise(F.rtrim("line_text", F.lit("\r")))
-    faulty = lines.join(members.hinted, ["file_path", "line_no"]).where(~is_well_quoted(F.concat(opening, closed)))
-    span = ["file_path", "first_line"]
-    return members.table.join(faulty.select(*span).distinct(), span, "left_anti").select(*span, "line_no")
+    is_turn, is_arriving, span = F.col("is_turn"), F.col("is_arriving"), ["file_path", "span"]
+    opening = F.when(is_turn & ~is_arriving, "").otherwise('"')
+    closed = F.when(is_turn & is_arriving, _trimmed_line()).otherwise(F.concat("line_text", F.lit('"')))
+    faulty = F.broadcast(lines.where(~is_well_quoted(F.concat(opening, closed))).select(*span).distinct())
+
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    parts = lines.join(faulty, span, "left_anti")
+    whole = parts.groupBy(*span).agg(F.min("line_no").alias("line_no"), text.alias("line_text"))
+    records = whole.union(lines.join(faulty, span, "left_semi").select(*whole.columns))
+    return records.withColumn(RUN, F.col("line_no")).select(*_RECORD_COLUMNS)
 
 
 def write_records(table: DataFrame, record: Column, header: str, path: str) -> None:

@@ -9,16 +9,26 @@ from fleetgauge.operators import uploads
 from fleetgauge.operators.feed import VERSION
 from fleetgauge.sources.entry_csv import read_entry_csv, write_entry_csv
 from fleetgauge.sources.outputs import Output
-from fleetgauge.sources.tables import UPLOAD_TABLES, output_folder, read_feed, read_log, read_uploads, resumable_run
+from fleetgauge.sources.tables import (
+    UPLOAD_TABLES,
+    inbox_of,
+    output_folder,
+    read_feed,
+    read_log,
+    read_uploads,
+    resumable_run,
+)
 from fleetgauge.sources.upload_files import write_upload_files
-from fleetgauge.streaming.uploads import load_uploads
+from fleetgauge.streaming.uploads import load_arrivals, watch_inbox
 
 
 def ingest_fuel_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the uploads out as files and load them into a typed table, with bad files and lines set aside."""
     with resumable_run(spark, data_dir, "upload_load", *UPLOAD_TABLES) as folder:
-        write_upload_files(*read_uploads(spark, data_dir), f"{folder}/inbox")
-        return load_uploads(spark, f"{folder}/inbox", folder).entries().drop("file_path", "line_no")
+        inbox = inbox_of(spark, folder)
+        arrivals = watch_inbox(spark, inbox)
+        write_upload_files(*read_uploads(spark, data_dir), inbox)
+        return load_arrivals(arrivals, folder).entries().drop("file_path", "line_no")
 
 
 def validate_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:

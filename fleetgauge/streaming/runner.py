@@ -1,13 +1,13 @@
 """Reading folders as streams, and running a stream from its saved progress."""
 
-import contextlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from fleetgauge.plans.settings import default_settings
 from fleetgauge.sources.outputs import Output
 from fleetgauge.sources.tables import with_finite_numbers
 
@@ -84,7 +84,7 @@ def publish_batches(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, every: str | None) -> None:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_settings(spark):
+    with default_settings(spark, _stream_settings(spark)):
         query = writer.option("checkpointLocation", f"{folder}/_progress/{name}").start()
         try:
             query.awaitTermination()
@@ -92,9 +92,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str,
             query.stop()
 
 
-@contextlib.contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """While a stream runs, fill in those of its settings that the session leaves open."""
+def _stream_settings(spark: SparkSession) -> dict[str, str | int]:
     cores = spark.sparkContext.defaultParallelism
     state = "spark.sql.streaming.stateStore"
     wanted = {
@@ -108,11 +106,4 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
     }
     if spark.sparkContext.master.startswith("local"):
         wanted["spark.sql.shuffle.partitions"] = cores
-    added = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, wanted[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+    return wanted

@@ -11,11 +11,19 @@ from fleetgauge.jobs.consumption import saved_consumption_model
 from fleetgauge.jobs.fraud import saved_fraud_model
 from fleetgauge.models.trips import TripHistory
 from fleetgauge.schema import COST, ENTRY_FIELDS, LABEL
-from fleetgauge.sources.tables import UPLOAD_TABLES, output_folder, read_log, read_uploads, resumable_run, table_path
-from fleetgauge.sources.upload_files import write_upload_files
+from fleetgauge.sources.tables import (
+    UPLOAD_TABLES,
+    inbox_of,
+    output_folder,
+    read_log,
+    read_uploads,
+    resumable_run,
+    table_path,
+)
+from fleetgauge.sources.upload_files import count_upload_files, write_upload_files
 from fleetgauge.streaming import aggregates, entries, scoring
 from fleetgauge.streaming.runner import batch_size, replay
-from fleetgauge.streaming.uploads import load_uploads
+from fleetgauge.streaming.uploads import load_arrivals, watch_inbox
 
 BATCHES = 3
 
@@ -27,8 +35,10 @@ def _replayed(spark: SparkSession, data_dir: str, table: str, folder: str) -> Da
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads as files that land in a folder, and describe what was stored for each."""
     with resumable_run(spark, data_dir, "upload_stream", *UPLOAD_TABLES) as folder:
-        files = write_upload_files(*read_uploads(spark, data_dir), f"{folder}/inbox")
-        loaded = load_uploads(spark, f"{folder}/inbox", folder, files_per_batch=batch_size(files, BATCHES)).entries()
+        inbox, (uploads, lines) = inbox_of(spark, folder), read_uploads(spark, data_dir)
+        arrivals = watch_inbox(spark, inbox, batch_size(count_upload_files(uploads, lines), BATCHES))
+        write_upload_files(uploads, lines, inbox)
+        loaded = load_arrivals(arrivals, folder).entries()
     return loaded.groupBy("upload_id").agg(
         F.count("*").alias("accepted_lines"),
         F.count(LABEL).alias("labelled_lines"),

@@ -46,6 +46,17 @@ def write_upload_files(uploads: DataFrame, lines: DataFrame, inbox: str, lines_p
     return counts.agg(F.sum("files")).first()[0] or 0
 
 
+def count_upload_files(uploads: DataFrame, lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> int:
+    """The number of files that `write_upload_files` lays out."""
+    return _pieces(uploads, lines, lines_per_file)[1].count()
+
+
+def _pieces(uploads: DataFrame, lines: DataFrame, lines_per_file: int) -> tuple[DataFrame, DataFrame]:
+    """The lines with their `piece`, and all pieces of all uploads."""
+    body = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
+    return body, body.select("upload_id", "piece").union(uploads.select("upload_id", F.lit(0))).distinct()
+
+
 def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """For each batch and file, the file's name and the part of the batch's buffer that holds its lines."""
     for batch in batches:
@@ -61,8 +72,7 @@ def _file_lines(uploads: DataFrame, lines: DataFrame, lines_per_file: int) -> Da
     A long upload is cut into pieces that repeat its header, so that no task has to write all of it. A missing
     header, like that of lines whose upload is unknown, becomes an empty line.
     """
-    body = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
-    pieces = body.select("upload_id", "piece").union(uploads.select("upload_id", F.lit(0))).distinct()
+    body, pieces = _pieces(uploads, lines, lines_per_file)
     headers = pieces.join(uploads, "upload_id", "left").select(
         "upload_id", "piece", F.coalesce("header_line", F.lit("")).alias("line_text")
     )

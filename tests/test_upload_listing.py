@@ -1,6 +1,6 @@
 from pathlib import Path
 
-from fleetgauge.queries import uploads
+from fleetgauge.queries import streams, uploads
 from fleetgauge.sources.text_files import read_lines
 from fleetgauge.streaming import uploads as upload_stream
 
@@ -19,3 +19,7 @@ def files_listed_on_opening(query, spark, data_dir, monkeypatch) -> list[int]:
 
 def test_ingesting_opens_the_inbox_before_there_is_anything_to_list(spark, odd_dir, monkeypatch):
     assert files_listed_on_opening(uploads.ingest_fuel_uploads, spark, odd_dir, monkeypatch) == [0]
+
+
+def test_streaming_opens_the_inbox_before_there_is_anything_to_list(spark, odd_dir, monkeypatch):
+    assert files_listed_on_opening(streams.stream_ingest_uploads, spark, odd_dir, monkeypatch) == [0]

@@ -15,7 +15,7 @@ def clean_log(entries: DataFrame, folder: str) -> DataFrame:
     require_columns(entries, ["entry_id", MILEAGE, DISTANCE, LITERS])
     profile = null_profile(entries).collect()
     draft = Output(entries.sparkSession, folder, OUTPUT).draft()
-    cleaned = stored(clean_entries(entries), draft / "rows")
+    cleaned = stored(clean_entries(entries, profile[0].total_rows), draft / "rows")
     draft.publish(
         raw_rows=profile[0].total_rows,
         missing_values={column.column_name: column.missing_rows for column in profile},

@@ -1,5 +1,7 @@
 """Removing incomplete, repeated and impossible entries, and accounting for what that removes."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from fleetgauge.functions.numeric import total
 from fleetgauge.operators.selection import all_present
 from fleetgauge.schema import COST, DISTANCE, LITERS, MILEAGE
 
+# The entries among which one task looks for repeats. It holds all different ones in memory.
+ROWS_PER_TASK = 250_000
+# An entry whose copies would fill a task is expected this often in the sample that looks for such entries.
+BUSY_SIGHTINGS = 50
+
 
 def value_columns(entries: DataFrame) -> list[str]:
     """All columns but the id: those in which two entries must agree to be repeats."""
@@ -31,9 +38,27 @@ def drop_incomplete(entries: DataFrame) -> DataFrame:
     return entries.where(all_present(entries.columns))
 
 
-def drop_repeats(entries: DataFrame) -> DataFrame:
-    """Keep the first of equal entries. Copies collapse before the shuffle, however many there are."""
-    return entries.groupBy(*value_columns(entries)).agg(F.min("entry_id").alias("entry_id")).select(*entries.columns)
+def drop_repeats(entries: DataFrame, rows: int = 0) -> DataFrame:
+    """Keep the first of equal entries. Given about how many `rows` there are, no task's memory grows with them.
+
+    Most entries are unique, so collapsing copies before the shuffle would hold a whole input partition in memory
+    for nothing. In a large log that is done only for entries with very many copies. These are found from a sample,
+    which affects how evenly the work is shared and never the result.
+    """
+    names = value_columns(entries)
+
+    def firsts(table: DataFrame, *keys: str) -> DataFrame:
+        return table.groupBy(*keys, *names).agg(F.min("entry_id").alias("entry_id")).select(*entries.columns)
+
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    if rows <= 2 * ROWS_PER_TASK:
+        return firsts(entries)
+    key = F.xxhash64(*names)
+    sightings = entries.sample(BUSY_SIGHTINGS / ROWS_PER_TASK, seed=0).groupBy(key).count()
+    is_busy = key.isin([busy for busy, _ in sightings.where(F.col("count") >= BUSY_SIGHTINGS).collect()])
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), cores)
+    dealt = entries.where(~is_busy).withColumn("_key", key).repartition(tasks, "_key")
+    return firsts(dealt, "_key").union(firsts(entries.where(is_busy)))
 
 
 def keep_plausible(entries: DataFrame) -> DataFrame:
@@ -41,9 +66,9 @@ def keep_plausible(entries: DataFrame) -> DataFrame:
     return entries.where(_is_plausible())
 
 
-def clean_entries(entries: DataFrame) -> DataFrame:
+def clean_entries(entries: DataFrame, rows: int = 0) -> DataFrame:
     """All three cleaning steps. Repeats share their fate in both filters, so these go before the shuffle."""
-    return drop_repeats(keep_plausible(drop_incomplete(entries)))
+    return drop_repeats(keep_plausible(drop_incomplete(entries)), rows)
 
 
 def cleaning_losses(entries: DataFrame, by: str = "city") -> DataFrame:

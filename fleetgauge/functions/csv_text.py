@@ -5,17 +5,19 @@ each file bound by its own header and every faulty line named, so their lines ar
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType
 
 # The spellings of a missing value.
 NULL_TEXTS = ("", "NA", "N/A", "NaN", "null")
 
-_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_TIME_OF_DAY = r"[ T]\d\d?:\d\d(:\d\d(\.\d+)?)? ?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d"
+_DATE = rf"{_DAY}\z"
+_TIMED_DATE = rf"{_DAY}(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)? ?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 _INFINITY = r"(?i)\A *[+-]?inf(inity)? *\z"
 _NUMBER = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -49,6 +51,20 @@ def quoted(text: Column, also_quoted: Sequence[str] = ()) -> Column:
     return F.when(text.rlike(r'[",\r\n]') | text.isin(*also_quoted), in_quotes).otherwise(F.coalesce(text, F.lit("")))
 
 
+def record_of(table: DataFrame, names: Iterable[str], also_quoted: Sequence[str] = ()) -> Column:
+    """Columns as one CSV record. Dates and numbers are formatted once, and not searched for what they cannot hold."""
+
+    def field(name: str) -> Column:
+        kind, text = table.schema[name].dataType, F.col(name).cast("string")
+        if not isinstance(kind, NumericType | DateType):
+            return quoted(text, also_quoted)
+        if isinstance(kind, DoubleType | FloatType) and "NaN" in also_quoted:
+            text = F.when(F.isnan(name), '"NaN"').otherwise(text)
+        return F.coalesce(text, F.lit(""))
+
+    return F.concat_ws(",", *map(field, names))
+
+
 def header_names(header: Column) -> Column:
     """The names in a header line, without a leading byte-order mark; none if it is empty or malformed."""
     line = F.regexp_replace(header, "\\A\ufeff", "")
@@ -70,10 +86,22 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
+def _parse_timed_date(text: Column) -> Column:
+    return F.when(text.rlike(_TIMED_DATE), F.substring(text, 1, len("yyyy-MM-dd")).try_cast("date"))
+
+
+def parse_decimal(text: Column) -> Column:
+    """As `parse_number`, but infinite where the number is too large for a double."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def unless_infinite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with sign, exponent and surrounding spaces allowed; null for any other text."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    return unless_infinite(parse_decimal(text))
 
 
 def parse_label(text: Column) -> Column:
@@ -84,7 +112,8 @@ def parse_label(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """An integer, which may be written like 1.0; null for any other text."""
     number = parse_number(text)
-    return F.when(number % 1 == 0, number.try_cast("int"))
+    usual = F.when(text.isin("0", "0.0"), 0).when(text.isin("1", "1.0"), 1)
+    return usual.when(number % 1 == 0, number.try_cast("int"))
 
 
 class Dialect(NamedTuple):
@@ -102,8 +131,8 @@ STRICT = Dialect(split_fields, unless_missing, lambda text: text, parse_date, pa
 # What other tools write. Quoted text is never missing, an infinite number is, and a date may have a time.
 ORDINARY = Dialect(
     _written_fields,
-    lambda field: _unquote(unless_missing(field)),
+    lambda field: F.when(~field.isin(*NULL_TEXTS), _unquote(field)),
     lambda text: F.when(~text.rlike(_INFINITY), unless_missing(text)),
-    lambda text: parse_date(F.regexp_replace(text, _TIME_OF_DAY, "")),
+    _parse_timed_date,
     parse_whole_number,
 )

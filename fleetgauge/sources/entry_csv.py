@@ -66,21 +66,21 @@ def parse_lines(lines: DataFrame, dialect: csv_text.Dialect = csv_text.STRICT) -
     generated code grows too large for the JVM to compile.
     """
     text = {field.name: F.expr(f"texts[{place}]") for place, field in enumerate(ALL_FIELDS)}
-    text |= {name: dialect.typed_text(text[name]) for name in ("entry_date", *MEASURES, LABEL)}
 
     def is_unreadable(*names: str) -> Column:
-        """Whether one of these fields has a text but got no value."""
-        return functools.reduce(operator.or_, (text[name].isNotNull() & F.isnull(name) for name in names))
+        """Whether one of these fields got no value but has a text. Only then is its text looked at again."""
+        faults = (F.isnull(name) & dialect.typed_text(text[name]).isNotNull() for name in names)
+        return functools.reduce(operator.or_, faults)
 
     typed = (
         lines.where(~csv_text.is_blank(F.col("line_text")))
         .withColumn("fields", dialect.fields(F.col("line_text")))
         .withColumn("texts", F.transform("field_positions", lambda at: dialect.text(F.get("fields", at))))
-        .withColumn("numbers", F.transform(F.array(*(text[name] for name in MEASURES)), csv_text.parse_number))
+        .withColumn("numbers", F.transform(F.array(*(text[name] for name in MEASURES)), csv_text.parse_decimal))
     )
     values = {
         **text,
-        **{name: F.expr(f"numbers[{place}]") for place, name in enumerate(MEASURES)},
+        **{name: csv_text.unless_infinite(F.expr(f"numbers[{place}]")) for place, name in enumerate(MEASURES)},
         "entry_date": dialect.date(text["entry_date"]),
         LABEL: dialect.label(text[LABEL]),
     }

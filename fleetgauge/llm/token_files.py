@@ -28,6 +28,8 @@ from fleetgauge.llm.running_totals import with_total_before
 from fleetgauge.llm.task_files import partition_file_name, reading, writing
 from fleetgauge.llm.texts import ids_and_texts, packed_ids, text_blocks
 from fleetgauge.llm.word_encoding import WORD_BLOCK_BYTES, wordwise_tokenizer
+from fleetgauge.llm.worker_memory import SMALL_TEXT_BATCHES, releasing_memory
+from fleetgauge.plans.settings import default_settings
 from fleetgauge.plans.staging import checkpointed
 from fleetgauge.sources.outputs import Edition
 
@@ -73,7 +75,8 @@ def write_token_files(
 
     ordered = texts.repartitionByRange(files, "id").sortWithinPartitions("id", "text")
     written = ordered.mapInArrow(write_partition, "files long, documents long, tokens long")
-    totals = written.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in written.columns)).first()
+    with default_settings(spark, SMALL_TEXT_BATCHES):
+        totals = written.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in written.columns)).first()
     return Edition(spark, folder).publish(**totals.asDict(), end_id=end_id)
 
 
@@ -155,7 +158,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listed in (row for batch in batches for row in batch.to_pylist()):
-        with reading(listed["path"]) as file:
+        with releasing_memory(), reading(listed["path"]) as file:
             tokens = TokenFile(file)
             _, firsts = np.unique(tokens.offsets[:-1] // IDS_PER_STEP, return_index=True)
             for first, end in itertools.pairwise([*firsts.tolist(), len(tokens.doc_ids)]):

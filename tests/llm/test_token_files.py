@@ -6,11 +6,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
-from fleetgauge.llm import queries, simple8b
+from fleetgauge.llm import queries, simple8b, token_files
 from fleetgauge.llm.arrays import offsets_of
 from fleetgauge.llm.queries import BYTE_BPE, WORD_BPE, tokenizer_file
+from fleetgauge.llm.texts import text_blocks
 from fleetgauge.llm.token_files import TokenFile, read_token_files, write_token_files
 from fleetgauge.llm.word_encoding import ID_LISTS, WordCache, wordwise_tokenizer
+from fleetgauge.llm.worker_memory import BATCH_BYTES, BATCH_BYTES_SETTING
 from fleetgauge.sources.outputs import MissingOutputError
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -95,3 +97,18 @@ def test_an_empty_table_reads_back_empty_and_an_unfinished_folder_is_refused(spa
         read_token_files(spark, str(tmp_path))
     with pytest.raises(ValueError, match="no token file"):
         TokenFile(pa.BufferReader(b"cut short"))
+
+
+def test_texts_reach_the_encoder_in_small_batches(spark, folder, monkeypatch):
+    def checked_blocks(batches, block_bytes):
+        for batch in batches:
+            if batch.nbytes > 2 * BATCH_BYTES:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield from text_blocks([batch], block_bytes)
+
+    monkeypatch.setattr(token_files, "text_blocks", checked_blocks)
+    session = spark.newSession()
+    texts = session.range(200).selectExpr("id AS doc_id", "repeat('information ', 5000) AS text")
+    written = write_token_files(texts, folder, tokenizer_file(WORD_BPE), 1, files=1)
+    assert written.facts["tokens"] == 200 * 5001
+    assert session.conf.get(BATCH_BYTES_SETTING, None) is None

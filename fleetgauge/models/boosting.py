@@ -2,12 +2,15 @@
 
 MLlib's boosting keeps several objects per row and visits them for every level of every tree. Here Spark caches the
 rows as column blocks, with a byte per input and the current residual, and each task returns one histogram per level.
+Where the shared folder is a mount, the arrays lie there and the cached blocks only point to them.
 """
 
 import functools
+import gc
 import itertools
 import json
 import math
+import shutil
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -20,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.draws import DEFAULT_SEED
+from fleetgauge.models.joint_histograms import MAX_CELLS, JointHistogram, bundles
 from fleetgauge.models.regression_tree import Levels, Tree, grow_tree, places_reached
-from fleetgauge.plans.staging import shared_folder
+from fleetgauge.plans.mapped_arrays import MappedArray, mounted_folder, new_array_file, opened
 
 # A block of this many Arrow batches stays in the processor's cache.
 BATCHES_PER_BLOCK = 6
@@ -51,8 +55,8 @@ class BoostingSettings:
 
 class _Block(NamedTuple):
     place: tuple[int, int]
-    bins: np.ndarray
-    residuals: np.ndarray
+    bins: np.ndarray | MappedArray
+    residuals: np.ndarray | MappedArray
 
 
 @dataclass(frozen=True)
@@ -85,8 +89,8 @@ class BoostedTrees:
         if blocks.getNumPartitions() == 1:
             trees = blocks.mapPartitions(functools.partial(_boost_within_task, settings, len(inputs))).collect()
         else:
-            shared_folder(examples.sparkSession)
-            trees = list(_boost(settings, len(inputs), blocks))
+            with mounted_folder(examples.sparkSession, "boosting") as folder:
+                trees = list(_boost(settings, [len(own) + 1 for own in thresholds], blocks, folder))
         return cls(thresholds, unit, trees)
 
     @classmethod
@@ -109,8 +113,9 @@ class BoostedTrees:
         """The prediction for an array of inputs."""
 
         @F.arrow_udf("double")
-        def predicted(rows: pa.Array) -> pa.Array:
-            return pa.array(sum(self._steps(rows)) * self.unit)
+        def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for rows in map(pa.concat_arrays, itertools.batched(batches, BATCHES_PER_BLOCK)):
+                yield pa.array(sum(self._steps(rows)) * self.unit)
 
         return predicted(features)
 
@@ -119,11 +124,13 @@ class BoostedTrees:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             errors, rows = np.zeros((len(self.trees), 2)), np.zeros(2, np.int64)
-            for batch in batches:
-                sides, targets = batch["is_test"].cast(pa.int64()).to_numpy(), batch["target"].to_numpy()
-                rows += np.bincount(sides, minlength=2)
-                for sums, predicted in zip(errors, itertools.accumulate(self._steps(batch["features"]))):
-                    sums += np.bincount(sides, (targets - predicted * self.unit) ** 2, 2)
+            for block in map(pa.concat_batches, itertools.batched(batches, BATCHES_PER_BLOCK)):
+                block = block.sort_by("is_test")
+                targets, training_rows = block["target"].to_numpy(), block["is_test"].false_count
+                rows += training_rows, len(block) - training_rows
+                for sums, predicted in zip(errors, itertools.accumulate(self._steps(block["features"]))):
+                    squares = (targets - predicted * self.unit) ** 2
+                    sums += squares[:training_rows].sum(), squares[training_rows:].sum()
             tree_no, side = np.indices(errors.shape, np.int32).reshape(2, -1)
             yield pa.record_batch(
                 {"round_no": tree_no + 1, "is_test": side == 1, "squared_error": errors.ravel(), "rows": rows[side]}
@@ -190,22 +197,49 @@ def _binned(thresholds: Sequence[Sequence[float]], columns: np.ndarray) -> np.nd
     return np.array(list(map(np.searchsorted, thresholds, columns)), np.min_scalar_type(max(map(len, thresholds))))
 
 
-def _boost(settings: BoostingSettings, features: int, blocks: RDD) -> Iterator[Tree]:
+def _mapped(field: str, folder: str, blocks: Iterable[_Block]) -> Iterator[_Block]:
+    with new_array_file(folder) as file:
+        for block in blocks:
+            yield block._replace(**{field: MappedArray.append_to(file, getattr(block, field))})
+
+
+@functools.cache
+def _settle_worker() -> None:
+    """A worker collects garbage after each task. Going through all loaded modules can outlast the task itself."""
+    gc.collect()
+    gc.freeze()
+
+
+def _packed_count(count: Callable[[Iterable[_Block]], np.ndarray], blocks: Iterable[_Block]) -> list[bytes]:
+    _settle_worker()
+    return [_packed(count(blocks))]
+
+
+def _boost(settings: BoostingSettings, sizes: Sequence[int], blocks: RDD, folder: str | None) -> Iterator[Tree]:
     """Grow the trees with one job for each level. A tree's first job also caches the residuals left by the last."""
 
     def histograms_of(count: Callable[[Iterable[_Block]], np.ndarray]) -> np.ndarray:
-        parts = blocks.mapPartitions(lambda own: [_packed(count(own))])
+        parts = blocks.mapPartitions(functools.partial(_packed_count, functools.partial(count, sizes=sizes)))
         return _unpacked_sum(_collected(parts, lambda group: _packed(_unpacked_sum(group))))
 
-    cached = []
+    if folder:
+        blocks = blocks.mapPartitions(functools.partial(_mapped, "bins", f"{folder}/bins"))
+    cached, written = [], set()
     try:
         for tree_no in range(settings.trees):
+            if folder:
+                blocks = blocks.mapPartitions(functools.partial(_mapped, "residuals", f"{folder}/{tree_no}"))
+                written.add(tree_no)
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if tree_no % TREES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-            yield (tree := _next_tree(settings, features, tree_no, histograms_of))
+            yield (tree := _next_tree(settings, len(sizes), tree_no, histograms_of))
             if tree_no:
                 cached.pop(0).unpersist()
+            # The blocks of a lost executor are computed again from the residuals of the last checkpoint.
+            for outdated in written - {tree_no, tree_no - tree_no % TREES_PER_CHECKPOINT}:
+                shutil.rmtree(f"{folder}/{outdated}", ignore_errors=True)
+                written.remove(outdated)
             blocks = blocks.map(functools.partial(_after, tree))
     finally:
         for held in cached:
@@ -236,28 +270,49 @@ def _next_tree(settings: BoostingSettings, features: int, tree_no: int, over_all
 
 
 def _histograms(
-    settings: BoostingSettings, features: int, tree_no: int, levels: Levels, places: list[int], blocks: Iterable[_Block]
+    settings: BoostingSettings,
+    features: int,
+    tree_no: int,
+    levels: Levels,
+    places: list[int],
+    blocks: Iterable[_Block],
+    sizes: Sequence[int] = (),
 ) -> np.ndarray:
-    """For each input, the bins of one of `places` after another, filled with the rows drawn for the tree."""
-    cells = np.zeros((features, len(places) * settings.bins), complex)
-    first_cell = np.zeros(2 ** len(levels), np.intp)
-    first_cell[places] = np.arange(len(places)) * settings.bins
+    """For each input, the bins of one of `places` after another, filled with the rows drawn for the tree.
+
+    With `sizes`, the number of bins that each input has, inputs are counted together. That pays off for many rows.
+    """
+    groups = bundles(sizes, MAX_CELLS // len(places)) if sizes else bundles([settings.bins] * features, 0)
+    tables = [JointHistogram(group, len(places)) for group in groups]
+    node_at = np.zeros(2 ** len(levels), np.min_scalar_type(len(places)))
+    node_at[places] = np.arange(len(places))
     for block in blocks:
-        reached = places_reached(levels, block.bins)
+        bins, residuals = opened(block.bins), opened(block.residuals)
+        reached = places_reached(levels, bins)
         is_counted = functools.reduce(np.logical_or, (reached == place for place in places))
         if settings.row_share < 1:
             bits = settings.random(tree_no, *block.place).bit_generator.random_raw(len(reached) // 4 + 1)
             is_counted &= bits.view(np.uint16)[: len(reached)] < int(settings.row_share * 2**16)
-        rows = np.flatnonzero(is_counted)
-        starts, amounts = first_cell.take(reached.take(rows)), np.full(len(rows), 1j)
-        amounts.real = block.residuals.take(rows)
-        for own_cells, bins in zip(cells, block.bins):
-            np.add.at(own_cells, starts + bins.take(rows), amounts)
-    return cells
+        if levels:
+            rows = np.flatnonzero(is_counted)
+            bins, node_no = bins.take(rows, axis=1), node_at.take(reached.take(rows))
+            sums, counts = residuals.take(rows), 1
+        else:
+            # The root holds most rows, so adding nothing for the others is cheaper than picking them out.
+            node_no, sums, counts = reached, residuals * is_counted, is_counted
+        amounts = np.empty(len(sums), complex)
+        amounts.real, amounts.imag = sums, counts
+        for table in tables:
+            table.add(node_no, bins, amounts)
+    cells = np.zeros((features, len(places), settings.bins), complex)
+    for feature, margin in itertools.chain.from_iterable(table.margins() for table in tables):
+        cells[feature, :, : margin.shape[1]] = margin
+    return cells.reshape(features, -1)
 
 
 def _after(tree: Tree, block: _Block) -> _Block:
-    return block._replace(residuals=(block.residuals - tree.predict(block.bins)).astype(np.float32))
+    residuals = opened(block.residuals) - tree.predict(opened(block.bins))
+    return block._replace(residuals=residuals.astype(np.float32))
 
 
 def _packed(cells: np.ndarray) -> bytes:

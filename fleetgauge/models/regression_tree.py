@@ -27,11 +27,16 @@ class Tree(NamedTuple):
 def places_reached(levels: Levels, bins: np.ndarray) -> np.ndarray:
     """The place below `levels` of each row. `bins` has the axes input and row."""
     places = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(levels) - 1))
+    # The rows at each place are kept as bits, so that only a split's own comparison takes a byte per row.
+    rows_at = {0: np.uint8(0xFF)}
     for splits in levels:
-        goes_right = np.zeros(len(places), bool)
+        rows_at = {2 * place: rows for place, rows in rows_at.items()}
+        goes_right = np.zeros(-(-len(places) // 8), np.uint8)
         for place, feature, last_left, _ in splits:
-            goes_right |= (places == place) & (bins[feature] > last_left)
-        places += places + goes_right
+            right = np.packbits(bins[feature] > last_left, bitorder="little") & rows_at[2 * place]
+            rows_at[2 * place], rows_at[2 * place + 1] = rows_at[2 * place] ^ right, right
+            goes_right |= right
+        places += places + np.unpackbits(goes_right, count=len(places), bitorder="little")
     return places
 
 

@@ -1,3 +1,7 @@
+import contextlib
+import pickle
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,6 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.models import boosting
 from fleetgauge.models.boosting import BoostedTrees, BoostingSettings
+from fleetgauge.models.joint_histograms import bundles
+from fleetgauge.models.regression_tree import Tree, places_reached
+from fleetgauge.plans.staging import shared_folder
 from tests.support import frame
 
 
@@ -48,3 +55,67 @@ def test_bins_are_even_and_huge_targets_stay_finite(spark):
     model = BoostedTrees.fit(rows, BoostingSettings(trees=1, max_depth=1))
     assert np.diff(model.thresholds[0]) == pytest.approx(200_000 / 127, rel=0.1)
     assert spark.range(1).select(model.predict(F.array(F.lit(0.0)))).first()[0] == pytest.approx(5e204, rel=0.05)
+
+
+def test_inputs_counted_together_take_fewer_passes_and_give_their_own_histograms():
+    sizes, random = [128, 12, 7, 4, 1, 53, 128], np.random.default_rng(5)
+    assert len(bundles(sizes, 2048)) == 3
+    bins = np.array([random.integers(size, size=5001) for size in sizes], np.uint8)
+    residuals = random.integers(-9, 9, 5001).astype(np.float32)
+    blocks, settings = [boosting._Block((0, 0), bins, residuals)], BoostingSettings(row_share=1.0)
+    cells = boosting._histograms(settings, len(sizes), 0, [[(0, 5, 20, 1.0)]], [1, 0], blocks, sizes)
+    for own_cells, own_bins in zip(cells, bins, strict=True):
+        cell_no = 128 * (bins[5] <= 20) + own_bins
+        assert (own_cells == np.bincount(cell_no, residuals, 256) + 1j * np.bincount(cell_no, minlength=256)).all()
+
+
+def test_rows_go_left_at_a_node_without_a_split():
+    levels = [[(0, 0, 4, 1.0)], [(1, 0, 7, 1.0)], [(2, 0, 5, 1.0), (3, 0, 9, 1.0)]]
+    assert places_reached(levels, np.arange(11).reshape(1, -1)).tolist() == [0, 0, 0, 0, 0, 4, 5, 5, 6, 6, 7]
+
+
+def test_tasks_are_sent_no_rows_and_old_residuals_do_not_pile_up(examples, monkeypatch):
+    folder, sent_bytes, generations = Path(shared_folder(examples.sparkSession)), [], []
+    collected = boosting._collected
+
+    def watched(results, merge):
+        if results.prev.is_cached:
+            sent_bytes.append(len(pickle.dumps(results.prev.collect())))
+            generations.append(len(list(folder.glob("fleetgauge/boosting-*/arrays/[0-9]*"))))
+        return collected(results, merge)
+
+    monkeypatch.setattr(boosting, "_collected", watched)
+    BoostedTrees.fit(examples.repartition(2), BoostingSettings(trees=6, max_depth=1))
+    assert max(sent_bytes) < examples.count() and max(generations) == 3
+    assert not list(folder.glob("fleetgauge/boosting-*/arrays"))
+
+
+def test_the_trees_are_the_same_after_losing_the_cache_and_without_a_mounted_folder(examples, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
+    rows, settings = examples.repartition(2, "label").sortWithinPartitions("label"), BoostingSettings(7, max_depth=2)
+    expected, collected = BoostedTrees.fit(rows, settings), boosting._collected
+
+    def after_a_loss(results, merge):
+        if results.prev.is_cached:
+            level = results.prev.getStorageLevel()
+            results.prev.unpersist(blocking=True).persist(level)
+        return collected(results, merge)
+
+    monkeypatch.setattr(boosting, "_collected", after_a_loss)
+    assert BoostedTrees.fit(rows, settings) == expected
+    monkeypatch.setattr(boosting, "mounted_folder", lambda *_: contextlib.nullcontext())
+    assert BoostedTrees.fit(rows, settings) == expected
+
+
+def test_predictions_and_errors_keep_to_their_rows_over_many_batches(spark):
+    model = BoostedTrees([[0.5]], 2.0, [Tree([[(0, 0, 0, 1.0)]], [1.0, 3.0])] * 2)
+    rows = spark.range(0, 75_000, numPartitions=1).selectExpr(
+        "id % 5 = 0 AS is_test", "4D + 8 * (id % 2) AS target", "array(double(id % 2)) AS features"
+    )
+    assert rows.where(model.predict("features") == F.col("target")).count() == 75_000
+    assert sorted(model.squared_errors(rows).collect()) == [
+        (1, False, 20 * 60_000, 60_000),
+        (1, True, 20 * 15_000, 15_000),
+        (2, False, 0, 60_000),
+        (2, True, 0, 15_000),
+    ]

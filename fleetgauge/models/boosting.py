@@ -24,17 +24,24 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.draws import DEFAULT_SEED
 from fleetgauge.models.joint_histograms import MAX_CELLS, JointHistogram, bundles
-from fleetgauge.models.regression_tree import Levels, Tree, grow_tree, places_reached
+from fleetgauge.models.regression_tree import Levels, Tree, grow_tree, places_reached, rows_reaching
 from fleetgauge.plans.mapped_arrays import MappedArray, mounted_folder, new_array_file, opened
 
 # A block of this many Arrow batches stays in the processor's cache.
 BATCHES_PER_BLOCK = 6
+# Training routes rows as bits, so it joins this many blocks: on less, calling NumPy takes longer than its work.
+PARTS_PER_BLOCK = 4
+# Steps that take many bytes per row work on this many rows at a time, to stay in the processor's cache.
+ROWS_PER_SLICE = 2**15
 TREES_PER_CHECKPOINT = 25
 # The results of more tasks than this are merged by further tasks before they are collected.
 FAN_IN = 32
 # The distribution of an input is described by at most this many of its values.
 SUMMARY_POINTS = 4096
 _PACKED_CELL = np.dtype([("sum", "<f4"), ("count", "<i8")])
+# A worker is sent its function and then its input. If both are short, TCP holds back the input for 40 ms, until the
+# function is acknowledged. A function that fills more than one packet is acknowledged at once.
+_PACKET_FILLER = bytes(2**16)
 
 
 @dataclass(frozen=True)
@@ -54,9 +61,13 @@ class BoostingSettings:
 
 
 class _Block(NamedTuple):
+    """Consecutive parts of a partition. `place` numbers the partition and the first part, `drawn` has a bit per row."""
+
     place: tuple[int, int]
     bins: np.ndarray | MappedArray
     residuals: np.ndarray | MappedArray
+    part_rows: Sequence[int] = ()
+    drawn: np.ndarray | MappedArray | None = None
 
 
 @dataclass(frozen=True)
@@ -80,12 +91,7 @@ class BoostedTrees:
         thresholds = [_thresholds(*summary, settings.bins) for summary in inputs]
         # Residuals have single precision, and in this unit none can overflow.
         unit = 2.0 ** (math.frexp(np.abs(targets).max())[1] - 1)
-
-        def to_blocks(task_no: int, blocks: Iterable[np.ndarray]) -> Iterator[_Block]:
-            for block_no, block in enumerate(blocks):
-                yield _Block((task_no, block_no), _binned(thresholds, block[1:]), (block[0] / unit).astype(np.float32))
-
-        blocks = values.mapPartitionsWithIndex(to_blocks)
+        blocks = values.mapPartitionsWithIndex(functools.partial(_training_blocks, thresholds, unit))
         if blocks.getNumPartitions() == 1:
             trees = blocks.mapPartitions(functools.partial(_boost_within_task, settings, len(inputs))).collect()
         else:
@@ -197,10 +203,35 @@ def _binned(thresholds: Sequence[Sequence[float]], columns: np.ndarray) -> np.nd
     return np.array(list(map(np.searchsorted, thresholds, columns)), np.min_scalar_type(max(map(len, thresholds))))
 
 
-def _mapped(field: str, folder: str, blocks: Iterable[_Block]) -> Iterator[_Block]:
+def _training_blocks(
+    thresholds: Sequence[Sequence[float]], unit: float, task_no: int, values: Iterable[np.ndarray]
+) -> Iterator[_Block]:
+    parts = ((_binned(thresholds, part[1:]), (part[0] / unit).astype(np.float32)) for part in values)
+    for block_no, own in enumerate(itertools.batched(parts, PARTS_PER_BLOCK)):
+        bins, targets = zip(*own)
+        yield _Block((task_no, block_no * PARTS_PER_BLOCK), np.hstack(bins), np.hstack(targets), [*map(len, targets)])
+
+
+def _with_draw(settings: BoostingSettings, tree_no: int, block: _Block) -> _Block:
+    """Mark the rows that a tree learns from, unless that is done. Each part has random numbers of its own."""
+    if block.drawn is not None:
+        return block
+    task_no, first_part = block.place
+
+    def draw(part_no: int, rows: int) -> np.ndarray:
+        if settings.row_share >= 1:
+            return np.ones(rows, bool)
+        bits = settings.random(tree_no, task_no, part_no).bit_generator.random_raw(rows // 4 + 1)
+        return bits.view(np.uint16)[:rows] < int(settings.row_share * 2**16)
+
+    is_drawn = [draw(*part) for part in enumerate(block.part_rows or block.residuals.shape, first_part)]
+    return block._replace(drawn=np.packbits(np.concatenate(is_drawn), bitorder="little"))
+
+
+def _mapped(fields: Sequence[str], folder: str, blocks: Iterable[_Block]) -> Iterator[_Block]:
     with new_array_file(folder) as file:
         for block in blocks:
-            yield block._replace(**{field: MappedArray.append_to(file, getattr(block, field))})
+            yield block._replace(**{field: MappedArray.append_to(file, getattr(block, field)) for field in fields})
 
 
 @functools.cache
@@ -210,25 +241,32 @@ def _settle_worker() -> None:
     gc.freeze()
 
 
-def _packed_count(count: Callable[[Iterable[_Block]], np.ndarray], blocks: Iterable[_Block]) -> list[bytes]:
+def _packed_count(count: Callable, used: np.ndarray, _filler: bytes, _task_no: int, blocks: Iterable) -> list[bytes]:
     _settle_worker()
-    return [_packed(count(blocks))]
+    return [_packed(count(blocks).reshape(len(used), -1, used.shape[1]).swapaxes(1, 2)[used])]
 
 
 def _boost(settings: BoostingSettings, sizes: Sequence[int], blocks: RDD, folder: str | None) -> Iterator[Tree]:
-    """Grow the trees with one job for each level. A tree's first job also caches the residuals left by the last."""
+    """Grow the trees with one job for each level. A tree's first job also caches its residuals and its draw."""
+    # Tasks send back only the bins that an input has.
+    used = np.arange(settings.bins) < np.array(sizes)[:, None]
 
     def histograms_of(count: Callable[[Iterable[_Block]], np.ndarray]) -> np.ndarray:
-        parts = blocks.mapPartitions(functools.partial(_packed_count, functools.partial(count, sizes=sizes)))
-        return _unpacked_sum(_collected(parts, lambda group: _packed(_unpacked_sum(group))))
+        task = functools.partial(_packed_count, functools.partial(count, sizes=sizes), used, _PACKET_FILLER)
+        parts = blocks.mapPartitionsWithIndex(task)
+        sums = _unpacked_sum(_collected(parts, lambda group: _packed(_unpacked_sum(group))))
+        cells = np.zeros((*used.shape, len(sums) // sum(sizes)), complex)
+        cells[used] = sums.reshape(sum(sizes), -1)
+        return cells.swapaxes(1, 2)
 
     if folder:
-        blocks = blocks.mapPartitions(functools.partial(_mapped, "bins", f"{folder}/bins"))
+        blocks = blocks.mapPartitions(functools.partial(_mapped, ["bins"], f"{folder}/bins"))
     cached, written = [], set()
     try:
         for tree_no in range(settings.trees):
+            blocks = blocks.map(functools.partial(_with_draw, settings, tree_no))
             if folder:
-                blocks = blocks.mapPartitions(functools.partial(_mapped, "residuals", f"{folder}/{tree_no}"))
+                blocks = blocks.mapPartitions(functools.partial(_mapped, ["residuals", "drawn"], f"{folder}/{tree_no}"))
                 written.add(tree_no)
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if tree_no % TREES_PER_CHECKPOINT == 0:
@@ -250,6 +288,7 @@ def _boost_within_task(settings: BoostingSettings, features: int, blocks: Iterab
     """The same for rows that make up a single partition, which has no histograms to exchange."""
     blocks = list(blocks)
     for tree_no in range(settings.trees):
+        blocks[:] = [_with_draw(settings, tree_no, block) for block in blocks]
         yield (tree := _next_tree(settings, features, tree_no, lambda count: count(blocks)))
         blocks[:] = [_after(tree, block) for block in blocks]
 
@@ -284,35 +323,42 @@ def _histograms(
     """
     groups = bundles(sizes, MAX_CELLS // len(places)) if sizes else bundles([settings.bins] * features, 0)
     tables = [JointHistogram(group, len(places)) for group in groups]
-    node_at = np.zeros(2 ** len(levels), np.min_scalar_type(len(places)))
-    node_at[places] = np.arange(len(places))
     for block in blocks:
-        bins, residuals = opened(block.bins), opened(block.residuals)
-        reached = places_reached(levels, bins)
-        is_counted = functools.reduce(np.logical_or, (reached == place for place in places))
-        if settings.row_share < 1:
-            bits = settings.random(tree_no, *block.place).bit_generator.random_raw(len(reached) // 4 + 1)
-            is_counted &= bits.view(np.uint16)[: len(reached)] < int(settings.row_share * 2**16)
-        if levels:
-            rows = np.flatnonzero(is_counted)
-            bins, node_no = bins.take(rows, axis=1), node_at.take(reached.take(rows))
-            sums, counts = residuals.take(rows), 1
-        else:
-            # The root holds most rows, so adding nothing for the others is cheaper than picking them out.
-            node_no, sums, counts = reached, residuals * is_counted, is_counted
-        amounts = np.empty(len(sums), complex)
-        amounts.real, amounts.imag = sums, counts
-        for table in tables:
-            table.add(node_no, bins, amounts)
+        for node_no, bins, sums, counts in _counted_rows(levels, places, _with_draw(settings, tree_no, block)):
+            amounts = np.empty(len(sums), complex)
+            amounts.real, amounts.imag = sums, counts
+            for table in tables:
+                table.add(node_no, bins, amounts)
     cells = np.zeros((features, len(places), settings.bins), complex)
     for feature, margin in itertools.chain.from_iterable(table.margins() for table in tables):
         cells[feature, :, : margin.shape[1]] = margin
     return cells.reshape(features, -1)
 
 
+def _counted_rows(levels: Levels, places: list[int], block: _Block) -> Iterator[tuple]:
+    """The node numbers, bins, residuals and counts of the drawn rows at `places`, some at a time."""
+    bins, residuals, drawn = map(opened, (block.bins, block.residuals, block.drawn))
+    if levels:
+        rows, node_no = rows_reaching(places, levels, bins, drawn)
+        for some in _slices(len(rows)):
+            yield node_no[some], bins.take(rows[some], axis=1), residuals.take(rows[some]), 1
+    else:
+        # The root holds most rows, so adding nothing for the others is cheaper than picking them out.
+        counts = np.unpackbits(drawn, count=len(residuals), bitorder="little")
+        for some in _slices(len(counts)):
+            yield np.zeros_like(counts[some]), bins[:, some], residuals[some] * counts[some], counts[some]
+
+
+def _slices(rows: int) -> Iterator[slice]:
+    return (slice(first, first + ROWS_PER_SLICE) for first in range(0, rows, ROWS_PER_SLICE))
+
+
 def _after(tree: Tree, block: _Block) -> _Block:
-    residuals = opened(block.residuals) - tree.predict(opened(block.bins))
-    return block._replace(residuals=residuals.astype(np.float32))
+    before, leaves = opened(block.residuals), np.array(tree.leaves)
+    places, residuals = places_reached(tree.levels, opened(block.bins)), np.empty_like(before)
+    for some in _slices(len(places)):
+        residuals[some] = before[some] - leaves.take(places[some])
+    return block._replace(residuals=residuals, drawn=None)
 
 
 def _packed(cells: np.ndarray) -> bytes:

@@ -4,7 +4,8 @@ A histogram has the axes node, input and bin. Its cells are complex: the real pa
 the imaginary part their number, so that one pass over the rows gives both.
 """
 
-from collections.abc import Callable, Sequence
+import functools
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,8 @@ import numpy as np
 # A node's place in its level, the input it tests, the last bin that goes left, and the squared error removed.
 Split = tuple[int, int, int, float]
 Levels = Sequence[Sequence[Split]]
+# Gives for an input and a bin the rows above that bin, as bits.
+Comparisons = Callable[[int, int], np.ndarray]
 
 
 class Tree(NamedTuple):
@@ -20,24 +23,51 @@ class Tree(NamedTuple):
     levels: Levels
     leaves: Sequence[float]
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        return np.take(self.leaves, places_reached(self.levels, bins))
+    def predict(self, bins: np.ndarray, above: Comparisons | None = None) -> np.ndarray:
+        return np.take(self.leaves, places_reached(self.levels, bins, above))
 
 
-def places_reached(levels: Levels, bins: np.ndarray) -> np.ndarray:
+def comparisons(bins: np.ndarray) -> Comparisons:
+    """Only comparing takes a byte per row, so all splits and trees that make the same comparison share it."""
+    return functools.cache(lambda feature, last_left: np.packbits(bins[feature] > last_left, bitorder="little"))
+
+
+def places_reached(levels: Levels, bins: np.ndarray, above: Comparisons | None = None) -> np.ndarray:
     """The place below `levels` of each row. `bins` has the axes input and row."""
-    places = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(levels) - 1))
-    # The rows at each place are kept as bits, so that only a split's own comparison takes a byte per row.
+    by_level = _rows_at_places(levels, above or comparisons(bins))
+    return _numbers([[rows for place, rows in rows_at.items() if place % 2] for rows_at in by_level], bins.shape[1])
+
+
+def rows_reaching(
+    places: Sequence[int], levels: Levels, bins: np.ndarray, among: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows marked in the bits `among` that reach one of `places`, and for each the position of its place."""
+    *_, rows_at = _rows_at_places(levels, comparisons(bins))
+    nodes = [rows_at[place] & among for place in places]
+    rows = np.flatnonzero(_numbers([nodes], bins.shape[1]).view(bool))
+    powers = reversed(range((len(nodes) - 1).bit_length()))
+    digits = [[node for node_no, node in enumerate(nodes) if node_no >> power & 1] for power in powers]
+    return rows, _numbers(digits, bins.shape[1]).take(rows)
+
+
+def _rows_at_places(levels: Levels, above: Comparisons) -> Iterator[dict[int, np.ndarray]]:
+    """Below each level, the rows at each place as bits."""
     rows_at = {0: np.uint8(0xFF)}
     for splits in levels:
         rows_at = {2 * place: rows for place, rows in rows_at.items()}
-        goes_right = np.zeros(-(-len(places) // 8), np.uint8)
         for place, feature, last_left, _ in splits:
-            right = np.packbits(bins[feature] > last_left, bitorder="little") & rows_at[2 * place]
+            right = above(feature, last_left) & rows_at[2 * place]
             rows_at[2 * place], rows_at[2 * place + 1] = rows_at[2 * place] ^ right, right
-            goes_right |= right
-        places += places + np.unpackbits(goes_right, count=len(places), bitorder="little")
-    return places
+        yield rows_at
+
+
+def _numbers(digits: Sequence[Sequence[np.ndarray]], rows: int) -> np.ndarray:
+    """A number for each row from its binary digits, highest first. A digit is 1 where any of its arrays has a bit."""
+    numbers = np.zeros(rows, np.min_scalar_type(2 ** len(digits) - 1))
+    for bits in digits:
+        numbers += numbers
+        numbers += np.unpackbits(functools.reduce(np.bitwise_or, bits), count=rows, bitorder="little")
+    return numbers
 
 
 def grow_tree(

@@ -28,8 +28,9 @@ class MappedArray(NamedTuple):
 
     @classmethod
     def append_to(cls, file: BinaryIO, array: np.ndarray) -> "MappedArray":
+        file.write(bytes(-file.tell() % array.dtype.alignment))
         offset = file.tell()
-        file.write(array.tobytes())
+        file.write(np.ascontiguousarray(array).data)
         file.flush()
         return cls(file.name, offset, array.dtype.str, array.shape)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetgauge.models import boosting
 from fleetgauge.models.boosting import BoostedTrees, BoostingSettings
 from fleetgauge.models.joint_histograms import bundles
-from fleetgauge.models.regression_tree import Tree, places_reached
+from fleetgauge.models.regression_tree import Tree, places_reached, rows_reaching
 from fleetgauge.plans.staging import shared_folder
 from tests.support import frame
 
@@ -119,3 +119,31 @@ def test_predictions_and_errors_keep_to_their_rows_over_many_batches(spark):
         (2, False, 0, 60_000),
         (2, True, 0, 15_000),
     ]
+
+
+def test_rows_are_drawn_once_for_a_tree_and_not_for_each_level(monkeypatch):
+    purposes, random = [], BoostingSettings.random
+    monkeypatch.setattr(BoostingSettings, "random", lambda self, *key: purposes.append(key) or random(self, *key))
+    block = boosting._Block((0, 0), np.arange(5000).reshape(1, -1) // 50, np.arange(5000, dtype=np.float32))
+    trees = list(boosting._boost_within_task(BoostingSettings(trees=2, max_depth=3), 1, [block]))
+    assert [len(tree.levels) for tree in trees] == [3, 3]
+    assert sorted(purposes) == [(0,), (0, 0, 0), (1,), (1, 0, 0)]
+
+
+def test_joined_parts_draw_the_rows_that_they_would_draw_alone():
+    def drawn(block):
+        bits = boosting._with_draw(BoostingSettings(), 7, block).drawn
+        return np.unpackbits(bits, count=len(block.residuals), bitorder="little")
+
+    parts = [np.ones((2, rows)) for rows in (101, 64, 3, 77, 50, 9)]
+    joined = list(boosting._training_blocks([[0.5]], 1.0, 2, parts))
+    alone = [boosting._Block((2, part_no), part[1:], part[0]) for part_no, part in enumerate(parts)]
+    assert len(joined) < len(alone)
+    assert np.array_equal(np.hstack([*map(drawn, joined)]), np.hstack([*map(drawn, alone)]))
+
+
+def test_only_marked_rows_at_the_wanted_places_are_picked():
+    levels = [[(0, 0, 4, 1.0)], [(1, 0, 7, 1.0)], [(2, 0, 5, 1.0), (3, 0, 9, 1.0)]]
+    among = np.packbits(np.arange(11) != 7, bitorder="little")
+    rows, node_no = rows_reaching([7, 4, 5], levels, np.arange(11).reshape(1, -1), among)
+    assert (rows.tolist(), node_no.tolist()) == ([5, 6, 10], [1, 2, 0])

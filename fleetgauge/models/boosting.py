@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.draws import DEFAULT_SEED
 from fleetgauge.models.joint_histograms import MAX_CELLS, JointHistogram, bundles
-from fleetgauge.models.regression_tree import Levels, Tree, grow_tree, places_reached, rows_reaching
+from fleetgauge.models.regression_tree import Levels, Tree, comparisons, grow_tree, places_reached, rows_reaching
 from fleetgauge.plans.mapped_arrays import MappedArray, mounted_folder, new_array_file, opened
 
 # A block of this many Arrow batches stays in the processor's cache.
@@ -146,7 +146,8 @@ class BoostedTrees:
 
     def _steps(self, rows: pa.Array) -> Iterator[np.ndarray]:
         bins = _binned(self.thresholds, rows.flatten().to_numpy().reshape(-1, len(self.thresholds)).T)
-        return (tree.predict(bins) for tree in self.trees)
+        above = comparisons(bins)
+        return (tree.predict(bins, above) for tree in self.trees)
 
 
 def _value_blocks(table: DataFrame) -> RDD:

@@ -4,8 +4,10 @@ Spark deals each tree its own random rows, the trees grow side by side on the ex
 forest, whose size depends only on its settings, scores any number of rows without a shuffle.
 """
 
+import bisect
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,8 @@ LEAF = -1
 TREE_SCHEMA = "tree_no int, features array<int>, values array<double>"
 # Values this close, relative to their size, differ only by rounding and are never split.
 ROUNDING_NOISE = 1e-12
+# This many Arrow batches are scored together. On a single one, calling NumPy takes longer than its work.
+BATCHES_PER_BLOCK = 6
 
 
 @dataclass(frozen=True)
@@ -67,13 +71,18 @@ class IsolationForest:
 
     def score(self, columns: Sequence[str]) -> Column:
         """The anomaly score in (0, 1]: 2 to the power of minus the mean relative path length."""
-        trees = self.trees
+        nodes = sorted(set(itertools.chain(*self.trees)))
+        thresholds = [[value for feature, value in nodes if feature == own] for own in range(len(columns))]
+        trees = [_with_ranks(tree, thresholds) for tree in self.trees]
 
         @F.pandas_udf("double")
-        def isolation_score(batch: pd.DataFrame) -> pd.Series:
-            features = list(np.ascontiguousarray(batch.to_numpy().T))
-            lengths = sum((_path_lengths(tree, features) for tree in trees), np.zeros(len(batch)))
-            return pd.Series(np.exp2(-lengths / len(trees)))
+        def isolation_score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            for block in map(pd.concat, itertools.batched(batches, BATCHES_PER_BLOCK)):
+                features = list(map(_ranks, thresholds, block.to_numpy(float).T))
+                lengths = np.zeros(len(block))
+                for tree in trees:
+                    lengths += _path_lengths(tree, features)
+                yield pd.Series(np.exp2(-lengths / len(trees)))
 
         return isolation_score(F.struct(*columns))
 
@@ -119,6 +128,17 @@ def grow_tree(sample: np.ndarray, random: np.random.Generator) -> Tree:
     return branch(sample, 0)
 
 
+def _ranks(thresholds: Sequence[float], values: np.ndarray) -> np.ndarray:
+    """How many of the ordered `thresholds` each value exceeds. Ranks compare like the values, in far fewer bytes."""
+    ranks = np.searchsorted(thresholds, values) * ~np.isnan(values)
+    return ranks.astype(np.min_scalar_type(len(thresholds)))
+
+
+def _with_ranks(tree: Tree, thresholds: Sequence[Sequence[float]]) -> Tree:
+    """The tree that splits the `_ranks` of each feature as `tree` splits its values."""
+    return [(own, value if own == LEAF else bisect.bisect_left(thresholds[own], value)) for own, value in tree]
+
+
 def _path_lengths(tree: Tree, features: Sequence[np.ndarray]) -> np.ndarray:
     """The path length of each row of a batch.
 
@@ -133,5 +153,8 @@ def _path_lengths(tree: Tree, features: Sequence[np.ndarray]) -> np.ndarray:
             lengths.append(value)
         else:
             right, left = arrivals.pop(), arrivals.pop()
-            arrivals.append(left + (features[feature] > value).view(np.uint8) * (right - left))
+            arrived = (features[feature] > value).view(np.uint8).astype(leaf_number, copy=False)
+            arrived *= right - left
+            arrived += left
+            arrivals.append(arrived)
     return np.take(lengths, arrivals.pop())

@@ -6,7 +6,6 @@ Where the shared folder is a mount, the arrays lie there and the cached blocks o
 """
 
 import functools
-import gc
 import itertools
 import json
 import math
@@ -26,6 +25,7 @@ from fleetgauge.functions.draws import DEFAULT_SEED
 from fleetgauge.models.joint_histograms import MAX_CELLS, JointHistogram, bundles
 from fleetgauge.models.regression_tree import Levels, Tree, comparisons, grow_tree, places_reached, rows_reaching
 from fleetgauge.plans.mapped_arrays import MappedArray, mounted_folder, new_array_file, opened
+from fleetgauge.plans.short_tasks import map_partitions
 
 # A block of this many Arrow batches stays in the processor's cache.
 BATCHES_PER_BLOCK = 6
@@ -39,9 +39,6 @@ FAN_IN = 32
 # The distribution of an input is described by at most this many of its values.
 SUMMARY_POINTS = 4096
 _PACKED_CELL = np.dtype([("sum", "<f4"), ("count", "<i8")])
-# A worker is sent its function and then its input. If both are short, TCP holds back the input for 40 ms, until the
-# function is acknowledged. A function that fills more than one packet is acknowledged at once.
-_PACKET_FILLER = bytes(2**16)
 
 
 @dataclass(frozen=True)
@@ -235,15 +232,15 @@ def _mapped(fields: Sequence[str], folder: str, blocks: Iterable[_Block]) -> Ite
             yield block._replace(**{field: MappedArray.append_to(file, getattr(block, field)) for field in fields})
 
 
-@functools.cache
-def _settle_worker() -> None:
-    """A worker collects garbage after each task. Going through all loaded modules can outlast the task itself."""
-    gc.collect()
-    gc.freeze()
+def _ready_for(
+    settings: BoostingSettings, tree_no: int, previous: Tree | None, folder: str | None, blocks: Iterable[_Block]
+) -> Iterator[_Block]:
+    """The blocks with the residuals that the previous tree left, and with the rows drawn for this one."""
+    ready = (_with_draw(settings, tree_no, _after(previous, block) if previous else block) for block in blocks)
+    return _mapped(["residuals", "drawn"], f"{folder}/{tree_no}", ready) if folder else ready
 
 
-def _packed_count(count: Callable, used: np.ndarray, _filler: bytes, _task_no: int, blocks: Iterable) -> list[bytes]:
-    _settle_worker()
+def _packed_count(count: Callable, used: np.ndarray, blocks: Iterable[_Block]) -> list[bytes]:
     return [_packed(count(blocks).reshape(len(used), -1, used.shape[1]).swapaxes(1, 2)[used])]
 
 
@@ -253,8 +250,7 @@ def _boost(settings: BoostingSettings, sizes: Sequence[int], blocks: RDD, folder
     used = np.arange(settings.bins) < np.array(sizes)[:, None]
 
     def histograms_of(count: Callable[[Iterable[_Block]], np.ndarray]) -> np.ndarray:
-        task = functools.partial(_packed_count, functools.partial(count, sizes=sizes), used, _PACKET_FILLER)
-        parts = blocks.mapPartitionsWithIndex(task)
+        parts = map_partitions(blocks, _packed_count, functools.partial(count, sizes=sizes), used)
         sums = _unpacked_sum(_collected(parts, lambda group: _packed(_unpacked_sum(group))))
         cells = np.zeros((*used.shape, len(sums) // sum(sizes)), complex)
         cells[used] = sums.reshape(sum(sizes), -1)
@@ -262,12 +258,11 @@ def _boost(settings: BoostingSettings, sizes: Sequence[int], blocks: RDD, folder
 
     if folder:
         blocks = blocks.mapPartitions(functools.partial(_mapped, ["bins"], f"{folder}/bins"))
-    cached, written = [], set()
+    cached, written, tree = [], set(), None
     try:
         for tree_no in range(settings.trees):
-            blocks = blocks.map(functools.partial(_with_draw, settings, tree_no))
+            blocks = map_partitions(blocks, _ready_for, settings, tree_no, tree, folder)
             if folder:
-                blocks = blocks.mapPartitions(functools.partial(_mapped, ["residuals", "drawn"], f"{folder}/{tree_no}"))
                 written.add(tree_no)
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if tree_no % TREES_PER_CHECKPOINT == 0:
@@ -279,7 +274,6 @@ def _boost(settings: BoostingSettings, sizes: Sequence[int], blocks: RDD, folder
             for outdated in written - {tree_no, tree_no - tree_no % TREES_PER_CHECKPOINT}:
                 shutil.rmtree(f"{folder}/{outdated}", ignore_errors=True)
                 written.remove(outdated)
-            blocks = blocks.map(functools.partial(_after, tree))
     finally:
         for held in cached:
             held.unpersist()

@@ -22,15 +22,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.draws import DEFAULT_SEED
+from fleetgauge.models.bin_combinations import Combinations
 from fleetgauge.models.joint_histograms import MAX_CELLS, JointHistogram, bundles
-from fleetgauge.models.regression_tree import Levels, Tree, comparisons, grow_tree, places_reached, rows_reaching
+from fleetgauge.models.regression_tree import (
+    Comparisons,
+    Levels,
+    Tree,
+    bit_planes,
+    comparisons,
+    grow_tree,
+    places_by_comparing,
+    plane_comparisons,
+    rows_of_each,
+    rows_reaching,
+)
 from fleetgauge.plans.mapped_arrays import MappedArray, mounted_folder, new_array_file, opened
 from fleetgauge.plans.short_tasks import map_partitions
 
 # A block of this many Arrow batches stays in the processor's cache.
 BATCHES_PER_BLOCK = 6
-# Training routes rows as bits, so it joins this many blocks: on less, calling NumPy takes longer than its work.
-PARTS_PER_BLOCK = 4
+# Training joins this many blocks, since each node of a tree has a fixed cost in each of them.
+PARTS_PER_BLOCK = 64
+# From these numbers of rows on, a block and a node in it are counted by the combinations of their bins.
+MIN_COMBINED_BLOCK, MIN_COMBINED_NODE = 150_000, 8_000
 # Steps that take many bytes per row work on this many rows at a time, to stay in the processor's cache.
 ROWS_PER_SLICE = 2**15
 TREES_PER_CHECKPOINT = 25
@@ -58,13 +72,22 @@ class BoostingSettings:
 
 
 class _Block(NamedTuple):
-    """Consecutive parts of a partition. `place` numbers the partition and the first part, `drawn` has a bit per row."""
+    """Consecutive parts of a partition. `place` numbers the partition and the first part, `drawn` has a bit per row.
+
+    A large block also has the fields of its `Combinations`, and holds its bins as `bit_planes`.
+    """
 
     place: tuple[int, int]
     bins: np.ndarray | MappedArray
     residuals: np.ndarray | MappedArray
     part_rows: Sequence[int] = ()
     drawn: np.ndarray | MappedArray | None = None
+    groups: Sequence[tuple] = ()
+    numbers: np.ndarray | MappedArray | None = None
+    meanings: np.ndarray | MappedArray | None = None
+
+    def comparisons(self) -> Comparisons:
+        return (plane_comparisons if self.groups else comparisons)(opened(self.bins))
 
 
 @dataclass(frozen=True)
@@ -207,7 +230,10 @@ def _training_blocks(
     parts = ((_binned(thresholds, part[1:]), (part[0] / unit).astype(np.float32)) for part in values)
     for block_no, own in enumerate(itertools.batched(parts, PARTS_PER_BLOCK)):
         bins, targets = zip(*own)
-        yield _Block((task_no, block_no * PARTS_PER_BLOCK), np.hstack(bins), np.hstack(targets), [*map(len, targets)])
+        block = _Block((task_no, block_no * PARTS_PER_BLOCK), np.hstack(bins), np.hstack(targets), [*map(len, targets)])
+        if len(block.residuals) >= MIN_COMBINED_BLOCK:
+            block = block._replace(bins=bit_planes(block.bins), **Combinations.of(block.bins)._asdict())
+        yield block
 
 
 def _with_draw(settings: BoostingSettings, tree_no: int, block: _Block) -> _Block:
@@ -229,7 +255,8 @@ def _with_draw(settings: BoostingSettings, tree_no: int, block: _Block) -> _Bloc
 def _mapped(fields: Sequence[str], folder: str, blocks: Iterable[_Block]) -> Iterator[_Block]:
     with new_array_file(folder) as file:
         for block in blocks:
-            yield block._replace(**{field: MappedArray.append_to(file, getattr(block, field)) for field in fields})
+            held = (field for field in fields if getattr(block, field) is not None)
+            yield block._replace(**{field: MappedArray.append_to(file, getattr(block, field)) for field in held})
 
 
 def _ready_for(
@@ -257,7 +284,7 @@ def _boost(settings: BoostingSettings, sizes: Sequence[int], blocks: RDD, folder
         return cells.swapaxes(1, 2)
 
     if folder:
-        blocks = blocks.mapPartitions(functools.partial(_mapped, ["bins"], f"{folder}/bins"))
+        blocks = blocks.mapPartitions(functools.partial(_mapped, ["bins", "numbers", "meanings"], f"{folder}/bins"))
     cached, written, tree = [], set(), None
     try:
         for tree_no in range(settings.trees):
@@ -317,19 +344,50 @@ def _histograms(
     With `sizes`, the number of bins that each input has, inputs are counted together. That pays off for many rows.
     """
     groups = bundles(sizes, MAX_CELLS // len(places)) if sizes else bundles([settings.bins] * features, 0)
-    tables = [JointHistogram(group, len(places)) for group in groups]
-    for block in blocks:
-        for node_no, bins, sums, counts in _counted_rows(levels, places, _with_draw(settings, tree_no, block)):
-            amounts = np.empty(len(sums), complex)
-            amounts.real, amounts.imag = sums, counts
-            for table in tables:
-                table.add(node_no, bins, amounts)
     cells = np.zeros((features, len(places), settings.bins), complex)
-    for feature, margin in itertools.chain.from_iterable(table.margins() for table in tables):
-        cells[feature, :, : margin.shape[1]] = margin
+    for block in blocks:
+        add = _add_by_combinations if block.groups else functools.partial(_add_by_bundles, groups)
+        add(cells, levels, places, _with_draw(settings, tree_no, block))
     return cells.reshape(features, -1)
 
 
+def _add_by_bundles(groups: list[dict], cells: np.ndarray, levels: Levels, places: list[int], block: _Block) -> None:
+    """Count all nodes at once."""
+    tables = [JointHistogram(group, len(places)) for group in groups]
+    for node_no, bins, sums, counts in _counted_rows(levels, places, block):
+        amounts = _amounts(sums, counts)
+        for table in tables:
+            table.add(node_no, bins, amounts)
+    for feature, margin in itertools.chain.from_iterable(table.margins() for table in tables):
+        cells[feature, :, : margin.shape[1]] += margin
+
+
+def _add_by_combinations(cells: np.ndarray, levels: Levels, places: list[int], block: _Block) -> None:
+    """Count one node after another, so that its tables stay in the processor's cache."""
+    residuals, drawn, numbers, meanings = map(opened, (block.residuals, block.drawn, block.numbers, block.meanings))
+    combinations = Combinations(block.groups, numbers, meanings)
+    if not levels:
+        counts = np.unpackbits(drawn, count=len(residuals), bitorder="little")
+        amounts = (_amounts(residuals[some] * counts[some], counts[some]) for some in _slices(len(counts)))
+        combinations.add_to(cells[:, 0], zip((numbers[some] for some in _slices(len(counts))), amounts))
+        return
+    for node_no, rows in enumerate(rows_of_each(places, levels, block.comparisons(), drawn)):
+        if len(rows) >= MIN_COMBINED_NODE:
+            batches = (rows[some] for some in _slices(len(rows)))
+            batches = ((numbers.take(some, axis=0), _amounts(residuals.take(some), 1)) for some in batches)
+            combinations.add_to(cells[:, node_no], batches)
+        else:
+            amounts = _amounts(residuals.take(rows), 1)
+            for histogram, own in zip(cells[:, node_no], combinations.bins_of(rows)):
+                np.add.at(histogram, own, amounts)
+
+
+def _amounts(sums: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    amounts = np.empty(len(sums), complex)
+    amounts.real, amounts.imag = sums, counts
+    return amounts
+
+
 def _counted_rows(levels: Levels, places: list[int], block: _Block) -> Iterator[tuple]:
     """The node numbers, bins, residuals and counts of the drawn rows at `places`, some at a time."""
     bins, residuals, drawn = map(opened, (block.bins, block.residuals, block.drawn))
@@ -350,7 +408,7 @@ def _slices(rows: int) -> Iterator[slice]:
 
 def _after(tree: Tree, block: _Block) -> _Block:
     before, leaves = opened(block.residuals), np.array(tree.leaves)
-    places, residuals = places_reached(tree.levels, opened(block.bins)), np.empty_like(before)
+    places, residuals = places_by_comparing(tree.levels, block.comparisons(), len(before)), np.empty_like(before)
     for some in _slices(len(places)):
         residuals[some] = before[some] - leaves.take(places[some])
     return block._replace(residuals=residuals, drawn=None)

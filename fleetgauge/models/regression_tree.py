@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Where more than this share of the bytes hold a one, it is quicker to unpack them all.
+DENSE_BYTE_SHARE = 0.6
 # A node's place in its level, the input it tests, the last bin that goes left, and the squared error removed.
 Split = tuple[int, int, int, float]
 Levels = Sequence[Sequence[Split]]
@@ -32,10 +34,32 @@ def comparisons(bins: np.ndarray) -> Comparisons:
     return functools.cache(lambda feature, last_left: np.packbits(bins[feature] > last_left, bitorder="little"))
 
 
+def bit_planes(bins: np.ndarray) -> np.ndarray:
+    """The binary digits of the bins as bits, with the axes input, digit (lowest first) and row."""
+    digits = [1 << power for power in range(int(bins.max()).bit_length() or 1)]
+    return np.array([[np.packbits(own & digit, bitorder="little") for digit in digits] for own in bins])
+
+
+def plane_comparisons(planes: np.ndarray) -> Comparisons:
+    """The comparisons from `bit_planes`, which need no packing. The highest digit that differs decides."""
+
+    def above(feature: int, last_left: int) -> np.ndarray:
+        rows, last_left = np.zeros(planes.shape[2], np.uint8), min(last_left, 2 ** planes.shape[1] - 1)
+        for power, plane in enumerate(planes[feature]):
+            (np.bitwise_and if last_left >> power & 1 else np.bitwise_or)(rows, plane, out=rows)
+        return rows
+
+    return above
+
+
 def places_reached(levels: Levels, bins: np.ndarray, above: Comparisons | None = None) -> np.ndarray:
     """The place below `levels` of each row. `bins` has the axes input and row."""
-    by_level = _rows_at_places(levels, above or comparisons(bins))
-    return _numbers([[rows for place, rows in rows_at.items() if place % 2] for rows_at in by_level], bins.shape[1])
+    return places_by_comparing(levels, above or comparisons(bins), bins.shape[1])
+
+
+def places_by_comparing(levels: Levels, above: Comparisons, row_count: int) -> np.ndarray:
+    by_level = _rows_at_places(levels, above)
+    return _numbers([[rows for place, rows in rows_at.items() if place % 2] for rows_at in by_level], row_count)
 
 
 def rows_reaching(
@@ -50,6 +74,22 @@ def rows_reaching(
     return rows, _numbers(digits, bins.shape[1]).take(rows)
 
 
+def rows_of_each(places: Sequence[int], levels: Levels, above: Comparisons, among: np.ndarray) -> Iterator[np.ndarray]:
+    """The same rows, place by place."""
+    *_, rows_at = _rows_at_places(levels, above)
+    return (_marked(rows_at[place] & among) for place in places)
+
+
+def _marked(bits: np.ndarray) -> np.ndarray:
+    """The positions of the ones. Where they are few, only the bytes that hold any are unpacked."""
+    holds_any = bits != 0
+    if np.count_nonzero(holds_any) > DENSE_BYTE_SHARE * len(bits):
+        return np.flatnonzero(np.unpackbits(bits, bitorder="little").view(bool))
+    byte_no = np.flatnonzero(holds_any)
+    ones = np.flatnonzero(np.unpackbits(bits.take(byte_no), bitorder="little").view(bool))
+    return byte_no.take(ones >> 3) << 3 | ones & 7
+
+
 def _rows_at_places(levels: Levels, above: Comparisons) -> Iterator[dict[int, np.ndarray]]:
     """Below each level, the rows at each place as bits."""
     rows_at = {0: np.uint8(0xFF)}

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.draws import DEFAULT_SEED
@@ -104,18 +104,26 @@ class BoostedTrees:
 
         Rows are drawn for each tree by their place in a partition, so equally arranged rows give equal trees.
         """
-        values = _value_blocks(examples)
-        summaries = values.map(lambda block: [np.unique(column, return_counts=True) for column in block])
-        summaries = summaries.mapPartitions(lambda parts: [_merged_summaries(parts)])
+        parts = _value_blocks(examples).map(_dictionaries).persist(StorageLevel.DISK_ONLY)
+        try:
+            return cls._fit_parts(examples.sparkSession, parts, settings)
+        finally:
+            parts.unpersist()
+
+    @classmethod
+    def _fit_parts(cls, spark: SparkSession, parts: RDD, settings: BoostingSettings) -> "BoostedTrees":
+        summaries = parts.map(lambda part: [(values, np.bincount(value_no)) for values, value_no in part])
+        summaries = summaries.mapPartitions(lambda own: [_merged_summaries(own)])
         (targets, _), *inputs = _merged_summaries(_collected(summaries, _merged_summaries))
         thresholds = [_thresholds(*summary, settings.bins) for summary in inputs]
         # Residuals have single precision, and in this unit none can overflow.
         unit = 2.0 ** (math.frexp(np.abs(targets).max())[1] - 1)
-        blocks = values.mapPartitionsWithIndex(functools.partial(_training_blocks, thresholds, unit))
+        columns = parts.map(lambda part: [values.take(value_no) for values, value_no in part])
+        blocks = columns.mapPartitionsWithIndex(functools.partial(_training_blocks, thresholds, unit))
         if blocks.getNumPartitions() == 1:
             trees = blocks.mapPartitions(functools.partial(_boost_within_task, settings, len(inputs))).collect()
         else:
-            with mounted_folder(examples.sparkSession, "boosting") as folder:
+            with mounted_folder(spark, "boosting") as folder:
                 trees = list(_boost(settings, [len(own) + 1 for own in thresholds], blocks, folder))
         return cls(thresholds, unit, trees)
 
@@ -182,6 +190,12 @@ def _value_blocks(table: DataFrame) -> RDD:
     return batches.mapPartitions(lambda arrays: map(np.hstack, itertools.batched(arrays, BATCHES_PER_BLOCK)))
 
 
+def _dictionaries(columns: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each column in few bytes: its different values in order, and which of them each row has."""
+    pairs = (np.unique(column, return_inverse=True) for column in columns)
+    return [(values, value_no.astype(np.min_scalar_type(len(values)))) for values, value_no in pairs]
+
+
 def _collected(results: RDD, merge: Callable[[Iterable], object]) -> list:
     """The one result of each task, merged in a fixed order until at most `FAN_IN` are left."""
     while (groups := math.ceil(results.getNumPartitions() / FAN_IN)) > 1:

@@ -147,3 +147,15 @@ def test_only_marked_rows_at_the_wanted_places_are_picked():
     among = np.packbits(np.arange(11) != 7, bitorder="little")
     rows, node_no = rows_reaching([7, 4, 5], levels, np.arange(11).reshape(1, -1), among)
     assert (rows.tolist(), node_no.tolist()) == ([5, 6, 10], [1, 2, 0])
+
+
+def test_examples_are_computed_once_for_the_thresholds_and_the_bins(examples):
+    rows_read = examples.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    BoostedTrees.fit(examples.repartition(2).mapInArrow(counted, examples.schema), BoostingSettings(1, max_depth=1))
+    assert rows_read.value == examples.count()

@@ -5,7 +5,7 @@ import dataclasses
 from pyspark.sql import DataFrame
 
 from fleetgauge.models.category_codes import CategoryCodes
-from fleetgauge.models.consumption import FULL, BoostingSettings, ConsumptionModel, holdout_metrics
+from fleetgauge.models.consumption import FULL, BoostingSettings, ConsumptionModel, TrainingSet, holdout_metrics
 from fleetgauge.plans.concurrency import run_together
 from fleetgauge.plans.staging import stored
 from fleetgauge.sources.outputs import Edition, Output
@@ -24,13 +24,13 @@ def publish_codes(entries: DataFrame, folder: str) -> CategoryCodes:
 
 
 def train_consumption(
-    entries: DataFrame, folder: str, settings: BoostingSettings = FULL
+    entries: DataFrame, folder: str, settings: BoostingSettings = FULL, prepared: TrainingSet | None = None
 ) -> tuple[ConsumptionModel, DataFrame]:
     """Train the model and publish it with its codes, its held-out errors and its ten most important inputs.
 
     Returns the model and its prediction for every entry with litres.
     """
-    spark, model = entries.sparkSession, ConsumptionModel.fit(entries, settings)
+    spark, model = entries.sparkSession, ConsumptionModel.fit(entries, settings, prepared)
     draft = Output(spark, folder, OUTPUT).draft()
 
     def predict() -> DataFrame:
@@ -48,14 +48,14 @@ def train_consumption(
     return model, checked
 
 
-def ensure_model(entries: DataFrame, folder: str) -> Edition:
+def ensure_model(entries: DataFrame, folder: str, prepared: TrainingSet | None = None) -> Edition:
     """The published model with its figures. Only if there is none is one trained on `entries` first."""
     output = Output(entries.sparkSession, folder, OUTPUT)
     if output.current() is None:
-        train_consumption(entries, folder)
+        train_consumption(entries, folder, prepared=prepared)
     return output.require()
 
 
-def saved_consumption_model(entries: DataFrame, folder: str) -> ConsumptionModel:
+def saved_consumption_model(entries: DataFrame, folder: str, prepared: TrainingSet | None = None) -> ConsumptionModel:
     """Load the model of `ensure_model`."""
-    return ConsumptionModel.load(entries.sparkSession, ensure_model(entries, folder) / "model")
+    return ConsumptionModel.load(entries.sparkSession, ensure_model(entries, folder, prepared) / "model")

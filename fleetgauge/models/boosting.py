@@ -5,6 +5,7 @@ rows as column blocks, with a byte per input and the current residual, and each
 Where the shared folder is a mount, the arrays lie there and the cached blocks only point to them.
 """
 
+import contextlib
 import functools
 import itertools
 import json
@@ -90,6 +91,26 @@ class _Block(NamedTuple):
         return (plane_comparisons if self.groups else comparisons)(opened(self.bins))
 
 
+@dataclass(frozen=True)
+class StoredExamples:
+    """Examples that were read once and are kept on the executors' disks, for any number of models to learn from."""
+
+    spark: SparkSession
+    parts: RDD
+    summary: list
+
+    @classmethod
+    @contextlib.contextmanager
+    def of(cls, examples: DataFrame) -> Iterator["StoredExamples"]:
+        parts = _value_blocks(examples).map(_dictionaries).persist(StorageLevel.DISK_ONLY)
+        try:
+            summaries = parts.map(lambda part: [(values, np.bincount(value_no)) for values, value_no in part])
+            summaries = summaries.mapPartitions(lambda own: [_merged_summaries(own)])
+            yield cls(examples.sparkSession, parts, _merged_summaries(_collected(summaries, _merged_summaries)))
+        finally:
+            parts.unpersist()
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Trees over the bins between each input's `thresholds`. Their leaves count in multiples of `unit`."""
@@ -104,26 +125,21 @@ class BoostedTrees:
 
         Rows are drawn for each tree by their place in a partition, so equally arranged rows give equal trees.
         """
-        parts = _value_blocks(examples).map(_dictionaries).persist(StorageLevel.DISK_ONLY)
-        try:
-            return cls._fit_parts(examples.sparkSession, parts, settings)
-        finally:
-            parts.unpersist()
+        with StoredExamples.of(examples) as stored:
+            return cls.fit_stored(stored, settings)
 
     @classmethod
-    def _fit_parts(cls, spark: SparkSession, parts: RDD, settings: BoostingSettings) -> "BoostedTrees":
-        summaries = parts.map(lambda part: [(values, np.bincount(value_no)) for values, value_no in part])
-        summaries = summaries.mapPartitions(lambda own: [_merged_summaries(own)])
-        (targets, _), *inputs = _merged_summaries(_collected(summaries, _merged_summaries))
+    def fit_stored(cls, examples: StoredExamples, settings: BoostingSettings) -> "BoostedTrees":
+        (targets, _), *inputs = examples.summary
         thresholds = [_thresholds(*summary, settings.bins) for summary in inputs]
         # Residuals have single precision, and in this unit none can overflow.
         unit = 2.0 ** (math.frexp(np.abs(targets).max())[1] - 1)
-        columns = parts.map(lambda part: [values.take(value_no) for values, value_no in part])
+        columns = examples.parts.map(lambda part: [values.take(value_no) for values, value_no in part])
         blocks = columns.mapPartitionsWithIndex(functools.partial(_training_blocks, thresholds, unit))
         if blocks.getNumPartitions() == 1:
             trees = blocks.mapPartitions(functools.partial(_boost_within_task, settings, len(inputs))).collect()
         else:
-            with mounted_folder(spark, "boosting") as folder:
+            with mounted_folder(examples.spark, "boosting") as folder:
                 trees = list(_boost(settings, [len(own) + 1 for own in thresholds], blocks, folder))
         return cls(thresholds, unit, trees)
 
@@ -160,11 +176,13 @@ class BoostedTrees:
             errors, rows = np.zeros((len(self.trees), 2)), np.zeros(2, np.int64)
             for block in map(pa.concat_batches, itertools.batched(batches, BATCHES_PER_BLOCK)):
                 block = block.sort_by("is_test")
-                targets, training_rows = block["target"].to_numpy(), block["is_test"].false_count
+                misses, training_rows = block["target"].to_numpy().copy(), block["is_test"].false_count
                 rows += training_rows, len(block) - training_rows
-                for sums, predicted in zip(errors, itertools.accumulate(self._steps(block["features"]))):
-                    squares = (targets - predicted * self.unit) ** 2
-                    sums += squares[:training_rows].sum(), squares[training_rows:].sum()
+                sides = misses[:training_rows], misses[training_rows:]
+                for sums, step in zip(errors, self._steps(block["features"])):
+                    step *= self.unit
+                    misses -= step
+                    sums += [np.einsum("i,i", side, side) for side in sides]
             tree_no, side = np.indices(errors.shape, np.int32).reshape(2, -1)
             yield pa.record_batch(
                 {"round_no": tree_no + 1, "is_test": side == 1, "squared_error": errors.ravel(), "rows": rows[side]}

@@ -1,7 +1,8 @@
 """Gradient-boosted trees that predict the litres an entry or a trip needs."""
 
+import contextlib
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.dates import calendar_parts
 from fleetgauge.functions.draws import DEFAULT_SEED, Draws
 from fleetgauge.functions.numeric import mean
-from fleetgauge.models.boosting import BoostedTrees, BoostingSettings
+from fleetgauge.models.boosting import BoostedTrees, BoostingSettings, StoredExamples
 from fleetgauge.models.category_codes import CODE_COLUMNS, CategoryCodes
 from fleetgauge.operators.metrics import regression_errors
 from fleetgauge.operators.selection import all_present
@@ -78,13 +79,15 @@ def importance_table(spark: SparkSession, importances: Mapping[str, float]) -> D
 
 
 @dataclass(frozen=True)
-class ConsumptionModel:
+class TrainingSet:
+    """The codes of a log and its encoded training entries. Models with different settings can share them."""
+
     codes: CategoryCodes
-    booster: BoostedTrees
+    examples: StoredExamples
 
     @classmethod
-    def fit(cls, entries: DataFrame, settings: BoostingSettings = FULL) -> "ConsumptionModel":
-        """Learn the codes from all entries, and the trees from those with litres that are not held out."""
+    @contextlib.contextmanager
+    def of(cls, entries: DataFrame) -> Iterator["TrainingSet"]:
         require_columns(entries, REQUIRED_COLUMNS)
         training = _examples(entries).where("NOT is_test")
         rows = training.count()
@@ -95,7 +98,25 @@ class ConsumptionModel:
         tasks = _training_tasks(rows, entries.sparkSession.sparkContext.defaultParallelism)
         arranged = model_inputs(training, codes).select("entry_id", LITERS, *INPUT_COLUMNS)
         arranged = arranged.repartition(tasks, "entry_id").sortWithinPartitions("entry_id")
-        return cls(codes, BoostedTrees.fit(arranged.select(F.col(LITERS).cast("double"), *_features()), settings))
+        with StoredExamples.of(arranged.select(F.col(LITERS).cast("double"), *_features())) as examples:
+            yield cls(codes, examples)
+
+
+@dataclass(frozen=True)
+class ConsumptionModel:
+    codes: CategoryCodes
+    booster: BoostedTrees
+
+    @classmethod
+    def fit(
+        cls, entries: DataFrame, settings: BoostingSettings = FULL, prepared: TrainingSet | None = None
+    ) -> "ConsumptionModel":
+        """Learn the codes from all entries, and the trees from those with litres that are not held out.
+
+        `prepared` is the training set of these entries, if the caller has it already.
+        """
+        with contextlib.nullcontext(prepared) if prepared else TrainingSet.of(entries) as training:
+            return cls(training.codes, BoostedTrees.fit_stored(training.examples, settings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConsumptionModel":

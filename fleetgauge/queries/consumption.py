@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetgauge.jobs.consumption import ensure_model, publish_codes, saved_consumption_model, train_consumption
 from fleetgauge.models import consumption
 from fleetgauge.models.category_codes import CategoryCodes
-from fleetgauge.models.consumption import INPUT_COLUMNS, QUICK, ConsumptionModel
+from fleetgauge.models.consumption import INPUT_COLUMNS, QUICK, ConsumptionModel, TrainingSet
 from fleetgauge.models.trips import TripHistory, estimate_trips, trip_problems
 from fleetgauge.operators import metrics
 from fleetgauge.operators.feed import current_versions
@@ -58,12 +58,17 @@ def consumption_feature_importance(spark: SparkSession, data_dir: str) -> DataFr
 
 def consumption_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the training and held-out error tree by tree, for the full and the quick settings."""
-    entries = read_log(spark, data_dir)
-    models = run_together(spark, lambda: _saved_model(spark, data_dir), lambda: ConsumptionModel.fit(entries, QUICK))
-    full, quick = (
-        model.learning_curve(entries).select(F.lit(setting).alias("setting"), "*")
-        for setting, model in zip(("full", "quick"), models)
-    )
+    entries, folder = read_log(spark, data_dir), output_folder(spark, data_dir)
+
+    def curve(setting: str, model: ConsumptionModel) -> DataFrame:
+        return model.learning_curve(entries).select(F.lit(setting).alias("setting"), "*")
+
+    with TrainingSet.of(entries) as prepared:
+        full, quick = run_together(
+            spark,
+            lambda: curve("full", saved_consumption_model(entries, folder, prepared)),
+            lambda: curve("quick", ConsumptionModel.fit(entries, QUICK, prepared)),
+        )
     return full.union(quick)
 
 
